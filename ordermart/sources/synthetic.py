@@ -1,0 +1,84 @@
+"""Spin feeds of any size out of snapshot tables, to try out a warehouse or to put it under load.
+
+Every chance is drawn from a hash of the row's id. So the feeds are the same on every run and under any
+partitioning, and a task that is run again writes the same rows.
+"""
+
+from collections.abc import Sequence
+from datetime import datetime
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ordermart.feeds import CUSTOMER_CHANGES, ITEM_STATUSES, ORDER_EVENTS, PRODUCT_CHANGES
+
+# The percent of items that end as Placed, Packed, Shipped, Delivered and Returned.
+FINAL_STATUS_PERCENTS = (10, 10, 15, 55, 10)
+# The chance, at each export after the first, that a customer moves, a customer leaves or a price changes.
+MOVE_CHANCE = 0.2
+LEAVE_CHANCE = 0.03
+REPRICE_CHANCE = 0.125
+# A changed price lies within this share of the first one.
+PRICE_SWING = 0.15
+
+
+def order_events(items: DataFrame) -> DataFrame:
+    """Take each item from Placed to its final status, one stage a day.
+
+    ``items`` has one row per order_id and product_id, with customer_id, quantity and order_date.
+    """
+    items = items.withColumn("order_item_id", F.concat("order_id", F.lit("-"), "product_id"))
+    percentile = 100 * _draw("status", "order_item_id")
+    final_stage = sum((percentile >= bound).cast("int") for bound in accumulate(FINAL_STATUS_PERCENTS[:-1]))
+    stage = F.col("stage")
+    return (
+        items.withColumn("stage", F.explode(F.sequence(F.lit(0), final_stage)))
+        .withColumn("item_status", F.lit(list(ITEM_STATUSES))[stage])
+        .withColumn("event_time", F.col("order_date") + F.make_dt_interval(stage))
+        .select(*ORDER_EVENTS.fields)
+    )
+
+
+def customer_changes(customers: DataFrame, regions: Column, export_times: Sequence[datetime]) -> DataFrame:
+    """An initial load, then moves to other regions, and deletes, after which a customer stays away.
+
+    ``customers`` has customer_id, name, email and region. ``regions`` is the array of all regions.
+    """
+    export = F.col("export")
+    leaves = [F.when(_draw("leave", "customer_id", F.lit(n)) < LEAVE_CHANCE, n) for n in range(1, len(export_times))]
+    last_export = F.coalesce(*leaves, F.lit(len(export_times)))
+    moves = (export < last_export) & (_draw("move", "customer_id", export) < MOVE_CHANCE)
+    operation = F.when(export == 0, "APPEND").when(export == last_export, "DELETE").when(moves, "UPDATE")
+    elsewhere = F.array_except(regions, F.array("region"))
+    new_region = F.get(elsewhere, (_draw("region", "customer_id", export) * F.size(elsewhere)).cast("int"))
+    return (
+        _per_export(customers, export_times)
+        .withColumn("operation", operation)
+        .where(F.col("operation").isNotNull())
+        .withColumn("region", F.when(F.col("operation") == "UPDATE", new_region).otherwise(F.col("region")))
+        .select(*CUSTOMER_CHANGES.fields)
+    )
+
+
+def product_changes(products: DataFrame, export_times: Sequence[datetime]) -> DataFrame:
+    """An initial load, then price changes. ``products`` has product_id, product_name, category and list_price."""
+    is_initial = F.col("export") == 0
+    swing = F.when(is_initial, 0).otherwise(PRICE_SWING * (2 * _draw("price", "product_id", "export") - 1))
+    price = F.col("list_price") * (1 + swing.cast("decimal(5,4)"))
+    return (
+        _per_export(products, export_times)
+        .where(is_initial | (_draw("reprice", "product_id", "export") < REPRICE_CHANCE))
+        .withColumn("operation", F.when(is_initial, "APPEND").otherwise("UPDATE"))
+        .withColumn("list_price", price.cast(PRODUCT_CHANGES.fields["list_price"]))
+        .select(*PRODUCT_CHANGES.fields)
+    )
+
+
+def _per_export(rows: DataFrame, export_times: Sequence[datetime]) -> DataFrame:
+    return rows.select("*", F.posexplode(F.lit(list(export_times))).alias("export", "change_time"))
+
+
+def _draw(purpose: str, *identity: Column | str) -> Column:
+    """A number from 0 to below 1 that is fixed for an identity and independent between purposes."""
+    return F.pmod(F.xxhash64(F.lit(purpose), *identity), F.lit(2**32)) / 2**32
