@@ -1,15 +1,15 @@
 """Checks on the feeds and on what the mart made of them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.feeds import LANDED_AT, Feed
+from ordermart.feeds import LANDED_AT, ORDER_EVENTS, Feed
 from ordermart.functions.keys import date_key
 from ordermart.functions.times import hours_between, month_start
 from ordermart.operators import quality
-from ordermart.operators.changes import END_AT, IS_DELETE, mark_deletes
+from ordermart.operators.changes import END_AT
 from ordermart.operators.joins import lookup
 from ordermart.operators.quality import Rule
 from ordermart.operators.sets import union_all
@@ -68,14 +68,12 @@ def reconciliation(feed: Feed, raw: DataFrame, silver: DataFrame) -> DataFrame:
     """
     spec = feed.changes
     changes = (
-        mark_deletes(feed.valid(raw), spec)
+        feed.valid(raw)
         .groupBy(*spec.keys, spec.sequence_by)
-        .agg(F.count("*").alias("rows"), F.some(IS_DELETE).alias(IS_DELETE))
+        .agg(F.count("*").alias("rows"), F.some(F.expr(spec.delete_when or "false")).alias("deletes"))
     )
-    if END_AT in silver.columns:
-        consumed = F.count_if(IS_DELETE)
-    else:
-        consumed = F.count("*") - F.count_distinct(*spec.keys)
+    keeps_history = END_AT in silver.columns
+    consumed = F.count_if("deletes") if keeps_history else F.count("*") - F.count_distinct(*spec.keys)
     counts = union_all(
         [
             raw.agg(F.count("*").alias("raw_rows")),
@@ -114,6 +112,35 @@ def lateness(feed: Feed, raw: DataFrame) -> DataFrame:
     )
 
 
+def early_arrivals(events: DataFrame, changes: Mapping[str, DataFrame]) -> DataFrame:
+    """Per dimension and month, the items that landed before anything was known of their customer or product.
+
+    A refresh during that wait stores them with a null key. ``events`` are valid order events and ``changes``
+    the valid changes of each dimension by its key column, all with ``landed_at``.
+    """
+    current = ORDER_EVENTS.changes.winner(list(ORDER_EVENTS.fields))
+    items = events.groupBy("order_item_id").agg(
+        F.min(LANDED_AT).alias(LANDED_AT), *(current[key].alias(key) for key in changes)
+    )
+    references = []
+    for key, rows in changes.items():
+        items = lookup(items, rows.groupBy(key).agg(F.min(LANDED_AT).alias(f"{key}_known_at")), [key])
+        wait = hours_between(LANDED_AT, f"{key}_known_at")
+        references.append(F.struct(F.lit(key).alias("dimension_key"), F.col(key).alias("id"), wait.alias("wait")))
+    is_early = F.col("wait") > 0
+    return (
+        items.select(F.inline(F.array(*references)), month_start(LANDED_AT).alias("landing_month"))
+        .where(F.col("id").isNotNull())
+        .groupBy("dimension_key", "landing_month")
+        .agg(
+            F.count("*").alias("item_count"),
+            F.count_if(is_early).alias("early_items"),
+            F.count_if(F.col("wait").isNull()).alias("still_waiting"),
+            F.max(F.when(is_early, F.col("wait"))).alias("max_wait_hours"),
+        )
+    )
+
+
 def conflicts(feed: Feed, valid: DataFrame) -> DataFrame:
     """The keys and times under which a feed sent rows that differ."""
     (key,), time = feed.changes.keys, feed.changes.sequence_by

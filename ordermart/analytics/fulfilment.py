@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.feeds import DELIVERED, ITEM_STATUSES, ORDER_EVENTS, PACKED, PLACED, SHIPPED
-from ordermart.functions.times import hours_between
+from ordermart.functions.times import hours_between, month_start
 from ordermart.operators.changes import END_AT, START_AT, change_timeline
 from ordermart.operators.joins import lookup
 from ordermart.operators.timeline import Timeline
@@ -69,6 +69,22 @@ def transitions(events: DataFrame) -> DataFrame:
     )
 
 
+def order_status_mix(orders: DataFrame) -> DataFrame:
+    """The orders of each month by derived status, with their items and their share of the month's orders."""
+    # A month has one row per status here.
+    month = Window.partitionBy("order_month")
+    return (
+        orders.dropna(subset=["order_id", "order_date"])
+        .groupBy(month_start("order_date").alias("order_month"), "order_status")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.sum("item_count").alias("item_count"),
+            F.sum("delivered_item_count").alias("delivered_item_count"),
+        )
+        .withColumn("order_share", F.col("order_count") / F.sum("order_count").over(month))
+    )
+
+
 def backlog(item_history: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The items and units in each open status at the end of every day.
 
@@ -77,8 +93,8 @@ def backlog(item_history: DataFrame, first_day: date, last_day: date) -> DataFra
     """
 
     def step(time: str, sign: int) -> Column:
-        day = F.greatest(F.to_date(time), F.lit(first_day))
-        return F.struct(day.alias("calendar_date"), F.lit(sign).alias("items"), (sign * F.col("quantity")).alias("units"))
+        day = F.greatest(F.to_date(time), F.lit(first_day)).alias("calendar_date")
+        return F.struct(day, F.lit(sign).alias("items"), (sign * F.col("quantity")).alias("units"))
 
     both_steps = F.array(step(START_AT, 1), F.when(F.col(END_AT).isNotNull(), step(END_AT, -1)))
     steps = item_history.where(F.col("item_status").isin(*OPEN_STATUSES)).select("item_status", F.inline(both_steps))
@@ -95,13 +111,13 @@ def backlog(item_history: DataFrame, first_day: date, last_day: date) -> DataFra
 
 
 def shipping_steps(events: DataFrame) -> DataFrame:
-    """The distinct timed shipments and deliveries among valid order events."""
+    """The timed shipments and deliveries among valid order events."""
     relevant = F.col("item_status").isin(SHIPPED, DELIVERED) & F.col("event_time").isNotNull()
-    return events.where(relevant).select("order_item_id", "item_status", "event_time").distinct()
+    return events.where(relevant).select("order_item_id", "item_status", "event_time")
 
 
 def match_shipments(steps: DataFrame, window_hours: int = DELIVERY_WINDOW_HOURS) -> DataFrame:
-    """Each shipment with its item's first delivery at the same time or up to ``window_hours`` later."""
+    """Each shipment among distinct ``steps`` with its item's first delivery, from then to ``window_hours`` later."""
     flagged = steps.withColumn("is_delivery", F.col("item_status") == DELIVERED)
     timeline = Timeline.of(flagged, ["order_item_id"], "event_time", then_by=["is_delivery"])
     shipments = timeline.with_next("arrival", F.when(F.col("is_delivery"), F.col("event_time"))).rows()

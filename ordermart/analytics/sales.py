@@ -52,6 +52,18 @@ def daily_by_category(sales: DataFrame, products: DataFrame, dates: DataFrame) -
     )
 
 
+def by_weekday(sales: DataFrame) -> DataFrame:
+    """Each quarter's sales per day of the week, and the units on an average such day that had sales."""
+    weekday = ["year", "quarter", "day_of_week", "is_weekend"]
+    daily = sales.groupBy(*weekday, "calendar_date").agg(*_units_and_revenue())
+    return daily.groupBy(*weekday).agg(
+        F.count("*").alias("selling_days"),
+        F.sum("units").alias("units"),
+        total_amount("revenue").alias("revenue"),
+        F.avg("units").alias("units_per_day"),
+    )
+
+
 def monthly_growth(monthly_sales: DataFrame) -> DataFrame:
     """Each product's monthly units beside those of one and twelve months before, and its revenue this year."""
     # A product has one row per month here, so the calendar bounds the window.

@@ -21,14 +21,18 @@ def parse_instant_sql(column: str) -> str:
     """SQL that reads ISO-8601 text as a timestamp, and gives null for anything else.
 
     A cast alone is too lenient, since it reads ``10:00`` as a time of today, and too strict, since it
-    refuses an offset straight after the minutes. A zero offset is cut off to save a zone lookup per value.
+    refuses an offset straight after the minutes. Nearly all times have the shape of ``FEED_TIME_FORMAT``.
+    They are spared the pattern and the zone lookup: their zero offset becomes further digits of the
+    fraction, which the cast accepts only if everything before them is well formed.
     """
     text = f"`{column}`"
-    castable = (
-        f"if(substr({text}, 17, 1) IN ('Z', '+', '-'), "
-        f"overlay({text} PLACING ':00' FROM 17 FOR 0), replace({text}, '+00:00'))"
-    )
-    return f"CASE WHEN {text} RLIKE r'{_ISO_INSTANT}' THEN try_cast({castable} AS TIMESTAMP) END"
+    return f"""try_cast(CASE
+        WHEN octet_length({text}) = 32 AND endswith({text}, '+00:00')
+            AND instr({text}, '-') = 5 AND instr({text}, 'T') = 11 AND instr({text}, '.') = 20
+            THEN concat(left({text}, 26), '0000000')
+        WHEN {text} NOT RLIKE r'{_ISO_INSTANT}' THEN NULL
+        WHEN substr({text}, 17, 1) IN ('Z', '+', '-') THEN overlay({text} PLACING ':00' FROM 17 FOR 0)
+        ELSE {text} END AS TIMESTAMP)"""
 
 
 def parse_instant(column: str) -> Column:

@@ -51,9 +51,10 @@ class ChangeSpec:
 
 
 def mark_deletes(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
-    """Replace the control columns by the flag ``IS_DELETE``."""
-    is_delete = F.expr(f"({spec.delete_when or 'false'}) IS TRUE")
-    return changes.withColumn(IS_DELETE, is_delete).drop(*spec.exclude)
+    """Leave out the control columns. A feed that has deletes gets the flag ``IS_DELETE`` in their place."""
+    if spec.delete_when:
+        changes = changes.withColumn(IS_DELETE, F.expr(f"({spec.delete_when}) IS TRUE"))
+    return changes.drop(*spec.exclude)
 
 
 def winners(changes: DataFrame, spec: ChangeSpec, per: Sequence[str]) -> DataFrame:
@@ -92,4 +93,4 @@ def versions_of_marked(marked: DataFrame, spec: ChangeSpec) -> DataFrame:
 
 def hide_deletes(marked: DataFrame) -> DataFrame:
     """Leave out the deletes and their flag."""
-    return marked.where(~F.col(IS_DELETE)).drop(IS_DELETE)
+    return marked.where(~F.col(IS_DELETE)).drop(IS_DELETE) if IS_DELETE in marked.columns else marked

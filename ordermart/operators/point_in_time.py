@@ -7,14 +7,17 @@ cell that it overlaps, a fact falls in exactly one, and the join is on key and c
 read to lay out the cells. The facts are read once, and are not shuffled at all if the history is small.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.times import SINCE_FOREVER, end_micros, start_micros
 from ordermart.operators.changes import END_AT, START_AT
-from ordermart.session import checkpoint
+from ordermart.session import materialize
 
 MAX_VERSIONS_PER_CELL = 128
 
@@ -26,37 +29,56 @@ _CELL_KEY = ["_key_hash", "_cell"]
 _CUT_COLUMNS = ["_first", "_last", "_width"]
 
 
-def join_as_of(
-    facts: DataFrame,
-    history: DataFrame,
-    keys: Sequence[str],
-    at: str,
-    max_versions: int = MAX_VERSIONS_PER_CELL,
-) -> DataFrame:
-    """Add to each fact the columns of the version of its key that holds at the time in column ``at``.
+@dataclass(frozen=True)
+class VersionIndex:
+    """A history laid out in cells, to which any number of fact tables can be joined.
 
-    Every fact is returned once. It gets nulls if its key or time is null or no version holds, and the newer
-    version if it lies on a boundary. No fact is compared with more than ``max_versions`` versions.
+    Attributes:
+        keys: The columns that identify an entity.
+        attributes: The columns that a join adds to the facts.
+        entries: One row for each version and cell that it overlaps.
+        cuts: For each level of cutting, how the crowded cells were divided.
     """
-    attributes = [name for name in history.columns if name not in (*keys, START_AT, END_AT)]
-    uncut = {"_key_hash": F.xxhash64(*keys), "_cell": F.lit(SINCE_FOREVER)}
-    versions = history.withColumns({**uncut, "_from": start_micros(START_AT), "_until": end_micros(END_AT)})
-    probes = facts.withColumns({**uncut, "_at": F.unix_micros(at)})
-
-    while (cuts := _cuts(versions, max_versions)) is not None:
-        versions = _cut(versions, cuts, F.explode(F.sequence(_part("_from"), _part("_until - 1"))))
-        probes = _cut(probes, cuts, _part("_at"))
-
-    same_cell = [F.col(f"fact.{name}") == F.col(f"version.{name}") for name in (*_CELL_KEY, *keys)]
-    holds = (F.col("_from") <= F.col("_at")) & (F.col("_at") < F.col("_until"))
-    joined = probes.alias("fact").join(versions.alias("version"), [*same_cell, holds], "left")
-    return joined.select(*(f"fact.{name}" for name in facts.columns), *(f"version.{a}" for a in attributes))
-
 
-def _cuts(versions: DataFrame, max_versions: int) -> DataFrame | None:
+    keys: Sequence[str]
+    attributes: Sequence[str]
+    entries: DataFrame
+    cuts: Sequence[DataFrame]
+
+    @classmethod
+    def of(cls, history: DataFrame, keys: Sequence[str], max_versions: int = MAX_VERSIONS_PER_CELL) -> VersionIndex:
+        """Store ``history`` in cells of at most ``max_versions`` versions."""
+        attributes = [name for name in history.columns if name not in (*keys, START_AT, END_AT)]
+        interval = [start_micros(START_AT).alias("_from"), end_micros(END_AT).alias("_until")]
+        entries, levels = _in_one_cell(materialize(history.select(*keys, *attributes, *interval)), keys), []
+        while (cuts := _cuts(entries, max_versions)) is not None:
+            entries = materialize(_cut(entries, cuts, F.explode(F.sequence(_part("_from"), _part("_until - 1")))))
+            levels.append(cuts)
+        return cls(keys, attributes, entries, levels)
+
+    def join(self, facts: DataFrame, at: str) -> DataFrame:
+        """Add to each fact the attributes of the version of its key that holds at the time in column ``at``.
+
+        Every fact is returned once. It gets nulls if its key or time is null or no version holds, and the
+        newer version if it lies on a boundary.
+        """
+        probes = _in_one_cell(facts, self.keys).withColumn("_at", F.unix_micros(at))
+        for cuts in self.cuts:
+            probes = _cut(probes, cuts, _part("_at"))
+        same_cell = [F.col(f"fact.{name}") == F.col(f"version.{name}") for name in (*_CELL_KEY, *self.keys)]
+        holds = (F.col("_from") <= F.col("_at")) & (F.col("_at") < F.col("_until"))
+        joined = probes.alias("fact").join(self.entries.alias("version"), [*same_cell, holds], "left")
+        return joined.select(*(f"fact.{name}" for name in facts.columns), *(f"version.{a}" for a in self.attributes))
+
+
+def _in_one_cell(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumns({"_key_hash": F.xxhash64(*keys), "_cell": F.lit(SINCE_FOREVER)})
+
+
+def _cuts(entries: DataFrame, max_versions: int) -> DataFrame | None:
     """For each crowded cell, the span in which its versions start and the width of its parts, if any."""
     crowded = (
-        versions.groupBy(*_CELL_KEY)
+        entries.groupBy(*_CELL_KEY)
         .agg(
             F.count("*").alias("versions"),
             F.min(F.when(F.col("_from") > F.col("_cell"), F.col("_from"))).alias("_first"),
@@ -64,12 +86,12 @@ def _cuts(versions: DataFrame, max_versions: int) -> DataFrame | None:
         )
         .where((F.col("versions") > max_versions) & (F.col("_last") > F.col("_first")))
     )
-    parts = F.least(F.ceil(F.col("versions") / _AIMED_VERSIONS_PER_CELL), F.lit(_MAX_PARTS_PER_CUT))
-    width = F.ceil((F.col("_last") - F.col("_first")) / (parts + 1))
-    cuts = checkpoint(crowded.withColumn("_width", width).select(*_CELL_KEY, *_CUT_COLUMNS))
-    count = cuts.count()
+    count = crowded.count()
     if count == 0:
         return None
+    parts = F.least(F.ceil(F.col("versions") / _AIMED_VERSIONS_PER_CELL), F.lit(_MAX_PARTS_PER_CUT))
+    width = F.ceil((F.col("_last") - F.col("_first")) / (parts + 1))
+    cuts = materialize(crowded.withColumn("_width", width).select(*_CELL_KEY, *_CUT_COLUMNS))
     return F.broadcast(cuts) if count <= _MAX_BROADCAST_CUTS else cuts
 
 

@@ -79,8 +79,8 @@ def counters(rules: Sequence[Rule]) -> list[Column]:
 
 
 def outcomes_of(dataset: str, rules: Sequence[Rule], counts: Mapping[str, int]) -> list[RuleOutcome]:
-    """The values of ``counters``, rule by rule."""
-    return [RuleOutcome(dataset, rule, counts[_CHECKED], counts[rule.name]) for rule in rules if rule.name in counts]
+    """The values of ``counters``, rule by rule. Spark observes none if it finds early that there are no rows."""
+    return [RuleOutcome(dataset, rule, counts.get(_CHECKED, 0), counts.get(rule.name, 0)) for rule in rules]
 
 
 def enforce(outcomes: list[RuleOutcome]) -> list[RuleOutcome]:

@@ -1,9 +1,9 @@
 """Look back and ahead along each key's rows, without sending a hot key to one task.
 
 A window partitioned by key sorts all rows of a key in one task. That is the cheapest plan for ordinary
-keys, and they keep it. Keys that a sample shows to be hot are cut into hours instead. Each hour is sorted
-alone, and what it needs from the other hours comes from a summary that has one row per key and hour. The
-sample only chooses the plan: both give the same rows.
+keys, and they keep it. Keys that a sample shows to be hot are cut into slices of time with about equally
+many rows. Each slice is sorted alone, and what it needs from the other slices comes from a summary that has
+one row per key and slice. The sample only chooses the plan: every plan gives the same rows.
 """
 
 from __future__ import annotations
@@ -14,30 +14,19 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ordermart.functions.times import MICROS_PER_HOUR, start_micros
+from ordermart.functions.times import start_micros
 from ordermart.operators.joins import join_null_safe
+from ordermart.session import estimated_bytes
 
 HOT_KEY_ROWS_SETTING = "spark.ordermart.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
+_TYPICAL_ROW_BYTES = 40
 _SAMPLED_ROWS_PER_HOT_KEY = 40
 _MAX_LISTED_HOT_KEYS = 2_000
-_HOUR, _VALUE, _CARRIED = "_hour", "_value", "_carried"
-
-
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of hot keys, or None if there are none.
-
-    If there are too many hot keys to list, every key counts as hot.
-    """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
-    hot = sizes.where(F.col("count") >= threshold * fraction).take(_MAX_LISTED_HOT_KEYS + 1)
-    if len(hot) > _MAX_LISTED_HOT_KEYS:
-        return F.lit(True)
-    return key_hash.isin([row.key_hash for row in hot]) if hot else None
+_SLICES_PER_PARTITION = 8
+_MAX_SLICES = 16_384
+_SLICE, _VALUE, _CARRIED = "_slice", "_value", "_carried"
 
 
 @dataclass(frozen=True)
@@ -48,18 +37,24 @@ class Timeline:
     """
 
     keys: Sequence[str]
-    time: str
-    then_by: Sequence[str]
+    order: Sequence[str]
     ordinary: DataFrame
-    hot: DataFrame | None
+    hot: DataFrame | None = None
+    time_slice: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], time: str, then_by: Sequence[str] = ()) -> Timeline:
-        """Lay out ``rows``. This runs one small job, which samples the key columns."""
-        is_hot = find_hot_keys(rows, keys)
+        """Lay out ``rows``. This samples them, unless all of them together are fewer than one hot key."""
+        order = [time, *then_by]
+        threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
+        sample = rows.select(*keys, time).sample(fraction, seed=0)
+        may_be_hot = estimated_bytes(rows) >= threshold * _TYPICAL_ROW_BYTES
+        is_hot = _has_frequent_key(sample, keys, threshold * fraction) if may_be_hot else None
         if is_hot is None:
-            return cls(keys, time, then_by, rows.repartition(*keys), None)
-        return cls(keys, time, then_by, rows.where(~is_hot).repartition(*keys), rows.where(is_hot))
+            return cls(keys, order, rows.repartition(*keys))
+        time_slice = _even_slices(sample.where(is_hot), start_micros(time))
+        return cls(keys, order, rows.where(~is_hot).repartition(*keys), rows.where(is_hot), time_slice)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns that the steps have added."""
@@ -86,7 +81,7 @@ class Timeline:
 
     def _outermost(self, pick: Callable[[Column], Column]) -> Column:
         """The aggregate that takes a group's first or last non-null value."""
-        return pick(F.when(F.col(_VALUE).isNotNull(), F.struct(self.time, *self.then_by, _VALUE)))[_VALUE]
+        return pick(F.when(F.col(_VALUE).isNotNull(), F.struct(*self.order, _VALUE)))[_VALUE]
 
     def _scan(
         self,
@@ -96,23 +91,54 @@ class Timeline:
         summarize: Column,
         combine: Callable[[Column, Column], Column],
     ) -> Timeline:
-        """``look`` along the rows; for hot keys, ``combine`` that with a look along their summarized hours."""
-        order = [self.time, *self.then_by]
-        within_key = look(Window.partitionBy(*self.keys).orderBy(*order))
+        """``look`` along the rows; for hot keys, ``combine`` that with a look along their summarized slices."""
+        within_key = look(Window.partitionBy(*self.keys).orderBy(*self.order))
         ordinary = self.ordinary.withColumn(_VALUE, value).withColumn(name, within_key).drop(_VALUE)
         if self.hot is None:
             return replace(self, ordinary=ordinary)
 
-        key_hour = [*self.keys, _HOUR]
-        hot = self.hot.withColumns({_VALUE: value, _HOUR: F.floor(start_micros(self.time) / MICROS_PER_HOUR)})
+        key_slice = [*self.keys, _SLICE]
+        hot = self.hot.withColumns({_VALUE: value, _SLICE: self.time_slice})
         carried = (
-            hot.groupBy(*key_hour)
+            hot.groupBy(*key_slice)
             .agg(summarize.alias(_VALUE))
-            .select(*key_hour, look(Window.partitionBy(*self.keys).orderBy(_HOUR)).alias(_CARRIED))
+            .select(*key_slice, look(Window.partitionBy(*self.keys).orderBy(_SLICE)).alias(_CARRIED))
         )
-        within_hour = look(Window.partitionBy(*key_hour).orderBy(*order))
-        hot = join_null_safe(hot, carried, key_hour).withColumn(name, combine(within_hour, F.col(_CARRIED)))
-        return replace(self, ordinary=ordinary, hot=hot.drop(_VALUE, _HOUR, _CARRIED))
+        within_slice = look(Window.partitionBy(*key_slice).orderBy(*self.order))
+        hot = join_null_safe(hot, carried, key_slice).withColumn(name, combine(within_slice, F.col(_CARRIED)))
+        return replace(self, ordinary=ordinary, hot=hot.drop(_VALUE, _SLICE, _CARRIED))
+
+
+def _has_frequent_key(sample: DataFrame, keys: Sequence[str], min_rows: float) -> Column | None:
+    """The condition that a row's key has ``min_rows`` in the sample, or None if no key has.
+
+    If there are too many such keys to list, it holds for every row.
+    """
+    key_hash = F.xxhash64(*keys)
+    sizes = sample.groupBy(key_hash.alias("key_hash")).count()
+    frequent = sizes.where(F.col("count") >= min_rows).take(_MAX_LISTED_HOT_KEYS + 1)
+    if len(frequent) > _MAX_LISTED_HOT_KEYS:
+        return F.lit(True)
+    return key_hash.isin([row.key_hash for row in frequent]) if frequent else None
+
+
+def _even_slices(sample: DataFrame, micros: Column) -> Column:
+    """The number of the quantile range of ``sample`` in which a time falls, found by binary search."""
+    partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
+    shares = [number / count for number in range(count)]
+    bounds = sample.select(micros.alias("micros")).approxQuantile("micros", shares, 0.5 / count) or [0]
+    starts = F.expr(f"array({', '.join(f'{int(bound)}L' for bound in sorted(bounds))})")
+    steps = F.lit([1 << bit for bit in reversed(range((count - 1).bit_length()))])
+
+    def search(time: Column) -> Column:
+        def narrow(found: Column, step: Column) -> Column:
+            return F.when(F.get(starts, found + step) <= time, found + step).otherwise(found)
+
+        return F.aggregate(steps, F.lit(0), narrow)
+
+    # Passing the time through an array keeps Spark from working it out again at every step.
+    return F.transform(F.array(micros), search)[0]
 
 
 def _previous(window: WindowSpec) -> Column:

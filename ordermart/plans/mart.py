@@ -42,8 +42,7 @@ class Mart(ABC):
 
     def as_ordered(self, items: DataFrame) -> DataFrame:
         """``items`` with the versions of their customer and product that held when they were ordered."""
-        located = silver.with_customer_as_ordered(items, self.customer_history)
-        return silver.with_product_as_ordered(located, self.product_history)
+        return silver.as_ordered(items, self.customer_history, self.product_history)
 
 
 class ArchiveMart(Mart):

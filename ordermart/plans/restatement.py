@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import join_null_safe
-from ordermart.session import cached, materialize
+from ordermart.session import materialize
 from ordermart.sources.tables import PartitionedTable
 
 
@@ -14,15 +14,12 @@ def restate(table: PartitionedTable, rows: DataFrame) -> DataFrame:
     Partitions are compared by row count and a 128-bit fingerprint that ignores row order. That takes a scan
     but no shuffle of rows. Only the partitions that differ are written and compared row by row.
     """
-    stored = table.read()
-    with cached(rows):
-        summary = materialize(_compare_partitions(_signed(stored, rows), stored.columns, table.partition))
-        changed = [row.partition for row in summary.where("rewritten").select("partition").collect()]
-        old = table.read(changed)
-        if changed:
-            among_changed = table.partition.isin([value for value in changed if value is not None])
-            selected = F.when(table.partition.isNull(), None in changed).otherwise(among_changed)
-            table.replace_partitions(rows.where(selected), changed)
+    stored, rows = table.read(), materialize(rows)
+    summary = materialize(_compare_partitions(_signed(stored, rows), stored.columns, table.partition))
+    changed = [row.partition for row in summary.where("rewritten").select("partition").collect()]
+    old = table.read(changed)
+    if changed:
+        table.replace(rows, changed)
 
     net = _signed(old, table.read(changed)).groupBy(*stored.columns).agg(F.sum("_sign").alias("copies"))
     differences = net.groupBy(table.partition.alias("partition")).agg(

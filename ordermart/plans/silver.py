@@ -1,5 +1,7 @@
 """Silver tables that are derived from the merged ones. They stay normalized, like a snowflake schema."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from ordermart.feeds import DELIVERED, RETURNED
 from ordermart.functions.money import line_amount
 from ordermart.operators.changes import END_AT, START_AT
 from ordermart.operators.joins import lookup
-from ordermart.operators.point_in_time import join_as_of
+from ordermart.operators.point_in_time import VersionIndex
 from ordermart.operators.quality import Rule, Severity
+from ordermart.session import concurrently
 
 # What an order's status can be.
 ORDER_STATUSES = ("Completed", "Partially Returned", "In Progress")
@@ -43,18 +46,29 @@ def order_rollup(items: DataFrame) -> DataFrame:
     )
 
 
-def with_customer_as_ordered(items: DataFrame, customer_history: DataFrame) -> DataFrame:
-    """Add ``customer_found`` and the ``region`` that the customer was in at ``order_date``."""
-    versions = customer_history.select("customer_id", F.lit(True).alias("customer_found"), "region", START_AT, END_AT)
-    return join_as_of(items, versions, ["customer_id"], "order_date").fillna({"customer_found": False})
-
-
 def with_product_as_ordered(items: DataFrame, product_history: DataFrame) -> DataFrame:
     """Add ``product_found``, the product's attributes at ``order_date`` and the amount at that price."""
-    attributes = [F.lit(True).alias("product_found"), "product_name", "category", "list_price"]
-    versions = product_history.select("product_id", *attributes, START_AT, END_AT)
-    priced = join_as_of(items, versions, ["product_id"], "order_date").fillna({"product_found": False})
-    return priced.withColumn("line_amount", line_amount())
+    versions = _index(product_history, "product", "product_name", "category", "list_price")
+    return versions.join(items, "order_date").fillna({"product_found": False}).withColumn("line_amount", line_amount())
+
+
+def as_ordered(items: DataFrame, customer_history: DataFrame, product_history: DataFrame) -> DataFrame:
+    """``with_product_as_ordered``, plus ``customer_found`` and the customer's ``region`` at ``order_date``."""
+    customers, priced = concurrently(
+        items.sparkSession,
+        [
+            partial(_index, customer_history, "customer", "region"),
+            partial(with_product_as_ordered, items, product_history),
+        ],
+    )
+    of_product = [name for name in priced.columns if name not in items.columns]
+    located = customers.join(priced, "order_date").fillna({"customer_found": False})
+    return located.select(*items.columns, *customers.attributes, *of_product)
+
+
+def _index(history: DataFrame, entity: str, *attributes: str) -> VersionIndex:
+    key, found = f"{entity}_id", F.lit(True).alias(f"{entity}_found")
+    return VersionIndex.of(history.select(key, found, *attributes, START_AT, END_AT), [key])
 
 
 def item_customers(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:

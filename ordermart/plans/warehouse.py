@@ -14,10 +14,11 @@ from ordermart.plans import gold, silver
 from ordermart.session import concurrently, prepare
 from ordermart.sources.catalog import Namespace
 from ordermart.sources.files import Location
+from ordermart.sources.quality_log import QualityLog
 from ordermart.sources.tables import AppendTable, Table
 from ordermart.streaming.ingest import ingest
-from ordermart.streaming.merge import HistoryTarget, MergeTarget, StateTarget, merge_feed
-from ordermart.streaming.runs import file_source_options
+from ordermart.streaming.merge import HistoryTarget, MergeTarget, OnMerged, StateTarget, merge_feed
+from ordermart.streaming.runs import Batch, file_source_options
 
 ORDER_ITEMS = "silver_order_items"
 ORDERS = "silver_orders"
@@ -93,10 +94,11 @@ class Warehouse:
         max_bytes_per_batch: int | None = None,
     ):
         self.spark = prepare(spark)
-        self.root = root
+        self.root = root = Location(spark, root).absolute()
         self.landing = landing or f"{root}/landing"
         self.namespace = Namespace(spark, namespace) if namespace else None
         self.max_bytes_per_batch = max_bytes_per_batch
+        self.quality_log = QualityLog(spark, f"{root}/quality")
         self.bronze = {feed: AppendTable(spark, f"{root}/tables/bronze_{feed.name}") for feed in FEEDS}
         self.merged: dict[Feed, MergeTarget] = {
             ORDER_EVENTS: StateTarget(spark, f"{root}/tables/{ORDER_ITEMS}", ORDER_EVENTS.changes),
@@ -123,9 +125,7 @@ class Warehouse:
         for feed in FEEDS:
             Location(self.spark, f"{self.landing}/{feed.name}").make_folder()
 
-    def refresh(
-        self, full: bool = False, on_merged: Callable[[Feed, Sequence[RuleOutcome]], None] | None = None
-    ) -> None:
+    def refresh(self, full: bool = False, on_merged: OnMerged | None = None) -> None:
         """Take the files that have landed since the last run through all layers, then stop.
 
         The names in the catalog move to the new versions only at the end. So a run that is stopped, or that
@@ -139,10 +139,15 @@ class Warehouse:
         replay = self._replay_number(start_new=full)
         progress = f"{self.root}/progress/merge/{replay}"
 
+        def record(feed: Feed, batch: Batch, outcomes: Sequence[RuleOutcome]) -> None:
+            self.quality_log.record(f"{feed.name}-{batch.stream_id}-{batch.number}", outcomes)
+            if on_merged:
+                on_merged(feed, batch, outcomes)
+
         def advance(feed: Feed) -> None:
             self.ingest(feed)
             new_rows = self.bronze[feed].read_stream(**file_source_options(self.max_bytes_per_batch))
-            merge_feed(feed, new_rows, self.merged[feed], f"{progress}/{feed.name}", on_merged)
+            merge_feed(feed, new_rows, self.merged[feed], f"{progress}/{feed.name}", record)
             self.merged[feed].table.compact()
 
         concurrently(self.spark, [partial(advance, feed) for feed in FEEDS])
@@ -200,3 +205,5 @@ class Warehouse:
         table = self.tables[derived.name]
         if not table.comes_from(origin):
             table.replace(derived.build(*map(self.read, derived.inputs)), origin)
+        if table.rules:
+            self.quality_log.record(f"{table.name}-{table.current().number}", table.rule_outcomes())

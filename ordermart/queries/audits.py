@@ -45,6 +45,13 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(audits.lateness(feed, mart.raw(feed)) for feed in FEEDS)
 
 
+def early_arriving_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many items landed before their customer or product did, and how long they had to wait for it."""
+    mart = open_mart(spark, data_dir)
+    events, customers, products = (feed.valid(mart.raw(feed)) for feed in FEEDS)
+    return audits.early_arrivals(events, {"customer_id": customers, "product_id": products})
+
+
 def sequence_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys for which a feed sent different rows under one time, so that a tie-break decided the merge."""
     mart = open_mart(spark, data_dir)

@@ -57,11 +57,13 @@ def ingest_triggered_runs(
         return run_no, feed.name, totals[feed] - before, totals[feed], sum(valid_counts)
 
     totals, log = dict.fromkeys(FEEDS, 0), []
-    waves = replay.land_in_waves(replay.as_lines({feed: mart.raw(feed) for feed in FEEDS}), warehouse.landing, cutoffs)
+    lines = replay.as_lines({feed: mart.raw(feed) for feed in FEEDS})
+    waves = replay.land_in_waves(lines, warehouse.landing, cutoffs)
     for run_no in range(1, len(cutoffs) + 3):
         next(waves, None)
         log += concurrently(spark, [partial(run, feed, run_no) for feed in FEEDS])
-    return spark.createDataFrame(log, "run_no int, feed string, rows_added long, rows_total long, valid_rows_read long")
+    columns = "run_no int, feed string, rows_added long, rows_total long, valid_rows_read long"
+    return spark.tvf.inline(F.array(*(F.struct(*map(F.lit, row)) for row in log)).cast(f"array<struct<{columns}>>"))
 
 
 def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,11 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.transitions(open_mart(spark, data_dir).valid(ORDER_EVENTS))
 
 
+def monthly_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's orders are completed, partly returned or still in progress."""
+    return fulfilment.order_status_mix(open_mart(spark, data_dir).orders)
+
+
 def daily_open_items(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_REPORT_DAY, today: date = TODAY
 ) -> DataFrame:

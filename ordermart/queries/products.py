@@ -1,15 +1,21 @@
 """Products: their prices over time, and which of them are bought together."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.analytics import products
 from ordermart.analytics.products import MIN_SHARED_ORDERS
 from ordermart.operators.graphs import page_rank
+from ordermart.operators.history import snapshot_at
 from ordermart.operators.pairs import frequent_pairs
 from ordermart.plans.mart import open_mart
-from ordermart.queries.defaults import FIRST_REPORT_DAY, TODAY
+from ordermart.queries.defaults import FIRST_REPORT_DAY, START_OF_YEAR, TODAY
+
+
+def products_as_of(spark: SparkSession, data_dir: str, instant: datetime = START_OF_YEAR) -> DataFrame:
+    """The price list as it stood at a past instant, however late its changes landed."""
+    return snapshot_at(open_mart(spark, data_dir).product_history, instant).drop("change_time")
 
 
 def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from ordermart.feeds import FEEDS, LANDED_AT, ORDER_EVENTS, Feed
 from ordermart.functions.keys import month_key
 from ordermart.operators.changes import current_state
-from ordermart.operators.quality import RuleOutcome
 from ordermart.operators.sets import union_all
 from ordermart.plans import gold, silver
 from ordermart.plans.mart import open_mart
@@ -80,7 +79,7 @@ def refresh_restart(spark: SparkSession, data_dir: str, cutoff: datetime = MIDDL
     The stop comes at the worst moment, when merged items are written but their progress is not recorded.
     """
 
-    def stop_after_items(feed: Feed, _: Sequence[RuleOutcome]) -> None:
+    def stop_after_items(feed: Feed, *_: object) -> None:
         if feed is ORDER_EVENTS:
             raise _DrillStop
 

@@ -66,6 +66,11 @@ def daily_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.daily_by_category(mart.sales, mart.products, mart.dates)
 
 
+def sales_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each quarter's sales spread over the days of the week, for planning staff and promotions."""
+    return sales.by_weekday(open_mart(spark, data_dir).sales)
+
+
 def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by year, region and category with every subtotal and the grand total, for a dashboard."""
     mart = open_mart(spark, data_dir)

@@ -1,35 +1,34 @@
 """Sample feeds made from a folder of TPC-H tables, whose generators exist for every scale."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import lookup
+from ordermart.queries.defaults import TODAY
 from ordermart.session import prepare
 from ordermart.sources import synthetic
 
-# One export of the dimensions per year, beginning before the first TPC-H order.
-EXPORT_TIMES = tuple(datetime(year, 1, 1, tzinfo=UTC) for year in range(1992, 2002))
 
-
-def feed_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An order event feed in which every line of ``lineitem`` goes through fulfilment."""
-    lines = _table(spark, data_dir, "lineitem").groupBy(F.col("l_orderkey").alias("o_orderkey"), "l_partkey")
-    items = lookup(lines.agg(F.sum("l_quantity").alias("quantity")), _table(spark, data_dir, "orders"), ["o_orderkey"])
-    return synthetic.order_events(
-        items.select(
-            _id("O", "o_orderkey").alias("order_id"),
-            _id("C", "o_custkey").alias("customer_id"),
-            _id("P", "l_partkey").alias("product_id"),
-            F.col("quantity").try_cast("long"),
-            F.col("o_orderdate").cast("timestamp").alias("order_date"),
-        )
+def feed_order_events(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """An order event feed in which every line of ``lineitem`` was ordered lately and goes through fulfilment."""
+    quantities = (
+        _table(spark, data_dir, "lineitem")
+        .groupBy(F.col("l_orderkey").alias("o_orderkey"), "l_partkey")
+        .agg(F.sum("l_quantity").try_cast("long").alias("quantity"))
+    )
+    items = lookup(quantities, _table(spark, data_dir, "orders"), ["o_orderkey"]).select(
+        _id("O", "o_orderkey").alias("order_id"),
+        _id("C", "o_custkey").alias("customer_id"),
+        _id("P", "l_partkey").alias("product_id"),
+        "quantity",
     )
+    return synthetic.order_events(items, _midnight(today))
 
 
-def feed_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A customer change feed that loads ``customer`` and then moves and deletes customers over the years."""
+def feed_customer_changes(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """A customer change feed that loads ``customer`` and then moves and deletes some customers every week."""
     regions = _table(spark, data_dir, "region")
     homes = _table(spark, data_dir, "nation").join(regions, F.col("n_regionkey") == F.col("r_regionkey"))
     customers = (
@@ -42,18 +41,20 @@ def feed_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("r_name").alias("region"),
         )
     )
-    return synthetic.customer_changes(customers, regions.agg(F.sort_array(F.collect_set("r_name"))).scalar(), EXPORT_TIMES)
+    # TPC-H has five regions at every scale.
+    region_names = regions.agg(F.sort_array(F.collect_set("r_name"))).scalar()
+    return synthetic.customer_changes(customers, region_names, synthetic.weekly_exports(_midnight(today)))
 
 
-def feed_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A product change feed that loads ``part`` and then changes prices over the years."""
+def feed_product_changes(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """A product change feed that loads ``part`` and then changes some prices every week."""
     products = _table(spark, data_dir, "part").select(
         _id("P", "p_partkey").alias("product_id"),
         F.col("p_name").alias("product_name"),
         F.col("p_type").alias("category"),
         F.col("p_retailprice").try_cast("decimal(10,2)").alias("list_price"),
     )
-    return synthetic.product_changes(products, EXPORT_TIMES)
+    return synthetic.product_changes(products, synthetic.weekly_exports(_midnight(today)))
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +63,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _id(prefix: str, key: str) -> Column:
     return F.concat(F.lit(prefix), F.col(key).cast("string"))
+
+
+def _midnight(day: date) -> datetime:
+    return datetime.combine(day, time(), UTC)

@@ -4,19 +4,24 @@ Each file holds one SELECT. It may read the archive's tables by their names, and
 """
 
 import re
+from collections.abc import Mapping
 from importlib.resources import files
 
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_FEEDS = ("order_events", "customer_changes", "product_changes")
 
 
-def statement(name: str) -> str:
-    """The SELECT of one file as a whole statement, with the files that it builds on in a WITH clause."""
+def statement(name: str, stand_ins: Mapping[str, str] | None = None) -> str:
+    """The SELECT of one file as a whole statement, with the files that it builds on in a WITH clause.
+
+    ``stand_ins`` are SELECTs that take the place of tables of the archive.
+    """
     selects: dict[str, str] = {}
 
     def include(table: str) -> None:
         source = files(__name__) / f"{table}.sql"
-        if table not in selects and source.is_file():
-            text = source.read_text(encoding="utf-8")
+        text = source.read_text(encoding="utf-8") if source.is_file() else (stand_ins or {}).get(table)
+        if text is not None and table not in selects:
             for dependency in _TABLE_NAME.findall(text):
                 include(dependency)
             selects[table] = text
@@ -24,4 +29,49 @@ def statement(name: str) -> str:
     include(name)
     if name not in selects:
         raise KeyError(name)
-    return "WITH " + ",\n".join(f"{table} AS (\n{text})" for table, text in selects.items()) + f"\nSELECT * FROM {name}"
+    return f"{_with_clause(selects)}\nSELECT * FROM {name}"
+
+
+def landed_before(name: str, instant: str, feeds: tuple[str, ...] = _FEEDS) -> str:
+    """``statement`` over only those rows of ``feeds`` that landed before a UTC instant."""
+    early = f"make_timestamp(epoch_us(landed_at)) < TIMESTAMP '{instant}'"
+    whole_feeds = _with_clause({f"all_{feed}": f"SELECT * FROM {feed}" for feed in feeds})
+    inner = statement(name, {feed: f"SELECT * FROM all_{feed} WHERE {early}" for feed in feeds})
+    return f"{whole_feeds}\nSELECT * FROM ({inner})"
+
+
+def _with_clause(selects: Mapping[str, str]) -> str:
+    return "WITH " + ",\n".join(f"{table} AS (\n{text})" for table, text in selects.items())
+
+
+MONTHLY_SALES_FROM_LINES = statement(
+    "gold_monthly_product_sales",
+    {feed: f"SELECT *, NULL::TIMESTAMP AS landed_at FROM bronze_{feed}" for feed in _FEEDS},
+)
+
+MONTHLY_SALES_AFTER_EACH_WAVE = "\nUNION ALL\n".join(
+    f"SELECT {run_no} AS run_no, * FROM ({landed_before('gold_monthly_product_sales', instant)})"
+    for run_no, instant in enumerate(("2025-01-01", "2025-07-01", "infinity"), 1)
+)
+
+SURROGATE_KEYS_ACROSS_REBUILD = f"""
+SELECT dimension, business_id, early.key AS key_before, whole.key AS key_after,
+       coalesce(whole.fact_rows, 0) AS fact_rows
+FROM ({landed_before("dimension_members", "2025-07-01")}) early
+FULL JOIN ({statement("dimension_members")}) whole USING (dimension, business_id)
+"""
+
+RESTATED_FACT_MONTHS = f"""
+WITH earlier AS ({landed_before("described_facts", "2025-11-01", ("order_events",))}),
+later AS ({statement("described_facts")}),
+tagged AS (
+    SELECT 'before' AS tag, order_day FROM earlier
+    UNION ALL SELECT 'after', order_day FROM later
+    UNION ALL SELECT 'added', order_day FROM (FROM later EXCEPT ALL FROM earlier)
+    UNION ALL SELECT 'removed', order_day FROM (FROM earlier EXCEPT ALL FROM later))
+SELECT strftime(order_day, '%Y%m')::INT AS order_month, count(*) FILTER (tag = 'before') AS rows_before,
+       count(*) FILTER (tag = 'after') AS rows_after, count(*) FILTER (tag = 'added') AS rows_added,
+       count(*) FILTER (tag = 'removed') AS rows_removed, rows_added + rows_removed > 0 AS rewritten
+FROM tagged
+GROUP BY 1
+"""

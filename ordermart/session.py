@@ -24,31 +24,50 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1MB",
     # Unlike the INT96 default, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that writes to only a few partition folders need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Every run of a stream clones the session. Without a class loader of its own, it reuses generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # The feeds have no lateness bound, so streaming state has to live on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# What can only be set before a session starts.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("ordermart").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("ordermart").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return prepare(builder.config(map=dict(settings or {})).getOrCreate())
+    return prepare(builder.getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Put a session in UTC, in which all days and months are defined, and fill in unset tuning."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for key, value in DEFAULT_SETTINGS.items():
+    defaults = dict(DEFAULT_SETTINGS)
+    if _is_local(spark):
+        # A stream opens one state store per shuffle partition, and 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -58,7 +77,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
-            if not context.master.startswith("local"):
+            if not _is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
             folder = tempfile.mkdtemp(prefix="ordermart-")
             atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -89,13 +108,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` persisted for the length of a ``with`` block."""
+    """Keep ``rows`` persisted for the length of a ``with`` block. Lost blocks are computed again."""
     try:
         yield rows.persist()
     finally:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``, which runs no job. It suits choices of plan only."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones fill the cores a large one leaves."""
     with ThreadPoolExecutor() as pool:

@@ -20,6 +20,9 @@ class Namespace:
     def qualified(self, dataset: str) -> str:
         return f"{self.name}.{_identifier(dataset)}"
 
+    def exists(self) -> bool:
+        return self.spark.catalog.databaseExists(self.name)
+
     def create(self, location: str) -> None:
         """Create the schema unless it exists."""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION {_literal(location)}")

@@ -17,6 +17,14 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rsplit("/", 1)[-1]
+
+    def absolute(self) -> str:
+        """The path with its file system and from the root, which means the same to every reader."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -49,7 +57,7 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create a small file, which must not exist yet."""
+        """Create a small file, which must not exist yet, and any folders above it."""
         stream = self._files.create(self._path, False)
         try:
             stream.write(text.encode())

@@ -39,25 +39,27 @@ def parse_lines(
     discovered = discovered or {}
     fields = {**declared, **discovered}
     as_parsed = ", ".join(f"`{name}`: {'string' if kind == 'string' else 'variant'}" for name, kind in fields.items())
-    line, record = F.col("line"), F.col("record")
+    line, record = F.col("_line"), F.col("_record")
 
     def value(name: str) -> Column:
         return record[name] if fields[name] == "string" else strict_cast(record[name], fields[name])
 
     def any_misfit(group: Mapping[str, str]) -> Column:
         typed = [name for name, kind in group.items() if kind != "string"]
-        misfits = (record[n].isNotNull() & ~F.is_variant_null(record[n]) & value(n).isNull() for n in typed)
+        misfits = (F.col(n).isNull() & record[n].isNotNull() & ~F.is_variant_null(record[n]) for n in typed)
         return reduce(or_, misfits, F.lit(False))
 
     rescued = any_misfit(discovered)
     if rescue_unknown:
         rescued |= F.size(F.array_except(F.json_object_keys(line), F.lit(list(fields)))) > 0
     return (
-        lines.where(line.rlike(r"[^ \t\r]"))
-        .select(line, parse_line(line, f"struct<{as_parsed}>").alias("parsed"))
-        .select(line, whole_object(F.col("parsed")).alias("record"))
+        lines.select(F.col("line").alias("_line"))
+        .where(line.rlike(r"[^ \t\r]"))
+        .select(line, parse_line(line, f"struct<{as_parsed}>").alias("_parsed"))
+        .select(line, whole_object(F.col("_parsed")).alias("_record"))
+        .select(line, record, *(value(name).alias(name) for name in fields))
         .select(
-            *(value(name).alias(name) for name in fields),
+            *fields,
             F.when(record.isNull() | any_misfit(declared), line).alias(CORRUPT_RECORD),
             F.when(rescued, line).alias(RESCUED_RECORD),
         )

@@ -13,6 +13,8 @@ from ordermart.sources.files import Location
 from ordermart.sources.landing import to_line
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+# An archive lies in landing order, so few tasks write a wave. Small row groups let many tasks read it.
+_SPLITTABLE_FILES = {"parquet.block.row.count.limit": "20000"}
 
 
 def as_lines(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -34,7 +36,7 @@ def land_in_waves(lines: DataFrame, landing: str, cutoffs: Sequence[datetime] =
     for number in range(1, len(cutoffs) + 2):
         wave = staged / f"wave={number}"
         for folder in wave.children():
-            target = f"{landing}/{folder.removeprefix('feed=')}/{staged.path.rsplit('/', 1)[-1]}-{number}"
+            target = f"{landing}/{folder.removeprefix('feed=')}/{staged.name}-{number}"
             (wave / folder).move_to(Location(spark, target))
         yield number
 
@@ -52,7 +54,8 @@ def stream_in_waves(rows: DataFrame, waves: int) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     folder = Location(spark, work_folder(spark, "waves"))
     staged, inbox = folder / "staged", folder / "inbox"
-    rows.select("*", _wave(_even_cutoffs(rows, waves))).write.partitionBy("wave").parquet(staged.path)
+    writer = rows.select("*", _wave(_even_cutoffs(rows, waves))).write.options(**_SPLITTABLE_FILES)
+    writer.parquet(staged.path, partitionBy="wave")
     inbox.make_folder()
     stream = spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
     for number in range(1, waves + 1):

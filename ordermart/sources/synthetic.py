@@ -5,7 +5,7 @@ partitioning, and a task that is run again writes the same rows.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ordermart.feeds import CUSTOMER_CHANGES, ITEM_STATUSES, ORDER_EVENTS, PRODUCT_CHANGES
 
+# Orders are spread over this many days before now.
+ORDER_DAYS = 60
 # The percent of items that end as Placed, Packed, Shipped, Delivered and Returned.
 FINAL_STATUS_PERCENTS = (10, 10, 15, 55, 10)
 # The chance, at each export after the first, that a customer moves, a customer leaves or a price changes.
@@ -23,19 +25,30 @@ REPRICE_CHANCE = 0.125
 PRICE_SWING = 0.15
 
 
-def order_events(items: DataFrame) -> DataFrame:
-    """Take each item from Placed to its final status, one stage a day.
+def weekly_exports(now: datetime) -> list[datetime]:
+    """When the dimensions are exported: once before the first order, and then every week until ``now``."""
+    return [now - timedelta(days=days) for days in range(ORDER_DAYS + 1, 0, -7)]
 
-    ``items`` has one row per order_id and product_id, with customer_id, quantity and order_date.
+
+def order_events(items: DataFrame, now: datetime) -> DataFrame:
+    """Give each order a recent date, and take its items from Placed to their final status before ``now``.
+
+    ``items`` has one row per order_id and product_id, with customer_id and quantity.
     """
-    items = items.withColumn("order_item_id", F.concat("order_id", F.lit("-"), "product_id"))
+    stage, age_in_days = F.col("stage"), ORDER_DAYS * _draw("date", "order_id")
+    days_per_stage = F.least(age_in_days / len(ITEM_STATUSES), F.lit(1.0))
     percentile = 100 * _draw("status", "order_item_id")
     final_stage = sum((percentile >= bound).cast("int") for bound in accumulate(FINAL_STATUS_PERCENTS[:-1]))
-    stage = F.col("stage")
+
+    def days_ago(days: Column) -> Column:
+        return F.lit(now) - days * F.lit(timedelta(days=1))
+
     return (
-        items.withColumn("stage", F.explode(F.sequence(F.lit(0), final_stage)))
+        items.withColumn("order_item_id", F.concat("order_id", F.lit("-"), "product_id"))
+        .withColumn("stage", F.explode(F.sequence(F.lit(0), final_stage)))
+        .withColumn("order_date", days_ago(age_in_days))
         .withColumn("item_status", F.lit(list(ITEM_STATUSES))[stage])
-        .withColumn("event_time", F.col("order_date") + F.make_dt_interval(stage))
+        .withColumn("event_time", days_ago(age_in_days - stage * days_per_stage))
         .select(*ORDER_EVENTS.fields)
     )
 

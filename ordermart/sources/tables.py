@@ -8,7 +8,8 @@ file system that renames folders atomically, and one writer per table.
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,12 +19,15 @@ from pyspark.sql.types import StructType
 from ordermart.operators import quality
 from ordermart.operators.joins import without_keys_of
 from ordermart.operators.quality import Rule, RuleOutcome
+from ordermart.operators.sets import no_rows
 from ordermart.sources.files import Location
 
 _VERSION_FILE = "_version.json"
 _REMOVED, _PATCH = "_removed", "_patch"
 
 Origin = Mapping[str, str | int]
+# Is given the rows of a write once they are staged and checked. If it raises, nothing is published.
+OnStaged = Callable[[DataFrame], None]
 
 
 @dataclass(frozen=True)
@@ -48,16 +52,24 @@ class Version:
     def folder(self) -> str:
         return f"v{self.number:09d}"
 
+    @property
+    def folders(self) -> list[str]:
+        return [*self.kept, self.folder]
 
-class Table:
-    """A table that is replaced as a whole."""
+
+class StoredTable(ABC):
+    """What all kinds of table share: numbered writes, each checked before it is published."""
 
     def __init__(self, spark: SparkSession, path: str, rules: Sequence[Rule] = ()):
         self.spark = spark
         self.root = Location(spark, path)
-        self.name = self.root.path.rsplit("/", 1)[-1]
+        self.name = self.root.name
         self.rules = rules
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as of its last complete write. Later writes do not change the result."""
+
     def latest(self) -> Version | None:
         """The last complete write, if any."""
         folders = self._version_folders()
@@ -91,18 +103,9 @@ class Table:
             raise ValueError(f"The rows of {self.name} lie in several folders")
         return f"{self.root.path}/{version.folder}"
 
-    def read(self) -> DataFrame:
-        version = self.current()
-        return self._scan(StructType.fromJson(version.schema), [version.folder])
-
-    def replace(self, rows: DataFrame, origin: Origin | None = None) -> Version:
-        """Make ``rows`` the table's content, or raise ``RuleViolation`` and leave it as it was."""
-        return self._write(rows, origin)
-
     def obsolete_paths(self) -> list[str]:
         """Folders that the table no longer needs, for a retention job to remove while no writer runs."""
-        version = self.current()
-        needed = {folder.split("/")[0] for folder in (*version.kept, version.folder)}
+        needed = {folder.split("/")[0] for folder in self.current().folders}
         return self._abandoned() + [f"{self.root.path}/{f}" for f in self._version_folders() if f not in needed]
 
     def _abandoned(self) -> list[str]:
@@ -113,13 +116,14 @@ class Table:
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.root.path}/{folder}" for folder in folders))
 
     def _write(
         self,
         rows: DataFrame,
         origin: Origin | None,
+        on_staged: OnStaged | None = None,
         *,
         kept: Sequence[str] = (),
         schema: StructType | None = None,
@@ -127,7 +131,7 @@ class Table:
         partition_by: str | None = None,
     ) -> Version:
         """Stage ``rows`` and ``unchecked``, count rule violations in the same pass, and publish."""
-        staging = self.root / f"_staging-{uuid.uuid4().hex}"
+        staging, schema = self.root / f"_staging-{uuid.uuid4().hex}", schema or rows.schema
         observation = Observation()
         staged = rows.observe(observation, *quality.counters(self.rules)) if self.rules else rows
         if unchecked is not None:
@@ -136,28 +140,30 @@ class Table:
 
         counts = observation.get if self.rules else {}
         quality.enforce(quality.outcomes_of(self.name, self.rules, counts))
-        version = Version(self._next_number(), (schema or rows.schema).jsonValue(), list(kept), origin, counts)
+        if on_staged:
+            on_staged(self._scan(schema, [staging.name]))
+
+        previous = self.latest()
+        version = Version(previous.number + 1 if previous else 1, schema.jsonValue(), list(kept), origin, counts)
         (staging / _VERSION_FILE).write_text(json.dumps(asdict(version)))
         staging.move_to(self.root / version.folder)
         return version
 
-    def _next_number(self) -> int:
-        folders = self._version_folders()
-        return int(folders[-1][1:]) + 1 if folders else 1
 
+class Table(StoredTable):
+    """A table that is replaced as a whole."""
 
-class AppendTable(Table):
-    """A table that only grows: it consists of all of its writes. Later writes may add columns."""
+    def read(self) -> DataFrame:
+        version = self.current()
+        return self._scan(StructType.fromJson(version.schema), [version.folder])
 
-    def append(self, rows: DataFrame, origin: Origin | None = None) -> Version:
-        """Add ``rows``, which have at least the columns of the earlier writes."""
-        return self._write(rows, origin)
+    def replace(self, rows: DataFrame, origin: Origin | None = None, on_staged: OnStaged | None = None) -> Version:
+        """Make ``rows`` the table's content, or raise ``RuleViolation`` and leave it as it was."""
+        return self._write(rows, origin, on_staged)
 
-    def replace(self, rows: DataFrame, origin: Origin | None = None) -> Version:
-        raise TypeError(f"{self.name} is append-only")
 
-    def data_path(self) -> str:
-        return self.root.path
+class AppendTable(StoredTable):
+    """A table that only grows: it consists of all of its writes. Later writes may add columns."""
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema()).parquet(self.root.path, recursiveFileLookup=True)
@@ -167,6 +173,13 @@ class AppendTable(Table):
         reader = self.spark.readStream.schema(self.schema()).options(**options)
         return reader.parquet(self.root.path, recursiveFileLookup=True)
 
+    def append(self, rows: DataFrame, origin: Origin | None = None) -> Version:
+        """Add ``rows``, which have at least the columns of the earlier writes."""
+        return self._write(rows, origin)
+
+    def data_path(self) -> str:
+        return self.root.path
+
     def obsolete_paths(self) -> list[str]:
         return self._abandoned()
 
@@ -186,29 +199,35 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         version = self.current()
+        base = self._scan(StructType.fromJson(version.schema), version.folders[:1])
         if not version.kept:
-            return super().read()
-        base = self._scan(StructType.fromJson(version.schema), version.kept[:1])
+            return base
         patches = self._patches(version)
         patched = self._newest(patches).where(~F.col(_REMOVED)).select(base.columns)
         return without_keys_of(base, patches, self.keys).unionByName(patched)
 
-    def upsert(self, rows: DataFrame, origin: Origin | None = None, remove: DataFrame | None = None) -> None:
+    def size(self) -> int:
+        """The bytes that a full read scans."""
+        return sum((self.root / folder).size() for folder in self.current().folders)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        origin: Origin | None = None,
+        on_staged: OnStaged | None = None,
+        *,
+        remove: DataFrame | None = None,
+    ) -> None:
         """Take out the keys in ``remove``, then put in ``rows``, which have unique keys and may add columns."""
         version = self.latest()
         if version is None:
-            self.replace(rows, origin)
+            self.replace(rows, origin, on_staged)
             return
         patch = F.lit(version.number + 1)
         if remove is not None:
-            remove = remove.select(*self.keys).withColumns({_PATCH: patch, _REMOVED: F.lit(True)})
-        version = self._write(
-            rows.withColumns({_PATCH: patch, _REMOVED: F.lit(False)}),
-            origin,
-            kept=[*version.kept, version.folder],
-            schema=rows.schema,
-            unchecked=remove,
-        )
+            remove = remove.select(*self.keys).distinct().withColumns({_PATCH: patch, _REMOVED: F.lit(True)})
+        present = rows.withColumns({_PATCH: patch, _REMOVED: F.lit(False)})
+        version = self._write(present, origin, on_staged, kept=version.folders, schema=rows.schema, unchecked=remove)
         if len(version.kept) > self.max_patches:
             self._reduce_patches(version)
 
@@ -220,7 +239,7 @@ class KeyedTable(Table):
 
     def _reduce_patches(self, version: Version) -> None:
         """Join the patches into one. The full copy is rewritten only once they reach a quarter of its size."""
-        base, *patches = ((self.root / folder).size() for folder in (*version.kept, version.folder))
+        base, *patches = ((self.root / folder).size() for folder in version.folders)
         if 4 * sum(patches) >= base:
             self.compact()
             return
@@ -235,7 +254,7 @@ class KeyedTable(Table):
 
     def _patches(self, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema).add(_PATCH, "integer").add(_REMOVED, "boolean")
-        return self._scan(schema, [*version.kept[1:], version.folder])
+        return self._scan(schema, version.folders[1:])
 
     def _newest(self, patches: DataFrame) -> DataFrame:
         """Each key's row in the last patch that names it. Within a patch, a row beats a removal."""
@@ -244,7 +263,7 @@ class KeyedTable(Table):
         return patches.groupBy(*self.keys).agg(newest.alias("row")).select(*self.keys, "row.*").drop("_present")
 
 
-class PartitionedTable(Table):
+class PartitionedTable(StoredTable):
     """A table divided by an integer expression with few values, such as a month. Null is a value too."""
 
     _NULL = "null"
@@ -265,16 +284,14 @@ class PartitionedTable(Table):
         folders = [folder for value, folder in self.partitions().items() if values is None or value in values]
         return self._scan(self.schema(), folders)
 
-    def replace(self, rows: DataFrame, origin: Origin | None = None) -> Version:
-        return self._write_partitions(rows, origin, kept=[])
-
-    def replace_partitions(self, rows: DataFrame, values: Collection[int | None]) -> Version:
-        """Replace the partitions with the given values by ``rows``, which lie in them. An emptied one goes."""
-        kept = [folder for value, folder in self.partitions().items() if value not in values]
-        return self._write_partitions(rows, None, kept)
+    def replace(self, rows: DataFrame, values: Collection[int | None] | None = None) -> Version:
+        """Replace the whole table, or only the partitions with the given values. An emptied partition goes.
 
-    def _write_partitions(self, rows: DataFrame, origin: Origin | None, kept: Sequence[str]) -> Version:
-        """Rebalancing gives each partition few files, and still splits a large one over many tasks."""
+        Rebalancing gives each partition few files, and still splits a large one over many tasks.
+        """
         labelled = rows.withColumn("part", F.coalesce(self.partition.cast("string"), F.lit(self._NULL)))
-        balanced = labelled.hint("rebalance", "part")
-        return self._write(balanced, origin, kept=kept, schema=rows.schema, partition_by="part")
+        kept = []
+        if values is not None:
+            kept = [folder for value, folder in self.partitions().items() if value not in values]
+            labelled = labelled.where(F.col("part").isin([self._NULL if v is None else str(v) for v in values]))
+        return self._write(labelled.hint("rebalance", "part"), None, kept=kept, schema=rows.schema, partition_by="part")

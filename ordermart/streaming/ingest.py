@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.feeds import INGESTED_AT, Feed
+from ordermart.operators.sets import no_rows
 from ordermart.sources.files import Location
 from ordermart.sources.landing import parse_lines, stream_lines
 from ordermart.sources.schemas import Discovery, discover_columns
 from ordermart.sources.tables import AppendTable
-from ordermart.streaming.runs import Batch, file_source_options, no_rows_of, run_available
+from ordermart.streaming.runs import Batch, file_source_options, run_available
 
 
 def ingest(
@@ -38,7 +39,7 @@ def ingest(
     stream = stream_lines(bronze.spark, folder, **file_source_options(max_bytes_per_batch))
     run_available(stream, checkpoint, append)
     if bronze.latest() is None:
-        append(no_rows_of(stream), Batch("idle", 0))
+        append(no_rows(bronze.spark, stream.schema), Batch("idle", 0))
 
 
 def _added_columns(feed: Feed, bronze: AppendTable) -> dict[str, str]:

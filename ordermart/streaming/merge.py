@@ -1,13 +1,15 @@
 """Silver: keep a current-state or history table up to date from a stream of changes.
 
 There is no watermark, because no change is too late. The stored table is the state: a batch fetches the
-rows of the keys that it names, merges them with its own, and writes back only those.
+rows of the keys that it names, merges them with its own, and writes back only those. A batch that is large
+beside the table merges with all of it in a single shuffle instead.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.feeds import Feed
@@ -27,7 +29,7 @@ from ordermart.operators.joins import join_null_safe, with_keys_of
 from ordermart.operators.quality import RuleOutcome
 from ordermart.operators.sets import union_all
 from ordermart.session import cached
-from ordermart.sources.tables import KeyedTable
+from ordermart.sources.tables import KeyedTable, Origin
 from ordermart.streaming.runs import Batch, maintain
 
 
@@ -46,43 +48,57 @@ class StateChange:
     after: DataFrame
 
 
+class Follower(Protocol):
+    """A table that is derived from a current-state table and kept in step with it."""
+
+    table: KeyedTable
+
+    def derive(self, state: DataFrame) -> DataFrame:
+        """All rows of the table, from all rows of the state."""
+
+    def update(self, change: StateChange, origin: Origin) -> None:
+        """Upsert and remove the stored rows that ``change`` affects."""
+
+
 class StateTarget:
     """A stored table with each key's latest change (SCD type 1).
 
-    ``followers`` keep tables that are derived from it. They are called before it is written, so that a batch
-    that is repeated after a stop shows them the same change, and one that they refuse changes nothing.
+    A deleted key stays stored with a flag, or an older change that lands later would revive it.
+
+    The ``followers`` are written while the new state is still staged. So a batch that is repeated after a
+    stop shows them the same change, and a batch that one of them refuses is not published.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        spec: ChangeSpec,
-        followers: Sequence[Callable[[StateChange, Batch], None]] = (),
-    ):
+    def __init__(self, spark: SparkSession, path: str, spec: ChangeSpec, followers: Sequence[Follower] = ()):
         self.spec = spec
         self.table = KeyedTable(spark, path, spec.keys)
         self.followers = followers
 
     def read(self) -> DataFrame:
-        return self._visible(self.table.read())
+        return hide_deletes(self.table.read())
 
     def merge(self, changes: DataFrame, batch: Batch) -> None:
-        marked = mark_deletes(changes, self.spec) if self.spec.delete_when else changes.drop(*self.spec.exclude)
-        stored = marked.limit(0) if batch.is_first else self.table.read()
-        before = with_keys_of(stored, marked, self.spec.keys)
-        after = winners(union_all([marked, before]), self.spec, self.spec.keys)
-        if not self.followers:
-            batch.store(self.table, after)
-            return
-        with cached(before), cached(after):
-            for follow in self.followers:
-                follow(StateChange(*map(self._visible, (stored, before, after))), batch)
-            batch.store(self.table, after)
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        """A deleted key stays stored with a flag, or an older change that lands later would revive it."""
-        return hide_deletes(rows) if self.spec.delete_when else rows
+        marked = mark_deletes(changes, self.spec)
+        behind = [follower for follower in self.followers if not follower.table.comes_from(batch.origin)]
+        if batch.rewrites(self.table):
+            self._rewrite(batch.with_stored(marked, self.table), behind, batch.origin)
+        else:
+            self._patch(marked, behind, batch.origin)
+
+    def _rewrite(self, candidates: DataFrame, followers: Sequence[Follower], origin: Origin) -> None:
+        def rebuild_followers(state: DataFrame) -> None:
+            for follower in followers:
+                follower.table.replace(follower.derive(hide_deletes(state)), origin)
+
+        self.table.replace(winners(candidates, self.spec, self.spec.keys), origin, rebuild_followers)
+
+    def _patch(self, marked: DataFrame, followers: Sequence[Follower], origin: Origin) -> None:
+        def update_followers(after: DataFrame) -> None:
+            for follower in followers:
+                follower.update(StateChange(self.read(), hide_deletes(before), hide_deletes(after)), origin)
+
+        with cached(with_keys_of(self.table.read(), marked, self.spec.keys)) as before:
+            self.table.upsert(winners(union_all([marked, before]), self.spec, self.spec.keys), origin, update_followers)
 
 
 class HistoryTarget:
@@ -102,49 +118,53 @@ class HistoryTarget:
 
     def merge(self, changes: DataFrame, batch: Batch) -> None:
         marked = mark_deletes(changes, self.spec)
-        known = [] if batch.is_first else self._reached_by(marked)
-        deletes = None
-        if self.spec.delete_when:
-            deletes = marked.where(IS_DELETE).select(self.table.keys).distinct()
-            batch.store(self.deletes, deletes)
-        with cached(union_all([marked, *known])) as combined:
-            batch.store(self.table, versions_of_marked(combined, self.spec), remove=deletes)
-
-    def _reached_by(self, marked: DataFrame) -> list[DataFrame]:
+        deletes = marked.where(IS_DELETE) if self.spec.delete_when else None
+        if deletes is not None:
+            batch.add_keys(self.deletes, deletes)
+        if batch.rewrites(self.table):
+            known = [] if batch.is_first else [self._stored_changes()]
+            self.table.replace(self._versions(marked, *known), batch.origin)
+        else:
+            with cached(self._reached_by(marked)) as known:
+                self.table.upsert(self._versions(marked, known), batch.origin, remove=deletes)
+
+    def _versions(self, *changes: DataFrame) -> DataFrame:
+        return versions_of_marked(union_all(changes).drop("_last_instant"), self.spec)
+
+    def _stored_changes(self) -> DataFrame:
+        """The changes behind the stored versions and deletes, each with the last instant that it decides."""
+        versions = self.table.read().withColumn("_last_instant", end_micros(END_AT) - 1).drop(START_AT, END_AT)
+        if not self.spec.delete_when:
+            return versions
+        deletes = self.deletes.read().withColumn("_last_instant", start_micros(self.spec.sequence_by))
+        return union_all([versions.withColumn(IS_DELETE, F.lit(False)), deletes.withColumn(IS_DELETE, F.lit(True))])
+
+    def _reached_by(self, marked: DataFrame) -> DataFrame:
         """The stored changes from each key's earliest new change on. What ended before it stays untouched."""
-        sequence = start_micros(self.spec.sequence_by)
-        earliest = marked.groupBy(*self.spec.keys).agg(F.min(sequence).alias("_earliest"))
-
-        def reached(table: KeyedTable, last_instant: Column, is_delete: bool) -> DataFrame:
-            rows = join_null_safe(table.read(), earliest, self.spec.keys).where(last_instant >= F.col("_earliest"))
-            return rows.drop("_earliest", START_AT, END_AT).withColumn(IS_DELETE, F.lit(is_delete))
-
-        versions = reached(self.table, end_micros(END_AT) - 1, False)
-        return [versions, reached(self.deletes, sequence, True)] if self.spec.delete_when else [versions]
+        keys = self.spec.keys
+        earliest = marked.groupBy(*keys).agg(F.min(start_micros(self.spec.sequence_by)).alias("_earliest"))
+        of_same_keys = join_null_safe(self._stored_changes(), earliest, keys)
+        return of_same_keys.where(F.col("_last_instant") >= F.col("_earliest")).drop("_earliest")
 
 
 MergeTarget = StateTarget | HistoryTarget
+# Is given a batch's rule counts once the batch is merged, before its progress is recorded.
+OnMerged = Callable[[Feed, Batch, Sequence[RuleOutcome]], None]
 
 
 def merge_feed(
-    feed: Feed,
-    raw: DataFrame,
-    target: MergeTarget,
-    checkpoint: str,
-    on_merged: Callable[[Feed, Sequence[RuleOutcome]], None] | None = None,
+    feed: Feed, raw: DataFrame, target: MergeTarget, checkpoint: str, on_merged: OnMerged | None = None
 ) -> None:
     """Validate what is new in a stream of raw rows, and merge the valid rows into ``target``.
 
-    ``on_merged`` gets the rule counts of each batch once it is written, before its progress is recorded.
+    A batch that is offered again after a stop is not merged twice, but ``on_merged`` hears of it again.
     """
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        if target.table.comes_from(batch.origin):
-            return
-        with cached(feed.typed(rows)) as typed:
-            outcomes = quality.check(feed.name, typed, feed.rules)
-            target.merge(quality.accepted(typed, feed.rules), batch)
+        outcomes = quality.check(feed.name, feed.typed(rows), feed.rules)
+        if not target.table.comes_from(batch.origin):
+            target.merge(feed.valid(rows), batch)
         if on_merged:
-            on_merged(feed, outcomes)
+            on_merged(feed, batch, outcomes)
 
     maintain(target.table, raw, checkpoint, merge)

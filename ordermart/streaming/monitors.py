@@ -36,7 +36,7 @@ def count_hourly_statuses(raw: DataFrame, folder: str) -> DataFrame:
 def _store_updates(aggregate: DataFrame, keys: list[str], folder: str) -> DataFrame:
     """Spark's state store holds the sums and emits the changed ones whole, so storing twice does no harm."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", keys)
-    maintain(table, aggregate, f"{folder}/progress", lambda updates, batch: batch.store(table, updates))
+    maintain(table, aggregate, f"{folder}/progress", lambda updates, batch: table.upsert(updates, batch.origin))
     return table.read()
 
 
@@ -70,10 +70,13 @@ def track_shipments(raw: DataFrame, folder: str) -> DataFrame:
     matches = KeyedTable(spark, f"{folder}/table", ["order_item_id", "shipped_at"])
 
     def match(events: DataFrame, batch: Batch) -> None:
-        with cached(shipping_steps(events)) as new_steps:
-            batch.store(steps, new_steps)
-            with cached(with_keys_of(steps.read(), new_steps, ["order_item_id"])) as all_steps:
-                batch.store(matches, match_shipments(all_steps))
+        new_steps = shipping_steps(events)
+        batch.add_keys(steps, new_steps)
+        if batch.rewrites(matches):
+            matches.replace(match_shipments(steps.read()), batch.origin)
+        else:
+            with cached(with_keys_of(steps.read(), new_steps, ["order_item_id"])) as of_same_items:
+                matches.upsert(match_shipments(of_same_items), batch.origin)
 
     maintain(matches, ORDER_EVENTS.valid(raw), f"{folder}/progress", match)
     return matches.read()

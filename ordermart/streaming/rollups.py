@@ -1,4 +1,4 @@
-"""Tables that follow the item table batch by batch. Each is a follower for a ``StateTarget``."""
+"""Tables that follow the item table batch by batch. Each is a ``Follower`` for a ``StateTarget``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,42 +9,45 @@ from ordermart.operators.joins import with_keys_of, without_keys_of
 from ordermart.operators.sets import union_all
 from ordermart.plans.silver import ORDER_KEY, ORDER_RULES, delivered, order_rollup
 from ordermart.session import cached
-from ordermart.sources.tables import KeyedTable
+from ordermart.sources.tables import KeyedTable, Origin
 from ordermart.streaming.merge import StateChange
-from ordermart.streaming.runs import Batch
 
 
 class OrderStatus:
-    """Keeps the order table current by rolling up again the orders that an item entered, left or changed in."""
+    """The order table, with each order's item counts and derived status."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, ORDER_KEY, ORDER_RULES)
 
-    def __call__(self, change: StateChange, batch: Batch) -> None:
-        if self.table.comes_from(batch.origin):
-            return
+    def derive(self, state: DataFrame) -> DataFrame:
+        return order_rollup(state)
+
+    def update(self, change: StateChange, origin: Origin) -> None:
+        """Roll up again the orders that an item entered, left or changed in. One left without items goes."""
         of_affected_orders = with_keys_of(change.stored, union_all([change.before, change.after]), ORDER_KEY)
         unchanged = without_keys_of(of_affected_orders, change.after, ORDER_EVENTS.changes.keys)
-        orders = order_rollup(union_all([unchanged, change.after]))
-        batch.store(self.table, orders, remove=change.before.select(*ORDER_KEY).distinct())
+        self.table.upsert(order_rollup(union_all([unchanged, change.after])), origin, remove=change.before)
 
 
 class MonthlyUnits:
-    """Keeps sold items and units per order month and product, taking back what a changed item had added."""
+    """Sold items and units per order month and product."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, ["order_month", "product_id"])
 
-    def __call__(self, change: StateChange, batch: Batch) -> None:
-        if self.table.comes_from(batch.origin):
-            return
+    def derive(self, state: DataFrame) -> DataFrame:
+        return self._sum(_contribution(state, 1))
+
+    def update(self, change: StateChange, origin: Origin) -> None:
+        """Add what the changed items contribute now, and take back what they contributed before."""
         terms = _contribution(change.after, 1).unionByName(_contribution(change.before, -1))
-        if not batch.is_first:
-            terms = terms.unionByName(with_keys_of(self.table.read(), terms, self.table.keys))
-        sums = [F.sum(name).alias(name) for name in ("item_count", "units")]
-        with cached(terms.groupBy(self.table.keys).agg(*sums)) as totals:
+        so_far = with_keys_of(self.table.read(), terms, self.table.keys)
+        with cached(self._sum(terms.unionByName(so_far))) as totals:
             has_items = F.col("item_count") > 0
-            batch.store(self.table, totals.where(has_items), remove=totals.where(~has_items))
+            self.table.upsert(totals.where(has_items), origin, remove=totals.where(~has_items))
+
+    def _sum(self, terms: DataFrame) -> DataFrame:
+        return terms.groupBy(self.table.keys).agg(*(F.sum(name).alias(name) for name in ("item_count", "units")))
 
 
 def _contribution(items: DataFrame, sign: int) -> DataFrame:

@@ -5,17 +5,23 @@ from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ordermart.sources.tables import KeyedTable, Origin, Table
+from ordermart.operators.sets import no_rows, union_all
+from ordermart.session import estimated_bytes
+from ordermart.sources.tables import KeyedTable, Origin, StoredTable
+
+# The share of a table's size from which a batch rewrites the table instead of patching it.
+REWRITE_SHARE_SETTING = "spark.ordermart.rewriteShare"
+DEFAULT_REWRITE_SHARE = 0.2
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Identifies a micro-batch. After a stop, Spark offers the last one again under the same identity."""
+    """A micro-batch. After a stop, Spark offers the last one again under the same stream id and number."""
 
     stream_id: str
     number: int
+    input_bytes: int = 0
 
     @property
     def origin(self) -> Origin:
@@ -26,12 +32,28 @@ class Batch:
         """A stream with a new checkpoint reads its source from the start, so its tables start afresh too."""
         return self.number == 0
 
-    def store(self, table: KeyedTable, rows: DataFrame, remove: DataFrame | None = None) -> None:
-        """Write this batch's changes to a table that the stream maintains."""
-        if self.is_first:
-            table.replace(rows, self.origin)
+    def rewrites(self, table: KeyedTable) -> bool:
+        """Whether to compute all of ``table`` anew, or only the keys of this batch. The rows are the same.
+
+        A large batch, such as a backlog, touches so many keys that finding them costs more than it saves.
+        """
+        share = float(table.spark.conf.get(REWRITE_SHARE_SETTING, str(DEFAULT_REWRITE_SHARE)))
+        return self.is_first or self.input_bytes >= share * table.size()
+
+    def with_stored(self, rows: DataFrame, table: KeyedTable) -> DataFrame:
+        """``rows`` together with those that the earlier batches of this stream left in ``table``."""
+        return rows if self.is_first else union_all([rows, table.read()])
+
+    def add_keys(self, table: KeyedTable, rows: DataFrame) -> None:
+        """Add to a table that is nothing but a set of keys."""
+        keys = rows.select(table.keys)
+        if self.rewrites(table):
+            table.replace(self.with_stored(keys, table).distinct(), self.origin)
         else:
-            table.upsert(rows, self.origin, remove)
+            table.upsert(keys.distinct(), self.origin)
+
+
+BatchHandler = Callable[[DataFrame, Batch], None]
 
 
 def file_source_options(max_bytes_per_batch: int | None = None) -> dict[str, str]:
@@ -42,7 +64,7 @@ def file_source_options(max_bytes_per_batch: int | None = None) -> dict[str, str
     return options
 
 
-def run_available(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, Batch], None]) -> str:
+def run_available(stream: DataFrame, checkpoint: str, apply: BatchHandler) -> str:
     """Pass each batch of new or updated rows to ``apply``, and return the stream's id when none is left.
 
     An exception in ``apply`` stops the run before the batch is recorded, and is raised here as it was.
@@ -52,7 +74,7 @@ def run_available(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame
     def on_batch(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         try:
-            apply(rows, Batch(stream_id, number))
+            apply(rows, Batch(stream_id, number, estimated_bytes(rows)))
         except Exception as failure:
             failures.append(failure)
             raise
@@ -70,15 +92,9 @@ def run_available(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame
     return query.id
 
 
-def no_rows_of(stream: DataFrame) -> DataFrame:
-    """An empty batch with the columns of a stream."""
-    columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in stream.schema]
-    return stream.sparkSession.range(0).select(*columns)
-
-
-def maintain(table: Table, stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, Batch], None]) -> None:
+def maintain(table: StoredTable, stream: DataFrame, checkpoint: str, apply: BatchHandler) -> None:
     """``run_available`` for an ``apply`` that keeps ``table``. A stream without rows leaves it empty."""
     stream_id = run_available(stream, checkpoint, apply)
-    version, idle = table.latest(), Batch(f"{stream_id}/idle", 0)
+    version, idle = table.latest(), Batch(f"{stream_id}-idle", 0)
     if version is None or (version.origin or {}).get("stream") not in (stream_id, idle.stream_id):
-        apply(no_rows_of(stream), idle)
+        apply(no_rows(stream.sparkSession, stream.schema), idle)
