@@ -10,9 +10,15 @@ def parse_line(line: Column, schema: str) -> Column:
     """Parse a line into the form that ``whole_object`` takes. ``schema`` is a struct or map type.
 
     Spark stops reading at the end of the first value and would accept a line with text after its object.
-    Set inside an array, before a closing null, the line parses only if it is well formed to its end.
+    Set inside an array, before a closing null, the line parses only if it is well formed to its end. A line
+    that closes that array by itself is found out because further elements do not make the array longer.
     """
-    return F.from_json(F.concat(F.lit("["), line, F.lit(",null]")), f"array<{schema}>", _STANDARD_JSON)
+
+    def in_array(further_elements: str) -> Column:
+        return F.concat(F.lit("["), line, F.lit(f",{further_elements}]"))
+
+    leaves_array_open = ~line.contains("]") | (F.json_array_length(in_array("null,null")) == 3)
+    return F.from_json(F.when(leaves_array_open, in_array("null")), f"array<{schema}>", _STANDARD_JSON)
 
 
 def whole_object(parsed: Column) -> Column:

@@ -99,10 +99,7 @@ def check(dataset: str, rows: DataFrame, rules: Sequence[Rule]) -> list[RuleOutc
 
 
 def violation_counts(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group of ``by`` and rule: rule_name, severity, checked_rows and failed_rows.
-
-    Works on streams too, where it is a single stateful aggregation.
-    """
+    """One row per group of ``by`` and rule: rule_name, severity, checked_rows and failed_rows."""
     per_rule = [
         F.struct(
             F.lit(rule.name).alias("rule_name"),

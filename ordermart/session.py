@@ -34,6 +34,14 @@ DEFAULT_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Without Hadoop's native library, each checkpoint file that a stream writes on a local disk starts several
+# helper processes. These settings avoid most of them. The local file system keeps checksums of its own.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 # What can only be set before a session starts.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -57,7 +65,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     defaults = dict(DEFAULT_SETTINGS)
     if _is_local(spark):
         # A stream opens one state store per shuffle partition, and 200 are too many for one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults |= {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

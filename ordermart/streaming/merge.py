@@ -161,9 +161,10 @@ def merge_feed(
     """
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        outcomes = quality.check(feed.name, feed.typed(rows), feed.rules)
+        typed = feed.typed(rows)
+        outcomes = quality.check(feed.name, typed, feed.rules)
         if not target.table.comes_from(batch.origin):
-            target.merge(feed.valid(rows), batch)
+            target.merge(quality.accepted(typed, feed.rules), batch)
         if on_merged:
             on_merged(feed, batch, outcomes)
 

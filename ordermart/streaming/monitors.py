@@ -10,50 +10,54 @@ from ordermart.operators.joins import lookup, with_keys_of
 from ordermart.operators.quality import violation_counts
 from ordermart.plans.silver import delivered
 from ordermart.session import cached
-from ordermart.sources.tables import KeyedTable
+from ordermart.sources.tables import KeyedTable, Table
 from ordermart.streaming.runs import Batch, maintain
 
 
 def track_rule_violations(raw: DataFrame, folder: str, feed: Feed) -> DataFrame:
-    """Keep the number of checked and failed rows per day of landing and rule, and return the table."""
-    typed = feed.typed(raw).withColumn("landing_date", F.to_date(LANDED_AT))
-    counts = violation_counts(typed, feed.rules, by=["landing_date"])
-    return _store_updates(counts, ["landing_date", "rule_name"], folder)
+    """Keep the number of checked and failed rows per day of landing and rule, and return the table.
+
+    The table has a few rows per day whatever the size of the feed, so each batch adds to it and replaces it.
+    """
+    table = Table(raw.sparkSession, f"{folder}/table")
+
+    def add_counts(rows: DataFrame, batch: Batch) -> None:
+        if table.comes_from(batch.origin):
+            return
+        typed = feed.typed(rows).withColumn("landing_date", F.to_date(LANDED_AT))
+        counts = batch.with_stored(violation_counts(typed, feed.rules, by=["landing_date"]), table)
+        sums = [F.sum(name).alias(name) for name in ("checked_rows", "failed_rows")]
+        table.replace(counts.groupBy("landing_date", "rule_name", "severity").agg(*sums), batch.origin)
+
+    maintain(table, raw, f"{folder}/progress", add_counts)
+    return table.read()
 
 
 def count_hourly_statuses(raw: DataFrame, folder: str) -> DataFrame:
     """Keep the number of distinct events per hour and status, and return the table.
 
-    An event may be sent again months later, so the state store remembers each one and has no watermark.
+    An event may be sent again months later, so Spark's state store remembers each one and has no watermark.
+    It also holds the counts and emits the changed ones whole, so storing a batch twice does no harm.
     """
-    events = ORDER_EVENTS.valid(raw).select("order_item_id", "item_status", "event_time").dropna().dropDuplicates()
-    counts = events.groupBy(F.date_trunc("hour", "event_time").alias("hour_start"), "item_status").agg(
-        F.count("*").alias("event_count")
+    table = KeyedTable(raw.sparkSession, f"{folder}/table", ["hour_start", "item_status"])
+    counts = (
+        ORDER_EVENTS.valid(raw)
+        .select("order_item_id", "item_status", "event_time")
+        .dropna()
+        .dropDuplicates()
+        .groupBy(F.date_trunc("hour", "event_time").alias("hour_start"), "item_status")
+        .agg(F.count("*").alias("event_count"))
     )
-    return _store_updates(counts, ["hour_start", "item_status"], folder)
-
-
-def _store_updates(aggregate: DataFrame, keys: list[str], folder: str) -> DataFrame:
-    """Spark's state store holds the sums and emits the changed ones whole, so storing twice does no harm."""
-    table = KeyedTable(aggregate.sparkSession, f"{folder}/table", keys)
-    maintain(table, aggregate, f"{folder}/progress", lambda updates, batch: table.upsert(updates, batch.origin))
+    maintain(table, counts, f"{folder}/progress", lambda changed, batch: table.upsert(changed, batch.origin))
     return table.read()
 
 
 def enrich_deliveries(raw: DataFrame, folder: str, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Append each delivery with its customer's region and its product's category and price; return the table."""
-    deliveries = lookup(delivered(ORDER_EVENTS.valid(raw)), customers.select("customer_id", "region"), ["customer_id"])
-    enriched = lookup(deliveries, products.select("product_id", "category", "list_price"), ["product_id"]).select(
-        "order_item_id",
-        "customer_id",
-        "product_id",
-        "quantity",
-        "event_time",
-        "region",
-        "category",
-        "list_price",
-        line_amount().alias("line_amount"),
-    )
+    of_event = ["order_item_id", "customer_id", "product_id", "quantity", "event_time"]
+    located = lookup(delivered(ORDER_EVENTS.valid(raw)), customers.select("customer_id", "region"), ["customer_id"])
+    priced = lookup(located, products.select("product_id", "category", "list_price"), ["product_id"])
+    enriched = priced.select(*of_event, "region", "category", "list_price", line_amount().alias("line_amount"))
     writer = enriched.writeStream.format("parquet").trigger(availableNow=True)
     writer.start(f"{folder}/table", checkpointLocation=f"{folder}/progress").awaitTermination()
     return raw.sparkSession.read.schema(enriched.schema).parquet(f"{folder}/table")

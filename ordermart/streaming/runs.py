@@ -40,7 +40,7 @@ class Batch:
         share = float(table.spark.conf.get(REWRITE_SHARE_SETTING, str(DEFAULT_REWRITE_SHARE)))
         return self.is_first or self.input_bytes >= share * table.size()
 
-    def with_stored(self, rows: DataFrame, table: KeyedTable) -> DataFrame:
+    def with_stored(self, rows: DataFrame, table: StoredTable) -> DataFrame:
         """``rows`` together with those that the earlier batches of this stream left in ``table``."""
         return rows if self.is_first else union_all([rows, table.read()])
 

@@ -1,0 +1,68 @@
+"""The sample feeds are valid, repeatable and shaped as documented."""
+
+from collections import Counter, defaultdict
+from datetime import timedelta
+
+import pytest
+
+from ordermart.feeds import CUSTOMER_CHANGES, ITEM_STATUSES, ORDER_EVENTS, PRODUCT_CHANGES
+from ordermart.operators import quality
+from ordermart.queries import sample_feeds
+from ordermart.queries.defaults import TODAY
+from ordermart.sources import synthetic
+from tests.support import assert_rows, at, frame, rows_of, sql_rows
+
+NOW = at(TODAY.isoformat())
+
+
+@pytest.fixture
+def tables(data_root):
+    return str(data_root / "sf0.001")
+
+
+def rows_by_key(feed, rows):
+    """Each key's rows in sequence, as dictionaries, after checking that no rule of the feed is broken."""
+    assert not any(outcome.failed_rows for outcome in quality.check(feed.name, rows, feed.rules))
+    grouped = defaultdict(list)
+    for row in rows.orderBy(feed.changes.sequence_by).toArrow().to_pylist():
+        grouped[row[feed.changes.keys[0]]].append(row)
+    return grouped
+
+
+def test_every_order_line_goes_through_the_stages_in_turn(spark, tables):
+    items = rows_by_key(ORDER_EVENTS, sample_feeds.feed_order_events(spark, tables))
+    lines = "SELECT 'O' || l_orderkey || '-P' || l_partkey, sum(l_quantity) FROM lineitem GROUP BY 1"
+    assert {item: events[-1]["quantity"] for item, events in items.items()} == dict(sql_rows(tables, lines))
+    for events in items.values():
+        assert tuple(event["item_status"] for event in events) == ITEM_STATUSES[: len(events)]
+        assert NOW - timedelta(days=60) <= events[0]["order_date"] == events[0]["event_time"]
+        assert events[-1]["event_time"] <= NOW
+    final = Counter(events[-1]["item_status"] for events in items.values())
+    percents = [100 * final[status] / len(items) for status in ITEM_STATUSES]
+    assert percents == pytest.approx(synthetic.FINAL_STATUS_PERCENTS, abs=2)
+
+
+def test_customers_are_loaded_then_move_and_stay_away_once_deleted(spark, tables):
+    customers = rows_by_key(CUSTOMER_CHANGES, sample_feeds.feed_customer_changes(spark, tables))
+    assert sorted((key,) for key in customers) == sorted(sql_rows(tables, "SELECT 'C' || c_custkey FROM customer"))
+    for first, *later in customers.values():
+        assert first["operation"] == "APPEND" and first["change_time"] < NOW - timedelta(days=60)
+        assert all(change["operation"] == "UPDATE" for change in later[:-1])
+        assert all(c["region"] not in (first["region"], None) for c in later if c["operation"] == "UPDATE")
+    assert {changes[-1]["operation"] for changes in customers.values()} == {"APPEND", "UPDATE", "DELETE"}
+
+
+def test_prices_swing_around_the_first_one(spark, tables):
+    products = rows_by_key(PRODUCT_CHANGES, sample_feeds.feed_product_changes(spark, tables))
+    first_prices = dict(sql_rows(tables, "SELECT 'P' || p_partkey, p_retailprice::DECIMAL(10, 2) FROM part"))
+    assert {key: changes[0]["list_price"] for key, changes in products.items()} == first_prices
+    ratios = [float(c["list_price"] / first_prices[key]) for key, changes in products.items() for c in changes[1:]]
+    assert 0.849 < min(ratios) < 0.9 and 1.1 < max(ratios) < 1.151
+
+
+def test_a_feed_does_not_depend_on_partitioning_even_with_odd_rows(spark):
+    rows = [(f"O{n // 3}", f"P{n}", None if n % 5 else "C1", None if n % 7 else 0) for n in range(60)]
+    items = frame(spark, "order_id string, product_id string, customer_id string, quantity long", [*rows, (None,) * 4])
+    expected = rows_of(synthetic.order_events(items.coalesce(1), NOW))
+    assert len({row[1] for row in expected}) == 61
+    assert_rows(synthetic.order_events(items.repartition(7), NOW), expected)
