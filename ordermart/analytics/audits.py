@@ -122,14 +122,14 @@ def early_arrivals(events: DataFrame, changes: Mapping[str, DataFrame]) -> DataF
     items = events.groupBy("order_item_id").agg(
         F.min(LANDED_AT).alias(LANDED_AT), *(current[key].alias(key) for key in changes)
     )
-    references = []
+    waits = []
     for key, rows in changes.items():
         items = lookup(items, rows.groupBy(key).agg(F.min(LANDED_AT).alias(f"{key}_known_at")), [key])
         wait = hours_between(LANDED_AT, f"{key}_known_at")
-        references.append(F.struct(F.lit(key).alias("dimension_key"), F.col(key).alias("id"), wait.alias("wait")))
+        waits.append(F.struct(F.lit(key).alias("dimension_key"), F.col(key).alias("id"), wait.alias("wait")))
     is_early = F.col("wait") > 0
     return (
-        items.select(F.inline(F.array(*references)), month_start(LANDED_AT).alias("landing_month"))
+        items.select(F.inline(F.array(*waits)), month_start(LANDED_AT).alias("landing_month"))
         .where(F.col("id").isNotNull())
         .groupBy("dimension_key", "landing_month")
         .agg(

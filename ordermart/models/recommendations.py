@@ -59,10 +59,9 @@ def product_ranking(owned: DataFrame, now: datetime) -> DataFrame:
     angle = (F.datediff("order_date", F.lit(now)) - _DAYS_AHEAD) * (2 * math.pi / 365.25)
     purchases = owned.withColumn("in_season", F.exp(_SEASON_SHARPNESS * F.cos(angle)))
     total, typical = purchases.agg(F.count("*"), F.avg("in_season")).first()
-    products = purchases.groupBy("product_id").agg(
-        (F.count("*") / max(total, 1)).alias("popularity"),
-        ((F.sum("in_season") / (typical or 1.0) + _PRIOR_PURCHASES) / (F.count("*") + _PRIOR_PURCHASES)).alias("season"),
-    )
+    season = (F.sum("in_season") / (typical or 1.0) + _PRIOR_PURCHASES) / (F.count("*") + _PRIOR_PURCHASES)
+    popularity = F.count("*") / max(total, 1)
+    products = purchases.groupBy("product_id").agg(popularity.alias("popularity"), season.alias("season"))
     return with_position(products, [(F.col("season") * F.col("popularity")).desc(), F.asc("product_id")])
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.times import start_micros
 from ordermart.operators.changes import END_AT, START_AT
 from ordermart.operators.timeline import Timeline
+from ordermart.session import materialize
 
 
 def open_versions(history: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def snapshot_diff(old: DataFrame, new: DataFrame, keys: Sequence[str], values: S
 
 def with_previous_version(history: DataFrame, keys: Sequence[str], values: Sequence[str]) -> Timeline:
     """Each version with ``previous``, a struct of ``END_AT`` and ``values`` of the version before it."""
-    versions = history.select(*keys, *values, START_AT, END_AT)
+    versions = materialize(history.select(*keys, *values, START_AT, END_AT))
     return Timeline.of(versions, keys, START_AT).with_previous("previous", F.struct(END_AT, *values))
 
 

@@ -14,11 +14,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Spark broadcasts the table if it measures small enough, and otherwise splits the hot partitions of
     ``rows``. It can only split a join whose two sides come straight out of a shuffle, which is not so for
     a table that was just aggregated on the same keys. Joining on a hash of the keys as well gives such a
-    table a shuffle of its own.
+    table a shuffle of its own, and sorts faster than ids that all begin alike.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.hash(*keys)
     hashed_rows, hashed_table = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
-    return hashed_rows.join(hashed_table, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
+    return hashed_rows.join(hashed_table, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

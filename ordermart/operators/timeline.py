@@ -18,14 +18,14 @@ from ordermart.functions.times import start_micros
 from ordermart.operators.joins import join_null_safe
 from ordermart.session import estimated_bytes
 
+# The rows from which a key counts as hot. By default that is a thousandth of all rows, within these bounds.
 HOT_KEY_ROWS_SETTING = "spark.ordermart.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 20_000
+_HOT_KEY_ROWS_BOUNDS = (20_000, 5_000_000)
 
 _TYPICAL_ROW_BYTES = 40
 _SAMPLED_ROWS_PER_HOT_KEY = 40
 _MAX_LISTED_HOT_KEYS = 2_000
-_SLICES_PER_PARTITION = 8
-_MAX_SLICES = 16_384
+_SLICE_COUNT_BOUNDS = (64, 16_384)
 _SLICE, _VALUE, _CARRIED = "_slice", "_value", "_carried"
 
 
@@ -44,16 +44,20 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], time: str, then_by: Sequence[str] = ()) -> Timeline:
-        """Lay out ``rows``. This samples them, unless all of them together are fewer than one hot key."""
-        order = [time, *then_by]
-        threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        """Lay out ``rows``, which are read more than once, so store them first if they are costly to compute.
+
+        They are sampled, unless all of them together are fewer than one hot key.
+        """
+        order, row_count = [time, *then_by], estimated_bytes(rows) // _TYPICAL_ROW_BYTES
+        configured = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None)
+        threshold = int(configured or _clamp(row_count // 1000, *_HOT_KEY_ROWS_BOUNDS))
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
         sample = rows.select(*keys, time).sample(fraction, seed=0)
-        may_be_hot = estimated_bytes(rows) >= threshold * _TYPICAL_ROW_BYTES
-        is_hot = _has_frequent_key(sample, keys, threshold * fraction) if may_be_hot else None
+        is_hot = _has_frequent_key(sample, keys, threshold * fraction) if row_count >= threshold else None
         if is_hot is None:
             return cls(keys, order, rows.repartition(*keys))
-        time_slice = _even_slices(sample.where(is_hot), start_micros(time))
+        slice_count = _clamp(row_count // threshold, *_SLICE_COUNT_BOUNDS)
+        time_slice = _even_slices(sample.where(is_hot), start_micros(time), slice_count)
         return cls(keys, order, rows.where(~is_hot).repartition(*keys), rows.where(is_hot), time_slice)
 
     def rows(self) -> DataFrame:
@@ -109,6 +113,10 @@ class Timeline:
         return replace(self, ordinary=ordinary, hot=hot.drop(_VALUE, _SLICE, _CARRIED))
 
 
+def _clamp(value: int, least: int, most: int) -> int:
+    return max(least, min(value, most))
+
+
 def _has_frequent_key(sample: DataFrame, keys: Sequence[str], min_rows: float) -> Column | None:
     """The condition that a row's key has ``min_rows`` in the sample, or None if no key has.
 
@@ -122,10 +130,8 @@ def _has_frequent_key(sample: DataFrame, keys: Sequence[str], min_rows: float) -
     return key_hash.isin([row.key_hash for row in frequent]) if frequent else None
 
 
-def _even_slices(sample: DataFrame, micros: Column) -> Column:
-    """The number of the quantile range of ``sample`` in which a time falls, found by binary search."""
-    partitions = int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES)
+def _even_slices(sample: DataFrame, micros: Column, count: int) -> Column:
+    """In which of ``count`` quantile ranges of ``sample`` a time falls, found by binary search."""
     shares = [number / count for number in range(count)]
     bounds = sample.select(micros.alias("micros")).approxQuantile("micros", shares, 0.5 / count) or [0]
     starts = F.expr(f"array({', '.join(f'{int(bound)}L' for bound in sorted(bounds))})")

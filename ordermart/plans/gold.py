@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.feeds import ORDER_EVENTS
 from ordermart.functions.keys import date_key, surrogate_key
 from ordermart.functions.money import line_amount, total_amount
 from ordermart.operators.joins import lookup
@@ -57,9 +58,11 @@ def order_item_facts(items: DataFrame, orders: DataFrame, customers: DataFrame,
         "customer_id": customers.select("customer_id", "customer_key"),
         "product_id": products.select("product_id", "product_key", "list_price"),
     }
+    # Fields that the feed added later stay behind, since they may be named like a looked-up column.
+    facts = items.select(*ORDER_EVENTS.fields)
     for key, table in looked_up.items():
-        items = lookup(items, table, [key])
-    return items.select(
+        facts = lookup(facts, table, [key])
+    return facts.select(
         "order_item_id",
         "order_id",
         "customer_key",

@@ -1,7 +1,7 @@
 """The mart's tables as DataFrames, whether they are stored in a warehouse or derived from a feed archive."""
 
 from abc import ABC, abstractmethod
-from functools import cached_property
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from ordermart.feeds import CUSTOMER_CHANGES, INGESTED_AT, LANDED_AT, ORDER_EVEN
 from ordermart.operators.changes import END_AT, START_AT, current_state, version_history
 from ordermart.plans import gold, silver, warehouse
 from ordermart.plans.warehouse import Warehouse
-from ordermart.session import prepare
+from ordermart.session import estimated_bytes, fit_shuffles, prepare
 from ordermart.sources import archive
 
 
@@ -50,10 +50,10 @@ class ArchiveMart(Mart):
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = prepare(spark)
-        self.path = path
+        self._read_feed = cache(partial(archive.read_feed, spark, path))
 
     def raw(self, feed: Feed) -> DataFrame:
-        return archive.read_feed(self.spark, self.path, feed)
+        return self._read_feed(feed)
 
     @cached_property
     def items(self) -> DataFrame:
@@ -110,6 +110,7 @@ class StoredMart(Mart):
         self.products = stored.read(warehouse.PRODUCTS)
         self.facts = stored.read(warehouse.FACTS)
         self.monthly_sales = stored.read(warehouse.MONTHLY_SALES)
+        fit_shuffles(stored.spark, estimated_bytes(self.items) + estimated_bytes(self.facts))
 
     def raw(self, feed: Feed) -> DataFrame:
         return self.stored.bronze[feed].read().select(*feed.fields, F.col(INGESTED_AT).alias(LANDED_AT))

@@ -1,49 +1,64 @@
-"""Bring a partitioned table up to date while leaving its unchanged partitions alone."""
+"""Bring a fact table that is stored by month up to date, at a cost that follows the new events.
 
-from pyspark.sql import Column, DataFrame
+Only the facts of the affected orders are computed and compared, and only the months in which one of them
+really differs are written again. The stored items and facts are merely scanned for those keys.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import join_null_safe
+from ordermart.feeds import ORDER_EVENTS
+from ordermart.operators.changes import current_state
+from ordermart.operators.joins import with_keys_of, without_keys_of
+from ordermart.operators.sets import union_all
 from ordermart.session import materialize
 from ordermart.sources.tables import PartitionedTable
 
 
-def restate(table: PartitionedTable, rows: DataFrame) -> DataFrame:
-    """Make ``rows`` the content of ``table``, and report per ``partition`` what that changed.
+def affected_items(items: DataFrame, new_events: DataFrame) -> DataFrame:
+    """The new state of every item whose facts the valid ``new_events`` may change.
+
+    A fact carries its order's status, so these are also the other items of each order that an event touches.
+    """
+    spec, new_events = ORDER_EVENTS.changes, materialize(new_events)
+    before = materialize(with_keys_of(items, new_events, spec.keys))
+    candidates = before.unionByName(new_events)
+    of_same_orders = items.join(candidates.select("order_id").distinct(), "order_id", "left_semi")
+    return current_state(candidates.unionByName(of_same_orders), spec)
+
+
+def restate(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put ``rows`` in the place of all stored rows with the same ``keys``, in whichever partitions those lie.
 
-    Partitions are compared by row count and a 128-bit fingerprint that ignores row order. That takes a scan
-    but no shuffle of rows. Only the partitions that differ are written and compared row by row.
+    Returns, per ``partition``, its rows before and after, the rows added and removed, and whether it was
+    rewritten. A changed row counts as one removed and one added.
     """
     stored, rows = table.read(), materialize(rows)
-    summary = materialize(_compare_partitions(_signed(stored, rows), stored.columns, table.partition))
-    changed = [row.partition for row in summary.where("rewritten").select("partition").collect()]
-    old = table.read(changed)
-    if changed:
-        table.replace(rows, changed)
-
-    net = _signed(old, table.read(changed)).groupBy(*stored.columns).agg(F.sum("_sign").alias("copies"))
-    differences = net.groupBy(table.partition.alias("partition")).agg(
-        F.sum(F.greatest(F.col("copies"), F.lit(0))).alias("rows_added"),
-        F.sum(F.greatest(-F.col("copies"), F.lit(0))).alias("rows_removed"),
-    )
-    return (
-        join_null_safe(summary, differences, ["partition"], "left")
-        .fillna(0, ["rows_added", "rows_removed"])
-        .select("partition", "rows_before", "rows_after", "rows_added", "rows_removed", "rewritten")
-    )
+    differences = materialize(_differences(table, with_keys_of(stored, rows, keys), rows))
+    if changed := [row.partition for row in differences.select("partition").collect()]:
+        table.replace(without_keys_of(table.read(changed), rows, keys).unionByName(rows), changed)
 
+    def sizes(version: DataFrame, name: str) -> DataFrame:
+        return version.groupBy(table.partition.alias("partition")).agg(F.count("*").alias(name))
 
-def _signed(old: DataFrame, new: DataFrame) -> DataFrame:
-    return old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+    counts = union_all([sizes(stored, "rows_before"), sizes(table.read(), "rows_after"), differences])
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns if name != "partition"]
+    return counts.groupBy("partition").agg(*totals, (F.count("rows_added") > 0).alias("rewritten"))
 
 
-def _compare_partitions(signed: DataFrame, columns: list[str], partition: Column) -> DataFrame:
-    sign = F.col("_sign")
-    # The hash passes over nulls, so it is also told where they are.
-    content = [*columns, *(F.isnull(name) for name in columns)]
-    low, high = (F.sum(F.xxhash64(F.lit(half), *content).cast("decimal(20,0)") * sign) for half in (0, 1))
-    return signed.groupBy(partition.alias("partition")).agg(
-        F.count_if(sign < 0).alias("rows_before"),
-        F.count_if(sign > 0).alias("rows_after"),
-        ((F.sum(sign) != 0) | (low != 0) | (high != 0)).alias("rewritten"),
+def _differences(table: PartitionedTable, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows added and removed in each partition that has any. Every copy of a repeated row counts."""
+    signed = old.withColumn("_copies", F.lit(-1)).unionByName(new.withColumn("_copies", F.lit(1)))
+    gained = F.col("_copies")
+    return (
+        signed.groupBy(*old.columns)
+        .agg(F.sum("_copies").alias("_copies"))
+        .where(gained != 0)
+        .groupBy(table.partition.alias("partition"))
+        .agg(
+            F.sum(F.greatest(gained, F.lit(0))).alias("rows_added"),
+            F.sum(F.greatest(-gained, F.lit(0))).alias("rows_removed"),
+        )
     )

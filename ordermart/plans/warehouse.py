@@ -11,7 +11,7 @@ from ordermart.operators.history import open_versions
 from ordermart.operators.quality import Rule, RuleOutcome
 from ordermart.operators.sets import union_all
 from ordermart.plans import gold, silver
-from ordermart.session import concurrently, prepare
+from ordermart.session import concurrently, fit_shuffles, prepare
 from ordermart.sources.catalog import Namespace
 from ordermart.sources.files import Location
 from ordermart.sources.quality_log import QualityLog
@@ -146,6 +146,7 @@ class Warehouse:
 
         def advance(feed: Feed) -> None:
             self.ingest(feed)
+            fit_shuffles(self.spark, self.bronze[feed].root.size())
             new_rows = self.bronze[feed].read_stream(**file_source_options(self.max_bytes_per_batch))
             merge_feed(feed, new_rows, self.merged[feed], f"{progress}/{feed.name}", record)
             self.merged[feed].table.compact()

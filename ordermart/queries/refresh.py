@@ -14,10 +14,10 @@ from ordermart.operators.changes import current_state
 from ordermart.operators.sets import union_all
 from ordermart.plans import gold, silver
 from ordermart.plans.mart import open_mart
-from ordermart.plans.restatement import restate
+from ordermart.plans.restatement import affected_items, restate
 from ordermart.plans.warehouse import CUSTOMERS, FACTS, MONTHLY_SALES, PRODUCTS, Warehouse
 from ordermart.queries.defaults import MIDDLE_OF_YEAR, START_OF_MONTH, START_OF_YEAR
-from ordermart.session import materialize, work_folder
+from ordermart.session import materialize_all, work_folder
 from ordermart.sources import archive, replay
 from ordermart.sources.tables import PartitionedTable
 
@@ -118,15 +118,18 @@ def restate_fact_months(spark: SparkSession, data_dir: str, cutoff: datetime = S
     """Store the fact table by order month as of ``cutoff``, add the later events, and report what changed."""
     mart = open_mart(spark, data_dir)
     table = PartitionedTable(spark, work_folder(spark, FACTS), month_key(F.col("order_date_key")))
-    events, early = ORDER_EVENTS.valid(mart.raw(ORDER_EVENTS)), F.col(LANDED_AT) < cutoff
+    spec, early = ORDER_EVENTS.changes, F.col(LANDED_AT) < cutoff
+
+    def events(landed: Column) -> DataFrame:
+        return ORDER_EVENTS.valid(mart.raw(ORDER_EVENTS).where(landed).drop(LANDED_AT))
 
     def facts(items: DataFrame) -> DataFrame:
-        return gold.order_item_facts(items, silver.order_rollup(items), mart.customers, mart.products)
+        return gold.order_item_facts(items, silver.order_rollup(items), customers, products)
 
-    old_items = materialize(current_state(events.where(early).drop(LANDED_AT), ORDER_EVENTS.changes))
+    old_items, customers, products = materialize_all(current_state(events(early), spec), mart.customers, mart.products)
     table.replace(facts(old_items))
-    new_items = current_state(old_items.unionByName(events.where(~early).drop(LANDED_AT)), ORDER_EVENTS.changes)
-    return restate(table, facts(new_items)).withColumnRenamed("partition", "order_month")
+    report = restate(table, facts(affected_items(old_items, events(~early))), spec.keys)
+    return report.withColumnRenamed("partition", "order_month")
 
 
 def _feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.feeds import CUSTOMER_CHANGES, LANDED_AT, ORDER_EVENTS, PRODUCT_CHANGES, Feed
 from ordermart.plans import warehouse
 from ordermart.plans.mart import open_mart
-from ordermart.session import concurrently, materialize, work_folder
+from ordermart.session import materialize_all, work_folder
 from ordermart.sources.replay import stream_in_waves
 from ordermart.streaming import monitors
 from ordermart.streaming.merge import HistoryTarget, MergeTarget, StateTarget, merge_feed
@@ -62,7 +62,7 @@ def stream_hourly_status_counts(spark: SparkSession, data_dir: str, waves: int =
 def stream_enrich_deliveries(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Delivery events with the customer's region and the product's category and price added on arrival."""
     mart = open_mart(spark, data_dir)
-    customers, products = concurrently(spark, [partial(materialize, rows) for rows in (mart.customers, mart.products)])
+    customers, products = materialize_all(mart.customers, mart.products)
     enrich = partial(monitors.enrich_deliveries, customers=customers, products=products)
     return _replay(spark, data_dir, waves, ORDER_EVENTS, enrich)
 

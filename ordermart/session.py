@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,6 +51,10 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Parquet grows about fivefold when it is read.
+_INPUT_BYTES_PER_PARTITION = 128 * 2**20
+_MAX_PARTITIONS = 100_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, spark-submit decides where it runs."""
@@ -72,6 +77,17 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Raise the number of shuffle partitions until a task's share of the input fits in memory.
+
+    Adaptive execution joins them again wherever a shuffle turns out to be small.
+    """
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    if needed > int(spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(setting, needed)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
@@ -108,6 +124,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """``materialize`` several DataFrames side by side."""
+    return concurrently(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but the partitions and the order of the rows in them stay as they are."""
     shared_folder(rows.sparkSession)

@@ -3,17 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.feeds import LANDED_AT, Feed
-from ordermart.session import prepare
+from ordermart.session import estimated_bytes, fit_shuffles, prepare
 
 
 def read_feed(spark: SparkSession, archive: str, feed: Feed) -> DataFrame:
     """A feed's rows as they were sent, with ``landed_at``."""
     fields = ", ".join(f"{name} {data_type}" for name, data_type in feed.fields.items())
-    reader = prepare(spark).read.schema(f"{fields}, {LANDED_AT} timestamp")
-    return reader.parquet(f"{archive}/{feed.name}.parquet")
+    return _read(spark, f"{archive}/{feed.name}.parquet", fields)
 
 
 def read_lines(spark: SparkSession, archive: str) -> DataFrame:
     """The unparsed lines of landed files, where the archive keeps them: feed, line and ``landed_at``."""
-    reader = prepare(spark).read.schema(f"feed string, line_text string, {LANDED_AT} timestamp")
-    return reader.parquet(f"{archive}/landing_lines.parquet").withColumnRenamed("line_text", "line")
+    lines = _read(spark, f"{archive}/landing_lines.parquet", "feed string, line_text string")
+    return lines.withColumnRenamed("line_text", "line")
+
+
+def _read(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    rows = prepare(spark).read.schema(f"{columns}, {LANDED_AT} timestamp").parquet(path)
+    fit_shuffles(spark, estimated_bytes(rows))
+    return rows

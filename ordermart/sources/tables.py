@@ -23,7 +23,7 @@ from ordermart.operators.sets import no_rows
 from ordermart.sources.files import Location
 
 _VERSION_FILE = "_version.json"
-_REMOVED, _PATCH = "_removed", "_patch"
+_PATCH, _PRESENT = "_patch", "_present"
 
 Origin = Mapping[str, str | int]
 # Is given the rows of a write once they are staged and checked. If it raises, nothing is published.
@@ -187,7 +187,8 @@ class AppendTable(StoredTable):
 class KeyedTable(Table):
     """A table with one row per key, in which an update writes only the rows that it changes.
 
-    The changed rows are kept as patches beside the last full copy, and a read lays them over it.
+    The changed rows are kept as patches beside the last full copy, and a read lays them over it. Once there
+    are more than ``max_patches``, they are folded into a new copy.
     """
 
     def __init__(
@@ -199,11 +200,12 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         version = self.current()
-        base = self._scan(StructType.fromJson(version.schema), version.folders[:1])
+        schema = StructType.fromJson(version.schema)
+        base = self._scan(schema, version.folders[:1])
         if not version.kept:
             return base
-        patches = self._patches(version)
-        patched = self._newest(patches).where(~F.col(_REMOVED)).select(base.columns)
+        patches = self._scan(schema.add(_PATCH, "integer").add(_PRESENT, "boolean"), version.folders[1:])
+        patched = self._newest(patches).where(_PRESENT).select(base.columns)
         return without_keys_of(base, patches, self.keys).unionByName(patched)
 
     def size(self) -> int:
@@ -225,11 +227,11 @@ class KeyedTable(Table):
             return
         patch = F.lit(version.number + 1)
         if remove is not None:
-            remove = remove.select(*self.keys).distinct().withColumns({_PATCH: patch, _REMOVED: F.lit(True)})
-        present = rows.withColumns({_PATCH: patch, _REMOVED: F.lit(False)})
+            remove = remove.select(*self.keys).distinct().withColumns({_PATCH: patch, _PRESENT: F.lit(False)})
+        present = rows.withColumns({_PATCH: patch, _PRESENT: F.lit(True)})
         version = self._write(present, origin, on_staged, kept=version.folders, schema=rows.schema, unchecked=remove)
         if len(version.kept) > self.max_patches:
-            self._reduce_patches(version)
+            self.compact()
 
     def compact(self) -> None:
         """Fold the patches, if there are any, into a new full copy."""
@@ -237,30 +239,11 @@ class KeyedTable(Table):
         if version.kept:
             self.replace(self.read(), version.origin)
 
-    def _reduce_patches(self, version: Version) -> None:
-        """Join the patches into one. The full copy is rewritten only once they reach a quarter of its size."""
-        base, *patches = ((self.root / folder).size() for folder in version.folders)
-        if 4 * sum(patches) >= base:
-            self.compact()
-            return
-        newest = self._newest(self._patches(version))
-        self._write(
-            newest.where(~F.col(_REMOVED)),
-            version.origin,
-            kept=version.kept[:1],
-            schema=StructType.fromJson(version.schema),
-            unchecked=newest.where(_REMOVED),
-        )
-
-    def _patches(self, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema).add(_PATCH, "integer").add(_REMOVED, "boolean")
-        return self._scan(schema, version.folders[1:])
-
     def _newest(self, patches: DataFrame) -> DataFrame:
         """Each key's row in the last patch that names it. Within a patch, a row beats a removal."""
-        others = [name for name in patches.columns if name not in (*self.keys, _PATCH)]
-        newest = F.max(F.struct(_PATCH, (~F.col(_REMOVED)).alias("_present"), *others))
-        return patches.groupBy(*self.keys).agg(newest.alias("row")).select(*self.keys, "row.*").drop("_present")
+        others = [name for name in patches.columns if name not in (*self.keys, _PATCH, _PRESENT)]
+        newest = F.max(F.struct(_PATCH, _PRESENT, *others)).alias("_newest")
+        return patches.groupBy(*self.keys).agg(newest).select(*self.keys, "_newest.*")
 
 
 class PartitionedTable(StoredTable):

@@ -65,25 +65,23 @@ def test_appends_add_rows_and_columns_and_a_refused_one_stays_unseen(spark, tmp_
     assert [Path(path).name.split("-")[0] for path in table.obsolete_paths()] == ["_staging"]
 
 
-@pytest.mark.parametrize("stored_rows", [10, 30_000], ids=["patches folded in", "patches joined"])
-def test_upserts_behave_like_a_dictionary(spark, tmp_path, stored_rows):
-    rng = random.Random(0)
-    expected = {key: rng.randrange(10**9) for key in [None, *range(stored_rows)]}
+def test_upserts_behave_like_a_dictionary(spark, tmp_path):
+    rng, expected = random.Random(0), dict.fromkeys([None, *range(10)], -1)
     table = KeyedTable(spark, str(tmp_path), ["id"], max_patches=2)
     table.upsert(numbers(spark, *expected.items()))
-    for step in range(4):
+    for step in range(5):
         removed, put = (rng.sample([None, *range(-3, 6)], 4) for _ in range(2))
         expected = {key: n for key, n in expected.items() if key not in removed} | dict.fromkeys(put, step)
         removals = numbers(spark, *((key, None) for key in removed))
         table.upsert(numbers(spark, *((key, step) for key in put)), {"step": step}, remove=removals)
 
-    assert len(table.current().folders) == (2 if stored_rows == 10 else 3)
+    assert len(table.current().folders) == 3
     for path in table.obsolete_paths():
         shutil.rmtree(path)
     assert_rows(table.read(), expected.items())
     table.compact()
     assert_rows(spark.read.parquet(table.data_path()), expected.items())
-    assert table.comes_from({"step": 3})
+    assert table.comes_from({"step": 4})
 
 
 def test_an_upsert_checks_its_rows_but_not_its_removals(spark, tmp_path):
@@ -96,20 +94,22 @@ def test_an_upsert_checks_its_rows_but_not_its_removals(spark, tmp_path):
 
 
 def test_restating_rewrites_only_the_partitions_that_differ(spark, tmp_path):
-    columns = "month int, a int, b int"
+    columns = "id string, month int, n int"
     table = PartitionedTable(spark, str(tmp_path), F.col("month"))
-    table.replace(frame(spark, columns, [(1, 1, 1), (2, 1, None), (3, 1, 1), (4, 1, 1), (None, 1, 1)]))
+    untouched = [("quiet", 1, 1), ("neighbour", 2, 1)]
+    old = [("same", 1, None), ("emptied", 2, 1), ("doubled", 3, 1), ("moved", 4, 1), ("undated", None, 1)]
+    new = [("same", 1, None), ("emptied", 2, None), *[("doubled", 3, 1)] * 2, ("moved", 5, 1), ("undated", None, 2)]
+    table.replace(frame(spark, columns, untouched + old))
     folders = table.partitions()
-    rows = [(1, 1, 1), (2, None, 1), (3, 1, 1), (3, 1, 1), (5, 1, 1), (None, 2, 2)]
 
-    report = restate(table, frame(spark, columns, rows))
+    report = restate(table, frame(spark, columns, new), ["id"])
 
-    changed = [(2, 1, 1, 1, 1), (3, 1, 2, 1, 0), (4, 1, 0, 0, 1), (5, 0, 1, 1, 0), (None, 1, 1, 1, 1)]
-    assert_rows(report, [(1, 1, 1, 0, 0, False), *((*counts, True) for counts in changed)])
-    assert_rows(table.read(), rows)
+    changed = [(2, 2, 2, 1, 1), (3, 1, 2, 1, 0), (4, 1, 0, 0, 1), (5, 0, 1, 1, 0), (None, 1, 1, 1, 1)]
+    assert_rows(report, [(1, 2, 2, 0, 0, False), *((*counts, True) for counts in changed)])
+    assert_rows(table.read(), untouched + new)
     assert {month for month, folder in table.partitions().items() if folder == folders.get(month)} == {1}
     assert 4 not in table.partitions()
 
     version = table.current()
-    assert restate(table, frame(spark, columns, rows)).where("rewritten").isEmpty()
+    assert restate(table, frame(spark, columns, new), ["id"]).where("rewritten").isEmpty()
     assert table.current() == version

@@ -1,7 +1,7 @@
 """A small shop, worked out by hand, goes through the refresh job. Its customers are made up.
 
 The second landing holds late changes, a return, a delete's missing first version, rows that break the rules
-and a new field.
+and two new fields, one of them named like a column of gold.
 """
 
 import json
@@ -55,7 +55,7 @@ FIRST_LANDING = [
 ]
 SECOND_LANDING = [
     order("O1-P1", "C1", 2, "01-10", "Shipped", "01-12"),
-    order("O2-P1", "C2", 3, "01-20", "Returned", "01-28", reason="too small"),
+    order("O2-P1", "C2", 3, "01-20", "Returned", "01-28", reason="too small", order_status="as the shop sees it"),
     order("O4-P1", "C3", 1, "02-05", "Delivered", None),
     order("O4-P2", "C3", 2, "02-05", "Packed", "02-06"),
     order("O4-P2", "C3", 2, "02-05", "Lost", "02-07"),
