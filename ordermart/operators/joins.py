@@ -1,12 +1,20 @@
-"""Joins that match null keys, and joins that Spark can split when one key is hot."""
+"""Joins that match null keys, that Spark can split when one key is hot, or that spare a large table a shuffle."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.session import estimated_bytes
+
 _KEY_HASH = "_key_hash"
 
+# Up to this size Spark broadcasts a set of keys by itself. A larger one is stood in for by a Bloom filter.
+_BLOOM_FILTER_FROM_BYTES = 10 * 2**20
+# The filter never has more 64-bit words than this. With 30 million keys, it lets 3% of all others through.
+_BLOOM_FILTER_WORDS = 2**22
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join ``rows``, in which any key may be hot, to a table with few rows per key.
@@ -16,6 +24,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     a table that was just aggregated on the same keys. Joining on a hash of the keys as well gives such a
     table a shuffle of its own, and sorts faster than ids that all begin alike.
     """
+    _require_same_types(rows, table, keys)
     key_hash = F.hash(*keys)
     hashed_rows, hashed_table = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
     return hashed_rows.join(hashed_table, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
@@ -29,10 +38,45 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
 
 
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``."""
-    return join_null_safe(rows, other.select(*keys).distinct(), keys, "left_semi")
+    """The rows of a large table whose key occurs in a much smaller one. Hardly any others are shuffled."""
+    wanted = other.select(*keys)
+    if estimated_bytes(wanted) <= _BLOOM_FILTER_FROM_BYTES:
+        return join_null_safe(rows, wanted.distinct(), keys, "left_semi")
+    candidates, _ = _split_by_bloom_filter(rows, wanted)
+    # The optimizer would move a semi join ahead of the filter.
+    return join_null_safe(candidates, wanted.distinct(), keys)
 
 
 def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``other``, which has few rows per key."""
-    return join_null_safe(rows, other.select(*keys), keys, "left_anti")
+    """The rows that ``with_keys_of`` leaves out, at the same cost. ``other`` has few rows per key."""
+    unwanted = other.select(*keys)
+    if estimated_bytes(unwanted) <= _BLOOM_FILTER_FROM_BYTES:
+        return join_null_safe(rows, unwanted, keys, "left_anti")
+    candidates, others = _split_by_bloom_filter(rows, unwanted)
+    checked = join_null_safe(candidates, unwanted.withColumn("_found", F.lit(True)), keys, "left")
+    return others.unionByName(checked.where(F.col("_found").isNull()).drop("_found"))
+
+
+def _split_by_bloom_filter(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of ``keys``, and those that cannot. Each key sets four bits of one word."""
+    _require_same_types(rows, keys, keys.columns)
+    key_hash = F.xxhash64(*keys.columns)
+
+    def bit(offset: int) -> Column:
+        position = F.shiftright(key_hash, offset).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+
+    word = key_hash.bitwiseAND(_BLOOM_FILTER_WORDS - 1)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), map(bit, (32, 40, 48, 56)))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    all_set = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(all_set).select(rows.columns), probed.where(~all_set).select(rows.columns)
+
+
+def _require_same_types(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types have different hashes, so a join on hashes would lose their rows."""
+    for key in keys:
+        ours, theirs = (side.schema[key].dataType.simpleString() for side in (rows, other))
+        if ours != theirs:
+            raise TypeError(f"The key {key} is {ours} on one side and {theirs} on the other")

@@ -143,7 +143,7 @@ class HistoryTarget:
         """The stored changes from each key's earliest new change on. What ended before it stays untouched."""
         keys = self.spec.keys
         earliest = marked.groupBy(*keys).agg(F.min(start_micros(self.spec.sequence_by)).alias("_earliest"))
-        of_same_keys = join_null_safe(self._stored_changes(), earliest, keys)
+        of_same_keys = join_null_safe(with_keys_of(self._stored_changes(), marked, keys), earliest, keys)
         return of_same_keys.where(F.col("_last_instant") >= F.col("_earliest")).drop("_earliest")
 
 

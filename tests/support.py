@@ -69,9 +69,9 @@ def assert_matches_sql(result, folder, statement):
     return actual_rows.total()
 
 
-def plan_of(result):
-    """The physical plan as text; the final one if the DataFrame has been collected."""
-    return result._jdf.queryExecution().executedPlan().toString()
+def plan_of(result, mode="simple"):
+    """The physical plan as text; once the DataFrame has been collected, also the final one."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
 
 
 def _split_off_doubles(rows):

@@ -1,5 +1,8 @@
 """Joins on hot and on null keys."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from ordermart.operators.joins import join_null_safe, lookup, with_keys_of, without_keys_of
@@ -13,6 +16,11 @@ def test_lookup_keeps_every_row_and_matches_no_null(spark):
     assert_rows(lookup(rows, table, ["key"]), expected)
 
 
+def test_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="bigint on one side and int on the other"):
+        lookup(spark.range(3), frame(spark, "id int", [(1,)]), ["id"])
+
+
 def test_lookup_in_a_fresh_aggregate_splits_a_hot_key(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10KB")
@@ -30,3 +38,16 @@ def test_null_is_a_key_like_any_other(spark):
     assert_rows(join_null_safe(rows, other, ["a", "b"]), [(None, None, 1, "both"), (None, 1, 2, "one")])
     assert_rows(with_keys_of(rows, other.union(other), ["a", "b"]), [(None, None, 1), (None, 1, 2)])
     assert_rows(without_keys_of(rows, other, ["a", "b"]), [("", 1, 3)])
+
+
+@pytest.mark.parametrize(("select", "picks_multiples"), [(with_keys_of, True), (without_keys_of, False)])
+def test_keys_too_many_to_broadcast_are_found_exactly_without_shuffling_the_table(spark, select, picks_multiples):
+    table_ids, batch_ids = range(8_000_000), range(0, 8_000_000, 5)
+
+    def keyed(ids):
+        return spark.range(ids.start, ids.stop, ids.step).select("id", F.nullif("id", F.lit(0)).alias("key"))
+
+    counts = select(keyed(table_ids), keyed(batch_ids), ["key"]).groupBy(F.col("id") % 5 == 0).count()
+    assert_rows(counts, [(picks_multiples, len(batch_ids) if picks_multiples else len(table_ids) - len(batch_ids))])
+    shuffled_rows = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(counts, "formatted"))
+    assert max(map(float, shuffled_rows)) < 1.1 * len(batch_ids)

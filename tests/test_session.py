@@ -4,8 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from ordermart.session import concurrently, materialize, prepare, shared_folder
-from tests.support import assert_rows
+from ordermart.session import concurrently, fit_shuffles, materialize, prepare, shared_folder
+from tests.support import assert_rows, plan_of
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -28,6 +28,13 @@ def test_the_owners_tuning_is_kept_but_the_time_zone_is_always_utc(spark, config
     assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
 
 
+def test_shuffles_grow_with_the_input_and_never_shrink(spark):
+    session = prepare(spark.newSession())
+    for input_bytes, partitions in [(2**20, 8), (2**40, 8192), (2**20, 8192)]:
+        fit_shuffles(session, input_bytes)
+        assert f", {partitions}), ENSURE_REQUIREMENTS" in plan_of(session.range(9).selectExpr("id % 2").distinct())
+
+
 def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):
