@@ -1,16 +1,19 @@
 """How order items move through their statuses, and how long that takes."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.feeds import DELIVERED, ITEM_STATUSES, ORDER_EVENTS, PACKED, PLACED, SHIPPED
+from ordermart.feeds import DELIVERED, ITEM_STATUSES, ORDER_EVENTS, PACKED, PLACED, RETURNED, SHIPPED
 from ordermart.functions.times import hours_between, month_start
 from ordermart.operators.changes import END_AT, START_AT, change_timeline
 from ordermart.operators.joins import lookup
 from ordermart.operators.timeline import Timeline
 from ordermart.plans.gold import date_dimension
+from ordermart.plans.silver import ORDER_KEY, order_status
+from ordermart.session import materialize
 
 OPEN_STATUSES = (PLACED, PACKED, SHIPPED)
 DELIVERY_WINDOW_HOURS = 168
@@ -85,31 +88,70 @@ def order_status_mix(orders: DataFrame) -> DataFrame:
     )
 
 
-def backlog(item_history: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The items and units in each open status at the end of every day.
+def order_statuses_over_time(item_history: DataFrame) -> DataFrame:
+    """Every status that each order has had, with the interval in which it held.
 
-    A state adds to the backlog on the day it starts and takes itself off on the day it ends. Summing those
-    steps costs two rows per state, however long it lasted, and leaves the window one row per day.
+    The item counts at any time are running sums of steps, so no item is ever paired with its order's others.
     """
+    status = F.col("item_status")
+    counts = {"items": F.lit(1), "delivered": status == DELIVERED, "returned": status == RETURNED}
+    steps = materialize(_steps(item_history, ORDER_KEY, counts))
+
+    def net_steps(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*ORDER_KEY, "time").agg(*(F.sum(name).alias(name) for name in counts))
+
+    def status_with(items: Column, delivered: Column, returned: Column) -> Column:
+        return F.when(items > 0, order_status(delivered == items, returned > 0))
+
+    def status_changes(rows: DataFrame) -> DataFrame:
+        old = status_with(*(F.col(f"before.{name}") for name in counts))
+        new = status_with(*(F.col(f"before.{name}") + F.col(name) for name in counts))
+        return rows.where(~new.eqNullSafe(old)).select(*ORDER_KEY, new.alias("order_status"), "time")
+
+    return (
+        Timeline.of(steps, ORDER_KEY, "time")
+        .transform(net_steps)
+        .with_totals_before("before", list(counts))
+        .transform(status_changes)
+        .with_next(END_AT, F.col("time"))
+        .rows()
+        .where(F.col("order_status").isNotNull())
+        .withColumnRenamed("time", START_AT)
+    )
 
-    def step(time: str, sign: int) -> Column:
-        day = F.greatest(F.to_date(time), F.lit(first_day)).alias("calendar_date")
-        return F.struct(day, F.lit(sign).alias("items"), (sign * F.col("quantity")).alias("units"))
 
-    both_steps = F.array(step(START_AT, 1), F.when(F.col(END_AT).isNotNull(), step(END_AT, -1)))
-    steps = item_history.where(F.col("item_status").isin(*OPEN_STATUSES)).select("item_status", F.inline(both_steps))
+def backlog(item_history: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The items and units in each open status at the end of every day.
+
+    Summing steps costs two rows per state, however long it lasted, and leaves the window one row per day.
+    """
+    amounts = {"open_items": F.lit(1), "open_units": F.col("quantity")}
+    steps = _steps(item_history.where(F.col("item_status").isin(*OPEN_STATUSES)), ["item_status"], amounts)
     quiet_days = date_dimension(item_history.sparkSession, first_day, last_day).select(
-        F.explode(F.lit(list(OPEN_STATUSES))), "calendar_date", F.lit(0), F.lit(0)
+        "calendar_date", F.explode(F.lit(list(OPEN_STATUSES))), F.lit(0), F.lit(0)
     )
     so_far = Window.partitionBy("item_status").orderBy("calendar_date")
     return (
-        steps.where(F.col("calendar_date") <= last_day)
+        steps.select(F.greatest(F.to_date("time"), F.lit(first_day)).alias("calendar_date"), "item_status", *amounts)
+        .where(F.col("calendar_date") <= last_day)
         .union(quiet_days)
         .groupBy("calendar_date", "item_status")
-        .agg(*(F.sum(F.sum(name)).over(so_far).alias(f"open_{name}") for name in ("items", "units")))
+        .agg(*(F.sum(F.sum(name)).over(so_far).alias(name) for name in amounts))
     )
 
 
+def _steps(history: DataFrame, keep: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
+    """Each version as a row that adds its ``amounts`` at the ``time`` it starts, and one that takes them off."""
+
+    def step(time: str, sign: int) -> Column:
+        signed = [(sign * amount.cast("long")).alias(name) for name, amount in amounts.items()]
+        return F.struct(F.col(time).alias("time"), *signed)
+
+    start, end = step(START_AT, 1), step(END_AT, -1)
+    steps = F.when(F.col(END_AT).isNull(), F.array(start)).otherwise(F.array(start, end))
+    return history.select(*keep, F.inline(steps))
+
+
 def shipping_steps(events: DataFrame) -> DataFrame:
     """The timed shipments and deliveries among valid order events."""
     relevant = F.col("item_status").isin(SHIPPED, DELIVERED) & F.col("event_time").isNotNull()

@@ -12,8 +12,8 @@ from ordermart.session import materialize
 _TRAINING_MONTHS = 6
 # The monthly units at which half of a product's own ups and downs are believed. Below that they are noise.
 _CREDIBLE_UNITS = 10
-# The weights of level, momentum and season that hold until there is history to learn from.
-_PRIOR_WEIGHTS = np.array([1.0, 0.5, 0.5])
+# The features, and the weights that they have until there is history to learn from.
+_PRIOR_WEIGHTS = {"level": 1.0, "momentum": 0.5, "season": 0.5}
 
 
 def forecast_month(monthly_sales: DataFrame, month: date) -> DataFrame:
@@ -35,40 +35,40 @@ def forecast_month(monthly_sales: DataFrame, month: date) -> DataFrame:
     opening = series.agg(F.min("first_month")).first()[0] or target - 1
     weights = _fit(series, opening, target)
 
-    forecast = sum(float(weight) * feature for weight, feature in zip(weights, _features(F.lit(target), opening)))
-    return series.select(
+    forecast = sum(float(weight) * F.col(name) for name, weight in zip(_PRIOR_WEIGHTS, weights))
+    return _with_features(series.withColumn("month", F.lit(target)), opening).select(
         "product_id",
-        _units(F.lit(target - 1)).alias("previous_units"),
-        _units(F.lit(target)).alias("actual_units"),
+        _units(months_back=1).alias("previous_units"),
+        _units(months_back=0).alias("actual_units"),
         F.greatest(forecast, F.lit(0.0)).alias("forecast_units"),
     )
 
 
-def _units(month: Column) -> Column:
-    return F.coalesce(F.try_element_at("units", month), F.lit(0))
+def _units(months_back: int) -> Column:
+    """A product's units some months before the one in the column ``month``."""
+    return F.coalesce(F.try_element_at("units", F.col("month") - months_back), F.lit(0))
 
 
-def _features(month: Column, opening: int) -> list[Column]:
-    """Level, momentum and season as known before ``month``, in a shop whose sales begin in ``opening``."""
-    level = sum(_units(month - back) for back in range(1, 13)) / F.least(month - opening, F.lit(12))
+def _with_features(series: DataFrame, opening: int) -> DataFrame:
+    """Add level, momentum and season as known before ``month``, in a shop whose sales begin in ``opening``."""
+    months_known, level = F.col("month") - opening, F.col("level")
     trust = level / (level + _CREDIBLE_UNITS)
-    year_ago = (_units(month - 13) + 2 * _units(month - 12) + _units(month - 11)) / 4
-    season = F.when(month - opening >= 13, trust * (year_ago - level)).otherwise(0.0)
-    return [level, trust * (_units(month - 1) - level), season]
+    year_ago = (_units(13) + 2 * _units(12) + _units(11)) / 4
+    return (
+        series.withColumn("level", sum(map(_units, range(1, 13))) / F.least(months_known, F.lit(12)))
+        .withColumn("momentum", trust * (_units(1) - level))
+        .withColumn("season", F.when(months_known >= 13, trust * (year_ago - level)).otherwise(0.0))
+    )
 
 
 def _fit(series: DataFrame, opening: int, target: int) -> np.ndarray:
     """Weighted least squares from one pass of sums. Counts scatter more as they grow, so they weigh less."""
-    month = F.col("month")
-    examples = (
-        series.withColumn("month", F.explode(F.sequence(F.lit(target - _TRAINING_MONTHS), F.lit(target - 1))))
-        .where(month > F.col("first_month"))
-        .select(F.array(*_features(month, opening), _units(month)).alias("row"))
-    )
-    row, size = F.col("row"), len(_PRIOR_WEIGHTS)
-    products = [F.sum(row[i] * row[j] / (1 + row[0])) for i in range(size) for j in range(size + 1)]
+    months = F.explode(F.sequence(F.lit(target - _TRAINING_MONTHS), F.lit(target - 1)))
+    examples = _with_features(series.withColumn("month", months).where("month > first_month"), opening)
+    features, size = [F.col(name) for name in _PRIOR_WEIGHTS], len(_PRIOR_WEIGHTS)
+    products = [F.sum(x * y / (1 + F.col("level"))) for x in features for y in (*features, _units(0))]
     sums = np.array([value or 0.0 for value in examples.agg(*products).first()]).reshape(size, size + 1)
-    return np.linalg.solve(sums[:, :size] + np.eye(size), sums[:, size] + _PRIOR_WEIGHTS)
+    return np.linalg.solve(sums[:, :size] + np.eye(size), sums[:, size] + list(_PRIOR_WEIGHTS.values()))
 
 
 def price_elasticity(items_as_ordered: DataFrame) -> DataFrame:

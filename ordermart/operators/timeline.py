@@ -1,20 +1,22 @@
 """Look back and ahead along each key's rows, without sending a hot key to one task.
 
 A window partitioned by key sorts all rows of a key in one task. That is the cheapest plan for ordinary
-keys, and they keep it. Keys that a sample shows to be hot are cut into slices of time with about equally
-many rows. Each slice is sorted alone, and what it needs from the other slices comes from a summary that has
-one row per key and slice. The sample only chooses the plan: every plan gives the same rows.
+keys, and they keep it. Keys that a sample shows to be hot are cut into slices, which begin at randomly
+drawn rows. Each slice is sorted alone, and what it needs from the other slices comes from a summary that
+has one row per key and slice. The sample only chooses the plan: every plan gives the same rows.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from ordermart.functions.times import start_micros
+from ordermart.functions.times import SINCE_FOREVER
 from ordermart.operators.joins import join_null_safe
 from ordermart.session import estimated_bytes
 
@@ -24,8 +26,9 @@ _HOT_KEY_ROWS_BOUNDS = (20_000, 5_000_000)
 
 _TYPICAL_ROW_BYTES = 40
 _SAMPLED_ROWS_PER_HOT_KEY = 40
+_SAMPLED_ROWS_PER_SLICE = 10
 _MAX_LISTED_HOT_KEYS = 2_000
-_SLICE_COUNT_BOUNDS = (64, 16_384)
+_SLICE_COUNT_BOUNDS = (256, 16_384)
 _SLICE, _VALUE, _CARRIED = "_slice", "_value", "_carried"
 
 
@@ -33,14 +36,15 @@ _SLICE, _VALUE, _CARRIED = "_slice", "_value", "_carried"
 class Timeline:
     """The rows of each key in the order of a timestamp column, null first, and then of ``then_by``.
 
-    Any chain of steps shuffles the ordinary keys only once.
+    The columns of ``then_by`` are timestamps, integers or booleans. Any chain of steps shuffles the ordinary
+    keys only once.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     ordinary: DataFrame
     hot: DataFrame | None = None
-    time_slice: Column | None = None
+    slice_number: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], time: str, then_by: Sequence[str] = ()) -> Timeline:
@@ -52,13 +56,14 @@ class Timeline:
         configured = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None)
         threshold = int(configured or _clamp(row_count // 1000, *_HOT_KEY_ROWS_BOUNDS))
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-        sample = rows.select(*keys, time).sample(fraction, seed=0)
-        is_hot = _has_frequent_key(sample, keys, threshold * fraction) if row_count >= threshold else None
-        if is_hot is None:
+        sample = rows.select(*keys, *order).sample(fraction, seed=0)
+        hot_keys = _frequent_keys(sample, keys, threshold * fraction) if row_count >= threshold else {}
+        if not hot_keys:
             return cls(keys, order, rows.repartition(*keys))
-        slice_count = _clamp(row_count // threshold, *_SLICE_COUNT_BOUNDS)
-        time_slice = _even_slices(sample.where(is_hot), start_micros(time), slice_count)
-        return cls(keys, order, rows.where(~is_hot).repartition(*keys), rows.where(is_hot), time_slice)
+        # If there are too many hot keys to list, every key counts as hot.
+        is_hot = F.xxhash64(*keys).isin(*hot_keys) if len(hot_keys) < _MAX_LISTED_HOT_KEYS else F.lit(True)
+        slice_number = _slice_number(sample.where(is_hot).select(order), sum(hot_keys.values()))
+        return cls(keys, order, rows.where(~is_hot).repartition(*keys), rows.where(is_hot), slice_number)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns that the steps have added."""
@@ -83,6 +88,23 @@ class Timeline:
         """Add the greatest ``value`` of all earlier rows."""
         return self._scan(name, value, _max_before, F.max(_VALUE), F.greatest)
 
+    def with_totals_before(self, name: str, columns: Sequence[str]) -> Timeline:
+        """Add a struct with the sum of each of ``columns`` over all earlier rows, 0 if there are none."""
+
+        def each(value: Callable[[str], Column]) -> Column:
+            return F.struct(*(F.coalesce(value(column), F.lit(0)).alias(column) for column in columns))
+
+        def total(column: str) -> Column:
+            return F.sum(F.col(_VALUE)[column])
+
+        def look(window: WindowSpec) -> Column:
+            return each(lambda column: total(column).over(_earlier_rows(window)))
+
+        def add(within_slice: Column, carried: Column) -> Column:
+            return each(lambda column: within_slice[column] + carried[column])
+
+        return self._scan(name, F.struct(*columns), look, each(total), add)
+
     def _outermost(self, pick: Callable[[Column], Column]) -> Column:
         """The aggregate that takes a group's first or last non-null value."""
         return pick(F.when(F.col(_VALUE).isNotNull(), F.struct(*self.order, _VALUE)))[_VALUE]
@@ -102,7 +124,7 @@ class Timeline:
             return replace(self, ordinary=ordinary)
 
         key_slice = [*self.keys, _SLICE]
-        hot = self.hot.withColumns({_VALUE: value, _SLICE: self.time_slice})
+        hot = self.hot.withColumns({_VALUE: value, _SLICE: self.slice_number})
         carried = (
             hot.groupBy(*key_slice)
             .agg(summarize.alias(_VALUE))
@@ -117,34 +139,34 @@ def _clamp(value: int, least: int, most: int) -> int:
     return max(least, min(value, most))
 
 
-def _has_frequent_key(sample: DataFrame, keys: Sequence[str], min_rows: float) -> Column | None:
-    """The condition that a row's key has ``min_rows`` in the sample, or None if no key has.
+def _frequent_keys(sample: DataFrame, keys: Sequence[str], min_rows: float) -> dict[int, int]:
+    """The hashes of keys with at least ``min_rows`` in the sample, as many as can be listed, and their rows."""
+    sizes = sample.groupBy(F.xxhash64(*keys)).count()
+    return dict(sizes.where(F.col("count") >= min_rows).take(_MAX_LISTED_HOT_KEYS))
 
-    If there are too many such keys to list, it holds for every row.
-    """
-    key_hash = F.xxhash64(*keys)
-    sizes = sample.groupBy(key_hash.alias("key_hash")).count()
-    frequent = sizes.where(F.col("count") >= min_rows).take(_MAX_LISTED_HOT_KEYS + 1)
-    if len(frequent) > _MAX_LISTED_HOT_KEYS:
-        return F.lit(True)
-    return key_hash.isin([row.key_hash for row in frequent]) if frequent else None
-
-
-def _even_slices(sample: DataFrame, micros: Column, count: int) -> Column:
-    """In which of ``count`` quantile ranges of ``sample`` a time falls, found by binary search."""
-    shares = [number / count for number in range(count)]
-    bounds = sample.select(micros.alias("micros")).approxQuantile("micros", shares, 0.5 / count) or [0]
-    starts = F.expr(f"array({', '.join(f'{int(bound)}L' for bound in sorted(bounds))})")
+
+def _slice_number(sample: DataFrame, sampled_rows: int) -> Column:
+    """Cut the order of the columns of ``sample`` at some of its rows, and find a row's slice by binary search."""
+
+    def as_number(name: str) -> Column:
+        is_time = sample.schema[name].dataType == TimestampType()
+        return F.coalesce(F.unix_micros(name) if is_time else F.col(name).cast("long"), F.lit(SINCE_FOREVER))
+
+    place = F.array(*map(as_number, sample.columns))
+    count = _clamp(sampled_rows // _SAMPLED_ROWS_PER_SLICE, *_SLICE_COUNT_BOUNDS)
+    thinned = sample.sample(min(1.0, count / sampled_rows), seed=1).select(place)
+    drawn = sorted(row[0] for row in thinned.orderBy(F.rand(seed=2)).take(count))
+    starts = F.from_json(F.lit(json.dumps(drawn)), "array<array<bigint>>")
     steps = F.lit([1 << bit for bit in reversed(range((count - 1).bit_length()))])
 
-    def search(time: Column) -> Column:
+    def search(sought: Column) -> Column:
         def narrow(found: Column, step: Column) -> Column:
-            return F.when(F.get(starts, found + step) <= time, found + step).otherwise(found)
+            return F.when(F.get(starts, found + step) <= sought, found + step).otherwise(found)
 
         return F.aggregate(steps, F.lit(0), narrow)
 
-    # Passing the time through an array keeps Spark from working it out again at every step.
-    return F.transform(F.array(micros), search)[0]
+    # Passing the place through an array keeps Spark from working it out again at every step.
+    return F.transform(F.array(place), search)[0]
 
 
 def _previous(window: WindowSpec) -> Column:
@@ -156,4 +178,8 @@ def _next(window: WindowSpec) -> Column:
 
 
 def _max_before(window: WindowSpec) -> Column:
-    return F.max(_VALUE).over(window.rowsBetween(Window.unboundedPreceding, -1))
+    return F.max(_VALUE).over(_earlier_rows(window))
+
+
+def _earlier_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -25,7 +25,7 @@ def affected_items(items: DataFrame, new_events: DataFrame) -> DataFrame:
     spec, new_events = ORDER_EVENTS.changes, materialize(new_events)
     before = materialize(with_keys_of(items, new_events, spec.keys))
     candidates = before.unionByName(new_events)
-    of_same_orders = items.join(candidates.select("order_id").distinct(), "order_id", "left_semi")
+    of_same_orders = with_keys_of(items, candidates.dropna(subset="order_id"), ["order_id"])
     return current_state(candidates.unionByName(of_same_orders), spec)
 
 

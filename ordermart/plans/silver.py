@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.feeds import DELIVERED, RETURNED
@@ -31,18 +31,20 @@ def delivered(items: DataFrame) -> DataFrame:
     return items.where(F.col("item_status") == DELIVERED)
 
 
+def order_status(all_delivered: Column, any_returned: Column) -> Column:
+    """An order's status. No feed sends it; it follows from the statuses of the order's items."""
+    return F.when(all_delivered, COMPLETED).when(any_returned, PARTIALLY_RETURNED).otherwise(IN_PROGRESS)
+
+
 def order_rollup(items: DataFrame) -> DataFrame:
-    """One row per order and customer. The status is never sent by a feed; it follows from the items."""
+    """One row per order and customer, with its item counts and its status."""
     status = F.col("item_status")
     return items.groupBy(*ORDER_KEY).agg(
         F.min("order_date").alias("order_date"),
         F.count("*").alias("item_count"),
         F.count_if(status == DELIVERED).alias("delivered_item_count"),
         F.max("event_time").alias("updated_at"),
-        F.when(F.every(status == DELIVERED), COMPLETED)
-        .when(F.some(status == RETURNED), PARTIALLY_RETURNED)
-        .otherwise(IN_PROGRESS)
-        .alias("order_status"),
+        order_status(F.every(status == DELIVERED), F.some(status == RETURNED)).alias("order_status"),
     )
 
 

@@ -39,6 +39,11 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.transitions(open_mart(spark, data_dir).valid(ORDER_EVENTS))
 
 
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every derived status that each order has had, which tells when it was completed and when that ended."""
+    return fulfilment.order_statuses_over_time(item_status_history(spark, data_dir))
+
+
 def monthly_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's orders are completed, partly returned or still in progress."""
     return fulfilment.order_status_mix(open_mart(spark, data_dir).orders)

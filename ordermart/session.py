@@ -29,11 +29,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Every run of a stream clones the session. Without a class loader of its own, it reuses generated code.
     "spark.sql.artifact.isolation.enabled": "false",
-    # The feeds have no lateness bound, so streaming state has to live on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # Without Hadoop's native library, each checkpoint file that a stream writes on a local disk starts several
 # helper processes. These settings avoid most of them. The local file system keeps checksums of its own.
@@ -46,7 +41,7 @@ _LOCAL_SETTINGS = {
 # What can only be set before a session starts.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Noting the Python call site of every column expression doubles the time it takes to build a plan.
+    # Noting the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -69,7 +64,6 @@ def prepare(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     defaults = dict(DEFAULT_SETTINGS)
     if _is_local(spark):
-        # A stream opens one state store per shuffle partition, and 200 are too many for one machine.
         defaults |= {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:

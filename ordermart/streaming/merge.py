@@ -78,6 +78,9 @@ class StateTarget:
         return hide_deletes(self.table.read())
 
     def merge(self, changes: DataFrame, batch: Batch) -> None:
+        """Apply a batch of changes, unless it is the one that was applied last."""
+        if self.table.comes_from(batch.origin):
+            return
         marked = mark_deletes(changes, self.spec)
         behind = [follower for follower in self.followers if not follower.table.comes_from(batch.origin)]
         if batch.rewrites(self.table):
@@ -117,6 +120,9 @@ class HistoryTarget:
         return self.table.read()
 
     def merge(self, changes: DataFrame, batch: Batch) -> None:
+        """Apply a batch of changes, unless it is the one that was applied last."""
+        if self.table.comes_from(batch.origin):
+            return
         marked = mark_deletes(changes, self.spec)
         deletes = marked.where(IS_DELETE) if self.spec.delete_when else None
         if deletes is not None:
@@ -163,8 +169,7 @@ def merge_feed(
     def merge(rows: DataFrame, batch: Batch) -> None:
         typed = feed.typed(rows)
         outcomes = quality.check(feed.name, typed, feed.rules)
-        if not target.table.comes_from(batch.origin):
-            target.merge(quality.accepted(typed, feed.rules), batch)
+        target.merge(quality.accepted(typed, feed.rules), batch)
         if on_merged:
             on_merged(feed, batch, outcomes)
 

@@ -6,13 +6,19 @@ from pyspark.sql import functions as F
 from ordermart.analytics.fulfilment import match_shipments, shipping_steps
 from ordermart.feeds import LANDED_AT, ORDER_EVENTS, Feed
 from ordermart.functions.money import line_amount
+from ordermart.operators.changes import ChangeSpec
 from ordermart.operators.joins import lookup, with_keys_of
 from ordermart.operators.quality import violation_counts
 from ordermart.plans.silver import delivered
 from ordermart.session import cached
 from ordermart.sources.tables import KeyedTable, Table
+from ordermart.streaming.merge import StateTarget
+from ordermart.streaming.rollups import HourlyStatusCounts
 from ordermart.streaming.runs import Batch, maintain
 
+# Rows that agree in these columns report the same event.
+_EVENT_KEY = ("order_item_id", "item_status", "event_time")
+
 
 def track_rule_violations(raw: DataFrame, folder: str, feed: Feed) -> DataFrame:
     """Keep the number of checked and failed rows per day of landing and rule, and return the table.
@@ -36,20 +42,14 @@ def track_rule_violations(raw: DataFrame, folder: str, feed: Feed) -> DataFrame:
 def count_hourly_statuses(raw: DataFrame, folder: str) -> DataFrame:
     """Keep the number of distinct events per hour and status, and return the table.
 
-    An event may be sent again months later, so Spark's state store remembers each one and has no watermark.
-    It also holds the counts and emits the changed ones whole, so storing a batch twice does no harm.
+    An event may be sent again months later, so no watermark could ever let one be forgotten. The distinct
+    events are kept in a table, which is smaller than a state store and drops copies before they are shuffled.
     """
-    table = KeyedTable(raw.sparkSession, f"{folder}/table", ["hour_start", "item_status"])
-    counts = (
-        ORDER_EVENTS.valid(raw)
-        .select("order_item_id", "item_status", "event_time")
-        .dropna()
-        .dropDuplicates()
-        .groupBy(F.date_trunc("hour", "event_time").alias("hour_start"), "item_status")
-        .agg(F.count("*").alias("event_count"))
-    )
-    maintain(table, counts, f"{folder}/progress", lambda changed, batch: table.upsert(changed, batch.origin))
-    return table.read()
+    spark, identity = raw.sparkSession, ChangeSpec(_EVENT_KEY, sequence_by="event_time")
+    counts = HourlyStatusCounts(spark, f"{folder}/table")
+    seen = StateTarget(spark, f"{folder}/events", identity, [counts])
+    maintain(seen.table, ORDER_EVENTS.valid(raw).select(*_EVENT_KEY).dropna(), f"{folder}/progress", seen.merge)
+    return counts.table.read()
 
 
 def enrich_deliveries(raw: DataFrame, folder: str, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def track_shipments(raw: DataFrame, folder: str) -> DataFrame:
     unmatched. Instead all shipments and deliveries are stored, and a batch matches its own items again.
     """
     spark = raw.sparkSession
-    steps = KeyedTable(spark, f"{folder}/steps", ["order_item_id", "item_status", "event_time"])
+    steps = KeyedTable(spark, f"{folder}/steps", _EVENT_KEY)
     matches = KeyedTable(spark, f"{folder}/table", ["order_item_id", "shipped_at"])
 
     def match(events: DataFrame, batch: Batch) -> None:

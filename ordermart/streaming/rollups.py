@@ -1,4 +1,6 @@
-"""Tables that follow the item table batch by batch. Each is a ``Follower`` for a ``StateTarget``."""
+"""Tables that follow a current-state table batch by batch. Each is a ``Follower`` for a ``StateTarget``."""
+
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,35 +31,51 @@ class OrderStatus:
         self.table.upsert(order_rollup(union_all([unchanged, change.after])), origin, remove=change.before)
 
 
-class MonthlyUnits:
-    """Sold items and units per order month and product."""
+class Totals(ABC):
+    """Sums per key over the rows of a state. The first of the ``measures`` counts them, and a key without any goes."""
+
+    keys: tuple[str, ...]
+    measures: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["order_month", "product_id"])
+        self.table = KeyedTable(spark, path, self.keys)
+
+    @abstractmethod
+    def terms(self, state: DataFrame) -> DataFrame:
+        """What each row of the state adds: its ``keys`` and ``measures``."""
 
     def derive(self, state: DataFrame) -> DataFrame:
-        return self._sum(_contribution(state, 1))
+        return self._sum(self.terms(state))
 
     def update(self, change: StateChange, origin: Origin) -> None:
-        """Add what the changed items contribute now, and take back what they contributed before."""
-        terms = _contribution(change.after, 1).unionByName(_contribution(change.before, -1))
-        so_far = with_keys_of(self.table.read(), terms, self.table.keys)
-        with cached(self._sum(terms.unionByName(so_far))) as totals:
-            has_items = F.col("item_count") > 0
-            self.table.upsert(totals.where(has_items), origin, remove=totals.where(~has_items))
+        """Add what the changed rows contribute now, and take back what they contributed before."""
+        taken_back = self.terms(change.before).withColumns({name: -F.col(name) for name in self.measures})
+        terms = self.terms(change.after).unionByName(taken_back)
+        with cached(self._sum(terms.unionByName(with_keys_of(self.table.read(), terms, self.keys)))) as totals:
+            has_rows = F.col(self.measures[0]) > 0
+            self.table.upsert(totals.where(has_rows), origin, remove=totals.where(~has_rows))
 
     def _sum(self, terms: DataFrame) -> DataFrame:
-        return terms.groupBy(self.table.keys).agg(*(F.sum(name).alias(name) for name in ("item_count", "units")))
-
-
-def _contribution(items: DataFrame, sign: int) -> DataFrame:
-    return (
-        delivered(items)
-        .where(F.col("order_date").isNotNull())
-        .select(
-            month_start("order_date").alias("order_month"),
-            "product_id",
-            F.lit(sign).alias("item_count"),
-            (sign * F.col("quantity")).alias("units"),
-        )
-    )
+        return terms.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self.measures))
+
+
+class MonthlyUnits(Totals):
+    """Sold items and units per order month and product."""
+
+    keys = ("order_month", "product_id")
+    measures = ("item_count", "units")
+
+    def terms(self, state: DataFrame) -> DataFrame:
+        sold, month = delivered(state).dropna(subset="order_date"), month_start("order_date").alias("order_month")
+        return sold.select(month, "product_id", F.lit(1).alias("item_count"), F.col("quantity").alias("units"))
+
+
+class HourlyStatusCounts(Totals):
+    """Events per hour and status."""
+
+    keys = ("hour_start", "item_status")
+    measures = ("event_count",)
+
+    def terms(self, state: DataFrame) -> DataFrame:
+        hour = F.date_trunc("hour", "event_time").alias("hour_start")
+        return state.select(hour, "item_status", F.lit(1).alias("event_count"))

@@ -65,7 +65,7 @@ def file_source_options(max_bytes_per_batch: int | None = None) -> dict[str, str
 
 
 def run_available(stream: DataFrame, checkpoint: str, apply: BatchHandler) -> str:
-    """Pass each batch of new or updated rows to ``apply``, and return the stream's id when none is left.
+    """Pass each batch of new rows to ``apply``, and return the stream's id when none is left.
 
     An exception in ``apply`` stops the run before the batch is recorded, and is raised here as it was.
     """
@@ -79,7 +79,7 @@ def run_available(stream: DataFrame, checkpoint: str, apply: BatchHandler) -> st
             failures.append(failure)
             raise
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(availableNow=True)
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
     query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()

@@ -13,6 +13,7 @@ LOOKS = {
     "with_previous": lambda before, after: before[-1] if before else None,
     "with_next": lambda before, after: after[0] if after else None,
     "with_max_before": lambda before, after: max(before, default=None),
+    "with_totals_before": lambda before, after: sum(before),
 }
 
 
@@ -32,16 +33,23 @@ def test_hot_and_ordinary_keys_match_brute_force(spark, configure, look):
     source = frame(spark, "key string, time timestamp, place int, value int", rows)
     timeline = Timeline.of(source, ["key"], "time", then_by=["place"])
     assert_rows(timeline.hot.select("key").distinct(), [("hot",), (None,)])
-    assert_rows(getattr(timeline, look)("found", F.col("value")).rows(), expected)
+    if look == "with_totals_before":
+        found = timeline.with_totals_before("found", ["value"]).rows().withColumn("found", F.col("found.value"))
+    else:
+        found = getattr(timeline, look)("found", F.col("value")).rows()
+    assert_rows(found, expected)
 
 
-def test_a_burst_of_one_key_is_cut_into_even_slices(spark):
+@pytest.mark.parametrize("order", [["time"], ["landed", "time"]], ids=["within a second", "in one landing"])
+def test_a_burst_of_one_key_is_cut_into_small_slices(spark, order):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
-    rows = spark.range(300_000).select(key.alias("key"), F.timestamp_micros("id").alias("time"))
-    timeline = Timeline.of(rows, ["key"], "time")
-    sizes = [row["count"] for row in timeline.hot.groupBy(timeline.time_slice).count().collect()]
+    times = [F.timestamp_micros("id").alias("time"), F.lit(at("2024-01-01")).alias("landed")]
+    timeline = Timeline.of(spark.range(300_000).select(key.alias("key"), *times), ["key"], order[0], order[1:])
+    slices = timeline.hot.groupBy(timeline.slice_number.alias("slice")).count()
+    sizes = [size for _, size in slices.collect()]
     assert sum(sizes) == 100_000
     assert max(sizes) < 10_000
+    assert "from_json" not in plan_of(slices), "the starts of the slices have to be folded into a constant"
 
 
 def test_a_chain_of_steps_shuffles_ordinary_keys_once(spark):
