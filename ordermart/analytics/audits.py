@@ -38,9 +38,10 @@ def _offenders(rows: DataFrame, id_column: str, checks: dict[str, Column]) -> Da
     return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
-def repeated_keys(check_name: str, rows: DataFrame, key: str) -> DataFrame:
-    """The finding on the non-null values of ``key`` that have more than one row."""
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+def repeated_keys(check_name: str, rows: DataFrame, key: str, copies: str | None = None) -> DataFrame:
+    """The finding on the non-null values of ``key`` that have more than one row. A row may stand for ``copies``."""
+    count = F.sum(copies) if copies else F.count("*")
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(count.alias("count"))
     return _offenders(counts, key, {check_name: F.col("count") > 1})
 
 

@@ -50,19 +50,28 @@ def product_dimension(current_products: DataFrame) -> DataFrame:
 def order_item_facts(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every item with its dimension keys, its order's status and its amount at today's price.
 
-    The keys are looked up, not hashed from the item, so that an unknown or deleted member leaves a null.
     An item appears once for each row of its order, so twice if the order names two customers.
     """
-    looked_up = {
-        "order_id": orders.select("order_id", "order_status"),
-        "customer_id": customers.select("customer_id", "customer_key"),
-        "product_id": products.select("product_id", "product_key", "list_price"),
-    }
     # Fields that the feed added later stay behind, since they may be named like a looked-up column.
-    facts = items.select(*ORDER_EVENTS.fields)
-    for key, table in looked_up.items():
-        facts = lookup(facts, table, [key])
-    return facts.select(
+    with_status = lookup(items.select(*ORDER_EVENTS.fields), orders.select("order_id", "order_status"), ["order_id"])
+    return _as_facts(with_status, customers, products, "order_status")
+
+
+def summed_facts(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """``order_item_facts`` with the ``copies`` of an item added up in one row, and without the order's status.
+
+    All totals are the same, but there is one row per item even if a huge order names very many customers.
+    """
+    repeated = orders.groupBy("order_id").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    counted = lookup(items, repeated, ["order_id"]).fillna({"copies": 1})
+    return _as_facts(counted.withColumn("quantity", F.col("quantity") * F.col("copies")), customers, products, "copies")
+
+
+def _as_facts(items: DataFrame, customers: DataFrame, products: DataFrame, of_order: str) -> DataFrame:
+    """The keys are looked up, not hashed from the item, so that an unknown or deleted member leaves a null."""
+    items = lookup(items, customers.select("customer_id", "customer_key"), ["customer_id"])
+    items = lookup(items, products.select("product_id", "product_key", "list_price"), ["product_id"])
+    return items.select(
         "order_item_id",
         "order_id",
         "customer_key",
@@ -72,7 +81,7 @@ def order_item_facts(items: DataFrame, orders: DataFrame, customers: DataFrame,
         "list_price",
         line_amount().alias("line_amount"),
         "item_status",
-        "order_status",
+        of_order,
     )
 
 

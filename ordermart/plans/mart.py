@@ -25,6 +25,8 @@ class Mart(ABC):
     customers: DataFrame
     products: DataFrame
     facts: DataFrame
+    # Rows that add up to the same as the facts. Each holds the sums of as many facts as its ``copies`` says.
+    summed_facts: DataFrame
     monthly_sales: DataFrame
 
     @abstractmethod
@@ -37,8 +39,8 @@ class Mart(ABC):
 
     @property
     def sales(self) -> DataFrame:
-        """The facts that count as sold, with the calendar's columns."""
-        return gold.sales(self.facts, self.dates)
+        """The summed facts that count as sold, with the calendar's columns."""
+        return gold.sales(self.summed_facts, self.dates)
 
     def as_ordered(self, items: DataFrame) -> DataFrame:
         """``items`` with the versions of their customer and product that held when they were ordered."""
@@ -87,9 +89,13 @@ class ArchiveMart(Mart):
     def facts(self) -> DataFrame:
         return gold.order_item_facts(self.items, self.orders, self.customers, self.products)
 
+    @cached_property
+    def summed_facts(self) -> DataFrame:
+        return gold.summed_facts(self.items, self.orders, self.customers, self.products)
+
     @cached_property
     def monthly_sales(self) -> DataFrame:
-        return gold.monthly_product_sales(self.facts, self.dates, self.products)
+        return gold.monthly_product_sales(self.summed_facts, self.dates, self.products)
 
     def _current(self, feed: Feed) -> DataFrame:
         """The same rows as the open versions of a history, without the cost of building one."""
@@ -109,6 +115,7 @@ class StoredMart(Mart):
         self.customers = stored.read(warehouse.CUSTOMERS)
         self.products = stored.read(warehouse.PRODUCTS)
         self.facts = stored.read(warehouse.FACTS)
+        self.summed_facts = self.facts.drop("order_status").withColumn("copies", F.lit(1))
         self.monthly_sales = stored.read(warehouse.MONTHLY_SALES)
         fit_shuffles(stored.spark, estimated_bytes(self.items) + estimated_bytes(self.facts))
 

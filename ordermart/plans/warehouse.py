@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.feeds import CUSTOMER_CHANGES, FEEDS, INGESTED_AT, LANDED_AT, ORDER_EVENTS, PRODUCT_CHANGES, Feed
 from ordermart.operators.history import open_versions
-from ordermart.operators.quality import Rule, RuleOutcome
+from ordermart.operators.quality import Rule, RuleOutcome, RuleViolation
 from ordermart.operators.sets import union_all
 from ordermart.plans import gold, silver
 from ordermart.session import concurrently, fit_shuffles, prepare
@@ -188,10 +188,17 @@ class Warehouse:
             self.namespace.publish_view(feed.view_name, query, f"The rows of {table.name} that pass its rules.")
 
     def obsolete_paths(self) -> list[str]:
-        """Folders that no table needs any more. The library never removes them itself."""
+        """Folders that no table needs any more. The library never removes them itself.
+
+        After a run that did not complete, the catalog still names older versions. Those are not listed.
+        """
         deletes = [target.deletes for target in self.merged.values() if isinstance(target, HistoryTarget)]
-        written = [table for table in (*self.tables.values(), *deletes) if table.latest()]
-        return [path for table in written for path in table.obsolete_paths()]
+        paths = []
+        for table in (*self.tables.values(), *deletes):
+            if table.latest():
+                published = self.namespace.published_folder(table) if self.namespace else None
+                paths += [path for path in table.obsolete_paths() if path != f"{table.root.path}/{published}"]
+        return paths
 
     def _replay_number(self, start_new: bool) -> int:
         """Counts the full refreshes. Each has a new folder for the checkpoints of the merges."""
@@ -204,7 +211,11 @@ class Warehouse:
         """Rebuild a table unless it was built from the versions of its inputs that are still current."""
         origin = {"replay": replay} | {name: self.tables[name].current().number for name in derived.inputs}
         table = self.tables[derived.name]
-        if not table.comes_from(origin):
-            table.replace(derived.build(*map(self.read, derived.inputs)), origin)
-        if table.rules:
-            self.quality_log.record(f"{table.name}-{table.current().number}", table.rule_outcomes())
+        check_id = "-".join(map(str, (table.name, *origin.values())))
+        try:
+            if not table.comes_from(origin):
+                table.replace(derived.build(*map(self.read, derived.inputs)), origin)
+        except RuleViolation as violation:
+            self.quality_log.record(f"{check_id}-refused", violation.outcomes)
+            raise
+        self.quality_log.record(check_id, table.rule_outcomes())

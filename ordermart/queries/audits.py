@@ -26,7 +26,7 @@ def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(
         [
             audits.repeated_keys("order_repeated", mart.orders, "order_id"),
-            audits.repeated_keys("fact_repeated", mart.facts, "order_item_id"),
+            audits.repeated_keys("fact_repeated", mart.summed_facts, "order_item_id", "copies"),
             audits.orphaned_items(mart.items, mart.customer_history, mart.products, mart.dates),
         ]
     )

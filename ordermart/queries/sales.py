@@ -108,4 +108,4 @@ def sales_at_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _last_month(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
     mart = open_mart(spark, data_dir)
-    return best_sellers.last_month_totals(mart.facts, mart.products, today)
+    return best_sellers.last_month_totals(mart.summed_facts, mart.products, today)

@@ -1,11 +1,13 @@
 """Give stored tables and views names under which analysts can query them with SQL."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.operators.sets import union_all
-from ordermart.sources.tables import Table
+from ordermart.sources.tables import StoredTable
 
 _LAYER_PROPERTY = "quality"
 
@@ -27,7 +29,7 @@ class Namespace:
         """Create the schema unless it exists."""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION {_literal(location)}")
 
-    def publish_table(self, table: Table, layer: str, comment: str) -> None:
+    def publish_table(self, table: StoredTable, layer: str, comment: str) -> None:
         """Point the table's name at its latest version. The name stays usable throughout."""
         name, schema, path = self.qualified(table.name), table.schema().toNullable(), _literal(table.data_path())
         if not self.spark.catalog.tableExists(name):
@@ -41,6 +43,14 @@ class Namespace:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {path}")
 
+    def published_folder(self, table: StoredTable) -> str | None:
+        """The last part of the path that the table's name points at, if the table has been published."""
+        name = self.qualified(table.name)
+        if not self.spark.catalog.tableExists(name):
+            return None
+        description = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+        return description["location"].rstrip("/").rsplit("/", 1)[-1]
+
     def publish_view(self, view: str, query: str, comment: str) -> None:
         """Name a query without storing its rows."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} COMMENT {_literal(comment)} AS {query}")

@@ -1,5 +1,6 @@
 """Streams give the batch answer however their rows arrive, and survive a stop at the worst moment."""
 
+import json
 import os
 import random
 from functools import partial
@@ -7,7 +8,8 @@ from pathlib import Path
 
 import pytest
 
-from ordermart.feeds import INGESTED_AT, LANDED_AT, ORDER_EVENTS, PRODUCT_CHANGES
+from ordermart.feeds import INGESTED_AT, LANDED_AT, ORDER_EVENTS, PRODUCT_CHANGES, Feed
+from ordermart.operators.changes import END_AT, START_AT, ChangeSpec
 from ordermart.operators.quality import Rule, RuleViolation, Severity
 from ordermart.sources.replay import stream_in_waves
 from ordermart.sources.tables import AppendTable
@@ -150,6 +152,32 @@ def test_ingestion_reads_each_file_once_however_old_it_looks(spark, tmp_path):
     assert bronze.current().origin["batch"] == 2
 
 
+def test_a_feed_of_ones_own_is_ingested_and_merged_until_it_breaks_a_fail_rule(spark, tmp_path):
+    stock = Feed(
+        name="stock_changes",
+        fields={"depot": "string", "product_id": "string", "on_hand": "bigint", "counted_at": "string"},
+        time_fields=("counted_at",),
+        rules=(Rule("not_negative", "on_hand >= 0", Severity.FAIL),),
+        changes=ChangeSpec(keys=("depot", "product_id"), sequence_by="counted_at", delete_when="on_hand = 0"),
+        view_name="stock_changes_valid",
+    )
+    bronze = AppendTable(spark, str(tmp_path / "bronze"))
+    history = HistoryTarget(spark, str(tmp_path / "history"), stock.changes)
+    (tmp_path / "landing").mkdir()
+
+    def run(*counts):
+        for on_hand, day in counts:
+            line = json.dumps({"depot": "north", "product_id": "p1", "on_hand": on_hand, "counted_at": day})
+            (tmp_path / "landing" / f"{day}.json").write_text(line)
+        ingest(stock, str(tmp_path / "landing"), bronze, str(tmp_path / "ingested"))
+        merge_feed(stock, bronze.read_stream(), history, str(tmp_path / "merged"))
+
+    run((0, "2024-02-01"), (5, "2024-01-01"))
+    with pytest.raises(RuleViolation, match="not_negative"):
+        run((7, "2024-03-01"), (-1, "2024-04-01"))
+    assert_rows(history.read().select("on_hand", START_AT, END_AT), [(5, at("2024-01-01"), at("2024-02-01"))])
+
+
 def test_an_archive_is_replayed_in_the_order_of_landing(spark, tmp_path):
     rows = frame(spark, "landed_at timestamp", [(at(f"2024-01-{day:02}"),) for day in range(30, 0, -1)])
     batches = []

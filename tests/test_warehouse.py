@@ -223,13 +223,18 @@ def test_analysts_see_the_old_tables_until_a_stopped_or_refused_run_is_completed
     with pytest.raises(RuleViolation, match="big_sellers_only"):
         warehouse.refresh()
     assert spark.table("stopped.gold_fact_order_items").count() == 5
+    first_facts = f"{warehouse.root}/tables/gold_fact_order_items/v000000001"
+    assert first_facts not in warehouse.obsolete_paths()
     assert_rows(published_sales(spark, "stopped"), FIRST_SALES)
 
     Warehouse(spark, warehouse.root, warehouse.landing, "stopped").refresh()
     assert_rows(published_sales(spark, "stopped"), FINAL_SALES)
     assert spark.table("stopped.bronze_order_events").count() == 11
+    assert first_facts in warehouse.obsolete_paths()
     checks = warehouse.quality_log.read().where("rule_name = 'valid_quantity'")
     assert_rows(checks.select("checked_rows"), [(6,), (5,)])
+    refusals = warehouse.quality_log.read().where("severity = 'fail' AND failed_rows > 0")
+    assert_rows(refusals.select("rule_name", "failed_rows"), [("big_sellers_only", 1)])
 
 
 def test_a_full_refresh_repairs_silver_from_bronze_and_leaves_bronze_alone(spark, tmp_path):
