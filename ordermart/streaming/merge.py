@@ -7,6 +7,7 @@ beside the table merges with all of it in a single shuffle instead.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,9 @@ from ordermart.operators.changes import (
     winners,
 )
 from ordermart.operators.joins import join_null_safe, with_keys_of
-from ordermart.operators.quality import RuleOutcome
+from ordermart.operators.quality import RuleOutcome, Severity
 from ordermart.operators.sets import union_all
-from ordermart.session import cached
+from ordermart.session import cached, concurrently
 from ordermart.sources.tables import KeyedTable, Origin
 from ordermart.streaming.runs import Batch, maintain
 
@@ -168,8 +169,13 @@ def merge_feed(
 
     def merge(rows: DataFrame, batch: Batch) -> None:
         typed = feed.typed(rows)
-        outcomes = quality.check(feed.name, typed, feed.rules)
-        target.merge(quality.accepted(typed, feed.rules), batch)
+        check = partial(quality.check, feed.name, typed, feed.rules)
+        apply = partial(target.merge, quality.accepted(typed, feed.rules), batch)
+        if any(rule.severity is Severity.FAIL for rule in feed.rules):
+            outcomes = check()
+            apply()
+        else:
+            outcomes, _ = concurrently(rows.sparkSession, [check, apply])
         if on_merged:
             on_merged(feed, batch, outcomes)
 
