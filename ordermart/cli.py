@@ -7,13 +7,16 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.feeds import CUSTOMER_CHANGES, FEEDS, ORDER_EVENTS, PRODUCT_CHANGES
 from ordermart.operators.quality import RuleViolation
+from ordermart.operators.sets import union_all
 from ordermart.plans.warehouse import Warehouse
 from ordermart.queries import audits, customers, items, layers, predictions, products, sales, sample_feeds
 from ordermart.session import build_session
 from ordermart.sources import archive, landing
+from ordermart.sources.schemas import infer_schema
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -52,6 +55,17 @@ def sample(spark: SparkSession, args: argparse.Namespace) -> None:
         landing.export_feed(build(spark, args.tables, args.today), f"{folder}/{feed.name}")
 
 
+def schemas(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the fields and types that the files in each landing folder have."""
+    warehouse = _warehouse(spark, args)
+    warehouse.setup()
+    lines = union_all(
+        landing.read_lines(spark, f"{warehouse.landing}/{feed.name}").withColumn("feed", F.lit(feed.name))
+        for feed in FEEDS
+    )
+    _deliver(infer_schema(lines, by=["feed"]).orderBy("feed", "field_name"), args)
+
+
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append a feed archive to bronze. The next refresh takes it from there."""
     _warehouse(spark, args).backfill({feed: archive.read_feed(spark, args.archive, feed) for feed in FEEDS})
@@ -76,7 +90,7 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
 def quality(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show how the quality rules fared in past refreshes, newest first."""
     checks = _warehouse(spark, args).quality_log.read()
-    _deliver(checks.orderBy(checks.checked_at.desc(), "dataset", "rule_name"), args)
+    _deliver(checks.orderBy(F.desc("checked_at"), "dataset", "rule_name"), args)
 
 
 def obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -112,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     located.add_argument("--landing", help="the folder with one subfolder per feed (default: ROOT/landing)")
     located.add_argument("--namespace", default="ordermart", help="the catalog schema (default: %(default)s)")
     shown = argparse.ArgumentParser(add_help=False)
-    shown.add_argument("--rows", type=int, default=20, help="how many rows to print (default: %(default)s)")
+    shown.add_argument("--rows", type=int, default=50, help="how many rows to print (default: %(default)s)")
     shown.add_argument("--save", metavar="FOLDER", help="write all rows to a new Parquet folder instead")
 
     def add(command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -124,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     sampling = add(sample, located)
     sampling.add_argument("tables", help="the folder with the TPC-H tables as Parquet")
     _add_option(sampling, "today", None)
+    add(schemas, located, shown)
     add(backfill, located).add_argument("archive", help="the folder with one Parquet table per feed")
     refreshing = add(refresh, located)
     refreshing.add_argument("--full", action="store_true", help="discard silver and replay all of bronze")

@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.feeds import LANDED_AT, Feed
+from ordermart.feeds import FEEDS, LANDED_AT, Feed
 from ordermart.operators.sets import union_all
 from ordermart.session import work_folder
 from ordermart.sources.files import Location
@@ -26,13 +26,14 @@ def as_lines(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
 
 
 def land_in_waves(lines: DataFrame, landing: str, cutoffs: Sequence[datetime] = ()) -> Iterator[int]:
-    """Land lines in one folder per feed, and yield the number of each wave, from 1, once it has landed.
+    """Land each known feed's lines in its folder, and yield the number of each wave, from 1, once it has landed.
 
     A new wave begins at each cutoff. All files are written in one pass, and a wave lands by being renamed.
     """
     spark = lines.sparkSession
     staged = Location(spark, work_folder(spark, "waves"))
-    lines.select("line", _wave(cutoffs), "feed").write.partitionBy("wave", "feed").text(staged.path)
+    of_known_feeds = lines.where(F.col("feed").isin(*(feed.name for feed in FEEDS)))
+    of_known_feeds.select("line", _wave(cutoffs), "feed").write.partitionBy("wave", "feed").text(staged.path)
     for number in range(1, len(cutoffs) + 2):
         wave = staged / f"wave={number}"
         for folder in wave.children():

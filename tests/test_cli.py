@@ -14,6 +14,8 @@ def test_sample_feeds_are_refreshed_and_answer_sql_in_a_later_session(spark, dat
     tables, located = str(data_root / "sf0.001"), [str(tmp_path / "mart"), "--namespace", "sampled"]
     main(["setup", *located])
     main(["sample", *located, tables, "--today", "2025-03-10"])
+    main(["schemas", *located])
+    assert "|product_changes|list_price|double|" in capsys.readouterr().out.replace(" ", "")
     main(["refresh", *located])
     spark.sql("DROP SCHEMA sampled CASCADE")
 
