@@ -6,10 +6,19 @@ from pyspark.sql import functions as F
 from ordermart.llm.columns import text_of
 from ordermart.llm.corpus import read_table
 from ordermart.llm.decontamination import find_contamination
+from ordermart.llm.extraction import extract_main_text
+from ordermart.llm.language_model import score_texts, train_language_model
 from ordermart.llm.mixing import plan_curriculum, rotating_schedules
+from ordermart.llm.near_duplicates import Similarity, near_duplicate_groups
+from ordermart.llm.pseudonyms import pseudonymize
 from ordermart.llm.quality import judge_quality
 from ordermart.llm.secret_scan import RANDOM, SHAPES, find_secrets
 from ordermart.llm.sharding import assign_shards
+from ordermart.llm.toxicity import learn_lexicon, score_toxicity
+
+# Spark hides settings with "secret" in their name from its logs.
+KEY_SETTING = "spark.ordermart.pseudonym.secret"
+_PUBLIC_KEY = "a public key for trials"
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +66,47 @@ def stratified_shards(spark: SparkSession, folder: str) -> DataFrame:
     sharded = assign_shards(docs, shards=8, carry=["doc_id", *described])
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", *described, law, "shard", "slot", grown_shard)
+
+
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: the text of its article, that text's length, and the words removed as its host's boilerplate."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "repeated_words")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its log10 probability under models learnt from all but a held-out seventh of the documents."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", _in_fold(2, folds=7))
+    model = train_language_model(docs.where(~F.col("held_out")))
+    scored = score_texts(docs, model, carry=["doc_id", "held_out"])
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely it is toxic, by a lexicon learnt from the labels of all but a held-out fifth."""
+    held_out = _in_fold(0, folds=5)
+    docs = read_table(spark, folder, "documents")
+    scored = score_toxicity(docs, learn_lexicon(docs, read_table(spark, folder, "labels").where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "n_matches")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its group of near copies by two-word shingles, and whether it is the one that stays."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), Similarity(shingle_words=2)).drop("digest")
+
+
+def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its text with pseudonyms for personal data, and how many values were replaced.
+
+    The key is the session's ``KEY_SETTING``. Without it a public key is used, under which anyone can undo the work.
+    """
+    key = spark.conf.get(KEY_SETTING, _PUBLIC_KEY).encode()
+    changed = pseudonymize(read_table(spark, folder, "documents"), key)
+    return changed.select("doc_id", "text", F.size("spans").cast("long").alias("n_replaced"))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Folds go by a checksum of the id. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
