@@ -130,8 +130,7 @@ def _encode(batch: pa.RecordBatch, known: pa.Array) -> tuple[np.ndarray, np.ndar
 
 def _fit(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, start: Broadcast) -> Iterator[pa.RecordBatch]:
     words, _, classes = vocabulary.value
-    # A plain copy would keep the unpickled type object, with which NumPy scatters ten times slower.
-    weights, visits, tokens = start.value[:, :-1].astype(np.float32), start.value[:, -1].astype(np.float32), 0
+    weights, visits, tokens = start.value[:, :-1].copy(), start.value[:, -1].copy(), 0
     for batch in bounded(batches):
         symbols, _, _ = _encode(batch, words)
         maxent.descend(maxent.Classes(*classes), weights, visits, symbols)

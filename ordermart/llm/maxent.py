@@ -67,10 +67,14 @@ def descend(classes: Classes, weights: np.ndarray, visits: np.ndarray, symbols:
         errors /= -errors.sum(axis=0)
         errors[places % FANOUT, np.arange(len(places))] += 1
         for feature_rows in rows:
-            np.add.at(visits, feature_rows, np.float32(1))
+            _add_at(visits, feature_rows, np.ones(len(places), np.float32))
             updates = errors / (_PRIOR_PRECISION + _CURVATURE * visits[feature_rows])
-            cells = feature_rows * FANOUT + np.arange(FANOUT)[:, None]
-            np.add.at(weights.reshape(-1), cells.ravel(), updates.ravel())
+            _add_at(weights, feature_rows * FANOUT + np.arange(FANOUT)[:, None], updates)
+
+
+def _add_at(table: np.ndarray, cells: np.ndarray, values: np.ndarray) -> None:
+    """The views replace the type objects of unpickled arrays, with which NumPy scatters ten times slower."""
+    np.add.at(table.reshape(-1).view(np.float32), cells.ravel(), values.ravel().view(np.float32))
 
 
 def _steps(classes: Classes, symbols: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
