@@ -31,12 +31,14 @@ _ENCODINGS = (
     (r"^[0-9A-Za-z+/]+$", "+/" + _BASE62),
     (r"^[0-9A-Za-z_-]+$", "-_" + _BASE62),
 )
-# Words, names and paths reach a combined score of about this much times the root of their length, or more.
+# Kinds of symbol whose shares set language apart even in a token that is too short to count single symbols.
+_SYMBOL_CLASSES = ("[^A-Za-z]", "[A-Z]", "[aeiou]", "[b-df-hj-np-tv-z]")
+# Most words, names and paths reach a combined score of this much times the root of their length, or more.
 _ORDINARY_EFFECT = 0.85
 # A token that lies this many standard deviations out in any one test is not random.
 _FAILING_SCORE = 4.0
-# The variance of the sum of the three scores. Those of runs and serial correlation have a correlation of 3/4.
-_COMBINED_VARIANCE = 3 + 2 * 0.75
+# The variance of the sum of the four scores on random tokens. Runs and serial correlation overlap most.
+_COMBINED_VARIANCE = 6.5
 
 
 def find_secrets(
@@ -45,9 +47,9 @@ def find_secrets(
     """Return ``spans`` for every ``text``: each secret's ``kind``, ``start`` and exclusive ``end`` in code points.
 
     All matches of ``SHAPES`` are reported. Any other token of ``min_length`` or more characters, plain numbers aside,
-    is tested in the narrowest encoding that fits it: for an even use of the alphabet, for its runs in either half of
-    the alphabet and for correlation between neighbours. How unlikely ordinary text of its length is to do so well
-    gives a p-value, and the Benjamini-Hochberg rule picks the document's ``random`` tokens by those.
+    is tested in the narrowest encoding that fits it: for an even use of the alphabet's symbols and classes, for its
+    runs in either half of the alphabet and for correlation between neighbours. How unlikely ordinary text of its length
+    is to do so well gives a p-value, and the Benjamini-Hochberg rule picks the document's ``random`` tokens by those.
 
     Spans are ordered by start, and then as in ``KINDS``. Null and empty texts have none; long ones are read whole.
     Each row is scanned on its own, without a shuffle, so null ids and repeated rows stay, and an empty table stays
@@ -116,17 +118,21 @@ def _with_p_values(matches: Column) -> Column:
 
 
 def randomness_scores(token: Column, alphabet: Column) -> Column:
-    """The chi-squared, runs and serial-correlation statistics, each about standard normal for a random token.
+    """Chi-squared by symbol and by class, runs and serial correlation, each about standard normal for a random token.
 
-    Language makes all three positive: it favours some symbols, and stays in one part of the alphabet for long.
+    Language makes them all positive: it favours some symbols, and stays in one part of the alphabet for long.
     """
     length, symbols = F.length(token), F.length(alphabet)
-    pairs, freedom = length - 1, symbols - 1
+    pairs = length - 1
 
-    squares = _total(F.split(alphabet, ""), lambda symbol: F.pow(length - F.length(F.replace(token, symbol)), 2))
-    chi_squared = squares * symbols / length - length
-    # The cube root of a chi-squared variable is close to normal (Wilson and Hilferty, 1931).
-    uniformity = (F.cbrt(chi_squared / freedom) - 1 + 2 / (9 * freedom)) / F.sqrt(2 / (9 * freedom))
+    def uniformity(cells: Column, count: Callable[[Column, Column], Column]) -> Column:
+        squares = _total(cells, lambda cell: F.pow(count(token, cell), 2) / count(alphabet, cell))
+        chi_squared, freedom = squares * symbols / length - length, F.size(cells) - 1
+        # The cube root of a chi-squared variable is close to normal (Wilson and Hilferty, 1931).
+        return (F.cbrt(chi_squared / freedom) - 1 + 2 / (9 * freedom)) / F.sqrt(2 / (9 * freedom))
+
+    by_symbol = uniformity(F.split(alphabet, ""), lambda text, cell: F.length(text) - F.length(F.replace(text, cell)))
+    by_class = uniformity(F.filter(F.lit(list(_SYMBOL_CLASSES)), lambda cell: F.rlike(alphabet, cell)), F.regexp_count)
 
     def neighbour_products(values: Column) -> Column:
         return F.zip_with(F.slice(values, 1, pairs), F.slice(values, 2, pairs), lambda one, other: one * other)
@@ -134,7 +140,7 @@ def randomness_scores(token: Column, alphabet: Column) -> Column:
     def scores(products: Column) -> Column:
         runs = 1 + F.size(F.filter(products, lambda product: product < 0))
         correlation = _total(products, lambda product: product) / pairs / ((symbols * symbols - 1) / 12)
-        return F.array(uniformity, (1 + pairs / 2 - runs) / F.sqrt(pairs / 4), correlation * F.sqrt(pairs))
+        return F.array(by_symbol, by_class, (1 + pairs / 2 - runs) / F.sqrt(pairs / 4), correlation * F.sqrt(pairs))
 
     centred = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, alphabet) - (symbols + 1) / 2)
     return let(let(centred, neighbour_products), scores)
