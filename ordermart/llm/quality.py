@@ -47,8 +47,8 @@ def judge_quality(
     well, the distance is null and the document is kept.
 
     Null is a language or source like any other. Null and empty texts have no words and fail; long ones are read
-    whole. Ids play no part. Repeated rows all count and get the same verdict. An empty table gives an empty result.
-    Columns beyond ``carry`` are ignored.
+    whole. Ids play no part. Equal texts enter an estimate once, so that no flood of copies can define what is usual,
+    and each gets the verdict. An empty table gives an empty result. Columns beyond ``carry`` are ignored.
     """
     dimensions = len(_FEATURES)
     lang, source = F.col("lang").cast("string"), F.col("source").cast("string")
@@ -56,10 +56,12 @@ def judge_quality(
     n_words = F.col("n_words")
     failed = (n_words < max(min_words, 1)) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     point = F.array(*(F.rint(F.expr(feature) / spread * _GRID) / _GRID for feature, spread in _FEATURES.items()))
-    measured = _with_statistics(docs.select(pack(carry), *groups, text_of().alias("text")))
+    texts = docs.select(pack(carry), *groups, text_of().alias("text"))
+    measured = _with_statistics(texts.withColumn("digest", F.xxhash64("text")))
     measured = materialize(measured.withColumns({"base_failed": failed, "point": F.when(~failed, point)}))
 
-    points = measured.where(~F.col("base_failed")).select(F.explode(F.array("own", "pooled")).alias("group"), "point")
+    distinct = materialize(measured.where(~F.col("base_failed")).select("own", "pooled", "digest", "point").distinct())
+    points = distinct.select(F.explode(F.array("own", "pooled")).alias("group"), "point")
     fitted = robust.fit_groups(points, dimensions, support).where(F.col("members") >= min_group)
     estimates = fitted.select("group", F.struct("center", "precision"))
     for level in ("own", "pooled"):

@@ -29,10 +29,12 @@ def fit_groups(points: DataFrame, dimensions: int, support: float) -> DataFrame:
     """
     axes = range(dimensions)
     medians = F.array(*(F.median(F.col("point")[axis]) for axis in axes))
-    # One start takes the ball around the median. The other sees no distances, and so weighs all points alike.
+    # One start takes a small ball around the median. The other sees no distances, and so weighs all points alike.
     starts = F.array(*(F.lit([[scale * (row == column) for column in axes] for row in axes]) for scale in (1.0, 0.0)))
-    centers = points.groupBy("group").agg(medians.alias("center"), F.lit(math.inf).alias("log_determinant"))
+    unrated = {"log_determinant": F.lit(math.inf)}
+    centers = points.groupBy("group").agg(medians.alias("center")).withColumns(unrated)
     estimates = materialize(centers.select("*", F.posexplode(starts).alias("start", "precision")))
+    estimates = materialize(_concentrate(points, estimates, dimensions, support / 2).withColumns(unrated))
     for _ in range(_MAX_STEPS):
         estimates = materialize(_concentrate(points, estimates, dimensions, support))
         if estimates.where(F.col("gain") > _SETTLED_GAIN).isEmpty():
