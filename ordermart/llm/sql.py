@@ -8,7 +8,8 @@ MIXING_TARGETS = r"""
 WITH sized AS (
     SELECT doc_id, source, coalesce(len(regexp_extract_all(text, '[^\x20\x09-\x0D]+')), 0) AS size FROM documents),
 sources AS (
-    SELECT source, sum(size)::BIGINT AS source_size, (row_number() OVER (ORDER BY source NULLS LAST) + 2) % 3 + 1 AS weight
+    SELECT source, sum(size)::BIGINT AS source_size,
+           (row_number() OVER (ORDER BY source NULLS LAST) + 2) % 3 + 1 AS weight
     FROM sized
     GROUP BY source),
 rates AS (

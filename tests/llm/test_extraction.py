@@ -11,6 +11,8 @@ from ordermart.llm.markup import text_blocks
 from tests.llm.support import LONG_TEXT, prose, with_clashing_columns
 from tests.support import assert_rows, frame, rows_of, sql_rows
 
+BROKEN = ["<a ", "<!--", '<a b="', "<![x", "<script>", "<div>", "</div>", "<", "&#" + "9" * 5000]
+
 
 def pages_of(spark, rows):
     return with_clashing_columns(frame(spark, "page_id long, url string, html string", rows))
@@ -64,7 +66,7 @@ def test_markup_settles_a_page_that_has_no_neighbours(spark):
     assert texts_of(spark, [page]) == ["Fish & chips Unbreakable, 1 < 2 <i> \U0001f600 left right"]
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<!--", '<a b="', "<![x", "<script>", "<div>", "</div>", "<", "&#" + "9" * 5000])
+@pytest.mark.parametrize("piece", BROKEN, ids=lambda piece: piece[:9])
 def test_broken_markup_is_read_in_linear_time(piece):
     assert text_blocks("<p>start</p>" + piece * (300_000 // len(piece)))[0][2] == "start"
 

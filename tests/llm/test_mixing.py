@@ -55,7 +55,8 @@ def test_the_plan_depends_on_the_seed_but_not_on_the_partitions(spark, configure
 
 def test_schedules_go_by_code_point_with_null_last(spark):
     sources = ["", "B", "a", "～", "\U0001f600", None]
-    dealt = rotating_schedules(documents(spark, [(0, "", "en", source) for source in sources]), [[1, 1], [2, 2], [3, 3]])
+    docs = documents(spark, [(0, "", "en", source) for source in sources])
+    dealt = rotating_schedules(docs, [[1, 1], [2, 2], [3, 3]])
     assert_rows(dealt.selectExpr("source", "schedule[0]"), zip(sources, [1, 2, 3] * 2))
 
 

@@ -17,7 +17,8 @@ def by_all_pairs(docs, width):
     sets = {}
     for doc_id, text in docs:
         words = words_of(lower(text))
-        sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(len(words) - width, 0) + bool(words))}
+        starts = range(max(len(words) - width, 0) + bool(words))
+        sets[doc_id] = {tuple(words[start : start + width]) for start in starts}
     groups = {doc_id: {doc_id} for doc_id in sets}
     for (one, a), (other, b) in combinations(sets.items(), 2):
         if a and 5 * min(len(a), len(b)) >= 4 * max(len(a), len(b)) and 9 * len(a & b) >= 4 * (len(a) + len(b)):
@@ -58,8 +59,8 @@ def test_groups_are_those_of_all_pairs(spark, similarity):
 
 
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
-    same_start = LONG_TEXT[: len(LONG_TEXT) // 2]
-    docs = documents(spark, [*ODD_ROWS, (9, LONG_TEXT[100:]), (10, same_start), (None, prose("same id"))], clashing=True)
+    further = [(9, LONG_TEXT[100:]), (10, LONG_TEXT[: len(LONG_TEXT) // 2]), (None, prose("same id"))]
+    docs = documents(spark, ODD_ROWS + further, clashing=True)
     dropped = near_duplicate_groups(docs).where("NOT kept").select("doc_id", "component_id")
     assert_rows(dropped, [(6, 6), (7, 6), (9, 5), (None, 6)])
     remaining = drop_near_duplicates(docs)

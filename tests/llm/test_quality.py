@@ -24,7 +24,7 @@ def by_counting(doc_id, text, *_):
 
 
 def test_statistics_are_those_of_plain_counting(spark):
-    rng, pieces = random.Random(0), ["a", "b", "A", "#", "\U0001f600", " ", " ", " ", " ", "\n", "\r", "\x0b"]
+    rng, pieces = random.Random(0), ["a", "b", "A", "#", "\U0001f600", "\u00a0", " ", " ", " ", "\n", "\r", "\x0b"]
     docs = [(number, "".join(rng.choices(pieces, k=number * 2))) for number in range(300)] + [(-1, "a a a a")]
     assert_rows(judge_quality(documents(spark, docs)).select(BASE), [by_counting(*doc) for doc in docs])
 

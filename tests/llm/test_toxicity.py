@@ -10,7 +10,7 @@ from ordermart.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import assert_rows, frame, plan_of, rows_of, sql_rows
 
-LEXICON = Lexicon({"idiot*": 4, "idiot": 5, "loser": 3, "trash": 2, "shut up": 1}, exceptions=["trash can*", "the trash"])
+LEXICON = Lexicon({"idiot*": 4, "idiot": 5, "loser": 3, "trash": 2, "shut up": 1}, ["trash can*", "the trash"])
 
 
 def labels_of(spark, rows):
@@ -23,7 +23,7 @@ def measure(spark, texts, column, lexicon=LEXICON):
 
 
 def test_terms_are_matched_through_their_disguises_but_only_as_words(spark):
-    disguised = ["IDIOT!!", "1d10t", "id!ot", "іdіоt", "ｉｄｉｏｔ", "ïdíot", "id​iot", "@idiot"]
+    disguised = ["IDIOT!!", "1d10t", "id!ot", "іdіоt", "ｉｄｉｏｔ", "ïdíot", "id\u200biot", "@idiot"]
     disguised += ["idiots", "l0$3r", "1oser", "tr@sh$$$", "Shut,\n up"]
     harmless = ["closer", "losers", "10537", "shut the door up", "trashy"]
     assert measure(spark, disguised + harmless, "n_matches") == [1] * len(disguised) + [0] * len(harmless)
@@ -70,4 +70,5 @@ def test_the_query_finds_the_held_out_toxic_documents(spark, data_root):
     predicted = dict(rows_of(scored.where("held_out").select("doc_id", "predicted")))
     labels = sql_rows(data_root / "sf0.1", "SELECT doc_id, toxic FROM labels")
     for label, least in [(1, 0.9), (0, 0.99)]:
-        assert np.mean([predicted[doc] == label for doc, toxic in labels if doc in predicted and toxic == label]) >= least
+        right = [predicted[doc] == label for doc, toxic in labels if doc in predicted and toxic == label]
+        assert np.mean(right) >= least
