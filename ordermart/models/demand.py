@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ordermart.functions.times import month_number
 from ordermart.session import materialize
 
-_TRAINING_MONTHS = 6
+# A month counts half as much in the fit as the one this many months after it.
+_HALF_LIFE_MONTHS = 6
 # The monthly units at which half of a product's own ups and downs are believed. Below that they are noise.
 _CREDIBLE_UNITS = 10
 # The features, and the weights that they have until there is history to learn from.
@@ -21,7 +22,7 @@ def forecast_month(monthly_sales: DataFrame, month: date) -> DataFrame:
 
     One linear model serves all products, since most sell too rarely to fit their own. It weighs a product's
     mean over a year, how far last month was from that mean, and how far the same season was a year ago. The
-    weights are those that would have forecast the last months best.
+    weights are those that would have forecast all earlier months best, with recent ones counting more.
     """
     target = month.year * 12 + month.month - 1
     series = (
@@ -63,10 +64,11 @@ def _with_features(series: DataFrame, opening: int) -> DataFrame:
 
 def _fit(series: DataFrame, opening: int, target: int) -> np.ndarray:
     """Weighted least squares from one pass of sums. Counts scatter more as they grow, so they weigh less."""
-    months = F.explode(F.sequence(F.lit(target - _TRAINING_MONTHS), F.lit(target - 1)))
+    months = F.explode(F.sequence(F.lit(opening), F.lit(target - 1)))
     examples = _with_features(series.withColumn("month", months).where("month > first_month"), opening)
     features, size = [F.col(name) for name in _PRIOR_WEIGHTS], len(_PRIOR_WEIGHTS)
-    products = [F.sum(x * y / (1 + F.col("level"))) for x in features for y in (*features, _units(0))]
+    weight = F.pow(0.5, (target - 1 - F.col("month")) / _HALF_LIFE_MONTHS) / (1 + F.col("level"))
+    products = [F.sum(weight * x * y) for x in features for y in (*features, _units(0))]
     sums = np.array([value or 0.0 for value in examples.agg(*products).first()]).reshape(size, size + 1)
     return np.linalg.solve(sums[:, :size] + np.eye(size), sums[:, size] + list(_PRIOR_WEIGHTS.values()))
 
