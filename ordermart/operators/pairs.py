@@ -15,7 +15,8 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK
 
     ``members`` has distinct rows of ``basket`` and ``item``. It is read several times, so store it first.
 
-    Large baskets are handled by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each item sets aside
+    Large baskets first lose the items that are in too few baskets to be part of any pair.
+    The rest is handled by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). Each item sets aside
     its ``min_baskets - 1`` largest ones. A frequent pair still meets in some basket that neither item set
     aside, so only those baskets propose pairs, and the others are merely probed for the proposed pairs.
     What remains of a large basket is cut into blocks, so no task handles more than two blocks at a time.
@@ -30,7 +31,8 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = BLOCK
 
 
 def _count_with_large_baskets(members: DataFrame, large: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
-    in_large = materialize(members.join(large, "basket"))
+    frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
+    in_large = materialize(lookup(members.join(large, "basket"), frequent, ["item"], "inner"))
     aside = top_per_group(in_large, ["item"], [F.desc("size"), F.asc("basket")], min_baskets - 1)
     small = members.join(large, "basket", "left_anti").groupBy("basket").agg(_sorted_items())
     blocks = _blocks(in_large.join(aside, ["basket", "item"], "left_anti"), block_size)
