@@ -5,13 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.keys import date_key
 from ordermart.functions.money import total_amount
-from ordermart.functions.times import month_start, previous_month, previous_quarter
+from ordermart.functions.times import month_start, previous_quarter
 from ordermart.operators.changes import END_AT, START_AT
 from ordermart.operators.joins import join_null_safe, lookup
 from ordermart.operators.ranking import top_per_group
-from ordermart.plans.gold import product_totals
 from ordermart.plans.silver import delivered, with_product_as_ordered
 
 
@@ -25,14 +23,22 @@ def newest_and_largest() -> list[Column]:
     return [F.desc("year"), F.desc("month"), *most("total_units_sold")]
 
 
-def last_month_totals(facts: DataFrame, products: DataFrame, today: date) -> DataFrame:
-    """Sold units and revenue per product in the last full calendar month.
+def top_product_sql(today: date | None = None) -> str:
+    """Spark SQL over the published tables for the product that sold the most units in the last full month.
 
-    The month is a range of date keys, which reaches the scan of the fact table and needs no calendar join.
+    Without ``today``, the statement follows the date on which it is run. It opens only that month's facts.
     """
-    start, end = (date_key(F.lit(day)) for day in previous_month(today))
-    in_month = (F.col("order_date_key") >= start) & (F.col("order_date_key") < end)
-    return product_totals(delivered(facts).where(in_month), products)
+    day = f"DATE '{today.isoformat()}'" if today else "current_date()"
+    return f"""
+        SELECT product_id, product_name, category, total_units_sold
+        FROM (
+            SELECT product_key, sum(quantity) AS total_units_sold
+            FROM gold_fact_order_items
+            WHERE _order_month = int(date_format({day} - INTERVAL 1 MONTH, 'yyyyMM')) AND item_status = 'Delivered'
+            GROUP BY product_key)
+        JOIN gold_dim_product USING (product_key)
+        ORDER BY total_units_sold DESC, product_id
+        LIMIT 1"""
 
 
 def last_quarter_best_seller(items: DataFrame, product_history: DataFrame, today: date) -> DataFrame:

@@ -9,13 +9,15 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.feeds import CUSTOMER_CHANGES, FEEDS, ORDER_EVENTS, PRODUCT_CHANGES
+from ordermart.analytics.best_sellers import top_product_sql
+from ordermart.feeds import FEEDS
 from ordermart.operators.quality import RuleViolation
 from ordermart.operators.sets import union_all
 from ordermart.plans.warehouse import Warehouse
-from ordermart.queries import audits, customers, items, layers, predictions, products, sales, sample_feeds
+from ordermart.queries import audits, customers, items, layers, predictions, products, sales
 from ordermart.session import build_session
 from ordermart.sources import archive, landing
+from ordermart.sources.files import Location
 from ordermart.sources.schemas import infer_schema
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
@@ -43,18 +45,6 @@ def setup(spark: SparkSession, args: argparse.Namespace) -> None:
     _warehouse(spark, args).setup()
 
 
-def sample(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Land sample feeds that are made from a folder of TPC-H tables."""
-    builders = {
-        ORDER_EVENTS: sample_feeds.feed_order_events,
-        CUSTOMER_CHANGES: sample_feeds.feed_customer_changes,
-        PRODUCT_CHANGES: sample_feeds.feed_product_changes,
-    }
-    folder = _warehouse(spark, args).landing
-    for feed, build in builders.items():
-        landing.export_feed(build(spark, args.tables, args.today), f"{folder}/{feed.name}")
-
-
 def schemas(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the fields and types that the files in each landing folder have."""
     warehouse = _warehouse(spark, args)
@@ -67,8 +57,9 @@ def schemas(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append a feed archive to bronze. The next refresh takes it from there."""
-    _warehouse(spark, args).backfill({feed: archive.read_feed(spark, args.archive, feed) for feed in FEEDS})
+    """Append a feed archive to bronze, unless it is there already. The next refresh takes it further."""
+    name = args.name or Location(spark, args.archive).absolute()
+    _warehouse(spark, args).backfill(name, {feed: archive.read_feed(spark, args.archive, feed) for feed in FEEDS})
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,16 +68,22 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a SQL statement in the namespace of a warehouse."""
+    """Run a SQL statement on the tables of the last completed refresh."""
     warehouse = _warehouse(spark, args)
-    if not warehouse.namespace.exists():
+    if not all(spark.catalog.tableExists(warehouse.namespace.qualified(feed.view_name)) for feed in FEEDS):
         # Without a metastore, the names last only as long as the session.
-        warehouse.setup()
         warehouse.publish()
     spark.sql(f"USE {warehouse.namespace.name}")
     _deliver(spark.sql(args.statement), args)
 
 
+def bestseller(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show and run the SQL that finds last month's best seller."""
+    args.statement = top_product_sql(args.today)
+    print(inspect.cleandoc(args.statement))
+    sql(spark, args)
+
+
 def quality(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show how the quality rules fared in past refreshes, newest first."""
     checks = _warehouse(spark, args).quality_log.read()
@@ -135,15 +132,15 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add(setup, located)
-    sampling = add(sample, located)
-    sampling.add_argument("tables", help="the folder with the TPC-H tables as Parquet")
-    _add_option(sampling, "today", None)
     add(schemas, located, shown)
-    add(backfill, located).add_argument("archive", help="the folder with one Parquet table per feed")
+    loading = add(backfill, located)
+    loading.add_argument("archive", help="the folder with one Parquet table per feed")
+    loading.add_argument("--name", help="what the archive is remembered by (default: its path)")
     refreshing = add(refresh, located)
     refreshing.add_argument("--full", action="store_true", help="discard silver and replay all of bronze")
     refreshing.add_argument("--max-bytes-per-batch", type=int, help="split a large backlog into batches")
     add(sql, located, shown).add_argument("statement")
+    _add_option(add(bestseller, located, shown), "today", None)
     add(quality, located, shown)
     add(obsolete, located)
 

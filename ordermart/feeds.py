@@ -17,10 +17,10 @@ PLACED, PACKED, SHIPPED, DELIVERED, RETURNED = ITEM_STATUSES
 # When a row's file arrived. Archives of the feeds record it; the feeds themselves do not send it.
 LANDED_AT = "landed_at"
 
-# What ingestion adds to a row: the line if it is broken, the line if it holds a further value that no
-# column could take, and the time of ingestion.
+# What ingestion adds to a row: which of its undeclared fields were JSON strings, the line if it is broken, and the
+# time of ingestion.
+AS_STRINGS = "_as_strings"
 CORRUPT_RECORD = "_corrupt_record"
-RESCUED_RECORD = "_rescued_record"
 INGESTED_AT = "_ingested_at"
 
 
@@ -47,19 +47,16 @@ class Feed:
     def typed(self, raw: DataFrame) -> DataFrame:
         """All rows of a batch or stream, with times parsed and without the lines that ingestion kept."""
         times = {name: parse_instant(name) for name in self.time_fields}
-        return raw.withColumns(times).drop(CORRUPT_RECORD, RESCUED_RECORD)
+        return raw.withColumns(times).drop(CORRUPT_RECORD)
 
     def valid(self, raw: DataFrame) -> DataFrame:
         """The typed rows that pass the drop rules."""
         return quality.accepted(self.typed(raw), self.rules)
 
-    def valid_sql(self, table: str, columns: Sequence[str]) -> str:
-        """``valid`` as a query over a named table with the given columns, for a view in the catalog."""
-        selected = ", ".join(
-            f"{parse_instant_sql(name)} AS `{name}`" if name in self.time_fields else f"`{name}`"
-            for name in columns
-            if name not in (CORRUPT_RECORD, RESCUED_RECORD)
-        )
+    def valid_sql(self, table: str, further: Sequence[str] = ()) -> str:
+        """``valid`` as a query over a named table, with the declared fields and ``further`` expressions."""
+        declared = (f"{parse_instant_sql(n)} AS `{n}`" if n in self.time_fields else f"`{n}`" for n in self.fields)
+        selected = ", ".join([*declared, *further])
         conditions = " AND ".join(f"({rule.condition})" for rule in quality.drop_rules(self.rules))
         return f"SELECT * FROM (SELECT {selected} FROM {table}) WHERE {conditions or 'true'}"
 

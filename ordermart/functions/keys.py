@@ -12,8 +12,3 @@ def surrogate_key(business_id: Column | str) -> Column:
 def date_key(time: Column | str) -> Column:
     """A date, or the day of a timestamp, as the number yyyymmdd."""
     return F.year(time) * 10_000 + F.month(time) * 100 + F.dayofmonth(time)
-
-
-def month_key(day_key: Column) -> Column:
-    """The number yyyymm of a date key."""
-    return F.floor(day_key / 100).cast("int")

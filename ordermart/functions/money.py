@@ -7,10 +7,10 @@ AMOUNT_TYPE = "decimal(18,2)"
 
 
 def line_amount(price: str = "list_price", quantity: str = "quantity") -> Column:
-    """Quantity times price; null without a price."""
-    return (F.col(quantity) * F.col(price)).cast(AMOUNT_TYPE)
+    """Quantity times price; null without a price, or if the amount is too large for its type."""
+    return (F.col(quantity) * F.col(price)).try_cast(AMOUNT_TYPE)
 
 
 def total_amount(amount: Column | str) -> Column:
-    """The aggregate sum of amounts; 0 if there is none."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(AMOUNT_TYPE)
+    """The aggregate sum of amounts; 0 if there is none, and null if it is too large for its type."""
+    return F.coalesce(F.sum(amount), F.lit(0)).try_cast(AMOUNT_TYPE)

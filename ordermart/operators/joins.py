@@ -1,19 +1,17 @@
-"""Joins that match null keys, that Spark can split when one key is hot, or that spare a large table a shuffle."""
+"""Joins that match null keys, and joins that stay spread over many tasks when one key is hot."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.session import estimated_bytes
+from ordermart.session import materialize
 
-_KEY_HASH = "_key_hash"
+_KEY_HASH, _SALT, _SALTS = "_key_hash", "_salt", "_salts"
 
-# Up to this size Spark broadcasts a set of keys by itself. A larger one is stood in for by a Bloom filter.
-_BLOOM_FILTER_FROM_BYTES = 10 * 2**20
-# The filter never has more 64-bit words than this. With 30 million keys, it lets 3% of all others through.
-_BLOOM_FILTER_WORDS = 2**22
+# A key is spread over one more task for every so many rows that it may match.
+_MATCHES_PER_SALT = 1000
+_MAX_SALTED_TASKS = 10_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -30,6 +28,29 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return hashed_rows.join(hashed_table, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
+def lookup_all(rows: DataFrame, table: DataFrame, key: str, mentions: DataFrame | None = None) -> DataFrame:
+    """Left-join ``rows`` to a table in which a key may have very many rows too.
+
+    Spark splits a join by the size of its input, and so leaves one task with a key whose output is huge. Here the
+    rows of such a key are salted and its matches replicated. ``mentions`` may stand in for ``table`` in finding those
+    keys, if it is cheaper to read and has each at least as often. It affects only the plan.
+    """
+    counts = (table if mentions is None else mentions).dropna(subset=key).groupBy(key).count()
+    salts = F.least(F.ceil(F.col("count") / _MATCHES_PER_SALT), F.lit(_MAX_SALTED_TASKS)).alias(_SALTS)
+    crowded = counts.where(F.col("count") > _MATCHES_PER_SALT).select(key, salts)
+    tasks = crowded.agg(F.sum(_SALTS)).first()[0]
+    if tasks is None:
+        return lookup(rows, table, [key])
+
+    crowded = materialize(crowded)
+    ordinary = lookup(*(side.join(crowded, key, "left_anti") for side in (rows, table)), [key])
+    salted = rows.join(crowded, key).withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), _SALTS))
+    replicated = table.join(crowded, key).withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1)))
+    # A fixed number of partitions keeps adaptive execution from joining them again for being small.
+    left, right = (s.drop(_SALTS).repartition(min(tasks, _MAX_SALTED_TASKS), key, _SALT) for s in (salted, replicated))
+    return ordinary.unionByName(left.join(right, [key, _SALT], "left").drop(_SALT))
+
+
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which null is a key value like any other."""
     names = {key: f"_other_{key}" for key in keys}
@@ -38,40 +59,13 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
 
 
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in a much smaller one. Hardly any others are shuffled."""
-    wanted = other.select(*keys)
-    if estimated_bytes(wanted) <= _BLOOM_FILTER_FROM_BYTES:
-        return join_null_safe(rows, wanted.distinct(), keys, "left_semi")
-    candidates, _ = _split_by_bloom_filter(rows, wanted)
-    # The optimizer would move a semi join ahead of the filter.
-    return join_null_safe(candidates, wanted.distinct(), keys)
+    """The rows whose key occurs in ``other``. They are not shuffled if Spark finds its keys few enough to broadcast."""
+    return join_null_safe(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
 def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that ``with_keys_of`` leaves out, at the same cost. ``other`` has few rows per key."""
-    unwanted = other.select(*keys)
-    if estimated_bytes(unwanted) <= _BLOOM_FILTER_FROM_BYTES:
-        return join_null_safe(rows, unwanted, keys, "left_anti")
-    candidates, others = _split_by_bloom_filter(rows, unwanted)
-    checked = join_null_safe(candidates, unwanted.withColumn("_found", F.lit(True)), keys, "left")
-    return others.unionByName(checked.where(F.col("_found").isNull()).drop("_found"))
-
-
-def _split_by_bloom_filter(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that may have one of ``keys``, and those that cannot. Each key sets four bits of one word."""
-    _require_same_types(rows, keys, keys.columns)
-    key_hash = F.xxhash64(*keys.columns)
-
-    def bit(offset: int) -> Column:
-        position = F.shiftright(key_hash, offset).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("long"), position)
-
-    word = key_hash.bitwiseAND(_BLOOM_FILTER_WORDS - 1)
-    bits = reduce(lambda some, more: some.bitwiseOR(more), map(bit, (32, 40, 48, 56)))
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
-    all_set = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return probed.where(all_set).select(rows.columns), probed.where(~all_set).select(rows.columns)
+    """The rows that ``with_keys_of`` leaves out."""
+    return join_null_safe(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
 def _require_same_types(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> None:

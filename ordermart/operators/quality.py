@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-_CHECKED = "_checked_rows"
+_CHECKED, _KEPT = "_checked_rows", "_kept_rows"
 
 
 class Severity(StrEnum):
@@ -38,12 +38,13 @@ class Rule:
 
 @dataclass(frozen=True)
 class RuleOutcome:
-    """How one rule fared on one batch of rows."""
+    """How one rule fared on one batch of rows, of which ``kept_rows`` met all drop rules."""
 
     dataset: str
     rule: Rule
     checked_rows: int
     failed_rows: int
+    kept_rows: int
 
     def __str__(self) -> str:
         return f"{self.failed_rows} of {self.checked_rows} rows of {self.dataset} break {self.rule.name}"
@@ -64,7 +65,11 @@ def drop_rules(rules: Iterable[Rule]) -> list[Rule]:
 
 def accepted(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that meet every drop rule. The conditions stay plain so that they reach the scan."""
-    return rows.where(reduce(and_, (F.expr(rule.condition) for rule in drop_rules(rules)), F.lit(True)))
+    return rows.where(_meets_drop_rules(rules))
+
+
+def _meets_drop_rules(rules: Sequence[Rule]) -> Column:
+    return reduce(and_, (F.expr(rule.condition) for rule in drop_rules(rules)), F.lit(True))
 
 
 def rejected(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -74,13 +79,15 @@ def rejected(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def counters(rules: Sequence[Rule]) -> list[Column]:
-    """Aggregates that count all rows and each rule's violations in one pass, for ``agg`` or ``observe``."""
-    return [F.count("*").alias(_CHECKED), *(F.count_if(rule.broken).alias(rule.name) for rule in rules)]
+    """Aggregates that count all rows, those kept and each rule's violations in one pass, for ``agg`` or ``observe``."""
+    violations = (F.count_if(rule.broken).alias(rule.name) for rule in rules)
+    return [F.count("*").alias(_CHECKED), F.count_if(_meets_drop_rules(rules)).alias(_KEPT), *violations]
 
 
 def outcomes_of(dataset: str, rules: Sequence[Rule], counts: Mapping[str, int]) -> list[RuleOutcome]:
     """The values of ``counters``, rule by rule. Spark observes none if it finds early that there are no rows."""
-    return [RuleOutcome(dataset, rule, counts.get(_CHECKED, 0), counts.get(rule.name, 0)) for rule in rules]
+    checked, kept = counts.get(_CHECKED, 0), counts.get(_KEPT, 0)
+    return [RuleOutcome(dataset, rule, checked, counts.get(rule.name, 0), kept) for rule in rules]
 
 
 def enforce(outcomes: list[RuleOutcome]) -> list[RuleOutcome]:

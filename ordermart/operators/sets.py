@@ -1,18 +1,34 @@
 """Set operations over any number of DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+COPIES_GAINED = "_copies_gained"
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
+def difference(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct rows that are not in both equally often, with the ``COPIES_GAINED``, negative for a loss."""
+    signed = union_all([old.withColumn(COPIES_GAINED, F.lit(-1)), new.withColumn(COPIES_GAINED, F.lit(1))])
+    gains = signed.groupBy(*signed.drop(COPIES_GAINED).columns).agg(F.sum(COPIES_GAINED).alias(COPIES_GAINED))
+    return gains.where(F.col(COPIES_GAINED) != 0)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame with the given columns, which needs no Python worker to run."""
-    return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
+    """A DataFrame with the given columns that the optimizer knows to be empty. It needs no Python worker to run."""
+    columns = (F.lit(None).cast(column.dataType).alias(column.name, metadata=column.metadata) for column in schema)
+    return spark.range(1).select(*columns).limit(0)
+
+
+def few_rows(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of one or more tuples, which needs no Python worker to run."""
+    structs = (F.struct(*map(F.lit, row)).cast(f"struct<{columns}>") for row in rows)
+    return spark.tvf.inline(F.array(*structs))

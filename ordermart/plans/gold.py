@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermart.feeds import ORDER_EVENTS
 from ordermart.functions.keys import date_key, surrogate_key
 from ordermart.functions.money import line_amount, total_amount
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import lookup, lookup_all
 from ordermart.operators.quality import Rule, Severity
 from ordermart.plans.silver import delivered
 
@@ -17,6 +17,9 @@ FIRST_DAY = date(2020, 1, 1)
 LAST_DAY = date(2029, 12, 31)
 
 MONTHLY_SALES_RULES = (Rule("non_negative_units", "total_units_sold >= 0", Severity.FAIL),)
+# An absurd quantity must not stop every later refresh, so its amount is left null and counted.
+AMOUNT_FITS = Rule("amount_fits", "line_amount IS NOT NULL OR list_price IS NULL", Severity.WARN)
+TOTAL_FITS = Rule("total_fits", "total_revenue IS NOT NULL", Severity.WARN)
 
 
 def date_dimension(spark: SparkSession, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> DataFrame:
@@ -47,13 +50,17 @@ def product_dimension(current_products: DataFrame) -> DataFrame:
     return current_products.select(key, "product_id", "product_name", "category", "list_price")
 
 
-def order_item_facts(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def order_item_facts(
+    items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame, events: DataFrame | None = None
+) -> DataFrame:
     """Every item with its dimension keys, its order's status and its amount at today's price.
 
-    An item appears once for each row of its order, so twice if the order names two customers.
+    An item appears once for each row of its order, so twice if the order names two customers. Where the orders
+    are not stored, the raw ``events`` are a cheaper place to look for those with very many rows.
     """
     # Fields that the feed added later stay behind, since they may be named like a looked-up column.
-    with_status = lookup(items.select(*ORDER_EVENTS.fields), orders.select("order_id", "order_status"), ["order_id"])
+    declared = items.select(*ORDER_EVENTS.fields)
+    with_status = lookup_all(declared, orders.select("order_id", "order_status"), "order_id", events)
     return _as_facts(with_status, customers, products, "order_status")
 
 

@@ -1,16 +1,18 @@
 """The mart's tables as DataFrames, whether they are stored in a warehouse or derived from a feed archive."""
 
 from abc import ABC, abstractmethod
+from datetime import date
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.feeds import CUSTOMER_CHANGES, INGESTED_AT, LANDED_AT, ORDER_EVENTS, PRODUCT_CHANGES, Feed
+from ordermart.functions.times import month_start
 from ordermart.operators.changes import END_AT, START_AT, current_state, version_history
-from ordermart.plans import gold, silver, warehouse
+from ordermart.plans import gold, layout, silver
 from ordermart.plans.warehouse import Warehouse
-from ordermart.session import estimated_bytes, fit_shuffles, prepare
+from ordermart.session import estimated_bytes, fit_shuffles, materialize, prepare
 from ordermart.sources import archive
 
 
@@ -33,6 +35,10 @@ class Mart(ABC):
     def raw(self, feed: Feed) -> DataFrame:
         """A feed's rows as they were sent, with ``landed_at``."""
 
+    @abstractmethod
+    def sold_in(self, month: date) -> DataFrame:
+        """The summed facts of the delivered items that were ordered in the month that starts on that day."""
+
     def valid(self, feed: Feed) -> DataFrame:
         """A feed's typed rows that pass its drop rules."""
         return feed.valid(self.raw(feed).drop(LANDED_AT))
@@ -87,7 +93,7 @@ class ArchiveMart(Mart):
 
     @cached_property
     def facts(self) -> DataFrame:
-        return gold.order_item_facts(self.items, self.orders, self.customers, self.products)
+        return gold.order_item_facts(self.items, self.orders, self.customers, self.products, self.raw(ORDER_EVENTS))
 
     @cached_property
     def summed_facts(self) -> DataFrame:
@@ -97,34 +103,55 @@ class ArchiveMart(Mart):
     def monthly_sales(self) -> DataFrame:
         return gold.monthly_product_sales(self.summed_facts, self.dates, self.products)
 
+    def sold_in(self, month: date) -> DataFrame:
+        """Merges only the items that were ever delivered for that month, and those that ever shared their orders.
+
+        Of those items it merges all events, since a newer one may have moved an item to another month or order.
+        """
+        events, in_month = self.valid(ORDER_EVENTS), month_start("order_date") == month
+        sales = materialize(silver.delivered(events).where(in_month).select("order_id", "order_item_id"))
+        siblings = events.join(sales.select("order_id").distinct(), "order_id", "left_semi")
+        wanted = materialize(siblings.select("order_item_id").union(sales.select("order_item_id")).distinct())
+        items = current_state(events.join(wanted, "order_item_id", "left_semi"), ORDER_EVENTS.changes)
+        sold = silver.delivered(items).where(in_month)
+        return gold.summed_facts(sold, silver.order_rollup(items), self.customers, self.products)
+
     def _current(self, feed: Feed) -> DataFrame:
         """The same rows as the open versions of a history, without the cost of building one."""
         return current_state(self.valid(feed), feed.changes)
 
 
 class StoredMart(Mart):
-    """Reads the tables that a refresh has stored. The time of ingestion stands for ``landed_at``."""
+    """Reads the tables of the last completed refresh. The time of ingestion stands for ``landed_at``."""
 
     def __init__(self, stored: Warehouse):
-        self.stored = stored
-        self.items = stored.read(warehouse.ORDER_ITEMS).select(*ORDER_EVENTS.fields)
-        self.orders = stored.read(warehouse.ORDERS)
-        self.customer_history = self._history(CUSTOMER_CHANGES)
-        self.product_history = self._history(PRODUCT_CHANGES)
-        self.dates = stored.read(warehouse.DATES)
-        self.customers = stored.read(warehouse.CUSTOMERS)
-        self.products = stored.read(warehouse.PRODUCTS)
-        self.facts = stored.read(warehouse.FACTS)
-        self.summed_facts = self.facts.drop("order_status").withColumn("copies", F.lit(1))
-        self.monthly_sales = stored.read(warehouse.MONTHLY_SALES)
+        self._tables = tables = stored.completed_tables()
+        self.items = tables[layout.ORDER_ITEMS].read().select(*ORDER_EVENTS.fields)
+        self.orders = tables[layout.ORDERS].read()
+        self.customer_history = self._history(layout.CUSTOMER_HISTORY, CUSTOMER_CHANGES)
+        self.product_history = self._history(layout.PRODUCT_HISTORY, PRODUCT_CHANGES)
+        self.dates = tables[layout.DATES].read()
+        self.customers = tables[layout.CUSTOMERS].read()
+        self.products = tables[layout.PRODUCTS].read()
+        self.facts = tables[layout.FACTS].read()
+        self.summed_facts = self._summed(self.facts)
+        self.monthly_sales = tables[layout.MONTHLY_SALES].read()
         fit_shuffles(stored.spark, estimated_bytes(self.items) + estimated_bytes(self.facts))
 
     def raw(self, feed: Feed) -> DataFrame:
-        return self.stored.bronze[feed].read().select(*feed.fields, F.col(INGESTED_AT).alias(LANDED_AT))
+        return self._tables[layout.BRONZE[feed]].read().select(*feed.fields, F.col(INGESTED_AT).alias(LANDED_AT))
+
+    def sold_in(self, month: date) -> DataFrame:
+        """Opens only that month's folder."""
+        return silver.delivered(self._summed(self._tables[layout.FACTS].read([month.year * 100 + month.month])))
+
+    def _history(self, name: str, feed: Feed) -> DataFrame:
+        fields = [field for field in feed.fields if field not in feed.changes.exclude]
+        return self._tables[name].read().select(*fields, START_AT, END_AT)
 
-    def _history(self, feed: Feed) -> DataFrame:
-        fields = [name for name in feed.fields if name not in feed.changes.exclude]
-        return self.stored.merged[feed].read().select(*fields, START_AT, END_AT)
+    @staticmethod
+    def _summed(facts: DataFrame) -> DataFrame:
+        return facts.drop("order_status").withColumn("copies", F.lit(1))
 
 
 def open_mart(spark: SparkSession, path: str) -> Mart:

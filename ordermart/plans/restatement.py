@@ -1,64 +1,53 @@
-"""Bring a fact table that is stored by month up to date, at a cost that follows the new events.
+"""Change some rows of a partitioned table, and write only the partitions in which one of them really differs."""
 
-Only the facts of the affected orders are computed and compared, and only the months in which one of them
-really differs are written again. The stored items and facts are merely scanned for those keys.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.feeds import ORDER_EVENTS
-from ordermart.operators.changes import current_state
 from ordermart.operators.joins import with_keys_of, without_keys_of
-from ordermart.operators.sets import union_all
+from ordermart.operators.sets import COPIES_GAINED, difference, union_all
 from ordermart.session import materialize
-from ordermart.sources.tables import PartitionedTable
+from ordermart.sources.tables import Origin, PartitionedTable
 
 
-def affected_items(items: DataFrame, new_events: DataFrame) -> DataFrame:
-    """The new state of every item whose facts the valid ``new_events`` may change.
+def find(table: PartitionedTable, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The stored rows that ``select`` picks. Of partitions without any, only the columns that it tests are read."""
+    return materialize(select(table.read(table.values_of(select(table.read())))))
 
-    A fact carries its order's status, so these are also the other items of each order that an event touches.
-    """
-    spec, new_events = ORDER_EVENTS.changes, materialize(new_events)
-    before = materialize(with_keys_of(items, new_events, spec.keys))
-    candidates = before.unionByName(new_events)
-    of_same_orders = with_keys_of(items, candidates.dropna(subset="order_id"), ["order_id"])
-    return current_state(candidates.unionByName(of_same_orders), spec)
 
+def find_keys(table: PartitionedTable, keys: DataFrame) -> DataFrame:
+    """The stored rows that agree with a row of ``keys`` in all of its columns."""
+    return find(table, lambda rows: with_keys_of(rows, keys, keys.columns))
 
-def restate(table: PartitionedTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put ``rows`` in the place of all stored rows with the same ``keys``, in whichever partitions those lie.
 
-    Returns, per ``partition``, its rows before and after, the rows added and removed, and whether it was
-    rewritten. A changed row counts as one removed and one added.
-    """
-    stored, rows = table.read(), materialize(rows)
-    differences = materialize(_differences(table, with_keys_of(stored, rows, keys), rows))
-    if changed := [row.partition for row in differences.select("partition").collect()]:
-        table.replace(without_keys_of(table.read(changed), rows, keys).unionByName(rows), changed)
+def restate(
+    table: PartitionedTable, before: DataFrame, after: DataFrame, keys: Sequence[str], origin: Origin | None = None
+) -> None:
+    """Put ``after`` in the place of ``before``, which is all stored rows with certain ``keys``.
 
-    def sizes(version: DataFrame, name: str) -> DataFrame:
-        return version.groupBy(table.partition.alias("partition")).agg(F.count("*").alias(name))
+    A row may move to another partition, and ``after`` may add columns. If nothing differs, only ``origin`` is noted.
+    """
+    after = materialize(after)
+    changed = table.values_of(difference(before, after))
+    if changed or origin:
+        table.replace(union_all([after, without_keys_of(table.read(changed), before, keys)]), origin, values=changed)
 
-    counts = union_all([sizes(stored, "rows_before"), sizes(table.read(), "rows_after"), differences])
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns if name != "partition"]
-    return counts.groupBy("partition").agg(*totals, (F.count("rows_added") > 0).alias("rewritten"))
 
+def compare_versions(earlier: PartitionedTable, later: PartitionedTable) -> DataFrame:
+    """Per ``partition``, its rows before and after, the rows added and removed, and whether it was rewritten.
 
-def _differences(table: PartitionedTable, old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows added and removed in each partition that has any. Every copy of a repeated row counts."""
-    signed = old.withColumn("_copies", F.lit(-1)).unionByName(new.withColumn("_copies", F.lit(1)))
-    gained = F.col("_copies")
-    return (
-        signed.groupBy(*old.columns)
-        .agg(F.sum("_copies").alias("_copies"))
-        .where(gained != 0)
-        .groupBy(table.partition.alias("partition"))
-        .agg(
-            F.sum(F.greatest(gained, F.lit(0))).alias("rows_added"),
-            F.sum(F.greatest(-gained, F.lit(0))).alias("rows_removed"),
-        )
-    )
+    A changed row counts as one removed and one added.
+    """
+    partition, gained = later.partitioning.value.alias("partition"), F.col(COPIES_GAINED)
+    rewritten = later.rewritten_since(earlier)
+    changes = difference(earlier.read(rewritten), later.read(rewritten))
+    terms = {
+        "rows_before": earlier.read().select(partition, F.lit(1)),
+        "rows_after": later.read().select(partition, F.lit(1)),
+        "rows_added": changes.select(partition, F.greatest(gained, F.lit(0))),
+        "rows_removed": changes.select(partition, F.greatest(-gained, F.lit(0))),
+    }
+    counts = union_all(rows.toDF("partition", name) for name, rows in terms.items()).groupBy("partition")
+    totals = counts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in terms))
+    return totals.withColumn("rewritten", F.col("partition").isin(list(rewritten)))

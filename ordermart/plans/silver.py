@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermart.feeds import DELIVERED, RETURNED
 from ordermart.functions.money import line_amount
 from ordermart.operators.changes import END_AT, START_AT
-from ordermart.operators.joins import lookup
+from ordermart.operators.joins import lookup, lookup_all
 from ordermart.operators.point_in_time import VersionIndex
 from ordermart.operators.quality import Rule, Severity
 from ordermart.session import concurrently
@@ -73,10 +73,15 @@ def _index(history: DataFrame, entity: str, *attributes: str) -> VersionIndex:
     return VersionIndex.of(history.select(key, found, *attributes, START_AT, END_AT), [key])
 
 
-def item_customers(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each item's current customer by both paths: through the item's order, and by its own customer_id."""
+def item_customers(
+    items: DataFrame, orders: DataFrame, customers: DataFrame, events: DataFrame | None = None
+) -> DataFrame:
+    """Each item's current customer by both paths: through the item's order, and by its own customer_id.
+
+    Where the orders are not stored, the raw ``events`` are a cheaper place to look for those with very many rows.
+    """
     of_order = orders.select("order_id", "order_status", F.col("customer_id").alias("order_customer_id"))
-    rows = lookup(items.withColumnRenamed("customer_id", "item_customer_id"), of_order, ["order_id"])
+    rows = lookup_all(items.withColumnRenamed("customer_id", "item_customer_id"), of_order, "order_id", events)
     for path in ("order_customer", "item_customer"):
         names = customers.select(F.col("customer_id").alias(f"{path}_id"), F.col("name").alias(f"{path}_name"))
         rows = lookup(rows, names, [f"{path}_id"])

@@ -1,85 +1,42 @@
 """The refresh job: landed JSON files go through bronze and silver to the star schema, and are published."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.feeds import CUSTOMER_CHANGES, FEEDS, INGESTED_AT, LANDED_AT, ORDER_EVENTS, PRODUCT_CHANGES, Feed
-from ordermart.operators.history import open_versions
-from ordermart.operators.quality import Rule, RuleOutcome, RuleViolation
-from ordermart.operators.sets import union_all
-from ordermart.plans import gold, silver
-from ordermart.session import concurrently, fit_shuffles, prepare
+from ordermart.operators.quality import RuleOutcome, RuleViolation
+from ordermart.operators.sets import no_rows, union_all
+from ordermart.plans import derivation, layout
+from ordermart.plans.layout import BRONZE, CUSTOMER_HISTORY, DERIVED, ORDER_ITEMS, ORDER_MONTH, PRODUCT_HISTORY
+from ordermart.session import concurrently, estimated_bytes, fit_shuffles, prepare
 from ordermart.sources.catalog import Namespace
 from ordermart.sources.files import Location
 from ordermart.sources.quality_log import QualityLog
-from ordermart.sources.tables import AppendTable, Table
+from ordermart.sources.schemas import new_fields_of, with_inferred_types
+from ordermart.sources.tables import AppendTable, StoredTable
 from ordermart.streaming.ingest import ingest
 from ordermart.streaming.merge import HistoryTarget, MergeTarget, OnMerged, StateTarget, merge_feed
-from ordermart.streaming.runs import Batch, file_source_options
-
-ORDER_ITEMS = "silver_order_items"
-ORDERS = "silver_orders"
-CUSTOMER_HISTORY = "silver_dim_customer_scd2"
-PRODUCT_HISTORY = "silver_dim_product_scd2"
-DATES = "gold_dim_date"
-CUSTOMERS = "gold_dim_customer"
-PRODUCTS = "gold_dim_product"
-FACTS = "gold_fact_order_items"
-MONTHLY_SALES = "gold_monthly_product_sales"
-
-COMMENTS = {
-    "bronze_order_events": "Every order event as it landed, broken lines and repeats included.",
-    "bronze_customer_changes": "Every customer change as it landed, broken lines and repeats included.",
-    "bronze_product_changes": "Every product change as it landed, broken lines and repeats included.",
-    ORDER_ITEMS: "The latest valid event of each order item.",
-    ORDERS: "Each order with its item counts and the status that follows from its items.",
-    CUSTOMER_HISTORY: "Every version of each customer, valid from __START_AT until before __END_AT.",
-    PRODUCT_HISTORY: "Every version of each product, valid from __START_AT until before __END_AT.",
-    DATES: "The reporting calendar, one row per day.",
-    CUSTOMERS: "The customers of today.",
-    PRODUCTS: "The products and prices of today.",
-    FACTS: "Order items of every status, with dimension keys and amounts at the prices of today.",
-    MONTHLY_SALES: "Delivered units and their revenue per product and month of ordering.",
-}
+from ordermart.streaming.runs import Batch, file_source_options, is_backlog
 
 
 @dataclass(frozen=True)
-class DerivedTable:
-    """A table that ``build`` computes from the stored tables named in ``inputs``."""
+class Run:
+    """What a completed refresh leaves for readers: the version of each table, and the full refreshes so far."""
 
-    name: str
-    inputs: tuple[str, ...]
-    build: Callable[..., DataFrame]
-    rules: tuple[Rule, ...] = ()
-
-
-def _facts_by_day(*tables: DataFrame) -> DataFrame:
-    """Sorting each file by day lets a report on one month skip the rest of it, and costs no shuffle."""
-    return gold.order_item_facts(*tables).sortWithinPartitions("order_date_key")
-
-
-def _derived_stages(spark: SparkSession) -> list[list[DerivedTable]]:
-    """The derived tables in the order of building. Those of one stage do not depend on each other."""
-    return [
-        [
-            DerivedTable(ORDERS, (ORDER_ITEMS,), silver.order_rollup, silver.ORDER_RULES),
-            DerivedTable(DATES, (), partial(gold.date_dimension, spark)),
-            DerivedTable(CUSTOMERS, (CUSTOMER_HISTORY,), lambda rows: gold.customer_dimension(open_versions(rows))),
-            DerivedTable(PRODUCTS, (PRODUCT_HISTORY,), lambda rows: gold.product_dimension(open_versions(rows))),
-        ],
-        [DerivedTable(FACTS, (ORDER_ITEMS, ORDERS, CUSTOMERS, PRODUCTS), _facts_by_day)],
-        [DerivedTable(MONTHLY_SALES, (FACTS, DATES, PRODUCTS), gold.monthly_product_sales, gold.MONTHLY_SALES_RULES)],
-    ]
+    number: int
+    replay: int
+    versions: dict[str, int]
 
 
 class Warehouse:
     """The twelve stored tables of the mart, and the runs that keep them current.
 
     Args:
-        root: The folder for the tables and for the progress of the streams.
+        root: The folder for the tables, the progress of the streams and the record of completed runs.
         landing: The folder with one subfolder per feed; ``landing`` under ``root`` by default.
         namespace: The catalog schema in which the tables get their names. Without it they are only stored.
         max_bytes_per_batch: Splits a large backlog into batches, so that a stop loses less work.
@@ -99,24 +56,41 @@ class Warehouse:
         self.namespace = Namespace(spark, namespace) if namespace else None
         self.max_bytes_per_batch = max_bytes_per_batch
         self.quality_log = QualityLog(spark, f"{root}/quality")
-        self.bronze = {feed: AppendTable(spark, f"{root}/tables/bronze_{feed.name}") for feed in FEEDS}
+        self.bronze = {feed: AppendTable(spark, f"{root}/tables/{name}") for feed, name in BRONZE.items()}
         self.merged: dict[Feed, MergeTarget] = {
-            ORDER_EVENTS: StateTarget(spark, f"{root}/tables/{ORDER_ITEMS}", ORDER_EVENTS.changes),
+            ORDER_EVENTS: StateTarget(spark, f"{root}/tables/{ORDER_ITEMS}", ORDER_EVENTS.changes, ORDER_MONTH),
             CUSTOMER_CHANGES: HistoryTarget(spark, f"{root}/tables/{CUSTOMER_HISTORY}", CUSTOMER_CHANGES.changes),
             PRODUCT_CHANGES: HistoryTarget(spark, f"{root}/tables/{PRODUCT_HISTORY}", PRODUCT_CHANGES.changes),
         }
-        self._stages = _derived_stages(spark)
-        derived = [Table(spark, f"{root}/tables/{t.name}", t.rules) for stage in self._stages for t in stage]
+        derived = [layout.stored_table(spark, f"{root}/tables", name) for name in DERIVED]
         merged = [target.table for target in self.merged.values()]
         self.tables = {table.name: table for table in (*self.bronze.values(), *merged, *derived)}
+        self._runs = Location(spark, f"{root}/runs")
 
     @staticmethod
     def exists_at(spark: SparkSession, root: str) -> bool:
-        return Location(spark, f"{root}/tables/{MONTHLY_SALES}").exists()
+        return Location(spark, f"{root}/tables/{BRONZE[ORDER_EVENTS]}").exists()
+
+    def last_run(self) -> Run | None:
+        """The last refresh that was completed, if any."""
+        records = [name for name in self._runs.children() if name[0].isdigit()]
+        return Run(**json.loads((self._runs / records[-1]).read_text())) if records else None
+
+    def completed_tables(self) -> dict[str, StoredTable]:
+        """The tables as the last completed run left them, whatever has been written since. Readers see only these."""
+        run = self.last_run()
+        if run is None:
+            raise FileNotFoundError(f"No refresh of {self.root} has been completed yet")
+        return {name: table.as_of(run.versions[name]) for name, table in self.tables.items()}
 
     def read(self, name: str) -> DataFrame:
-        """The last complete version of a table."""
-        return self.tables[name].read()
+        """A table of the last completed run. Fields that a feed has added have the types inferred for them."""
+        tables = self.completed_tables()
+        rows = tables[name].read()
+        for feed, target in self.merged.items():
+            if name in (BRONZE[feed], target.table.name):
+                return with_inferred_types(rows, tables[BRONZE[feed]].schema())
+        return rows
 
     def setup(self) -> None:
         """Create the namespace and the landing folders where they are missing."""
@@ -128,19 +102,24 @@ class Warehouse:
     def refresh(self, full: bool = False, on_merged: OnMerged | None = None) -> None:
         """Take the files that have landed since the last run through all layers, then stop.
 
-        The names in the catalog move to the new versions only at the end. So a run that is stopped, or that
-        breaks a fail rule, leaves silver and gold as analysts last saw them, and the next run resumes it.
+        The run is recorded and published only at its end. So one that is stopped, or that breaks a fail rule,
+        leaves silver and gold as readers last saw them, and the next run resumes it.
 
         Args:
             full: Discard the state of silver and replay all of bronze, as after a change to the rules.
             on_merged: Receives the rule counts of each batch, for monitoring. It may raise to stop the run.
         """
+        self.merge_landed(full, on_merged)
+        self._complete()
+        self.publish()
+
+    def merge_landed(self, full: bool = False, on_merged: OnMerged | None = None) -> None:
+        """The first half of ``refresh``: ingest and merge what is new, without showing it to readers yet."""
         self.setup()
-        replay = self._replay_number(start_new=full)
-        progress = f"{self.root}/progress/merge/{replay}"
+        progress = f"{self.root}/progress/merge/{self._replay_number(start_new=full)}"
 
         def record(feed: Feed, batch: Batch, outcomes: Sequence[RuleOutcome]) -> None:
-            self.quality_log.record(f"{feed.name}-{batch.stream_id}-{batch.number}", outcomes)
+            self.quality_log.record(f"{batch.stream_id}-{batch.number}", outcomes)
             if on_merged:
                 on_merged(feed, batch, outcomes)
 
@@ -149,12 +128,8 @@ class Warehouse:
             fit_shuffles(self.spark, self.bronze[feed].root.size())
             new_rows = self.bronze[feed].read_stream(**file_source_options(self.max_bytes_per_batch))
             merge_feed(feed, new_rows, self.merged[feed], f"{progress}/{feed.name}", record)
-            self.merged[feed].table.compact()
 
         concurrently(self.spark, [partial(advance, feed) for feed in FEEDS])
-        for stage in self._stages:
-            concurrently(self.spark, [partial(self._rebuild, table, replay) for table in stage])
-        self.publish()
 
     def ingest(self, feed: Feed, evolve: bool = True) -> None:
         """Append a feed's newly landed files to its bronze table."""
@@ -167,55 +142,82 @@ class Warehouse:
             max_bytes_per_batch=self.max_bytes_per_batch,
         )
 
-    def backfill(self, archived: Mapping[Feed, DataFrame]) -> None:
-        """Append archived rows straight to bronze, as if they had been ingested when they landed."""
+    def backfill(self, name: str, archived: Mapping[Feed, DataFrame]) -> None:
+        """Append archived rows straight to bronze, as if they had been ingested when they landed.
+
+        Each table notes the archive's ``name`` in the same step as it takes its rows, and never takes them again. So
+        a load that failed halfway can simply be repeated.
+        """
+        origin = {f"archive {name}": "loaded"}
 
         def append(feed: Feed, rows: DataFrame) -> None:
             bronze = self.bronze[feed]
-            known_columns = [bronze.read().limit(0)] if bronze.latest() else []
-            bronze.append(union_all([*known_columns, rows.withColumnRenamed(LANDED_AT, INGESTED_AT)]))
+            if not bronze.comes_from(origin):
+                known_columns = [no_rows(self.spark, bronze.schema())] if bronze.latest() else []
+                bronze.append(union_all([*known_columns, rows.withColumnRenamed(LANDED_AT, INGESTED_AT)]), origin)
 
         concurrently(self.spark, [partial(append, feed, rows) for feed, rows in archived.items()])
 
     def publish(self) -> None:
-        """Name the latest version of each table in the catalog, and the valid rows of each feed as a view."""
+        """Name the tables of the last completed run in the catalog, and the valid rows of each feed as a view.
+
+        This changes no table, so a reader whose catalog does not know the warehouse yet may call it at any time.
+        """
         if self.namespace is None:
             return
-        for name, table in self.tables.items():
-            self.namespace.publish_table(table, layer=name.split("_")[0], comment=COMMENTS[name])
-        for feed, table in self.bronze.items():
-            query = feed.valid_sql(self.namespace.qualified(table.name), table.schema().names)
-            self.namespace.publish_view(feed.view_name, query, f"The rows of {table.name} that pass its rules.")
+        tables = self.completed_tables()
+        self.namespace.create(f"{self.root}/namespace")
+        for name, table in tables.items():
+            self.namespace.publish_table(table, layer=name.split("_")[0], comment=layout.COMMENTS[name])
+        for feed, name in BRONZE.items():
+            schema = tables[name].schema()
+            added = [field.typed_sql for field in new_fields_of(schema)]
+            query = feed.valid_sql(self.namespace.qualified(name), [*added, INGESTED_AT])
+            self.namespace.publish_view(feed.view_name, query, f"The rows of {name} that pass its rules.")
 
     def obsolete_paths(self) -> list[str]:
-        """Folders that no table needs any more. The library never removes them itself.
-
-        After a run that did not complete, the catalog still names older versions. Those are not listed.
-        """
+        """Folders that neither readers nor an unfinished run need any more. The library never removes them itself."""
+        completed = self.completed_tables() if self.last_run() else {}
         deletes = [target.deletes for target in self.merged.values() if isinstance(target, HistoryTarget)]
         paths = []
         for table in (*self.tables.values(), *deletes):
             if table.latest():
-                published = self.namespace.published_folder(table) if self.namespace else None
-                paths += [path for path in table.obsolete_paths() if path != f"{table.root.path}/{published}"]
+                paths += sorted({*table.obsolete_paths()} & {*completed.get(table.name, table).obsolete_paths()})
         return paths
 
-    def _replay_number(self, start_new: bool) -> int:
+    def _replay_number(self, start_new: bool = False) -> int:
         """Counts the full refreshes. Each has a new folder for the checkpoints of the merges."""
         replays = Location(self.spark, f"{self.root}/progress/merge")
         number = max(map(int, replays.children()), default=0) + start_new
         (replays / str(number)).make_folder()
         return number
 
-    def _rebuild(self, derived: DerivedTable, replay: int) -> None:
-        """Rebuild a table unless it was built from the versions of its inputs that are still current."""
-        origin = {"replay": replay} | {name: self.tables[name].current().number for name in derived.inputs}
-        table = self.tables[derived.name]
-        check_id = "-".join(map(str, (table.name, *origin.values())))
+    def _complete(self) -> None:
+        """Derive the remaining tables and record the run, unless nothing has changed since the last one.
+
+        The work starts from the last completed run, so what an unfinished one derived is never built upon.
+        """
+        last, replay, tables = self.last_run(), self._replay_number(), self.tables
+        number, derive = last.number + 1 if last else 1, derivation.rebuild
+        if last and last.replay == replay:
+            if all(tables[name].current().number == last.versions[name] for name in tables.keys() - DERIVED):
+                return
+            earlier = self.completed_tables()
+            new_bytes = sum(self._arrived_bytes(earlier, feed) for feed in FEEDS)
+            if not is_backlog(self.spark, new_bytes, sum(table.root.size() for table in self.bronze.values())):
+                tables = tables | {name: tables[name].as_of(last.versions[name]) for name in DERIVED}
+                derive = partial(derivation.update, earlier=earlier)
         try:
-            if not table.comes_from(origin):
-                table.replace(derived.build(*map(self.read, derived.inputs)), origin)
+            derive(tables)
         except RuleViolation as violation:
-            self.quality_log.record(f"{check_id}-refused", violation.outcomes)
+            self.quality_log.record(f"{number}-refused", violation.outcomes)
             raise
-        self.quality_log.record(check_id, table.rule_outcomes())
+
+        run = Run(number, replay, {name: table.current().number for name, table in tables.items()})
+        for name in DERIVED:
+            if last is None or run.versions[name] != last.versions[name]:
+                self.quality_log.record(str(number), tables[name].rule_outcomes())
+        (self._runs / f"{number:09d}.json").publish_text(json.dumps(asdict(run)))
+
+    def _arrived_bytes(self, earlier: derivation.Tables, feed: Feed) -> int:
+        return estimated_bytes(derivation.arrivals(self.tables, earlier, feed))

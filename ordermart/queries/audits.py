@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.analytics import audits
 from ordermart.feeds import CUSTOMER_CHANGES, FEEDS, ORDER_EVENTS, PRODUCT_CHANGES
 from ordermart.operators.sets import union_all
-from ordermart.plans import gold, silver, warehouse
+from ordermart.plans import gold, layout, silver
 from ordermart.plans.mart import open_mart
 
 
@@ -14,8 +14,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = open_mart(spark, data_dir)
     checked = [
         *((feed.name, feed.typed(mart.raw(feed)), feed.rules) for feed in FEEDS),
-        (warehouse.ORDERS, mart.orders, silver.ORDER_RULES),
-        (warehouse.MONTHLY_SALES, mart.monthly_sales, gold.MONTHLY_SALES_RULES),
+        (layout.ORDERS, mart.orders, silver.ORDER_RULES),
+        (layout.MONTHLY_SALES, mart.monthly_sales, gold.MONTHLY_SALES_RULES),
     ]
     return union_all(audits.rule_report(*dataset) for dataset in checked)
 

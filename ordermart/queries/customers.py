@@ -10,7 +10,7 @@ from ordermart.operators.changes import START_AT
 from ordermart.operators.history import compact_history, snapshot_at, snapshot_diff
 from ordermart.operators.ranking import with_position
 from ordermart.plans.mart import open_mart
-from ordermart.queries.defaults import MIDDLE_OF_YEAR, START_OF_YEAR, TODAY
+from ordermart.queries.defaults import MIDDLE_OF_YEAR, START_OF_YEAR, today_in
 
 _KEY = ["customer_id"]
 _ATTRIBUTES = ["name", "email", "region"]
@@ -50,10 +50,10 @@ def customer_region_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.region_moves(open_mart(spark, data_dir).customer_history)
 
 
-def customer_lifetime_value(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def customer_lifetime_value(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """How recently, how often and for how much each current customer has bought."""
     mart = open_mart(spark, data_dir)
-    return customers.lifetime_value(mart.items, mart.customers, mart.products, today)
+    return customers.lifetime_value(mart.items, mart.customers, mart.products, today or today_in(mart))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,18 @@
-"""The dates that the queries use unless they are given others. They are fixed so that results repeat."""
+"""The dates that the queries use unless they are given others."""
 
 from datetime import UTC, date, datetime
 
-TODAY = date(2025, 11, 15)
+from ordermart.plans.mart import Mart, StoredMart
+
+ARCHIVE_DAY = date(2025, 11, 15)
 FIRST_REPORT_DAY = date(2024, 1, 1)
 START_OF_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
 MIDDLE_OF_YEAR = datetime(2025, 7, 1, tzinfo=UTC)
 START_OF_MONTH = datetime(2025, 11, 1, tzinfo=UTC)
 NEW_FIELDS_FROM = datetime(2025, 3, 1, tzinfo=UTC)
 TRAINING_CUTOFF = datetime(2025, 8, 1, tzinfo=UTC)
+
+
+def today_in(mart: Mart) -> date:
+    """A warehouse is live, so its reports follow the clock. An archive no longer changes, and nor do its reports."""
+    return datetime.now(UTC).date() if isinstance(mart, StoredMart) else ARCHIVE_DAY

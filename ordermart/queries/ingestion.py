@@ -5,21 +5,25 @@ from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordermart.feeds import CORRUPT_RECORD, CUSTOMER_CHANGES, FEEDS, LANDED_AT, ORDER_EVENTS, PRODUCT_CHANGES, Feed
 from ordermart.operators.changes import END_AT, START_AT
+from ordermart.operators.sets import few_rows, no_rows, union_all
 from ordermart.plans.mart import open_mart
 from ordermart.plans.warehouse import Warehouse
 from ordermart.queries.defaults import MIDDLE_OF_YEAR, NEW_FIELDS_FROM, START_OF_YEAR
 from ordermart.session import concurrently, work_folder
 from ordermart.sources import archive, landing, replay
 from ordermart.sources.files import Location
-from ordermart.sources.schemas import infer_schema
+from ordermart.sources.schemas import NewField, infer_schema, new_fields_of, sent_numbers
 from ordermart.streaming.merge import HistoryTarget, MergeTarget, StateTarget, merge_feed
 from ordermart.streaming.runs import run_available
 
+_FIELD_PROFILE = "field_name string, data_type string, filled_rows long, number_sum double, true_rows long"
+
 
 def ingest_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze order events from the archived lines: one row per line, with broken lines kept."""
@@ -62,8 +66,7 @@ def ingest_triggered_runs(
     for run_no in range(1, len(cutoffs) + 3):
         next(waves, None)
         log += concurrently(spark, [partial(run, feed, run_no) for feed in FEEDS])
-    columns = "run_no int, feed string, rows_added long, rows_total long, valid_rows_read long"
-    return spark.tvf.inline(F.array(*(F.struct(*map(F.lit, row)) for row in log)).cast(f"array<struct<{columns}>>"))
+    return few_rows(spark, "run_no int, feed string, rows_added long, rows_total long, valid_rows_read long", log)
 
 
 def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +86,21 @@ def evolve_customer_schema(spark: SparkSession, data_dir: str, cutoff: datetime
     return history.select("customer_id", "name", "email", "region", "address", "change_time", START_AT, END_AT)
 
 
+def evolve_typed_fields(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = (NEW_FIELDS_FROM, MIDDLE_OF_YEAR)
+) -> DataFrame:
+    """After each run, every field that a feed has added: the type that readers of bronze get, and its totals."""
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
+    profiles = [no_rows(spark, StructType.fromDDL(f"run_no int, feed string, {_FIELD_PROFILE}"))]
+    for run_no in replay.land_in_waves(archive.read_lines(spark, data_dir), warehouse.landing, cutoffs):
+        concurrently(spark, [partial(warehouse.ingest, feed) for feed in FEEDS])
+        for feed, bronze in warehouse.bronze.items():
+            if fields := new_fields_of(bronze.schema()):
+                labels = {"run_no": F.lit(run_no), "feed": F.lit(feed.name)}
+                profiles.append(_profile(bronze.read(), fields).withColumns(labels))
+    return union_all(profiles)
+
+
 def export_json_feed(spark: SparkSession, data_dir: str, cutoff: datetime = MIDDLE_OF_YEAR) -> DataFrame:
     """Export the valid order events in batches, the last one empty, and read them back as ingestion would."""
     events = ORDER_EVENTS.valid(open_mart(spark, data_dir).raw(ORDER_EVENTS))
@@ -94,6 +112,19 @@ def export_json_feed(spark: SparkSession, data_dir: str, cutoff: datetime = MIDD
     return landing.parse_lines(landing.read_lines(spark, folder.path), ORDER_EVENTS.fields).select(*ORDER_EVENTS.fields)
 
 
+def _profile(bronze: DataFrame, fields: Sequence[NewField]) -> DataFrame:
+    typed = bronze.selectExpr(*(field.typed_sql for field in fields))
+
+    def totals(field: NewField) -> Column:
+        value, kind = F.col(field.column), typed.schema[field.column].dataType.simpleString().partition("<")[0]
+        number_sum = F.sum(value.cast("double")) if kind in ("bigint", "double") else F.lit(None)
+        true_rows = F.count_if(value) if kind == "boolean" else F.lit(None)
+        profile = F.struct(F.lit(field.name), F.lit(kind), F.count(value), number_sum, true_rows)
+        return profile.cast(f"struct<{_FIELD_PROFILE}>")
+
+    return typed.agg(F.array(*map(totals, fields)).alias("fields")).select(F.inline("fields"))
+
+
 def _lines_of(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return archive.read_lines(spark, data_dir).where(F.col("feed") == feed.name)
 
@@ -116,15 +147,19 @@ def _evolved(
     data_type: str,
     cutoff: datetime,
 ) -> DataFrame:
-    """The merged table with the column ``field``, all null if the feed never sent it with that type.
+    """The merged table with ``field`` as a double or as text, all null if the feed never sent it.
 
-    Ingestion finds new fields by itself. The name serves only to rank this one first among them in a tie.
+    Ingestion finds new fields by itself. The name serves only to read this one, row by row, as the type that is asked
+    for, and to rank it first among them in a tie.
     """
     warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
     spec = replace(feed.changes, tie_break=(*feed.changes.tie_break, field))
     target = target_type(spark, f"{warehouse.root}/merged", spec)
     for _ in replay.land_in_waves(_lines_of(spark, data_dir, feed), warehouse.landing, [cutoff]):
         warehouse.ingest(feed)
-        merge_feed(feed, warehouse.bronze[feed].read_stream(), target, f"{warehouse.root}/progress/merged")
+        rows = warehouse.bronze[feed].read_stream()
+        if field in rows.columns and data_type == "double":
+            rows = rows.withColumn(field, sent_numbers(field))
+        merge_feed(feed, rows, target, f"{warehouse.root}/progress/merged")
     merged = target.read()
-    return merged if (field, data_type) in merged.dtypes else merged.withColumn(field, F.lit(None).cast(data_type))
+    return merged if field in merged.columns else merged.withColumn(field, F.lit(None).cast(data_type))

@@ -9,7 +9,7 @@ from ordermart.feeds import ORDER_EVENTS
 from ordermart.operators.changes import version_history
 from ordermart.plans import silver
 from ordermart.plans.mart import open_mart
-from ordermart.queries.defaults import FIRST_REPORT_DAY, TODAY
+from ordermart.queries.defaults import FIRST_REPORT_DAY, today_in
 
 
 def item_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def items_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_customers_snowflake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's customer as reached through its order and directly, and whether the two paths agree."""
     mart = open_mart(spark, data_dir)
-    return silver.item_customers(mart.items, mart.orders, mart.customers)
+    return silver.item_customers(mart.items, mart.orders, mart.customers, mart.raw(ORDER_EVENTS))
 
 
 def item_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +50,11 @@ def monthly_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_open_items(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_REPORT_DAY, today: date = TODAY
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_REPORT_DAY, today: date | None = None
 ) -> DataFrame:
     """The fulfilment backlog at the end of every day from ``first_day`` through yesterday."""
-    return fulfilment.backlog(item_status_history(spark, data_dir), first_day, today - timedelta(days=1))
+    yesterday = (today or today_in(open_mart(spark, data_dir))) - timedelta(days=1)
+    return fulfilment.backlog(item_status_history(spark, data_dir), first_day, yesterday)
 
 
 def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,31 +1,46 @@
 """Build one dataset of the mart from the whole feeds, in a single batch job."""
 
-from collections.abc import Sequence
+import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordermart.feeds import CUSTOMER_CHANGES, ORDER_EVENTS, PRODUCT_CHANGES, Feed
+from ordermart.feeds import CUSTOMER_CHANGES, FEEDS, LANDED_AT, ORDER_EVENTS, PRODUCT_CHANGES, Feed
 from ordermart.operators import quality
-from ordermart.operators.quality import Rule
-from ordermart.plans import gold, silver, warehouse
+from ordermart.plans import layout
 from ordermart.plans.mart import open_mart
-from ordermart.session import work_folder
-from ordermart.sources.tables import Table
+from ordermart.queries.defaults import MIDDLE_OF_YEAR, START_OF_YEAR
+from ordermart.session import concurrently, work_folder
+from ordermart.sources.quality_log import QualityLog
+from ordermart.sources.replay import wave_of
 
 
-def validate_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_order_events(spark: SparkSession, data_dir: str, log: str | None = None) -> DataFrame:
     """The order events with an item, a product, a positive quantity and a known status, times parsed."""
-    return _validated_view(spark, data_dir, ORDER_EVENTS)
+    return _validate_all(spark, data_dir, ORDER_EVENTS, log)
 
 
-def validate_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_customer_changes(spark: SparkSession, data_dir: str, log: str | None = None) -> DataFrame:
     """The customer changes with an id and a known operation, times parsed."""
-    return _validated_view(spark, data_dir, CUSTOMER_CHANGES)
+    return _validate_all(spark, data_dir, CUSTOMER_CHANGES, log)
 
 
-def validate_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_product_changes(spark: SparkSession, data_dir: str, log: str | None = None) -> DataFrame:
     """The product changes with an id, a positive price and an operation other than a delete, times parsed."""
-    return _validated_view(spark, data_dir, PRODUCT_CHANGES)
+    return _validate_all(spark, data_dir, PRODUCT_CHANGES, log)
+
+
+def track_view_quality(spark: SparkSession, data_dir: str, log: str | None = None) -> DataFrame:
+    """The rule counts that are logged when the feeds are validated in three waves, and the last run is repeated."""
+    mart, quality_log = open_mart(spark, data_dir), _quality_log(spark, log)
+    for run_no in (1, 2, 3, 3):
+        in_wave = wave_of([START_OF_YEAR, MIDDLE_OF_YEAR]) == run_no
+        validate = partial(_validated_view, log=quality_log, run=str(run_no))
+        concurrently(spark, [partial(validate, feed, mart.raw(feed).where(in_wave)) for feed in FEEDS])
+    numbered = quality_log.read().withColumn("run_no", F.col("run").try_cast("int")).dropna(subset="run_no")
+    passed = (F.col("checked_rows") - F.col("failed_rows")).alias("passed_rows")
+    return numbered.select("run_no", "dataset", "rule_name", "severity", passed, "failed_rows", "kept_rows")
 
 
 def quarantine_order_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -36,55 +51,60 @@ def quarantine_order_events(spark: SparkSession, data_dir: str, output: str | No
 
 def silver_order_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the current state of each order item, which is its latest valid event."""
-    return _stored(open_mart(spark, data_dir).items, output, warehouse.ORDER_ITEMS)
+    return _stored(open_mart(spark, data_dir).items, output, layout.ORDER_ITEMS)
 
 
 def silver_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each order with its item counts and derived status, unless the counts are inconsistent."""
-    return _stored(open_mart(spark, data_dir).orders, output, warehouse.ORDERS, silver.ORDER_RULES)
+    return _stored(open_mart(spark, data_dir).orders, output, layout.ORDERS)
 
 
 def silver_dim_customer_scd2(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every version of each customer. A delete ends a version without starting one."""
-    return _stored(open_mart(spark, data_dir).customer_history, output, warehouse.CUSTOMER_HISTORY)
+    return _stored(open_mart(spark, data_dir).customer_history, output, layout.CUSTOMER_HISTORY)
 
 
 def silver_dim_product_scd2(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every version of each product's name, category and price."""
-    return _stored(open_mart(spark, data_dir).product_history, output, warehouse.PRODUCT_HISTORY)
+    return _stored(open_mart(spark, data_dir).product_history, output, layout.PRODUCT_HISTORY)
 
 
 def gold_dim_customer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store today's customers under surrogate keys that no rebuild changes."""
-    return _stored(open_mart(spark, data_dir).customers, output, warehouse.CUSTOMERS)
+    return _stored(open_mart(spark, data_dir).customers, output, layout.CUSTOMERS)
 
 
 def gold_dim_product(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store today's products and prices under surrogate keys that no rebuild changes."""
-    return _stored(open_mart(spark, data_dir).products, output, warehouse.PRODUCTS)
+    return _stored(open_mart(spark, data_dir).products, output, layout.PRODUCTS)
 
 
 def gold_fact_order_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the fact table: every item with its dimension keys, order status and amount at today's price."""
-    return _stored(open_mart(spark, data_dir).facts, output, warehouse.FACTS)
+    return _stored(open_mart(spark, data_dir).facts, output, layout.FACTS)
 
 
 def gold_monthly_product_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store delivered units and revenue per product and month of ordering, unless a total is negative."""
-    monthly_sales = open_mart(spark, data_dir).monthly_sales
-    return _stored(monthly_sales, output, warehouse.MONTHLY_SALES, gold.MONTHLY_SALES_RULES)
+    return _stored(open_mart(spark, data_dir).monthly_sales, output, layout.MONTHLY_SALES)
+
+
+def _quality_log(spark: SparkSession, folder: str | None) -> QualityLog:
+    return QualityLog(spark, folder or work_folder(spark, "quality"))
+
+
+def _validate_all(spark: SparkSession, data_dir: str, feed: Feed, log: str | None) -> DataFrame:
+    return _validated_view(feed, open_mart(spark, data_dir).raw(feed), _quality_log(spark, log), f"all-{uuid.uuid4()}")
 
 
-def _validated_view(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """Log how often each rule is broken, and offer the valid rows as a temporary view."""
-    mart = open_mart(spark, data_dir)
-    quality.check(feed.name, feed.typed(mart.raw(feed)), feed.rules)
-    mart.valid(feed).createOrReplaceTempView(feed.view_name)
-    return spark.table(feed.view_name)
+def _validated_view(feed: Feed, raw: DataFrame, log: QualityLog, run: str) -> DataFrame:
+    """Store how often each rule is broken, and offer the valid rows as a temporary view."""
+    log.record(run, quality.check(feed.name, feed.typed(raw), feed.rules))
+    feed.valid(raw.drop(LANDED_AT)).createOrReplaceTempView(feed.view_name)
+    return raw.sparkSession.table(feed.view_name)
 
 
-def _stored(rows: DataFrame, output: str | None, name: str, rules: Sequence[Rule] = ()) -> DataFrame:
-    spark = rows.sparkSession
-    table = Table(spark, f"{output or work_folder(spark, 'tables')}/{name}", rules)
+def _stored(rows: DataFrame, output: str | None, name: str) -> DataFrame:
+    table = layout.stored_table(rows.sparkSession, output or work_folder(rows.sparkSession, "tables"), name)
     table.replace(rows)
     return table.read()

@@ -14,7 +14,7 @@ from ordermart.models.returns import ReturnRiskModel
 from ordermart.models.segments import segment_customers
 from ordermart.plans.mart import open_mart
 from ordermart.plans.silver import with_product_as_ordered
-from ordermart.queries.defaults import TODAY, TRAINING_CUTOFF
+from ordermart.queries.defaults import TRAINING_CUTOFF, today_in
 from ordermart.session import materialize
 
 
@@ -31,9 +31,10 @@ def return_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = TRA
     return model.score(examples.where(F.col("order_date") >= cutoff)).select("order_item_id", "returned", "risk")
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def demand_forecast(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Each product's units for last month as forecast from the months before it, beside the outcome."""
-    return forecast_month(open_mart(spark, data_dir).monthly_sales, first_of_month(today, -1))
+    mart = open_mart(spark, data_dir)
+    return forecast_month(mart.monthly_sales, first_of_month(today or today_in(mart), -1))
 
 
 def price_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +43,11 @@ def price_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_elasticity(with_product_as_ordered(mart.items, mart.product_history))
 
 
-def customer_segments(spark: SparkSession, data_dir: str, today: date = TODAY, segments: int = 5) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, today: date | None = None, segments: int = 5) -> DataFrame:
     """Current customers clustered by how recently, how often and for how much they have bought."""
     mart = open_mart(spark, data_dir)
-    return segment_customers(lifetime_value(mart.items, mart.customers, mart.products, today), segments)
+    values = lifetime_value(mart.items, mart.customers, mart.products, today or today_in(mart))
+    return segment_customers(values, segments)
 
 
 def product_recommendations(

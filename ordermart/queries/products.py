@@ -10,7 +10,7 @@ from ordermart.operators.graphs import page_rank
 from ordermart.operators.history import snapshot_at
 from ordermart.operators.pairs import frequent_pairs
 from ordermart.plans.mart import open_mart
-from ordermart.queries.defaults import FIRST_REPORT_DAY, START_OF_YEAR, TODAY
+from ordermart.queries.defaults import FIRST_REPORT_DAY, START_OF_YEAR, today_in
 
 
 def products_as_of(spark: SparkSession, data_dir: str, instant: datetime = START_OF_YEAR) -> DataFrame:
@@ -24,10 +24,11 @@ def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_by_month(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_REPORT_DAY, today: date = TODAY
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_REPORT_DAY, today: date | None = None
 ) -> DataFrame:
     """The size and prices of each category at the start of every month from ``first_day`` until today."""
-    return products.monthly_catalog(open_mart(spark, data_dir).product_history, first_day, today)
+    mart = open_mart(spark, data_dir)
+    return products.monthly_catalog(mart.product_history, first_day, today or today_in(mart))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = MIN_SHARED_ORDERS) -> DataFrame:

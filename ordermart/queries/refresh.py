@@ -1,25 +1,34 @@
 """Run the refresh job over archived feeds: at once, wave by wave, from scratch, and across a stop."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.analytics.best_sellers import top_product_sql
 from ordermart.feeds import FEEDS, LANDED_AT, ORDER_EVENTS, Feed
-from ordermart.functions.keys import month_key
 from ordermart.operators.changes import current_state
-from ordermart.operators.sets import union_all
-from ordermart.plans import gold, silver
+from ordermart.operators.joins import join_null_safe, with_keys_of
+from ordermart.operators.sets import few_rows, union_all
+from ordermart.plans import gold, layout, silver
+from ordermart.plans.layout import CUSTOMERS, FACTS, MONTHLY_SALES, PRODUCTS
 from ordermart.plans.mart import open_mart
-from ordermart.plans.restatement import affected_items, restate
-from ordermart.plans.warehouse import CUSTOMERS, FACTS, MONTHLY_SALES, PRODUCTS, Warehouse
-from ordermart.queries.defaults import MIDDLE_OF_YEAR, START_OF_MONTH, START_OF_YEAR
-from ordermart.session import materialize_all, work_folder
+from ordermart.plans.restatement import compare_versions, find_keys, restate
+from ordermart.plans.warehouse import Warehouse
+from ordermart.queries.defaults import ARCHIVE_DAY, MIDDLE_OF_YEAR, START_OF_MONTH, START_OF_YEAR
+from ordermart.session import materialize, materialize_all, work_folder
 from ordermart.sources import archive, replay
-from ordermart.sources.tables import PartitionedTable
+
+_COUNTED_TABLES = {
+    "item_rows": layout.ORDER_ITEMS,
+    "order_rows": layout.ORDERS,
+    "customer_versions": layout.CUSTOMER_HISTORY,
+    "product_versions": layout.PRODUCT_HISTORY,
+    "fact_rows": FACTS,
+}
 
 
 class _DrillStop(Exception):
@@ -48,6 +57,30 @@ def refresh_incremental(
     return union_all(after_runs)
 
 
+def refresh_small_increment(spark: SparkSession, data_dir: str, span: timedelta = timedelta(minutes=10)) -> DataFrame:
+    """The everyday run: the facts after each feed's last ``span`` is merged into a warehouse of all earlier rows.
+
+    ``changed`` marks the facts that were not stored before. Only the months that were rewritten can hold any.
+    """
+    mart, warehouse = open_mart(spark, data_dir), Warehouse(spark, work_folder(spark, "warehouse"))
+    earlier, batch = {}, {}
+    for feed in FEEDS:
+        raw = mart.raw(feed)
+        is_new = F.unix_micros(LANDED_AT) > raw.agg(F.unix_micros(F.max(LANDED_AT) - span)).first()[0]
+        earlier[feed], batch[feed] = raw.where(~is_new), raw.where(is_new)
+    warehouse.backfill("earlier rows", earlier)
+    warehouse.refresh()
+    before = warehouse.completed_tables()[FACTS]
+    replay.land(replay.as_lines(batch), warehouse.landing)
+    warehouse.refresh()
+    after = warehouse.completed_tables()[FACTS]
+
+    months, columns = after.rewritten_since(before), after.schema().names
+    known = before.read(months).distinct().withColumn("changed", F.lit(False))
+    compared = join_null_safe(after.read(months), known, columns, "left").fillna({"changed": True})
+    return compared.unionByName(after.read(after.partitions().keys() - months).withColumn("changed", F.lit(False)))
+
+
 def refresh_full(spark: SparkSession, data_dir: str, cutoff: datetime = MIDDLE_OF_YEAR) -> DataFrame:
     """Each customer's and product's surrogate key before and after a rebuild from bronze, and its fact rows.
 
@@ -57,7 +90,7 @@ def refresh_full(spark: SparkSession, data_dir: str, cutoff: datetime = MIDDLE_O
     dimensions = {"customer": CUSTOMERS, "product": PRODUCTS}
 
     def build(landed: Column, full: bool, key_name: str) -> DataFrame:
-        warehouse.backfill({feed: mart.raw(feed).where(landed) for feed in FEEDS})
+        warehouse.backfill(key_name, {feed: mart.raw(feed).where(landed) for feed in FEEDS})
         warehouse.refresh(full=full)
         return union_all(
             warehouse.read(table).select(F.lit(name), f"{name}_id", f"{name}_key").toDF(*member, key_name)
@@ -74,33 +107,59 @@ def refresh_full(spark: SparkSession, data_dir: str, cutoff: datetime = MIDDLE_O
 
 
 def refresh_restart(spark: SparkSession, data_dir: str, cutoff: datetime = MIDDLE_OF_YEAR) -> DataFrame:
-    """A recovery drill: the rows and units in each table after a refresh was stopped and started again.
-
-    The stop comes at the worst moment, when merged items are written but their progress is not recorded.
-    """
-
-    def stop_after_items(feed: Feed, *_: object) -> None:
-        if feed is ORDER_EVENTS:
-            raise _DrillStop
-
+    """A recovery drill: the rows and units in each table after a refresh was stopped and started again."""
     warehouse = Warehouse(spark, work_folder(spark, "warehouse"), namespace=_new_namespace())
     waves = replay.land_in_waves(_feed_lines(spark, data_dir), warehouse.landing, [cutoff])
     next(waves)
     warehouse.refresh()
     next(waves)
-    with suppress(_DrillStop):
-        warehouse.refresh(on_merged=stop_after_items)
+    _stop_after_items(warehouse)
     warehouse.refresh()
     warehouse.refresh()
+    return _sizes({name: spark.table(warehouse.namespace.qualified(name)) for name in warehouse.tables})
 
-    def summarize(name: str) -> DataFrame:
-        rows = spark.table(warehouse.namespace.qualified(name))
-        units = next((F.col(c) for c in ("quantity", "total_units_sold") if c in rows.columns), F.lit(None))
-        return rows.select(
-            F.lit(name).alias("table_name"), F.count("*").alias("row_count"), F.sum(units.cast("long")).alias("units")
-        )
 
-    return union_all(map(summarize, warehouse.tables))
+def query_published_warehouse(
+    spark: SparkSession, data_dir: str, cutoff: datetime = START_OF_MONTH, today: date | None = ARCHIVE_DAY
+) -> DataFrame:
+    """What a new reader gets in SQL after a completed run, a stopped one, and that one's completion.
+
+    Each reader has a session and a namespace of its own, and knows only where the warehouse lies.
+    """
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
+
+    def ask(stage: int) -> tuple:
+        session = spark.newSession()
+        reader = Warehouse(session, warehouse.root, namespace=_new_namespace())
+        reader.publish()
+        session.sql(f"USE {reader.namespace.name}")
+        counts = ", ".join(f"(SELECT count(*) FROM {name})" for name in _COUNTED_TABLES.values())
+        best_seller = session.sql(top_product_sql(today))
+        return stage, *session.sql(f"SELECT {counts}").first(), *(best_seller.first() or [None] * 4)
+
+    waves = replay.land_in_waves(_feed_lines(spark, data_dir), warehouse.landing, [cutoff])
+    answers = []
+    for stage, run in enumerate([Warehouse.refresh, _stop_after_items, Warehouse.refresh], 1):
+        next(waves, None)
+        run(warehouse)
+        answers.append(ask(stage))
+    counted = ", ".join(f"{column} long" for column in _COUNTED_TABLES)
+    product = "product_id string, product_name string, category string, total_units_sold long"
+    return few_rows(spark, f"stage int, {counted}, {product}", answers)
+
+
+def backfill_archive(spark: SparkSession, data_dir: str, cutoff: datetime = MIDDLE_OF_YEAR) -> DataFrame:
+    """The rows and units in each table of a live warehouse before, after and after again loading its older rows."""
+    mart, warehouse = open_mart(spark, data_dir), Warehouse(spark, work_folder(spark, "warehouse"))
+    archived, stages = F.col(LANDED_AT) < cutoff, []
+    replay.land(_feed_lines(spark, data_dir).where(~archived), warehouse.landing)
+    for stage in (1, 2, 3):
+        if stage > 1:
+            warehouse.backfill("older rows", {feed: mart.raw(feed).where(archived) for feed in FEEDS})
+        warehouse.refresh()
+        sizes = _sizes({name: table.read() for name, table in warehouse.completed_tables().items()})
+        stages.append(sizes.select(F.lit(stage).alias("stage"), "*"))
+    return union_all(stages)
 
 
 def setup_namespace(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
@@ -108,7 +167,7 @@ def setup_namespace(spark: SparkSession, data_dir: str, namespace: str | None =
     mart = open_mart(spark, data_dir)
     warehouse = Warehouse(spark, work_folder(spark, "warehouse"), namespace=namespace or _new_namespace())
     warehouse.setup()
-    warehouse.backfill({feed: mart.raw(feed) for feed in FEEDS})
+    warehouse.backfill(data_dir, {feed: mart.raw(feed) for feed in FEEDS})
     warehouse.refresh()
     warehouse.setup()
     return warehouse.namespace.inventory()
@@ -117,7 +176,7 @@ def setup_namespace(spark: SparkSession, data_dir: str, namespace: str | None =
 def restate_fact_months(spark: SparkSession, data_dir: str, cutoff: datetime = START_OF_MONTH) -> DataFrame:
     """Store the fact table by order month as of ``cutoff``, add the later events, and report what changed."""
     mart = open_mart(spark, data_dir)
-    table = PartitionedTable(spark, work_folder(spark, FACTS), month_key(F.col("order_date_key")))
+    table = layout.stored_table(spark, work_folder(spark, "tables"), FACTS)
     spec, early = ORDER_EVENTS.changes, F.col(LANDED_AT) < cutoff
 
     def events(landed: Column) -> DataFrame:
@@ -126,12 +185,42 @@ def restate_fact_months(spark: SparkSession, data_dir: str, cutoff: datetime = S
     def facts(items: DataFrame) -> DataFrame:
         return gold.order_item_facts(items, silver.order_rollup(items), customers, products)
 
-    old_items, customers, products = materialize_all(current_state(events(early), spec), mart.customers, mart.products)
+    old_items, new_events, customers, products = materialize_all(
+        current_state(events(early), spec), events(~early), mart.customers, mart.products
+    )
     table.replace(facts(old_items))
-    report = restate(table, facts(affected_items(old_items, events(~early))), spec.keys)
+    earlier = table.as_of(table.current().number)
+
+    # A fact carries its order's status, so an event also reaches the other items of the orders that it touches.
+    named = materialize(with_keys_of(old_items, new_events, spec.keys)).unionByName(new_events)
+    siblings = with_keys_of(old_items, named.dropna(subset="order_id"), ["order_id"])
+    reached = materialize(current_state(named.unionByName(siblings), spec))
+    restate(table, find_keys(table, reached.select(*spec.keys)), facts(reached), spec.keys)
+    report = compare_versions(earlier, table).withColumn("partition", F.nullifzero("partition"))
     return report.withColumnRenamed("partition", "order_month")
 
 
+def _stop_after_items(warehouse: Warehouse) -> None:
+    """Begin a refresh, and stop it when merged items are written but their progress is not recorded."""
+
+    def stop(feed: Feed, *_: object) -> None:
+        if feed is ORDER_EVENTS:
+            raise _DrillStop
+
+    with suppress(_DrillStop):
+        warehouse.merge_landed(on_merged=stop)
+
+
+def _sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    def summarize(name: str, rows: DataFrame) -> DataFrame:
+        units = next((F.col(c) for c in ("quantity", "total_units_sold") if c in rows.columns), F.lit(None))
+        return rows.select(
+            F.lit(name).alias("table_name"), F.count("*").alias("row_count"), F.sum(units.cast("long")).alias("units")
+        )
+
+    return union_all(summarize(name, rows) for name, rows in tables.items())
+
+
 def _feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = open_mart(spark, data_dir)
     return replay.as_lines({feed: mart.raw(feed) for feed in FEEDS})

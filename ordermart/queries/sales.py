@@ -7,23 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.analytics import best_sellers, restatements, sales
 from ordermart.analytics.best_sellers import most, newest_and_largest
 from ordermart.feeds import ORDER_EVENTS
+from ordermart.functions.times import previous_month
 from ordermart.operators.ranking import top_rows, with_position
 from ordermart.plans import gold, silver
 from ordermart.plans.mart import open_mart
-from ordermart.queries.defaults import TODAY
+from ordermart.queries.defaults import today_in
 
 
-def top_product_last_month(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def top_product_last_month(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """The product that sold the most units in the last full calendar month."""
     return _last_month(spark, data_dir, today).drop("total_revenue").orderBy(*most("total_units_sold")).limit(1)
 
 
-def top5_products_last_month(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def top5_products_last_month(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """The five products that sold the most units in the last full calendar month."""
     return top_rows(_last_month(spark, data_dir, today).drop("total_revenue"), most("total_units_sold"), 5)
 
 
-def top_revenue_last_month(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def top_revenue_last_month(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """The product with the highest revenue in the last full calendar month, at today's price."""
     revenues = _last_month(spark, data_dir, today).select("product_id", "product_name", "total_revenue")
     return revenues.orderBy(*most("total_revenue")).limit(1)
@@ -34,10 +35,10 @@ def top_product_latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_mart(spark, data_dir).monthly_sales.orderBy(*newest_and_largest()).limit(1)
 
 
-def top_product_last_quarter(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def top_product_last_quarter(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """The best seller of the last full quarter, under the name, category and prices that applied then."""
     mart = open_mart(spark, data_dir)
-    return best_sellers.last_quarter_best_seller(mart.items, mart.product_history, today)
+    return best_sellers.last_quarter_best_seller(mart.items, mart.product_history, today or today_in(mart))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
@@ -106,6 +107,7 @@ def sales_at_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements.revisions_since_close(ORDER_EVENTS.valid(open_mart(spark, data_dir).raw(ORDER_EVENTS)))
 
 
-def _last_month(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
+def _last_month(spark: SparkSession, data_dir: str, today: date | None) -> DataFrame:
     mart = open_mart(spark, data_dir)
-    return best_sellers.last_month_totals(mart.summed_facts, mart.products, today)
+    month, _ = previous_month(today or today_in(mart))
+    return gold.product_totals(mart.sold_in(month), mart.products)

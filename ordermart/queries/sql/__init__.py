@@ -4,7 +4,7 @@ Each file holds one SELECT. It may read the archive's tables by their names, and
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from importlib.resources import files
 
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
@@ -34,10 +34,19 @@ def statement(name: str, stand_ins: Mapping[str, str] | None = None) -> str:
 
 def landed_before(name: str, instant: str, feeds: tuple[str, ...] = _FEEDS) -> str:
     """``statement`` over only those rows of ``feeds`` that landed before a UTC instant."""
-    early = f"make_timestamp(epoch_us(landed_at)) < TIMESTAMP '{instant}'"
+    return _landed(name, f"< epoch_us(TIMESTAMP '{instant}')", feeds)
+
+
+def _landed(name: str, comparison: str, feeds: tuple[str, ...] = _FEEDS) -> str:
+    """``statement`` over the rows whose landing, in microseconds, passes a comparison."""
     whole_feeds = _with_clause({f"all_{feed}": f"SELECT * FROM {feed}" for feed in feeds})
-    inner = statement(name, {feed: f"SELECT * FROM all_{feed} WHERE {early}" for feed in feeds})
-    return f"{whole_feeds}\nSELECT * FROM ({inner})"
+    chosen = f"SELECT *, epoch_us(landed_at) {comparison} AS chosen"
+    parts = {feed: f"SELECT * EXCLUDE (chosen) FROM ({chosen} FROM all_{feed}) WHERE chosen" for feed in feeds}
+    return f"{whole_feeds}\nSELECT * FROM ({statement(name, parts)})"
+
+
+def _numbered(column: str, statements: Iterable[str]) -> str:
+    return "\nUNION ALL\n".join(f"SELECT {n} AS {column}, * FROM ({text})" for n, text in enumerate(statements, 1))
 
 
 def _with_clause(selects: Mapping[str, str]) -> str:
@@ -49,11 +58,29 @@ MONTHLY_SALES_FROM_LINES = statement(
     {feed: f"SELECT *, NULL::TIMESTAMP AS landed_at FROM bronze_{feed}" for feed in _FEEDS},
 )
 
-MONTHLY_SALES_AFTER_EACH_WAVE = "\nUNION ALL\n".join(
-    f"SELECT {run_no} AS run_no, * FROM ({landed_before('gold_monthly_product_sales', instant)})"
-    for run_no, instant in enumerate(("2025-01-01", "2025-07-01", "infinity"), 1)
+MONTHLY_SALES_AFTER_EACH_WAVE = _numbered(
+    "run_no", (landed_before("gold_monthly_product_sales", day) for day in ("2025-01-01", "2025-07-01", "9999-12-31"))
+)
+
+NEW_FIELDS_AFTER_EACH_WAVE = _numbered(
+    "run_no",
+    (landed_before("new_field_totals", day, ("landing_lines",)) for day in ("2025-03-01", "2025-07-01", "9999-12-31")),
 )
 
+ANSWERS_ACROSS_A_STOP = _numbered(
+    "stage", (landed_before("sizes_and_best_seller", day) for day in ("2025-11-01", "2025-11-01", "9999-12-31"))
+)
+
+SIZES_ACROSS_A_BACKFILL = _numbered(
+    "stage", [_landed("table_sizes", ">= epoch_us(TIMESTAMP '2025-07-01')"), *[statement("table_sizes")] * 2]
+)
+
+FACTS_WITH_THE_LAST_CHANGES = f"""
+WITH later AS ({statement("gold_fact_order_items")}),
+earlier AS ({_landed("gold_fact_order_items", "<= max(epoch_us(landed_at)) OVER () - 600_000_000")})
+SELECT *, to_json(later) NOT IN (SELECT to_json(earlier) FROM earlier) AS changed FROM later
+"""
+
 SURROGATE_KEYS_ACROSS_REBUILD = f"""
 SELECT dimension, business_id, early.key AS key_before, whole.key AS key_after,
        coalesce(whole.fact_rows, 0) AS fact_rows

@@ -10,12 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.feeds import CUSTOMER_CHANGES, LANDED_AT, ORDER_EVENTS, PRODUCT_CHANGES, Feed
-from ordermart.plans import warehouse
+from ordermart.plans import layout
 from ordermart.plans.mart import open_mart
 from ordermart.session import materialize_all, work_folder
 from ordermart.sources.replay import stream_in_waves
 from ordermart.streaming import monitors
-from ordermart.streaming.merge import HistoryTarget, MergeTarget, StateTarget, merge_feed
+from ordermart.streaming.merge import Follower, HistoryTarget, MergeTarget, StateTarget, merge_feed
 from ordermart.streaming.rollups import MonthlyUnits, OrderStatus
 
 WAVES = 3
@@ -23,25 +23,24 @@ WAVES = 3
 
 def stream_order_items(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """The item table, kept current from the event stream. A stale event never replaces a newer one."""
-    items = StateTarget(spark, work_folder(spark, warehouse.ORDER_ITEMS), ORDER_EVENTS.changes)
-    return _merge(spark, data_dir, waves, ORDER_EVENTS, items)
+    return _merge(spark, data_dir, waves, ORDER_EVENTS, _items(spark))
 
 
 def stream_product_history(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """The product history, kept current from the change stream. A late change splits the version it falls in."""
-    history = HistoryTarget(spark, work_folder(spark, warehouse.PRODUCT_HISTORY), PRODUCT_CHANGES.changes)
+    history = HistoryTarget(spark, work_folder(spark, layout.PRODUCT_HISTORY), PRODUCT_CHANGES.changes)
     return _merge(spark, data_dir, waves, PRODUCT_CHANGES, history)
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """The customer history, kept current from updates and deletes that arrive in any order."""
-    history = HistoryTarget(spark, work_folder(spark, warehouse.CUSTOMER_HISTORY), CUSTOMER_CHANGES.changes)
+    history = HistoryTarget(spark, work_folder(spark, layout.CUSTOMER_HISTORY), CUSTOMER_CHANGES.changes)
     return _merge(spark, data_dir, waves, CUSTOMER_CHANGES, history)
 
 
 def stream_order_status(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """The order table, with each order's derived status kept current as its items' events arrive."""
-    return _follow_items(spark, data_dir, waves, OrderStatus(spark, work_folder(spark, warehouse.ORDERS)))
+    return _follow_items(spark, data_dir, waves, OrderStatus(spark, work_folder(spark, layout.ORDERS)))
 
 
 def stream_monthly_units(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
@@ -89,7 +88,11 @@ def _merge(spark: SparkSession, data_dir: str, waves: int, feed: Feed, target: M
     return _replay(spark, data_dir, waves, feed, job)
 
 
-def _follow_items(spark: SparkSession, data_dir: str, waves: int, follower: OrderStatus | MonthlyUnits) -> DataFrame:
-    items = StateTarget(spark, work_folder(spark, warehouse.ORDER_ITEMS), ORDER_EVENTS.changes, [follower])
-    _merge(spark, data_dir, waves, ORDER_EVENTS, items)
+def _items(spark: SparkSession, *followers: Follower) -> StateTarget:
+    path = work_folder(spark, layout.ORDER_ITEMS)
+    return StateTarget(spark, path, ORDER_EVENTS.changes, layout.ORDER_MONTH, followers)
+
+
+def _follow_items(spark: SparkSession, data_dir: str, waves: int, follower: Follower) -> DataFrame:
+    _merge(spark, data_dir, waves, ORDER_EVENTS, _items(spark, follower))
     return follower.table.read()

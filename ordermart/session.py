@@ -4,9 +4,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -27,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task that writes to only a few partition folders need not sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Listing the month folders of a table is too little work for a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Every run of a stream clones the session. Without a class loader of its own, it reuses generated code.
     "spark.sql.artifact.isolation.enabled": "false",
 }
@@ -62,6 +63,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def prepare(spark: SparkSession) -> SparkSession:
     """Put a session in UTC, in which all days and months are defined, and fill in unset tuning."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Otherwise a name that is repeated inside a nested object silently costs the whole value.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     defaults = dict(DEFAULT_SETTINGS)
     if _is_local(spark):
         defaults |= {**_LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
@@ -129,15 +132,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` persisted for the length of a ``with`` block. Lost blocks are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of ``rows``, which runs no job. It suits choices of plan only."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -1,13 +1,12 @@
 """Give stored tables and views names under which analysts can query them with SQL."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermart.functions.quoting import identifier, literal
 from ordermart.operators.sets import union_all
-from ordermart.sources.tables import StoredTable
+from ordermart.sources.tables import PartitionedTable, StoredTable
 
 _LAYER_PROPERTY = "quality"
 
@@ -17,43 +16,52 @@ class Namespace:
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
-        self.name = ".".join(_identifier(part) for part in name.split("."))
+        self.name = ".".join(identifier(part) for part in name.split("."))
 
     def qualified(self, dataset: str) -> str:
-        return f"{self.name}.{_identifier(dataset)}"
-
-    def exists(self) -> bool:
-        return self.spark.catalog.databaseExists(self.name)
+        return f"{self.name}.{identifier(dataset)}"
 
     def create(self, location: str) -> None:
         """Create the schema unless it exists."""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION {_literal(location)}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION {literal(location)}")
 
     def publish_table(self, table: StoredTable, layer: str, comment: str) -> None:
-        """Point the table's name at its latest version. The name stays usable throughout."""
-        name, schema, path = self.qualified(table.name), table.schema().toNullable(), _literal(table.data_path())
-        if not self.spark.catalog.tableExists(name):
+        """Point the table's name at its version. The name stays usable throughout."""
+        name, schema, path = self.qualified(table.name), table.schema().toNullable(), literal(table.data_path())
+        is_partitioned = isinstance(table, PartitionedTable)
+        if self.spark.catalog.tableExists(name):
+            published = self.spark.table(name).columns
+            if added := [column for column in schema if column.name not in published]:
+                self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {path}")
+        else:
+            storage = "OPTIONS (recursiveFileLookup true)"
+            if is_partitioned:
+                storage = f"PARTITIONED BY ({table.partitioning.name} int)"
             self.spark.sql(
-                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup true) "
-                f"LOCATION {path} COMMENT {_literal(comment)} TBLPROPERTIES ({_LAYER_PROPERTY} = {_literal(layer)})"
+                f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {storage} LOCATION {path} "
+                f"COMMENT {literal(comment)} TBLPROPERTIES ({_LAYER_PROPERTY} = {literal(layer)})"
             )
-            return
-        published = self.spark.table(name).columns
-        if added := [column for column in schema if column.name not in published]:
-            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {path}")
-
-    def published_folder(self, table: StoredTable) -> str | None:
-        """The last part of the path that the table's name points at, if the table has been published."""
-        name = self.qualified(table.name)
-        if not self.spark.catalog.tableExists(name):
-            return None
-        description = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
-        return description["location"].rstrip("/").rsplit("/", 1)[-1]
+        if is_partitioned:
+            self._publish_partitions(name, table)
+
+    def _publish_partitions(self, name: str, table: PartitionedTable) -> None:
+        known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        paths = {
+            f"{table.partitioning.name}={value}": literal(f"{table.root.path}/{folder}")
+            for value, folder in table.partitions().items()
+        }
+        if added := " ".join(f"PARTITION ({part}) LOCATION {paths[part]}" for part in paths.keys() - known):
+            self.spark.sql(f"ALTER TABLE {name} ADD {added}")
+        for part in known & paths.keys():
+            self.spark.sql(f"ALTER TABLE {name} PARTITION ({part}) SET LOCATION {paths[part]}")
+        # The table is external, so the files of a dropped partition stay.
+        if emptied := ", ".join(f"PARTITION ({part})" for part in known - paths.keys()):
+            self.spark.sql(f"ALTER TABLE {name} DROP {emptied}")
 
     def publish_view(self, view: str, query: str, comment: str) -> None:
         """Name a query without storing its rows."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} COMMENT {_literal(comment)} AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} COMMENT {literal(comment)} AS {query}")
 
     def inventory(self) -> DataFrame:
         """What the catalog offers here: dataset_name, kind, quality, description and row_count."""
@@ -72,11 +80,3 @@ class Namespace:
             columns = [F.lit(text).cast("string").alias(column) for column, text in described.items()]
             datasets.append(self.spark.table(name).select(*columns, F.count("*").alias("row_count")))
         return union_all(datasets)
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

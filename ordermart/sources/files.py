@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -63,3 +65,9 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """``write_text`` by way of a hidden file, so that a stop never leaves half of the text."""
+        staging = Location(self.spark, f"{self.path.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}")
+        staging.write_text(text)
+        staging.move_to(self)

@@ -1,15 +1,16 @@
 """Landing folders: newline-delimited JSON, read without losing a line and written without losing a value."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.feeds import CORRUPT_RECORD, RESCUED_RECORD
+from ordermart.feeds import AS_STRINGS, CORRUPT_RECORD
 from ordermart.functions.json_values import parse_line, strict_cast, whole_object
 from ordermart.functions.times import FEED_TIME_FORMAT
+from ordermart.sources.schemas import NewField
 
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
@@ -24,48 +25,41 @@ def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return spark.readStream.options(**_TEXT_OPTIONS, **options).text(folder).toDF("line")
 
 
-def parse_lines(
-    lines: DataFrame,
-    declared: Mapping[str, str],
-    discovered: Mapping[str, str] | None = None,
-    rescue_unknown: bool = False,
-) -> DataFrame:
-    """One row per line that is not blank, with a column for each field in the two name-to-type mappings.
+def parse_lines(lines: DataFrame, declared: Mapping[str, str], added: Sequence[NewField] = ()) -> DataFrame:
+    """One row per line that is not blank, with a column for each ``declared`` name and type, and each ``added`` field.
 
-    A value that does not fit its column becomes null and the other fields stay. ``CORRUPT_RECORD`` keeps the
-    line if that happens to a declared field, or if the line is not one JSON object. ``RESCUED_RECORD`` keeps
-    it if that happens to a discovered field or, with ``rescue_unknown``, if it has a field without a column.
+    A declared value that does not fit its type becomes null and the other fields stay. ``CORRUPT_RECORD`` keeps the
+    line in that case, and if it is not one JSON object. Added fields take any value.
     """
-    discovered = discovered or {}
-    fields = {**declared, **discovered}
-    as_parsed = ", ".join(f"`{name}`: {'string' if kind == 'string' else 'variant'}" for name, kind in fields.items())
-    line, record = F.col("_line"), F.col("_record")
-
-    def value(name: str) -> Column:
-        return record[name] if fields[name] == "string" else strict_cast(record[name], fields[name])
-
-    def any_misfit(group: Mapping[str, str]) -> Column:
-        typed = [name for name, kind in group.items() if kind != "string"]
-        misfits = (F.col(n).isNull() & record[n].isNotNull() & ~F.is_variant_null(record[n]) for n in typed)
-        return reduce(or_, misfits, F.lit(False))
-
-    rescued = any_misfit(discovered)
-    if rescue_unknown:
-        rescued |= F.size(F.array_except(F.json_object_keys(line), F.lit(list(fields)))) > 0
+    as_parsed = ", ".join(f"`{name}`: {'string' if kind == 'string' else 'variant'}" for name, kind in declared.items())
+    line, record, others = F.col("_line"), F.col("_record"), F.col("_others")
+    parsed = {"_record": parse_line(line, f"struct<{as_parsed}>"), "_others": parse_line(line, "map<string, variant>")}
+    values = {n: record[n] if kind == "string" else strict_cast(record[n], kind) for n, kind in declared.items()}
+    values |= {field.column: F.try_element_at(others, F.lit(field.name)) for field in added}
+
+    typed = [name for name, kind in declared.items() if kind != "string"]
+    misfits = (F.col(name).isNull() & record[name].isNotNull() & ~F.is_variant_null(record[name]) for name in typed)
+    corrupt = F.when(reduce(or_, misfits, record.isNull()), line).alias(CORRUPT_RECORD)
     return (
         lines.select(F.col("line").alias("_line"))
         .where(line.rlike(r"[^ \t\r]"))
-        .select(line, parse_line(line, f"struct<{as_parsed}>").alias("_parsed"))
-        .select(line, whole_object(F.col("_parsed")).alias("_record"))
-        .select(line, record, *(value(name).alias(name) for name in fields))
-        .select(
-            *fields,
-            F.when(record.isNull() | any_misfit(declared), line).alias(CORRUPT_RECORD),
-            F.when(rescued, line).alias(RESCUED_RECORD),
-        )
+        .withColumns(parsed)
+        .withColumns({name: whole_object(F.col(name)) for name in parsed})
+        .withColumns(values)
+        .select(*declared, *_as_stored(added), corrupt)
     )
 
 
+def _as_stored(fields: Sequence[NewField]) -> list[Column]:
+    """The variants of added fields as text, and ``AS_STRINGS``, which is null if none of them is a JSON string."""
+    if not fields:
+        return []
+    texts = [F.col(field.column).cast("string").alias(field.column, metadata=field.metadata) for field in fields]
+    columns = sorted(field.column for field in fields)
+    strings = F.array_compact(F.array(*(F.when(F.schema_of_variant(name) == "STRING", name) for name in columns)))
+    return [*texts, F.when(F.size(strings) > 0, strings).alias(AS_STRINGS)]
+
+
 def to_line(*columns: str) -> Column:
     """The columns as one JSON object, with times to the microsecond and nulls left out."""
     return F.to_json(F.struct(*columns), {"timestampFormat": FEED_TIME_FORMAT, "timeZone": "UTC"})

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.operators.quality import RuleOutcome
 from ordermart.sources.files import Location
 
-_SCHEMA = "checked_at timestamp, dataset string, rule_name string, severity string, checked_rows long, failed_rows long"
+_SCHEMA = """
+    run string, checked_at timestamp, dataset string, rule_name string, severity string,
+    checked_rows long, failed_rows long, kept_rows long"""
 
 
 class QualityLog:
@@ -18,12 +20,11 @@ class QualityLog:
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Location(spark, path)
 
-    def record(self, check_id: str, outcomes: Sequence[RuleOutcome]) -> None:
-        """Store the outcomes of one check. A check that is repeated under the same id counts once."""
-        entry = self.folder / f"{check_id}.json"
-        if outcomes and not entry.exists():
+    def record(self, run: str, outcomes: Sequence[RuleOutcome]) -> None:
+        """Store the outcomes of one dataset in one run. If that run is repeated, it counts once."""
+        if outcomes and not (entry := self.folder / f"{outcomes[0].dataset}-{run}.json").exists():
             now = datetime.now(UTC)
-            entry.write_text("".join(_line(outcome, now) for outcome in outcomes))
+            entry.publish_text("".join(_line(run, outcome, now) for outcome in outcomes))
 
     def read(self) -> DataFrame:
         """One row per check and rule."""
@@ -31,13 +32,15 @@ class QualityLog:
         return self.folder.spark.read.schema(_SCHEMA).json(self.folder.path)
 
 
-def _line(outcome: RuleOutcome, checked_at: datetime) -> str:
+def _line(run: str, outcome: RuleOutcome, checked_at: datetime) -> str:
     fields = {
+        "run": run,
         "checked_at": checked_at.isoformat(),
         "dataset": outcome.dataset,
         "rule_name": outcome.rule.name,
         "severity": outcome.rule.severity,
         "checked_rows": outcome.checked_rows,
         "failed_rows": outcome.failed_rows,
+        "kept_rows": outcome.kept_rows,
     }
     return json.dumps(fields) + "\n"

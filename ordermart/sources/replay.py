@@ -33,7 +33,7 @@ def land_in_waves(lines: DataFrame, landing: str, cutoffs: Sequence[datetime] =
     spark = lines.sparkSession
     staged = Location(spark, work_folder(spark, "waves"))
     of_known_feeds = lines.where(F.col("feed").isin(*(feed.name for feed in FEEDS)))
-    of_known_feeds.select("line", _wave(cutoffs), "feed").write.partitionBy("wave", "feed").text(staged.path)
+    of_known_feeds.select("line", wave_of(cutoffs), "feed").write.partitionBy("wave", "feed").text(staged.path)
     for number in range(1, len(cutoffs) + 2):
         wave = staged / f"wave={number}"
         for folder in wave.children():
@@ -55,7 +55,7 @@ def stream_in_waves(rows: DataFrame, waves: int) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     folder = Location(spark, work_folder(spark, "waves"))
     staged, inbox = folder / "staged", folder / "inbox"
-    writer = rows.select("*", _wave(_even_cutoffs(rows, waves))).write.options(**_SPLITTABLE_FILES)
+    writer = rows.select("*", wave_of(_even_cutoffs(rows, waves))).write.options(**_SPLITTABLE_FILES)
     writer.parquet(staged.path, partitionBy="wave")
     inbox.make_folder()
     stream = spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
@@ -72,5 +72,6 @@ def _even_cutoffs(rows: DataFrame, waves: int) -> list[datetime]:
     return [_EPOCH + timedelta(seconds=seconds + 1) for seconds in quantiles]
 
 
-def _wave(cutoffs: Sequence[datetime]) -> Column:
+def wave_of(cutoffs: Sequence[datetime]) -> Column:
+    """The number of a row's wave, from 1."""
     return sum(((F.col(LANDED_AT) >= cutoff).cast("int") for cutoff in cutoffs), F.lit(1)).alias("wave")

@@ -1,20 +1,63 @@
 """Find out which fields a feed's JSON lines have, from all lines and not from a sample."""
 
+import hashlib
+import json
 import re
-from collections import Counter
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ordermart.feeds import AS_STRINGS
 from ordermart.functions.json_values import json_kind, parse_line, whole_object
+from ordermart.functions.quoting import identifier, literal
 
-# A feed that puts data in its field names must not widen a table without end.
-MAX_COLUMNS = 256
+_PLAIN_NAME = re.compile(r"[a-z](?:_?[a-z0-9]){0,63}")
+_NOTE = "json_field"
 
-_COLUMN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]{0,127}")
-_LARGEST_EXACT_DOUBLE = 2**53
+
+@dataclass(frozen=True)
+class NewField:
+    """A field that a feed sends beyond its declared ones.
+
+    A later value may be of any type, so the ``column`` stores text: a JSON string decoded, and anything else as JSON.
+    ``AS_STRINGS`` tells the two apart, so nothing is lost. Readers get ``data_type``, which fits all values so far.
+    """
+
+    name: str
+    column: str
+    data_type: T.DataType
+
+    @property
+    def metadata(self) -> dict:
+        """What the stored schema notes about the column."""
+        return {_NOTE: T.StructField(self.name, self.data_type).json()}
+
+    @property
+    def typed_sql(self) -> str:
+        column = identifier(self.column)
+        if isinstance(self.data_type, T.StructType | T.ArrayType):
+            return f"from_json({column}, {literal(_widen(self.data_type, readable=True).json())}) AS {column}"
+        return f"try_cast({column} AS {_widen(self.data_type, readable=True).simpleString()}) AS {column}"
+
+
+def sent_numbers(column: str) -> Column:
+    """The values of a stored new field that were sent as JSON numbers, whatever its other values are."""
+    return F.when(~F.array_contains(AS_STRINGS, column).eqNullSafe(True), F.col(column).try_cast("double"))
+
+
+def new_fields_of(schema: T.StructType) -> list[NewField]:
+    """The fields that ingestion has added to a bronze table."""
+    notes = {column.name: json.loads(column.metadata[_NOTE]) for column in schema if _NOTE in column.metadata}
+    return [NewField(note["name"], column, T.StructField.fromJson(note).dataType) for column, note in notes.items()]
+
+
+def with_inferred_types(rows: DataFrame, bronze_schema: T.StructType) -> DataFrame:
+    """Rows of a bronze table, or of one merged from it, with the added fields under their inferred types."""
+    typed = {field.column: field.typed_sql for field in new_fields_of(bronze_schema)}
+    return rows.selectExpr(*(typed.get(name, identifier(name)) for name in rows.columns))
 
 
 def infer_schema(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -23,10 +66,6 @@ def infer_schema(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The type is the one that all non-null values share, double for a mix of numbers, and otherwise string.
     Lines that are not one JSON object are skipped.
     """
-    record = whole_object(F.col("parsed"))
-    first_of_its_name = F.filter(
-        F.map_entries(record), lambda entry, index: F.array_position("names", entry.key) == index + 1
-    )
     kinds = F.col("kinds")
     data_type = (
         F.when(F.size(kinds) == 1, F.get(kinds, 0))
@@ -34,9 +73,7 @@ def infer_schema(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .otherwise("string")
     )
     return (
-        lines.select(*by, parse_line(F.col("line"), "map<string, variant>").alias("parsed"))
-        .withColumn("names", F.map_keys(record))
-        .select(*by, F.inline(first_of_its_name))
+        _entries(lines, by)
         .groupBy(*by, F.col("key").alias("field_name"), json_kind(F.col("value")).alias("kind"))
         .agg(F.count("*").alias("lines"))
         .groupBy(*by, "field_name")
@@ -48,52 +85,47 @@ def infer_schema(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Discovery:
-    """The columns to add to a table, and whether other new fields remain that cannot become columns."""
-
-    columns: dict[str, str] = field(default_factory=dict)
-    has_leftovers: bool = False
-
-
-def discover_columns(lines: DataFrame, known: Collection[str]) -> Discovery:
-    """Choose a column for each field of ``lines`` that is not ``known``.
-
-    A field cannot become a column if its name is no plain identifier or differs from another only in case.
-    One that has only been null so far waits for its first value, which decides its type.
-    """
-    names = F.explode(F.array_except(F.json_object_keys("line"), F.lit(list(known)))).alias("name")
-    commonest = lines.select(names).groupBy("name").count().orderBy(F.desc("count"), "name")
-    found = [row.name for row in commonest.take(MAX_COLUMNS + 1)]
-
-    taken, usable = {name.lower() for name in known}, []
-    for name in found:
-        if _COLUMN_NAME.fullmatch(name) and name.lower() not in taken and len(taken) < MAX_COLUMNS:
-            taken.add(name.lower())
-            usable.append(name)
-    return Discovery(_column_types(lines, sorted(usable)) if usable else {}, len(usable) < len(found))
+def discover_fields(lines: DataFrame, declared: Collection[str], known: Sequence[NewField] = ()) -> list[NewField]:
+    """The ``known`` fields, with types that also fit ``lines``, and after them all other fields not ``declared``."""
+    with_others = lines.where(F.size(F.array_except(F.json_object_keys("line"), F.lit(list(declared)))) > 0)
+    found = _entries(with_others).where(~F.col("key").isin(*declared)).groupBy("key")
+    types = {field.name: field.data_type for field in known}
+    for name, described in sorted(found.agg(F.schema_of_variant_agg("value")).collect()):
+        as_ddl = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda match: match[1] or "STRUCT<", described)
+        types[name] = _widen(types.get(name, T.NullType()), T.DataType.fromDDL(as_ddl))
+    return [NewField(name, _column_name(name, declared), data_type) for name, data_type in types.items()]
 
 
-def _column_types(lines: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    """The type that most of each field's values have: double, boolean or string.
-
-    A column keeps its type for good. So one stray text must not turn a price into a string, and a price
-    that happens to be whole so far must not become an integer. Long numeric ids stay exact as strings.
-    """
-    record, value = whole_object(F.col("parsed")), F.col("value")
-    entries = F.array(*(F.struct(F.lit(name).alias("name"), record[name].alias("value")) for name in names))
-    is_exact = F.abs(value.try_cast("double")) < _LARGEST_EXACT_DOUBLE
-    kind = json_kind(value)
-    vote = (
-        F.when((kind == "double") | ((kind == "bigint") & is_exact), "double")
-        .when(kind == "boolean", "boolean")
-        .when(kind.isNotNull(), "string")
+def _entries(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``key`` and ``value`` of each field of each whole object. Of a repeated name, the first counts."""
+    record = whole_object(F.col("parsed"))
+    first_of_its_name = F.filter(
+        F.map_entries(record), lambda entry, index: F.array_position("names", entry.key) == index + 1
     )
-    schema = "struct<" + ", ".join(f"`{name}`: variant" for name in names) + ">"
-    ballots = lines.select(parse_line(F.col("line"), schema).alias("parsed")).select(F.inline(entries))
-
-    votes = {name: Counter() for name in names}
-    for name, data_type, count in ballots.groupBy("name", vote).count().collect():
-        if data_type is not None:
-            votes[name][data_type] = count
-    return {name: max(sorted(counts, reverse=True), key=counts.get) for name, counts in votes.items() if counts}
+    parsed = lines.select(*by, parse_line(F.col("line"), "map<string, variant>").alias("parsed"))
+    return parsed.withColumn("names", F.map_keys(record)).select(*by, F.inline(first_of_its_name))
+
+
+def _column_name(name: str, declared: Collection[str]) -> str:
+    """A plain lower-case name as it is. Any other gets a digest, which keeps twins apart whichever came first."""
+    if _PLAIN_NAME.fullmatch(name) and name not in map(str.lower, declared):
+        return name
+    stem = "_".join(re.findall(r"[a-z][a-z0-9]*", name.lower()))[:64] or "field"
+    return f"{stem}__{hashlib.sha256(name.encode()).hexdigest()[:12]}"
+
+
+def _widen(*types: T.DataType, readable: bool = False) -> T.DataType:
+    """The narrowest type for values of all ``types``. One that was only ever null is text if it is to be read."""
+    types = [each for each in types if not isinstance(each, T.NullType)]
+    kinds = set(map(type, types))
+    if kinds == {T.StructType}:
+        names = sorted({name for each in types for name in each.names})
+        members = ([each[name].dataType for each in types if name in each.names] for name in names)
+        return T.StructType([T.StructField(n, _widen(*m, readable=readable)) for n, m in zip(names, members)])
+    if kinds == {T.ArrayType}:
+        return T.ArrayType(_widen(*(each.elementType for each in types), readable=readable))
+    if kinds in ({T.LongType}, {T.BooleanType}):
+        return types[0]
+    if kinds and all(isinstance(each, T.NumericType) for each in types):
+        return T.DoubleType()
+    return T.StringType() if kinds or readable else T.NullType()

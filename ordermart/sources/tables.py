@@ -6,24 +6,25 @@ stopped job leaves the last version readable, and a job may read the table that
 file system that renames folders atomically, and one writer per table.
 """
 
+import copy
 import json
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermart.operators import quality
-from ordermart.operators.joins import without_keys_of
 from ordermart.operators.quality import Rule, RuleOutcome
 from ordermart.operators.sets import no_rows
 from ordermart.sources.files import Location
 
 _VERSION_FILE = "_version.json"
-_PATCH, _PRESENT = "_patch", "_present"
+_PART = "_part"
 
 Origin = Mapping[str, str | int]
 # Is given the rows of a write once they are staged and checked. If it raises, nothing is published.
@@ -37,7 +38,7 @@ class Version:
     Attributes:
         number: Counts the table's writes from 1.
         schema: The table's columns, in Spark's JSON form.
-        kept: The folders of earlier writes that are still part of the table.
+        kept: The partition folders of earlier writes that are still part of the table.
         origin: What the rows were computed from. A job that finds its own origin here has nothing to do.
         rule_counts: The rows written and the violations of each of the table's rules.
     """
@@ -50,11 +51,11 @@ class Version:
 
     @property
     def folder(self) -> str:
-        return f"v{self.number:09d}"
+        return _folder(self.number)
 
-    @property
-    def folders(self) -> list[str]:
-        return [*self.kept, self.folder]
+
+def _folder(number: int) -> str:
+    return f"v{number:09d}"
 
 
 class StoredTable(ABC):
@@ -65,17 +66,21 @@ class StoredTable(ABC):
         self.root = Location(spark, path)
         self.name = self.root.name
         self.rules = rules
+        self._held: Version | None = None
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The table as of its last complete write. Later writes do not change the result."""
 
+    def as_of(self, number: int) -> Self:
+        """The table as one write left it. Of later writes, the result sees only those made through itself."""
+        table = copy.copy(self)
+        table._held = self._version(_folder(number))
+        return table
+
     def latest(self) -> Version | None:
         """The last complete write, if any."""
-        folders = self._version_folders()
-        if not folders:
-            return None
-        return Version(**json.loads((self.root / f"{folders[-1]}/{_VERSION_FILE}").read_text()))
+        return self._held or next(map(self._version, self._version_folders()[-1:]), None)
 
     def current(self) -> Version:
         """The last complete write, which has to exist."""
@@ -85,9 +90,9 @@ class StoredTable(ABC):
         return version
 
     def comes_from(self, origin: Origin) -> bool:
-        """Whether the last write was computed from ``origin``."""
+        """Whether ``origin`` is among what the table was computed from."""
         version = self.latest()
-        return version is not None and version.origin == origin
+        return version is not None and origin.items() <= (version.origin or {}).items()
 
     def schema(self) -> StructType:
         return StructType.fromJson(self.current().schema)
@@ -97,15 +102,13 @@ class StoredTable(ABC):
         return quality.outcomes_of(self.name, self.rules, self.current().rule_counts)
 
     def data_path(self) -> str:
-        """The folder whose Parquet files are exactly the table's rows."""
-        version = self.current()
-        if version.kept:
-            raise ValueError(f"The rows of {self.name} lie in several folders")
-        return f"{self.root.path}/{version.folder}"
+        """The folder that a catalog should know the table by."""
+        return self.root.path
 
     def obsolete_paths(self) -> list[str]:
-        """Folders that the table no longer needs, for a retention job to remove while no writer runs."""
-        needed = {folder.split("/")[0] for folder in self.current().folders}
+        """Folders that this version does not need, for a retention job to remove while no writer runs."""
+        version = self.current()
+        needed = {folder.split("/")[0] for folder in (version.folder, *version.kept)}
         return self._abandoned() + [f"{self.root.path}/{f}" for f in self._version_folders() if f not in needed]
 
     def _abandoned(self) -> list[str]:
@@ -114,40 +117,40 @@ class StoredTable(ABC):
     def _version_folders(self) -> list[str]:
         return [name for name in self.root.children() if name[0] == "v" and name[1:].isdigit()]
 
+    def _version(self, folder: str) -> Version:
+        return Version(**json.loads((self.root / f"{folder}/{_VERSION_FILE}").read_text()))
+
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.root.path}/{folder}" for folder in folders))
+        paths = [f"{self.root.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _write(
         self,
         rows: DataFrame,
         origin: Origin | None,
         on_staged: OnStaged | None = None,
-        *,
         kept: Sequence[str] = (),
-        schema: StructType | None = None,
-        unchecked: DataFrame | None = None,
-        partition_by: str | None = None,
-    ) -> Version:
-        """Stage ``rows`` and ``unchecked``, count rule violations in the same pass, and publish."""
-        staging, schema = self.root / f"_staging-{uuid.uuid4().hex}", schema or rows.schema
+        partition_by: Sequence[str] = (),
+    ) -> None:
+        """Stage ``rows``, count rule violations in the same pass, and publish."""
+        staging, schema = self.root / f"_staging-{uuid.uuid4().hex}", rows.drop(*partition_by).schema
         observation = Observation()
         staged = rows.observe(observation, *quality.counters(self.rules)) if self.rules else rows
-        if unchecked is not None:
-            staged = staged.unionByName(unchecked, allowMissingColumns=True)
-        staged.write.parquet(staging.path, partitionBy=partition_by)
+        staged.write.parquet(staging.path, partitionBy=list(partition_by))
 
         counts = observation.get if self.rules else {}
         quality.enforce(quality.outcomes_of(self.name, self.rules, counts))
         if on_staged:
             on_staged(self._scan(schema, [staging.name]))
 
-        previous = self.latest()
-        version = Version(previous.number + 1 if previous else 1, schema.jsonValue(), list(kept), origin, counts)
+        number = max((int(folder[1:]) for folder in self._version_folders()), default=0) + 1
+        version = Version(number, schema.jsonValue(), list(kept), origin, counts)
         (staging / _VERSION_FILE).write_text(json.dumps(asdict(version)))
         staging.move_to(self.root / version.folder)
-        return version
+        if self._held:
+            self._held = version
 
 
 class Table(StoredTable):
@@ -157,124 +160,93 @@ class Table(StoredTable):
         version = self.current()
         return self._scan(StructType.fromJson(version.schema), [version.folder])
 
-    def replace(self, rows: DataFrame, origin: Origin | None = None, on_staged: OnStaged | None = None) -> Version:
+    def replace(self, rows: DataFrame, origin: Origin | None = None) -> None:
         """Make ``rows`` the table's content, or raise ``RuleViolation`` and leave it as it was."""
-        return self._write(rows, origin, on_staged)
+        self._write(rows, origin)
+
+    def data_path(self) -> str:
+        return f"{self.root.path}/{self.current().folder}"
 
 
 class AppendTable(StoredTable):
     """A table that only grows: it consists of all of its writes. Later writes may add columns."""
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema()).parquet(self.root.path, recursiveFileLookup=True)
+    def read(self, after: int = 0) -> DataFrame:
+        """The whole table, or only what was appended ``after`` the write of that number."""
+        return self._scan(self.schema(), list(map(_folder, range(after + 1, self.current().number + 1))))
 
     def read_stream(self, **options: str) -> DataFrame:
         """The rows as they are appended. ``options`` are those of Spark's file source."""
         reader = self.spark.readStream.schema(self.schema()).options(**options)
         return reader.parquet(self.root.path, recursiveFileLookup=True)
 
-    def append(self, rows: DataFrame, origin: Origin | None = None) -> Version:
-        """Add ``rows``, which have at least the columns of the earlier writes."""
-        return self._write(rows, origin)
-
-    def data_path(self) -> str:
-        return self.root.path
+    def append(self, rows: DataFrame, origin: Origin | None = None) -> None:
+        """Add ``rows``, which have at least the columns of the earlier writes. Their origin adds to those before."""
+        earlier = self.latest()
+        self._write(rows, {**(earlier.origin if earlier else {}), **(origin or {})})
 
     def obsolete_paths(self) -> list[str]:
         return self._abandoned()
 
 
-class KeyedTable(Table):
-    """A table with one row per key, in which an update writes only the rows that it changes.
+@dataclass(frozen=True)
+class Partitioning:
+    """An integer SQL expression with few values, and the ``name`` of its column in a catalog. Null counts as 0."""
 
-    The changed rows are kept as patches beside the last full copy, and a read lays them over it. Once there
-    are more than ``max_patches``, they are folded into a new copy.
-    """
+    name: str
+    expression: str
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], rules: Sequence[Rule] = (), max_patches: int = 16
-    ):
-        super().__init__(spark, path, rules)
-        self.keys = list(keys)
-        self.max_patches = max_patches
+    @classmethod
+    def by_month(cls, time: str, name: str = "_month") -> Self:
+        return cls(name, f"year(`{time}`) * 100 + month(`{time}`)")
 
-    def read(self) -> DataFrame:
-        version = self.current()
-        schema = StructType.fromJson(version.schema)
-        base = self._scan(schema, version.folders[:1])
-        if not version.kept:
-            return base
-        patches = self._scan(schema.add(_PATCH, "integer").add(_PRESENT, "boolean"), version.folders[1:])
-        patched = self._newest(patches).where(_PRESENT).select(base.columns)
-        return without_keys_of(base, patches, self.keys).unionByName(patched)
-
-    def size(self) -> int:
-        """The bytes that a full read scans."""
-        return sum((self.root / folder).size() for folder in self.current().folders)
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        origin: Origin | None = None,
-        on_staged: OnStaged | None = None,
-        *,
-        remove: DataFrame | None = None,
-    ) -> None:
-        """Take out the keys in ``remove``, then put in ``rows``, which have unique keys and may add columns."""
-        version = self.latest()
-        if version is None:
-            self.replace(rows, origin, on_staged)
-            return
-        patch = F.lit(version.number + 1)
-        if remove is not None:
-            remove = remove.select(*self.keys).distinct().withColumns({_PATCH: patch, _PRESENT: F.lit(False)})
-        present = rows.withColumns({_PATCH: patch, _PRESENT: F.lit(True)})
-        version = self._write(present, origin, on_staged, kept=version.folders, schema=rows.schema, unchecked=remove)
-        if len(version.kept) > self.max_patches:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the patches, if there are any, into a new full copy."""
-        version = self.current()
-        if version.kept:
-            self.replace(self.read(), version.origin)
-
-    def _newest(self, patches: DataFrame) -> DataFrame:
-        """Each key's row in the last patch that names it. Within a patch, a row beats a removal."""
-        others = [name for name in patches.columns if name not in (*self.keys, _PATCH, _PRESENT)]
-        newest = F.max(F.struct(_PATCH, _PRESENT, *others)).alias("_newest")
-        return patches.groupBy(*self.keys).agg(newest).select(*self.keys, "_newest.*")
+    @property
+    def value(self) -> Column:
+        return F.expr(f"int(coalesce({self.expression}, 0))")
 
 
 class PartitionedTable(StoredTable):
-    """A table divided by an integer expression with few values, such as a month. Null is a value too."""
+    """A table with a folder per value of a partitioning, such as a month, of which a write may replace only some."""
 
-    _NULL = "null"
-
-    def __init__(self, spark: SparkSession, path: str, partition: Column, rules: Sequence[Rule] = ()):
+    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning, rules: Sequence[Rule] = ()):
         super().__init__(spark, path, rules)
-        self.partition = partition
+        self.partitioning = partitioning
 
-    def partitions(self) -> dict[int | None, str]:
+    def partitions(self) -> dict[int, str]:
         """The folder of each value that has rows."""
         version = self.current()
         written = [f"{version.folder}/{name}" for name in (self.root / version.folder).children() if "=" in name]
-        labels = {folder.split("=")[1]: folder for folder in (*version.kept, *written)}
-        return {None if label == self._NULL else int(label): folder for label, folder in labels.items()}
+        return {int(folder.split("=")[1]): folder for folder in (*version.kept, *written)}
 
-    def read(self, values: Collection[int | None] | None = None) -> DataFrame:
+    def read(self, values: Collection[int] | None = None) -> DataFrame:
         """The whole table, or only the partitions with the given values."""
-        folders = [folder for value, folder in self.partitions().items() if values is None or value in values]
-        return self._scan(self.schema(), folders)
+        version = self.current()
+        if values is None:
+            return self._scan(self.schema(), [*version.kept, version.folder])
+        return self._scan(self.schema(), [folder for value, folder in self.partitions().items() if value in values])
+
+    def values_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that ``rows`` belong to."""
+        return {value for (value,) in rows.select(self.partitioning.value).distinct().collect()}
 
-    def replace(self, rows: DataFrame, values: Collection[int | None] | None = None) -> Version:
+    def rewritten_since(self, earlier: Self) -> set[int]:
+        """The partitions that were added, replaced or emptied after an earlier version."""
+        return {value for value, _ in self.partitions().items() ^ earlier.partitions().items()}
+
+    def replace(
+        self,
+        rows: DataFrame,
+        origin: Origin | None = None,
+        on_staged: OnStaged | None = None,
+        *,
+        values: Collection[int] | None = None,
+    ) -> None:
         """Replace the whole table, or only the partitions with the given values. An emptied partition goes.
 
         Rebalancing gives each partition few files, and still splits a large one over many tasks.
         """
-        labelled = rows.withColumn("part", F.coalesce(self.partition.cast("string"), F.lit(self._NULL)))
-        kept = []
+        labelled, kept = rows.withColumn(_PART, self.partitioning.value), []
         if values is not None:
             kept = [folder for value, folder in self.partitions().items() if value not in values]
-            labelled = labelled.where(F.col("part").isin([self._NULL if v is None else str(v) for v in values]))
-        return self._write(labelled.hint("rebalance", "part"), None, kept=kept, schema=rows.schema, partition_by="part")
+            labelled = labelled.where(F.col(_PART).isin(list(values)))
+        self._write(labelled.hint("rebalance", _PART), origin, on_staged, kept, [_PART])

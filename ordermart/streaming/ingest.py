@@ -7,7 +7,7 @@ from ordermart.feeds import INGESTED_AT, Feed
 from ordermart.operators.sets import no_rows
 from ordermart.sources.files import Location
 from ordermart.sources.landing import parse_lines, stream_lines
-from ordermart.sources.schemas import Discovery, discover_columns
+from ordermart.sources.schemas import discover_fields, new_fields_of
 from ordermart.sources.tables import AppendTable
 from ordermart.streaming.runs import Batch, file_source_options, run_available
 
@@ -30,9 +30,8 @@ def ingest(
     def append(lines: DataFrame, batch: Batch) -> None:
         if bronze.comes_from(batch.origin):
             return
-        added = _added_columns(feed, bronze)
-        new = discover_columns(lines, [*feed.fields, *added]) if evolve else Discovery()
-        rows = parse_lines(lines, feed.fields, added | new.columns, rescue_unknown=new.has_leftovers)
+        added = new_fields_of(bronze.schema()) if bronze.latest() else []
+        rows = parse_lines(lines, feed.fields, discover_fields(lines, feed.fields, added) if evolve else added)
         bronze.append(rows.withColumn(INGESTED_AT, F.current_timestamp()), batch.origin)
 
     Location(bronze.spark, folder).make_folder()
@@ -40,14 +39,3 @@ def ingest(
     run_available(stream, checkpoint, append)
     if bronze.latest() is None:
         append(no_rows(bronze.spark, stream.schema), Batch("idle", 0))
-
-
-def _added_columns(feed: Feed, bronze: AppendTable) -> dict[str, str]:
-    """The columns that earlier batches discovered, with their types."""
-    if bronze.latest() is None:
-        return {}
-    return {
-        column.name: column.dataType.simpleString()
-        for column in bronze.schema()
-        if column.name not in feed.fields and not column.name.startswith("_")
-    }

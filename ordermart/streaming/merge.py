@@ -1,8 +1,8 @@
 """Silver: keep a current-state or history table up to date from a stream of changes.
 
 There is no watermark, because no change is too late. The stored table is the state: a batch fetches the
-rows of the keys that it names, merges them with its own, and writes back only those. A batch that is large
-beside the table merges with all of it in a single shuffle instead.
+rows of the keys that it names, merges them with its own, and writes the partitions that change. A batch that
+is large beside the table merges with all of it in a single shuffle instead.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.feeds import Feed
@@ -26,25 +26,30 @@ from ordermart.operators.changes import (
     versions_of_marked,
     winners,
 )
-from ordermart.operators.joins import join_null_safe, with_keys_of
+from ordermart.operators.joins import join_null_safe
 from ordermart.operators.quality import RuleOutcome, Severity
 from ordermart.operators.sets import union_all
-from ordermart.session import cached, concurrently
-from ordermart.sources.tables import KeyedTable, Origin
+from ordermart.plans.restatement import find, find_keys, restate
+from ordermart.session import concurrently
+from ordermart.sources.tables import Origin, PartitionedTable, Partitioning, Table
 from ordermart.streaming.runs import Batch, maintain
 
+# A history is divided by when its versions ended, since a change rarely reaches one that has.
+_CLOSING_YEAR = Partitioning("_closing_year", f"year({END_AT})")
+STILL_OPEN = 0
+
 
 @dataclass(frozen=True)
 class StateChange:
     """What a batch is about to do to a current-state table.
 
     Attributes:
-        stored: The whole table before the batch.
+        stored: The table before the batch.
         before: The rows of the batch's keys before it.
         after: The rows of the batch's keys after it.
     """
 
-    stored: DataFrame
+    stored: PartitionedTable
     before: DataFrame
     after: DataFrame
 
@@ -52,7 +57,7 @@ class StateChange:
 class Follower(Protocol):
     """A table that is derived from a current-state table and kept in step with it."""
 
-    table: KeyedTable
+    table: PartitionedTable
 
     def derive(self, state: DataFrame) -> DataFrame:
         """All rows of the table, from all rows of the state."""
@@ -64,15 +69,23 @@ class Follower(Protocol):
 class StateTarget:
     """A stored table with each key's latest change (SCD type 1).
 
-    A deleted key stays stored with a flag, or an older change that lands later would revive it.
+    A deleted key stays stored with a flag, or an older change that lands later would revive it. The table is
+    divided by the month of each key's latest change, unless another ``partitioning`` is given.
 
-    The ``followers`` are written while the new state is still staged. So a batch that is repeated after a
+    The ``followers`` are written before the new state is published. So a batch that is repeated after a
     stop shows them the same change, and a batch that one of them refuses is not published.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: ChangeSpec, followers: Sequence[Follower] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: ChangeSpec,
+        partitioning: Partitioning | None = None,
+        followers: Sequence[Follower] = (),
+    ):
         self.spec = spec
-        self.table = KeyedTable(spark, path, spec.keys)
+        self.table = PartitionedTable(spark, path, partitioning or Partitioning.by_month(spec.sequence_by))
         self.followers = followers
 
     def read(self) -> DataFrame:
@@ -87,7 +100,7 @@ class StateTarget:
         if batch.rewrites(self.table):
             self._rewrite(batch.with_stored(marked, self.table), behind, batch.origin)
         else:
-            self._patch(marked, behind, batch.origin)
+            self._restate(marked, behind, batch.origin)
 
     def _rewrite(self, candidates: DataFrame, followers: Sequence[Follower], origin: Origin) -> None:
         def rebuild_followers(state: DataFrame) -> None:
@@ -96,13 +109,12 @@ class StateTarget:
 
         self.table.replace(winners(candidates, self.spec, self.spec.keys), origin, rebuild_followers)
 
-    def _patch(self, marked: DataFrame, followers: Sequence[Follower], origin: Origin) -> None:
-        def update_followers(after: DataFrame) -> None:
-            for follower in followers:
-                follower.update(StateChange(self.read(), hide_deletes(before), hide_deletes(after)), origin)
-
-        with cached(with_keys_of(self.table.read(), marked, self.spec.keys)) as before:
-            self.table.upsert(winners(union_all([marked, before]), self.spec, self.spec.keys), origin, update_followers)
+    def _restate(self, marked: DataFrame, followers: Sequence[Follower], origin: Origin) -> None:
+        before = find_keys(self.table, marked.select(*self.spec.keys))
+        after = winners(union_all([marked, before]), self.spec, self.spec.keys)
+        for follower in followers:
+            follower.update(StateChange(self.table, hide_deletes(before), hide_deletes(after)), origin)
+        restate(self.table, before, after, self.spec.keys, origin)
 
 
 class HistoryTarget:
@@ -114,8 +126,8 @@ class HistoryTarget:
 
     def __init__(self, spark: SparkSession, path: str, spec: ChangeSpec):
         self.spec = spec
-        self.table = KeyedTable(spark, path, [*spec.keys, spec.sequence_by])
-        self.deletes = KeyedTable(spark, f"{self.table.root.path}_deletes", self.table.keys)
+        self.table = PartitionedTable(spark, path, _CLOSING_YEAR)
+        self.deletes = Table(spark, f"{self.table.root.path}_deletes")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -124,34 +136,33 @@ class HistoryTarget:
         """Apply a batch of changes, unless it is the one that was applied last."""
         if self.table.comes_from(batch.origin):
             return
-        marked = mark_deletes(changes, self.spec)
-        deletes = marked.where(IS_DELETE) if self.spec.delete_when else None
-        if deletes is not None:
-            batch.add_keys(self.deletes, deletes)
-        if batch.rewrites(self.table):
-            known = [] if batch.is_first else [self._stored_changes()]
-            self.table.replace(self._versions(marked, *known), batch.origin)
+        marked, version_key = mark_deletes(changes, self.spec), [*self.spec.keys, self.spec.sequence_by]
+        if self.spec.delete_when:
+            deletes = marked.where(IS_DELETE).select(version_key)
+            if batch.is_first or not deletes.isEmpty():
+                self.deletes.replace(batch.with_stored(deletes, self.deletes).distinct())
+        if batch.is_first:
+            self.table.replace(versions_of_marked(marked, self.spec), batch.origin)
+        elif batch.rewrites(self.table):
+            self.table.replace(self._versions(marked, self.table.read(), lambda deletes: deletes), batch.origin)
         else:
-            with cached(self._reached_by(marked)) as known:
-                self.table.upsert(self._versions(marked, known), batch.origin, remove=deletes)
-
-    def _versions(self, *changes: DataFrame) -> DataFrame:
-        return versions_of_marked(union_all(changes).drop("_last_instant"), self.spec)
-
-    def _stored_changes(self) -> DataFrame:
-        """The changes behind the stored versions and deletes, each with the last instant that it decides."""
-        versions = self.table.read().withColumn("_last_instant", end_micros(END_AT) - 1).drop(START_AT, END_AT)
-        if not self.spec.delete_when:
-            return versions
-        deletes = self.deletes.read().withColumn("_last_instant", start_micros(self.spec.sequence_by))
-        return union_all([versions.withColumn(IS_DELETE, F.lit(False)), deletes.withColumn(IS_DELETE, F.lit(True))])
-
-    def _reached_by(self, marked: DataFrame) -> DataFrame:
-        """The stored changes from each key's earliest new change on. What ended before it stays untouched."""
+            before = find(self.table, partial(self._reached_by, marked, end_micros(END_AT) - 1))
+            reached_deletes = partial(self._reached_by, marked, start_micros(self.spec.sequence_by))
+            restate(self.table, before, self._versions(marked, before, reached_deletes), version_key, batch.origin)
+
+    def _versions(self, marked: DataFrame, stored: DataFrame, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The history of new changes, ``stored`` versions and those remembered deletes that ``pick`` returns."""
+        known = [stored.drop(START_AT, END_AT)]
+        if self.spec.delete_when:
+            flags = {False: known[0], True: pick(self.deletes.read())}
+            known = [rows.withColumn(IS_DELETE, F.lit(flag)) for flag, rows in flags.items()]
+        return versions_of_marked(union_all([marked, *known]), self.spec)
+
+    def _reached_by(self, marked: DataFrame, last_instant: Column, stored: DataFrame) -> DataFrame:
+        """What lasts until a key's earliest new change or longer. What ended before it stays untouched."""
         keys = self.spec.keys
         earliest = marked.groupBy(*keys).agg(F.min(start_micros(self.spec.sequence_by)).alias("_earliest"))
-        of_same_keys = join_null_safe(with_keys_of(self._stored_changes(), marked, keys), earliest, keys)
-        return of_same_keys.where(F.col("_last_instant") >= F.col("_earliest")).drop("_earliest")
+        return join_null_safe(stored, earliest, keys).where(last_instant >= F.col("_earliest")).drop("_earliest")
 
 
 MergeTarget = StateTarget | HistoryTarget

@@ -7,17 +7,17 @@ from ordermart.analytics.fulfilment import match_shipments, shipping_steps
 from ordermart.feeds import LANDED_AT, ORDER_EVENTS, Feed
 from ordermart.functions.money import line_amount
 from ordermart.operators.changes import ChangeSpec
-from ordermart.operators.joins import lookup, with_keys_of
+from ordermart.operators.joins import lookup
 from ordermart.operators.quality import violation_counts
+from ordermart.plans.restatement import find_keys, restate
 from ordermart.plans.silver import delivered
-from ordermart.session import cached
-from ordermart.sources.tables import KeyedTable, Table
+from ordermart.sources.tables import PartitionedTable, Partitioning, Table
 from ordermart.streaming.merge import StateTarget
 from ordermart.streaming.rollups import HourlyStatusCounts
 from ordermart.streaming.runs import Batch, maintain
 
 # Rows that agree in these columns report the same event.
-_EVENT_KEY = ("order_item_id", "item_status", "event_time")
+_EVENT = ChangeSpec(keys=("order_item_id", "item_status", "event_time"), sequence_by="event_time")
 
 
 def track_rule_violations(raw: DataFrame, folder: str, feed: Feed) -> DataFrame:
@@ -45,10 +45,9 @@ def count_hourly_statuses(raw: DataFrame, folder: str) -> DataFrame:
     An event may be sent again months later, so no watermark could ever let one be forgotten. The distinct
     events are kept in a table, which is smaller than a state store and drops copies before they are shuffled.
     """
-    spark, identity = raw.sparkSession, ChangeSpec(_EVENT_KEY, sequence_by="event_time")
-    counts = HourlyStatusCounts(spark, f"{folder}/table")
-    seen = StateTarget(spark, f"{folder}/events", identity, [counts])
-    maintain(seen.table, ORDER_EVENTS.valid(raw).select(*_EVENT_KEY).dropna(), f"{folder}/progress", seen.merge)
+    counts = HourlyStatusCounts(raw.sparkSession, f"{folder}/table")
+    seen = StateTarget(raw.sparkSession, f"{folder}/events", _EVENT, followers=[counts])
+    maintain(seen.table, ORDER_EVENTS.valid(raw).select(*_EVENT.keys).dropna(), f"{folder}/progress", seen.merge)
     return counts.table.read()
 
 
@@ -69,18 +68,18 @@ def track_shipments(raw: DataFrame, folder: str) -> DataFrame:
     Either may land months after the other, so an outer join of two streams could never report a shipment as
     unmatched. Instead all shipments and deliveries are stored, and a batch matches its own items again.
     """
-    spark = raw.sparkSession
-    steps = KeyedTable(spark, f"{folder}/steps", _EVENT_KEY)
-    matches = KeyedTable(spark, f"{folder}/table", ["order_item_id", "shipped_at"])
+    steps = StateTarget(raw.sparkSession, f"{folder}/steps", _EVENT)
+    matches = PartitionedTable(raw.sparkSession, f"{folder}/table", Partitioning.by_month("shipped_at"))
 
     def match(events: DataFrame, batch: Batch) -> None:
-        new_steps = shipping_steps(events)
-        batch.add_keys(steps, new_steps)
+        new_steps = shipping_steps(events).select(*_EVENT.keys)
+        steps.merge(new_steps, batch)
         if batch.rewrites(matches):
             matches.replace(match_shipments(steps.read()), batch.origin)
         else:
-            with cached(with_keys_of(steps.read(), new_steps, ["order_item_id"])) as of_same_items:
-                matches.upsert(match_shipments(of_same_items), batch.origin)
+            items = new_steps.select("order_item_id")
+            after = match_shipments(find_keys(steps.table, items))
+            restate(matches, find_keys(matches, items), after, items.columns, batch.origin)
 
     maintain(matches, ORDER_EVENTS.valid(raw), f"{folder}/progress", match)
     return matches.read()

@@ -9,9 +9,11 @@ from ordermart.feeds import ORDER_EVENTS
 from ordermart.functions.times import month_start
 from ordermart.operators.joins import with_keys_of, without_keys_of
 from ordermart.operators.sets import union_all
+from ordermart.plans.layout import ORDER_MONTH
+from ordermart.plans.restatement import find_keys, restate
 from ordermart.plans.silver import ORDER_KEY, ORDER_RULES, delivered, order_rollup
-from ordermart.session import cached
-from ordermart.sources.tables import KeyedTable, Origin
+from ordermart.session import materialize
+from ordermart.sources.tables import Origin, PartitionedTable, Partitioning
 from ordermart.streaming.merge import StateChange
 
 
@@ -19,26 +21,31 @@ class OrderStatus:
     """The order table, with each order's item counts and derived status."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ORDER_KEY, ORDER_RULES)
+        self.table = PartitionedTable(spark, path, ORDER_MONTH, ORDER_RULES)
 
     def derive(self, state: DataFrame) -> DataFrame:
         return order_rollup(state)
 
     def update(self, change: StateChange, origin: Origin) -> None:
         """Roll up again the orders that an item entered, left or changed in. One left without items goes."""
-        of_affected_orders = with_keys_of(change.stored, union_all([change.before, change.after]), ORDER_KEY)
-        unchanged = without_keys_of(of_affected_orders, change.after, ORDER_EVENTS.changes.keys)
-        self.table.upsert(order_rollup(union_all([unchanged, change.after])), origin, remove=change.before)
+        affected = union_all([change.before, change.after]).select(*ORDER_KEY)
+        unchanged = without_keys_of(find_keys(change.stored, affected), change.after, ORDER_EVENTS.changes.keys)
+        after = order_rollup(union_all([unchanged, change.after]))
+        restate(self.table, find_keys(self.table, affected), after, ORDER_KEY, origin)
 
 
 class Totals(ABC):
-    """Sums per key over the rows of a state. The first of the ``measures`` counts them, and a key without any goes."""
+    """Sums per key over the rows of a state.
+
+    The first of the ``keys`` is a time, by whose month the table is divided. The first of the ``measures`` counts the
+    rows, and a key without any goes.
+    """
 
     keys: tuple[str, ...]
     measures: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, self.keys)
+        self.table = PartitionedTable(spark, path, Partitioning.by_month(self.keys[0]))
 
     @abstractmethod
     def terms(self, state: DataFrame) -> DataFrame:
@@ -50,10 +57,10 @@ class Totals(ABC):
     def update(self, change: StateChange, origin: Origin) -> None:
         """Add what the changed rows contribute now, and take back what they contributed before."""
         taken_back = self.terms(change.before).withColumns({name: -F.col(name) for name in self.measures})
-        terms = self.terms(change.after).unionByName(taken_back)
-        with cached(self._sum(terms.unionByName(with_keys_of(self.table.read(), terms, self.keys)))) as totals:
-            has_rows = F.col(self.measures[0]) > 0
-            self.table.upsert(totals.where(has_rows), origin, remove=totals.where(~has_rows))
+        gains = materialize(self._sum(self.terms(change.after).unionByName(taken_back)))
+        before = materialize(with_keys_of(self.table.read(self.table.values_of(gains)), gains, self.keys))
+        after = self._sum(gains.unionByName(before)).where(F.col(self.measures[0]) > 0)
+        restate(self.table, before, after, self.keys, origin)
 
     def _sum(self, terms: DataFrame) -> DataFrame:
         return terms.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self.measures))

@@ -4,17 +4,22 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators.sets import no_rows, union_all
 from ordermart.session import estimated_bytes
-from ordermart.sources.tables import KeyedTable, Origin, StoredTable
+from ordermart.sources.tables import Origin, StoredTable
 
-# The share of a table's size from which a batch rewrites the table instead of patching it.
+# The share of a table's size from which a batch rewrites all of it instead of the partitions that it changes.
 REWRITE_SHARE_SETTING = "spark.ordermart.rewriteShare"
 DEFAULT_REWRITE_SHARE = 0.2
 
 
+def is_backlog(spark: SparkSession, new_bytes: int, stored_bytes: int) -> bool:
+    """Whether new rows are so many that finding what they change costs more than computing everything anew."""
+    return new_bytes >= float(spark.conf.get(REWRITE_SHARE_SETTING, str(DEFAULT_REWRITE_SHARE))) * stored_bytes
+
+
 @dataclass(frozen=True)
 class Batch:
     """A micro-batch. After a stop, Spark offers the last one again under the same stream id and number."""
@@ -32,26 +37,14 @@ class Batch:
         """A stream with a new checkpoint reads its source from the start, so its tables start afresh too."""
         return self.number == 0
 
-    def rewrites(self, table: KeyedTable) -> bool:
-        """Whether to compute all of ``table`` anew, or only the keys of this batch. The rows are the same.
-
-        A large batch, such as a backlog, touches so many keys that finding them costs more than it saves.
-        """
-        share = float(table.spark.conf.get(REWRITE_SHARE_SETTING, str(DEFAULT_REWRITE_SHARE)))
-        return self.is_first or self.input_bytes >= share * table.size()
+    def rewrites(self, table: StoredTable) -> bool:
+        """Whether to compute all of ``table`` anew, or only the keys of this batch. The table is the same."""
+        return self.is_first or is_backlog(table.spark, self.input_bytes, estimated_bytes(table.read()))
 
     def with_stored(self, rows: DataFrame, table: StoredTable) -> DataFrame:
         """``rows`` together with those that the earlier batches of this stream left in ``table``."""
         return rows if self.is_first else union_all([rows, table.read()])
 
-    def add_keys(self, table: KeyedTable, rows: DataFrame) -> None:
-        """Add to a table that is nothing but a set of keys."""
-        keys = rows.select(table.keys)
-        if self.rewrites(table):
-            table.replace(self.with_stored(keys, table).distinct(), self.origin)
-        else:
-            table.upsert(keys.distinct(), self.origin)
-
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 

@@ -7,22 +7,26 @@ import pytest
 
 from ordermart.cli import REPORTS, main
 from ordermart.queries import sql
-from tests.support import assert_matches_sql, assert_rows, sql_rows
+from ordermart.sources import replay
+from ordermart.sources.archive import read_lines
+from tests.support import assert_matches_sql
 
 
-def test_sample_feeds_are_refreshed_and_answer_sql_in_a_later_session(spark, data_root, tmp_path, capsys):
-    tables, located = str(data_root / "sf0.001"), [str(tmp_path / "mart"), "--namespace", "sampled"]
+def test_landed_feeds_are_refreshed_and_answer_sql_in_a_later_session(spark, archive, tmp_path, capsys):
+    located = [str(tmp_path / "mart"), "--namespace", "landed"]
     main(["setup", *located])
-    main(["sample", *located, tables, "--today", "2025-03-10"])
+    replay.land(read_lines(spark, archive), str(tmp_path / "mart" / "landing"))
     main(["schemas", *located])
-    assert "|product_changes|list_price|double|" in capsys.readouterr().out.replace(" ", "")
+    assert "|product_changes|discontinued|boolean|" in capsys.readouterr().out.replace(" ", "")
     main(["refresh", *located])
-    spark.sql("DROP SCHEMA sampled CASCADE")
+    spark.sql("DROP SCHEMA landed CASCADE")
 
-    statement = "SELECT sum(quantity) FROM gold_fact_order_items JOIN gold_dim_date ON date_key = order_date_key"
+    statement = "SELECT * EXCEPT (_order_month) FROM gold_monthly_product_sales"
     main(["sql", *located, statement, "--save", str(tmp_path / "answer")])
+    main(["bestseller", *located])
     spark.sql("USE default")
-    assert_rows(spark.read.parquet(str(tmp_path / "answer")), sql_rows(tables, "SELECT sum(l_quantity) FROM lineitem"))
+    assert "|total_units_sold|" in capsys.readouterr().out
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "answer")), archive, sql.MONTHLY_SALES_FROM_LINES)
     main(["quality", *located])
     assert "rollup_consistency" in capsys.readouterr().out
 
@@ -31,7 +35,7 @@ def test_a_warehouse_still_answers_once_its_obsolete_folders_are_gone(spark, arc
     root = str(tmp_path / "mart")
     for _ in range(2):
         main(["backfill", root, archive])
-        main(["refresh", root, "--namespace", "backfilled"])
+        main(["refresh", root, "--namespace", "backfilled", "--full"])
     capsys.readouterr()
     main(["obsolete", root])
     obsolete = capsys.readouterr().out.splitlines()

@@ -7,11 +7,11 @@ from decimal import Decimal
 
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from ordermart.functions.keys import date_key, month_key, surrogate_key
+from ordermart.functions.keys import date_key, surrogate_key
 from ordermart.functions.money import line_amount, total_amount
 from ordermart.functions.times import parse_instant, previous_month, previous_quarter
+from ordermart.sources.tables import Partitioning
 from tests.support import assert_rows, at, frame, signed_xxh64
 
 ISO_SHAPE = re.compile(r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-](0\d|1[0-7])(:?[0-5]\d)?)?)?")
@@ -82,8 +82,8 @@ def test_surrogate_key_is_the_seeded_hash_of_the_exact_id(spark):
 
 def test_date_and_month_keys_follow_the_utc_day(spark):
     times = frame(spark, "time timestamp", [(at("2024-12-31T23:59:59.999999"),), (at("1970-01-01"),), (None,)])
-    keys = times.select(date_key("time").alias("day")).withColumn("month", month_key(F.col("day")))
-    assert_rows(keys, [(20241231, 202412), (19700101, 197001), (None, None)])
+    keys = times.select(date_key("time").alias("day"), Partitioning.by_month("time").value.alias("month"))
+    assert_rows(keys, [(20241231, 202412), (19700101, 197001), (None, 0)])
 
 
 def test_money_is_exact_and_an_empty_total_is_zero(spark):

@@ -1,11 +1,9 @@
 """Joins on hot and on null keys."""
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import join_null_safe, lookup, with_keys_of, without_keys_of
+from ordermart.operators.joins import join_null_safe, lookup, lookup_all, with_keys_of, without_keys_of
 from tests.support import assert_rows, frame, plan_of
 
 
@@ -40,14 +38,14 @@ def test_null_is_a_key_like_any_other(spark):
     assert_rows(without_keys_of(rows, other, ["a", "b"]), [("", 1, 3)])
 
 
-@pytest.mark.parametrize(("select", "picks_multiples"), [(with_keys_of, True), (without_keys_of, False)])
-def test_keys_too_many_to_broadcast_are_found_exactly_without_shuffling_the_table(spark, select, picks_multiples):
-    table_ids, batch_ids = range(8_000_000), range(0, 8_000_000, 5)
-
-    def keyed(ids):
-        return spark.range(ids.start, ids.stop, ids.step).select("id", F.nullif("id", F.lit(0)).alias("key"))
-
-    counts = select(keyed(table_ids), keyed(batch_ids), ["key"]).groupBy(F.col("id") % 5 == 0).count()
-    assert_rows(counts, [(picks_multiples, len(batch_ids) if picks_multiples else len(table_ids) - len(batch_ids))])
-    shuffled_rows = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(counts, "formatted"))
-    assert max(map(float, shuffled_rows)) < 1.1 * len(batch_ids)
+def test_a_key_with_many_rows_on_both_sides_is_spread_over_tasks_and_loses_no_row(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    key = F.when(F.col("id") >= 10, "hot").when(F.col("id") > 0, F.col("id").cast("string")).alias("key")
+    rows, table = spark.range(1010).select(key, "id"), spark.range(5, 12_010).select(key, F.col("id").alias("match"))
+    joined = lookup_all(rows, table, "key")
+
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1000 * 12_000 + 10
+    assert max(per_task) < sum(per_task) / 3
+    expected = [(str(n) if n else None, n, n if n >= 5 else None) for n in range(10)]
+    assert_rows(joined.where("id < 10"), expected)

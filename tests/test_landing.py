@@ -1,10 +1,11 @@
 """Reading, inspecting and writing JSON lines. The broken lines are made up for the tests."""
 
+import re
 from decimal import Decimal
 
-from ordermart.feeds import CORRUPT_RECORD, RESCUED_RECORD
+from ordermart.feeds import AS_STRINGS, CORRUPT_RECORD
 from ordermart.sources import landing
-from ordermart.sources.schemas import MAX_COLUMNS, discover_columns, infer_schema
+from ordermart.sources.schemas import discover_fields, infer_schema
 from tests.support import assert_rows, at, frame
 
 FIELDS = {"id": "string", "count": "bigint", "price": "decimal(10,2)"}
@@ -15,7 +16,7 @@ def lines(spark, texts):
 
 
 def parsed(spark, texts):
-    return landing.parse_lines(lines(spark, texts), FIELDS).drop(RESCUED_RECORD)
+    return landing.parse_lines(lines(spark, texts), FIELDS)
 
 
 def test_sound_lines_are_read_field_by_field(spark):
@@ -34,6 +35,7 @@ def test_sound_lines_are_read_field_by_field(spark):
 def test_a_value_that_does_not_fit_is_null_and_the_line_is_kept(spark):
     misfits = ['"count": "2"', '"count": 2.0', '"count": 9223372036854775808', '"count": true', '"count": [2]']
     misfits += ['"price": "1.50"', '"price": 100000000', '"price": 99999999.995', '"price": {}']
+    misfits += ['"count": {"a": 1, "a": 2}', '"price": {"a": 1, "a": 2}']
     texts = [f'{{{misfit}, "id": "stays"}}' for misfit in misfits]
     assert_rows(parsed(spark, texts), [("stays", None, None, text) for text in texts])
 
@@ -49,11 +51,13 @@ def test_blank_lines_give_no_row(spark):
     assert parsed(spark, ["", " ", " \t "]).isEmpty()
 
 
-def test_a_line_is_rescued_if_a_further_value_has_no_place(spark):
-    texts = ['{"id": "a", "line": 1.5}', '{"id": "b", "line": "text"}', '{"id": "c", "odd name": 1}']
-    rows = landing.parse_lines(lines(spark, texts), FIELDS, {"line": "double"}, rescue_unknown=True)
-    expected = [("a", 1.5, None, None), ("b", None, None, texts[1]), ("c", None, None, texts[2])]
-    assert_rows(rows.select("id", "line", CORRUPT_RECORD, RESCUED_RECORD), expected)
+def test_a_further_field_takes_any_value_and_keeps_text_apart_from_numbers(spark):
+    values = ["1.5", '"1.5"', "null", '"null"', "true", "12345678901234567890.123456789", '{"a": [1, "x"]}']
+    texts = lines(spark, [f'{{"line": {value}}}' for value in values])
+    rows = landing.parse_lines(texts, FIELDS, discover_fields(texts, FIELDS))
+    stored = rows.selectExpr("line", f"{AS_STRINGS} <=> array('line')", CORRUPT_RECORD)
+    filled = [(value.strip('"').replace(" ", ""), value[0] == '"', None) for value in values if value != "null"]
+    assert_rows(stored, [*filled, (None, False, None)])
 
 
 def test_export_loses_nothing_and_leaves_earlier_files_alone(spark, tmp_path):
@@ -67,7 +71,7 @@ def test_export_loses_nothing_and_leaves_earlier_files_alone(spark, tmp_path):
     landing.export_feed(rows, str(tmp_path))
     assert all(path.read_bytes() == content for path, content in first_files.items())
     read_back = landing.parse_lines(landing.read_lines(spark, str(tmp_path)), {"id": "string", "time": "string"})
-    assert_rows(read_back, [(text, "2024-05-06T10:00:00.000000+00:00", None, None) for text in texts] * 2)
+    assert_rows(read_back, [(text, "2024-05-06T10:00:00.000000+00:00", None) for text in texts] * 2)
 
 
 def test_types_are_inferred_from_all_values(spark):
@@ -81,21 +85,15 @@ def test_types_are_inferred_from_all_values(spark):
     assert_rows(infer_schema(lines(spark, texts)), [*expected, ("huge", "double", 1)])
 
 
-def test_a_new_column_takes_the_type_of_most_of_its_values(spark):
-    texts = ['{"id": "a", "fee": 1, "gift": true, "serial": 9007199254740993}', '{"fee": 2}', '{"fee": "free"}']
-    found = discover_columns(lines(spark, texts), ["id"])
-    assert found.columns == {"fee": "double", "gift": "boolean", "serial": "string"}
-    assert not found.has_leftovers
+def test_a_name_that_is_repeated_at_any_depth_hides_no_field(spark):
+    inferred = infer_schema(lines(spark, ['{"a": 1, "b": {"x": 1, "x": 2}, "z": 1, "z": 2}']))
+    assert_rows(inferred, [("a", "bigint", 1), ("b", "struct", 1), ("z", "bigint", 1)])
 
 
-def test_names_that_cannot_be_columns_are_left_over(spark):
-    found = discover_columns(lines(spark, ['{"ID": 1, "two words": 1, "_hidden": 1, "empty": null}']), ["id"])
-    assert found.columns == {}
-    assert found.has_leftovers
-
-
-def test_a_feed_cannot_widen_a_table_without_end(spark):
-    known = [f"old{n}" for n in range(MAX_COLUMNS - 2)]
-    found = discover_columns(lines(spark, [f'{{"new{n}": 1, "common": 1}}' for n in range(1000)]), known)
-    assert len(found.columns) == 2 and "common" in found.columns
-    assert found.has_leftovers
+def test_every_name_gets_a_column_of_its_own(spark):
+    names = ["ID", "fee", "Fee", "two words", "two-words", "_hidden", "größe", "", *(f"new{n}" for n in range(300))]
+    found = discover_fields(lines(spark, [f'{{"id": 1, "{name}": null}}' for name in names]), ["id"])
+    assert sorted(field.name for field in found) == sorted(names)
+    columns = {field.column for field in found}
+    assert len(columns) == len(names) and "fee" in columns and "id" not in columns
+    assert all(re.fullmatch("[a-z][a-z0-9_]*", column) for column in columns)

@@ -11,11 +11,13 @@ import pytest
 from ordermart.feeds import INGESTED_AT, LANDED_AT, ORDER_EVENTS, PRODUCT_CHANGES, Feed
 from ordermart.operators.changes import END_AT, START_AT, ChangeSpec
 from ordermart.operators.quality import Rule, RuleViolation, Severity
+from ordermart.plans.layout import ORDER_MONTH
 from ordermart.sources.replay import stream_in_waves
+from ordermart.sources.schemas import with_inferred_types
 from ordermart.sources.tables import AppendTable
 from ordermart.streaming import monitors
 from ordermart.streaming.ingest import ingest
-from ordermart.streaming.merge import HistoryTarget, StateTarget, merge_feed
+from ordermart.streaming.merge import STILL_OPEN, HistoryTarget, StateTarget, merge_feed
 from ordermart.streaming.rollups import MonthlyUnits, OrderStatus
 from ordermart.streaming.runs import REWRITE_SHARE_SETTING, Batch, run_available
 from tests import test_changes
@@ -25,8 +27,8 @@ RAW_EVENT_COLUMNS = ", ".join(f"{n} {kind}" for n, kind in {**ORDER_EVENTS.field
 SMALL, LARGE = 0, 10**12
 
 
-def event(item, status, day, order="o1", quantity=1):
-    return order, item, "c1", "p1", quantity, "2024-01-01", status, f"2024-01-{day:02}", at("2024-02-01")
+def event(item, status, day, order="o1", quantity=1, ordered="2024-01-01"):
+    return order, item, "c1", "p1", quantity, ordered, status, f"2024-01-{day:02}", at("2024-02-01")
 
 
 @pytest.fixture
@@ -58,7 +60,6 @@ def test_any_mix_of_small_large_and_repeated_batches_gives_the_batch_answer(spar
         new = rng.sample(changes, 80)
         merged += new
         target.merge(frame(spark, test_changes.COLUMNS, new), Batch("test", number, size))
-        assert bool(target.table.current().kept) == (number > 0 and size == SMALL)
         assert_rows(target.read(), brute_force(merged))
 
 
@@ -72,19 +73,29 @@ def test_a_stream_with_a_new_checkpoint_forgets_earlier_versions_and_deletes(spa
     assert_rows(history.read(), [("a", 1, january, "red", 1, january, None)])
 
 
-def test_a_small_batch_writes_only_its_own_keys(spark, tmp_path, send):
-    items = StateTarget(spark, str(tmp_path / "items"), ORDER_EVENTS.changes)
+def test_a_small_batch_writes_only_the_months_of_its_keys(spark, tmp_path, send):
+    items = StateTarget(spark, str(tmp_path / "items"), ORDER_EVENTS.changes, ORDER_MONTH)
     merge = partial(merge_feed, ORDER_EVENTS, target=items, checkpoint=str(tmp_path / "progress"))
-    merge(send(*(event(f"i{n}", "Placed", 1) for n in range(30_000))))
-    merge(send(event("i7", "Packed", 2)))
+    others = (event(f"i{n}", "Placed", 1) for n in range(30_000))
+    merge(send(event("alone", "Placed", 1, ordered="2023-12-01"), *others))
+    merge(send(event("alone", "Packed", 2, ordered="2023-12-01")))
     assert spark.read.parquet(str(tmp_path / "items" / items.table.current().folder)).count() == 1
-    assert_rows(items.read().groupBy("item_status").count(), [("Placed", 29_999), ("Packed", 1)])
+    assert_rows(items.read().groupBy("item_status").count(), [("Placed", 30_000), ("Packed", 1)])
+
+
+def test_a_new_version_leaves_those_that_ended_in_earlier_years_alone(spark, tmp_path):
+    changes = [("a", 1, at(f"{year}-01-01"), "red", year, "U") for year in range(2020, 2024)]
+    history = HistoryTarget(spark, str(tmp_path / "table"), test_changes.SPEC)
+    for number, batch in enumerate([changes[:-1], changes[-1:]]):
+        history.merge(frame(spark, test_changes.COLUMNS, batch), Batch("test", number, SMALL))
+    assert history.table.rewritten_since(history.table.as_of(1)) == {STILL_OPEN, 2023}
+    assert_rows(history.read(), test_changes.history_by_brute_force(changes))
 
 
 def test_followers_count_a_batch_once_that_is_refused_and_then_replayed(spark, tmp_path, configure, send):
     configure(REWRITE_SHARE_SETTING, "inf")
     units, orders = MonthlyUnits(spark, str(tmp_path / "units")), OrderStatus(spark, str(tmp_path / "orders"))
-    items = StateTarget(spark, str(tmp_path / "items"), ORDER_EVENTS.changes, [units, orders])
+    items = StateTarget(spark, str(tmp_path / "items"), ORDER_EVENTS.changes, ORDER_MONTH, [units, orders])
     merge = partial(merge_feed, ORDER_EVENTS, target=items, checkpoint=str(tmp_path / "progress"))
 
     def statuses():
@@ -147,7 +158,7 @@ def test_ingestion_reads_each_file_once_however_old_it_looks(spark, tmp_path):
     forget_last_commit(tmp_path / "progress")
     run()
 
-    stamped = bronze.read().dropna(subset=INGESTED_AT)
+    stamped = with_inferred_types(bronze.read(), bronze.schema()).dropna(subset=INGESTED_AT)
     assert_rows(stamped.select("product_id", "discontinued"), [("p1", None), ("p1", None), ("p2", True), ("p3", None)])
     assert bronze.current().origin["batch"] == 2
 

@@ -9,11 +9,12 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ordermart.operators.quality import Rule, RuleViolation, Severity
-from ordermart.plans.restatement import restate
-from ordermart.sources.tables import AppendTable, KeyedTable, PartitionedTable, Table
+from ordermart.plans.restatement import compare_versions, find_keys, restate
+from ordermart.sources.tables import AppendTable, PartitionedTable, Partitioning, Table
 from tests.support import assert_rows, frame
 
 RULES = (Rule("positive", "n > 0", Severity.FAIL), Rule("small", "n < 10", Severity.WARN))
+BY_VALUE = Partitioning("_value", "n")
 
 
 def numbers(spark, *rows):
@@ -65,51 +66,49 @@ def test_appends_add_rows_and_columns_and_a_refused_one_stays_unseen(spark, tmp_
     assert [Path(path).name.split("-")[0] for path in table.obsolete_paths()] == ["_staging"]
 
 
-def test_upserts_behave_like_a_dictionary(spark, tmp_path):
+def test_restating_behaves_like_a_dictionary(spark, tmp_path):
     rng, expected = random.Random(0), dict.fromkeys([None, *range(10)], -1)
-    table = KeyedTable(spark, str(tmp_path), ["id"], max_patches=2)
-    table.upsert(numbers(spark, *expected.items()))
+    table = PartitionedTable(spark, str(tmp_path), BY_VALUE)
+    table.replace(numbers(spark, *expected.items()))
     for step in range(5):
         removed, put = (rng.sample([None, *range(-3, 6)], 4) for _ in range(2))
         expected = {key: n for key, n in expected.items() if key not in removed} | dict.fromkeys(put, step)
-        removals = numbers(spark, *((key, None) for key in removed))
-        table.upsert(numbers(spark, *((key, step) for key in put)), {"step": step}, remove=removals)
+        before = find_keys(table, frame(spark, "id int", [(key,) for key in removed + put]))
+        restate(table, before, numbers(spark, *((key, step) for key in put)), ["id"], {"step": step})
 
-    assert len(table.current().folders) == 3
     for path in table.obsolete_paths():
         shutil.rmtree(path)
     assert_rows(table.read(), expected.items())
-    table.compact()
-    assert_rows(spark.read.parquet(table.data_path()), expected.items())
     assert table.comes_from({"step": 4})
 
 
-def test_an_upsert_checks_its_rows_but_not_its_removals(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"], RULES)
+def test_restating_checks_its_rows_and_may_add_columns(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), BY_VALUE, RULES)
     table.replace(numbers(spark, (1, 1), (2, 2)))
     with pytest.raises(RuleViolation):
-        table.upsert(numbers(spark, (1, -1)))
-    table.upsert(numbers(spark, (3, 3)).withColumn("note", F.lit("new")), remove=numbers(spark, (2, -2)))
+        restate(table, numbers(spark, (1, 1)), numbers(spark, (1, -1)), ["id"])
+    restate(table, numbers(spark, (2, 2)), numbers(spark, (3, 3)).withColumn("note", F.lit("new")), ["id"])
     assert_rows(table.read(), [(1, 1, None), (3, 3, "new")])
 
 
 def test_restating_rewrites_only_the_partitions_that_differ(spark, tmp_path):
     columns = "id string, month int, n int"
-    table = PartitionedTable(spark, str(tmp_path), F.col("month"))
+    table = PartitionedTable(spark, str(tmp_path), Partitioning("_month", "month"))
     untouched = [("quiet", 1, 1), ("neighbour", 2, 1)]
     old = [("same", 1, None), ("emptied", 2, 1), ("doubled", 3, 1), ("moved", 4, 1), ("undated", None, 1)]
     new = [("same", 1, None), ("emptied", 2, None), *[("doubled", 3, 1)] * 2, ("moved", 5, 1), ("undated", None, 2)]
     table.replace(frame(spark, columns, untouched + old))
-    folders = table.partitions()
+    folders, rows = table.partitions(), frame(spark, columns, new)
 
-    report = restate(table, frame(spark, columns, new), ["id"])
+    restate(table, find_keys(table, rows.select("id")), rows, ["id"])
 
-    changed = [(2, 2, 2, 1, 1), (3, 1, 2, 1, 0), (4, 1, 0, 0, 1), (5, 0, 1, 1, 0), (None, 1, 1, 1, 1)]
+    changed = [(2, 2, 2, 1, 1), (3, 1, 2, 1, 0), (4, 1, 0, 0, 1), (5, 0, 1, 1, 0), (0, 1, 1, 1, 1)]
+    report = compare_versions(table.as_of(1), table)
     assert_rows(report, [(1, 2, 2, 0, 0, False), *((*counts, True) for counts in changed)])
     assert_rows(table.read(), untouched + new)
     assert {month for month, folder in table.partitions().items() if folder == folders.get(month)} == {1}
     assert 4 not in table.partitions()
 
     version = table.current()
-    assert restate(table, frame(spark, columns, new), ["id"]).where("rewritten").isEmpty()
+    restate(table, find_keys(table, rows.select("id")), rows, ["id"])
     assert table.current() == version

@@ -5,18 +5,29 @@ and two new fields, one of them named like a column of gold.
 """
 
 import json
-from datetime import date
+import re
+import shutil
+from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from ordermart.feeds import ORDER_EVENTS
+from ordermart.analytics.best_sellers import top_product_sql
+from ordermart.cli import main
+from ordermart.feeds import FEEDS, ORDER_EVENTS
+from ordermart.functions.times import first_of_month
 from ordermart.operators.changes import END_AT, START_AT
 from ordermart.operators.quality import Rule, RuleViolation, Severity
-from ordermart.plans.warehouse import MONTHLY_SALES, Warehouse
+from ordermart.plans.layout import MONTHLY_SALES
+from ordermart.plans.mart import open_mart
+from ordermart.plans.warehouse import Warehouse
 from ordermart.queries import audits, customers, sales
+from ordermart.sources.archive import read_feed
+from ordermart.streaming.runs import REWRITE_SHARE_SETTING
 from tests.support import assert_rows, at, plan_of, rows_of, signed_xxh64
+from tests.test_streaming import forget_last_commit
 
 TODAY = date(2024, 2, 15)
 
@@ -182,12 +193,31 @@ def test_every_bronze_row_is_accounted_for(spark, shop):
     assert_rows(audits.reconcile_layers(spark, shop.root), expected)
 
 
-def test_a_report_on_one_month_pushes_it_down_to_the_fact_files(spark, shop, configure):
+def test_a_report_on_one_month_opens_only_that_months_facts(spark, shop, configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
-    plan = plan_of(sales.top_product_last_month(spark, shop.root, TODAY))
-    assert "GreaterThanOrEqual(order_date_key,20240101)" in plan
-    assert "EqualTo(item_status,Delivered)" in plan
-    assert "order_item_id" not in plan
+    report = sales.top_product_last_month(spark, shop.root, TODAY)
+    assert {Path(path).parent.name for path in report.inputFiles() if "gold_fact" in path} == {"_part=202401"}
+    assert "EqualTo(item_status,Delivered)" in plan_of(report)
+    assert "order_item_id" not in plan_of(report)
+
+
+def test_the_best_seller_can_be_asked_for_in_sql_with_a_partition_filter(spark, shop):
+    session = spark.newSession()
+    session.sql("USE shop")
+    answer = session.sql(top_product_sql(TODAY))
+    assert re.search(r"PartitionFilters: \[.*_order_month#\d+ = 202401", plan_of(answer))
+    assert_rows(answer, [("P2", None, None, 5)])
+
+
+def test_a_warehouse_takes_the_real_date_as_today(spark, tmp_path):
+    last_month = first_of_month(datetime.now(UTC).date(), -1).isoformat()
+    warehouse = Warehouse(spark.newSession(), str(tmp_path / "mart"), str(tmp_path / "landing"), "live")
+    sale = order("O9-P1", "C1", 1, "01-10", "Delivered", None, order_date=last_month)
+    land(warehouse, "all", [*FIRST_LANDING, sale])
+    warehouse.refresh()
+    warehouse.spark.sql("USE live")
+    for answer in (sales.top_product_last_month(spark, warehouse.root), warehouse.spark.sql(top_product_sql())):
+        assert_rows(answer, [("P1", None, None, 1)])
 
 
 def test_a_run_without_new_files_writes_nothing(shop):
@@ -198,7 +228,7 @@ def test_a_run_without_new_files_writes_nothing(shop):
 
 def test_the_quality_log_has_every_rule_of_every_run(shop):
     log = shop.quality_log.read()
-    assert log.dropna().count() == 2 * 14
+    assert log.dropna().count() == 2 * 16
     broken = log.where("failed_rows > 0").select("dataset", "rule_name", "severity", "checked_rows", "failed_rows")
     expected = [
         ("order_events", "valid_quantity", "drop", 6, 1),
@@ -209,34 +239,62 @@ def test_the_quality_log_has_every_rule_of_every_run(shop):
     assert_rows(broken, expected)
 
 
-def test_analysts_see_the_old_tables_until_a_stopped_or_refused_run_is_completed(spark, tmp_path):
+@pytest.mark.parametrize("rewrite_share", ["0", "inf"], ids=["large batch", "small batch"])
+def test_readers_see_the_old_tables_until_a_stopped_or_refused_run_is_completed(
+    spark, tmp_path, configure, rewrite_share
+):
     def stop(feed, *_):
         if feed is ORDER_EVENTS:
             raise InterruptedError
 
-    warehouse = after_first_run(spark, tmp_path, "stopped")
+    def assert_first_run_is_seen(reader):
+        for path in Warehouse(spark, warehouse.root).obsolete_paths():
+            shutil.rmtree(urlparse(path).path)
+        counts = "SELECT count(*) FROM silver_order_items UNION ALL SELECT count(*) FROM gold_fact_order_items"
+        for name in (namespace, f"{namespace}_{reader}"):
+            answer = str(tmp_path / reader / name)
+            main(["sql", warehouse.root, "--namespace", name, counts, "--save", answer])
+            assert_rows(spark.read.parquet(answer), [(5,), (5,)])
+            assert_rows(published_sales(spark, name), FIRST_SALES)
+        spark.sql("USE default")
+        mart = open_mart(spark, warehouse.root)
+        assert [rows.count() for rows in (mart.raw(ORDER_EVENTS), mart.items, mart.facts)] == [6, 5, 5]
+
+    configure(REWRITE_SHARE_SETTING, rewrite_share)
+    namespace = f"stopped_{rewrite_share}"
+    warehouse = after_first_run(spark, tmp_path, namespace)
     with pytest.raises(InterruptedError):
         warehouse.refresh(on_merged=stop)
-    assert spark.table("stopped.silver_order_items").count() == 5
+    assert_first_run_is_seen("after_stop")
 
     warehouse.tables[MONTHLY_SALES].rules = [Rule("big_sellers_only", "total_units_sold > 1", Severity.FAIL)]
     with pytest.raises(RuleViolation, match="big_sellers_only"):
         warehouse.refresh()
-    assert spark.table("stopped.gold_fact_order_items").count() == 5
-    first_facts = f"{warehouse.root}/tables/gold_fact_order_items/v000000001"
-    assert first_facts not in warehouse.obsolete_paths()
-    assert_rows(published_sales(spark, "stopped"), FIRST_SALES)
-
-    Warehouse(spark, warehouse.root, warehouse.landing, "stopped").refresh()
-    assert_rows(published_sales(spark, "stopped"), FINAL_SALES)
-    assert spark.table("stopped.bronze_order_events").count() == 11
-    assert first_facts in warehouse.obsolete_paths()
+    assert_first_run_is_seen("after_refusal")
+
+    Warehouse(spark, warehouse.root, warehouse.landing, namespace).refresh()
+    assert_rows(published_sales(spark, namespace), FINAL_SALES)
+    assert spark.table(f"{namespace}.bronze_order_events").count() == 11
+    assert f"{warehouse.root}/tables/gold_fact_order_items/v000000001" in warehouse.obsolete_paths()
     checks = warehouse.quality_log.read().where("rule_name = 'valid_quantity'")
     assert_rows(checks.select("checked_rows"), [(6,), (5,)])
     refusals = warehouse.quality_log.read().where("severity = 'fail' AND failed_rows > 0")
     assert_rows(refusals.select("rule_name", "failed_rows"), [("big_sellers_only", 1)])
 
 
+def test_a_backfill_that_is_repeated_or_interrupts_ingestion_doubles_no_row(spark, tmp_path, archive):
+    warehouse = Warehouse(spark, str(tmp_path / "mart"), str(tmp_path / "landing"))
+    land(warehouse, "first", FIRST_LANDING)
+    warehouse.ingest(ORDER_EVENTS)
+    forget_last_commit(tmp_path / "mart/progress/ingest/order_events")
+
+    archived = {feed: read_feed(spark, archive, feed) for feed in FEEDS}
+    warehouse.backfill("old", {ORDER_EVENTS: archived[ORDER_EVENTS]})
+    warehouse.ingest(ORDER_EVENTS)
+    Warehouse(spark, warehouse.root).backfill("old", archived)
+    assert [warehouse.bronze[feed].read().count() - archived[feed].count() for feed in FEEDS] == [6, 0, 0]
+
+
 def test_a_full_refresh_repairs_silver_from_bronze_and_leaves_bronze_alone(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "mart"), str(tmp_path / "landing"), "repaired")
     land(warehouse, "all", FIRST_LANDING + SECOND_LANDING)
