@@ -90,13 +90,12 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = 200_00
     terms and as many exceptions, ties going by their text. Terms are words and stems that occur in far more toxic
     documents than chance explains. Exceptions are pairs of words around a match that occur in clean ones.
 
-    Labels with a null id or value are ignored, and an id with both labels is toxic. Repeated documents count each
-    time. Without examples of both kinds, the lexicon is empty. Other columns are ignored.
+    Labels with a null id or value are ignored, and an id with both labels is toxic. Equal texts count once, or
+    every rare word of a much-copied one would look toxic. Without examples of both kinds, the lexicon is empty. Other
+    columns are ignored.
     """
-    marked = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
-    sample = F.broadcast(marked.orderBy(F.xxhash64("doc_id")).limit(max_examples))
     texts = docs.select("doc_id", text_of().cast("binary").alias("text"))
-    examples = materialize(texts.join(sample, "doc_id").drop("doc_id"))
+    examples = materialize(texts.join(F.broadcast(_sample(labels, max_examples)), "doc_id").drop("doc_id").distinct())
 
     toxic, clean = F.col("toxic"), F.col("clean")
     terms = materialize(_documents_per_term(examples, Lexicon({}), _Matcher.words_and_stems))
@@ -111,7 +110,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = 200_00
     weight = F.log((toxic / rate + _PRIOR_DOCUMENTS) / (clean / (1 - rate) + _PRIOR_DOCUMENTS))
     evidence = 2 * (surprise(toxic, rate) + surprise(clean, 1 - rate))
     telling = terms.where((weight >= _MIN_WEIGHT) & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "term")
-    lexicon = Lexicon(dict(telling.limit(max_terms).select("term", weight).collect()))
+    # A term that clean texts use as well counts for less.
+    lexicon = Lexicon(dict(telling.limit(max_terms).select("term", weight * toxic / (toxic + clean)).collect()))
 
     phrases = _documents_per_term(examples, lexicon, _Matcher.phrases_around_matches)
     harmless = phrases.where((clean >= _MIN_EXCEPTION_DOCUMENTS) & (weight <= 0)).orderBy(clean.desc(), "term")
@@ -195,6 +195,13 @@ def _measure(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa
         yield pa.record_batch({CARRIED: batch[CARRIED], "n_matches": counts, "density": densities})
 
 
+def _sample(labels: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` ids with their label. They are thinned first, so that few more than that meet to be cut off."""
+    usable, draw = labels.where(F.col("toxic").isin(0, 1)), F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) / 2**53
+    drawn = usable.where(draw * usable.count() < size).groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
+    return drawn.orderBy(draw).limit(size)
+
+
 def _documents_per_term(
     examples: DataFrame, lexicon: Lexicon, terms_of: Callable[[_Matcher, str], Iterable[str]]
 ) -> DataFrame:
