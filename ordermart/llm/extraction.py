@@ -28,9 +28,9 @@ def extract_main_text(pages: DataFrame, min_run: int = 8, group_bytes: int = 2 *
 
     The token streams of a host's pages are concatenated and suffix-sorted, which shows on how many distinct pages
     each run of ``min_run`` tokens occurs. A block of text is boilerplate if it is covered by runs that most pages
-    have, or by any repeated runs while its slot in the host's layout is mostly filled with such, as by rotating
-    adverts. Markup then settles what repetition cannot: blocks that it calls menus, comments and the like go too, as
-    does all text outside of a marked article. The unique runs that remain are joined by single spaces.
+    have, or if repeated runs mostly fill its slot in the host's layout, as rotating adverts do. Markup then settles
+    what repetition cannot: blocks that it shows to be menus, comments and the like go too, as does all text outside
+    of a marked article. The unique runs that remain are joined by single spaces.
 
     A host with more than ``group_bytes`` of markup is dealt at random into groups of that size, each of which shows
     its template just as well. Every page is read whole and is in one group.
@@ -95,9 +95,11 @@ def _boilerplate(pages: list[list[tuple[int, int, str]]], min_run: int) -> np.nd
     repeated = covered_by_runs_on(2)
     slot_share = (np.bincount(slot_of, sizes * repeated) / np.bincount(slot_of, sizes))[slot_of]
     slot_pages = _distinct_pages(slot_of, page_of)
+    # The slot with the most unique text holds the articles. In any other, even what is seen once may be an advert.
+    suspect = repeated | (slot_of != np.bincount(slot_of, sizes * ~repeated).argmax())
 
     def proven(min_pages: int, share: float) -> np.ndarray:
-        rotating = repeated & (slot_share > share) & (slot_pages >= min_pages)
+        rotating = suspect & (slot_share > share) & (slot_pages >= min_pages)
         return rotating | covered_by_runs_on(max(min_pages, share * len(pages)))
 
     marked = np.array(zones) > UNMARKED

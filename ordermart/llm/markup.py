@@ -22,8 +22,10 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NUMBERED_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 # A class such as "has-sidebar" describes what stands beside the element.
-_LABEL_WORD = re.compile(r"\b(?:has|no|with)[-_]\S*|([a-z]+)")
+_LABEL_WORD = re.compile(r"\b(?:has|no|with)[-_]\S*|(?<![a-z0-9])([a-z]+)\d?(?![a-z0-9])")
 
+# Outside of an article, a block with more than this share of its text in links is a menu.
+_MENU_LINK_SHARE = 0.6
 # Elements that do not end a block, that have no end tag, and that the next of their kind ends.
 _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup "
@@ -42,13 +44,16 @@ _FURNITURE_WORDS = frozenset(
 
 def text_blocks(page: str) -> list[tuple[int, int, str]]:
     """Each block's zone, slot and text, in page order. A slot is a hash of the elements and classes around it."""
-    blocks, pieces = [], []
-    elements, open_names = [("", UNMARKED, 0)], Counter()
+    blocks, pieces, linked = [], [], []
+    elements, open_names, in_link = [("", UNMARKED, 0)], Counter(), False
 
     def end_block() -> None:
-        if pieces and (words := "".join(pieces).encode().split()):
-            blocks.append((*elements[-1][1:], b" ".join(words).decode()))
+        if pieces and (text := b" ".join("".join(pieces).encode().split()).decode()):
+            _, zone, slot = elements[-1]
+            is_menu = zone != ARTICLE and sum(len(piece.strip()) for piece in linked) > _MENU_LINK_SHARE * len(text)
+            blocks.append((FURNITURE if is_menu else zone, slot, text))
         pieces.clear()
+        linked.clear()
 
     def close(name: str) -> None:
         end_block()
@@ -57,31 +62,39 @@ def text_blocks(page: str) -> list[tuple[int, int, str]]:
             closed = elements.pop()[0]
             open_names[closed] -= 1
 
+    def enter(name: str, attributes: str) -> None:
+        if name not in _VOID and not attributes.endswith("/"):
+            end_block()
+            elements.append((name, *_place(name, attributes, *elements[-1][1:])))
+            open_names[name] += 1
+
     parts = [*_MARKUP.split(page), None, None, None, None]
     for text, is_end, name, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5], strict=True):
         if text:
             pieces.append(html.unescape(_NUMBERED_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            if in_link:
+                linked.append(pieces[-1])
         if not name:
             continue
         name = name.lower()
+        in_link = not is_end if name == "a" else in_link and name in _INLINE
         if name == "br":
             pieces.append(" ")
-        elif name in _INLINE:
-            continue
         elif is_end:
-            close(name)
-        else:
+            if name not in _INLINE or open_names[name]:
+                close(name)
+        elif name not in _INLINE:
             close("p")
             if name in _ENDED_BY_NEXT and elements[-1][0] == name:
                 close(name)
-            if name not in _VOID and not attributes.endswith("/"):
-                elements.append((name, *_enter(name, attributes, *elements[-1][1:])))
-                open_names[name] += 1
+            enter(name, attributes)
+        elif attributes and _place(name, attributes, ARTICLE, 0)[0] == FURNITURE:
+            enter(name, attributes)
     end_block()
     return blocks
 
 
-def _enter(name: str, attributes: str, zone: int, slot: int) -> tuple[int, int]:
+def _place(name: str, attributes: str, zone: int, slot: int) -> tuple[int, int]:
     """The zone and slot of an element, given those of its parent."""
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     slot = zlib.crc32(f"{name}.{values.get('class', '')}".encode(), slot)

@@ -58,14 +58,20 @@ def test_what_one_host_repeats_is_kept_on_another(spark):
 def test_markup_settles_a_page_that_has_no_neighbours(spark):
     page = """<!DOCTYPE html><html><head><title>Tab</title><style>p{}</style><script>x = "</p><p>";</script></head>
         <body class="sidebar"><header>Site</header><nav><ul><li>Home<li>About</ul></nav><!-- <p>hidden</p> -->
-        <div id="cookie-notice">We bake.</div><div class="page has-sidebar"><ARTICLE><header><h1>Fish &amp; chips</h1>
-        </header><p title="a > b">Un<b>break</b>able,<br>1 < 2 &lt;i&gt;\t&#x1F600;<p hidden>Not this
+        <div id="cookie-notice">We bake.</div><div class="x9ad3 has-sidebar"><ARTICLE><header><h1>Fish &amp; chips</h1>
+        </header><p title="a > b">Un<b>break</b>able,<br>1 < 2 &lt;i&gt;\t&#x1F600;<span hidden>Nor</span><p hidden>this
         <div class="ad">Buy</div><form><p>Sign up</form><table><tr><td>left<td>right</table>
         <section class="comments"><article>First!</article></section></article><aside>More</aside><p>Stray</div>
         <footer>&copy; Nobody"""
     assert texts_of(spark, [page]) == ["Fish & chips Unbreakable, 1 < 2 <i> \U0001f600 left right"]
 
 
+def test_a_block_of_links_is_a_menu_unless_it_stands_in_the_article(spark):
+    links = "<p><a href=/a>Front page</a> | <a href=/b>Archive</a></p><p>See <a href=/c>this</a> for more."
+    assert texts_of(spark, [links]) == ["See this for more."]
+    assert texts_of(spark, [f"<article>{links}"]) == ["Front page | Archive See this for more."]
+
+
 @pytest.mark.parametrize("piece", BROKEN, ids=lambda piece: piece[:9])
 def test_broken_markup_is_read_in_linear_time(piece):
     assert text_blocks("<p>start</p>" + piece * (300_000 // len(piece)))[0][2] == "start"
