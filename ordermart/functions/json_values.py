@@ -2,12 +2,13 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_line(line: Column, schema: str) -> Column:
-    """Parse a line into the form that ``whole_object`` takes. ``schema`` is a struct or map type.
+def parse_line(line: Column, schema: StructType | MapType) -> Column:
+    """Parse a line into the form that ``whole_object`` takes.
 
     Spark stops reading at the end of the first value and would accept a line with text after its object.
     Set inside an array, before a closing null, the line parses only if it is well formed to its end. A line
@@ -18,7 +19,7 @@ def parse_line(line: Column, schema: str) -> Column:
         return F.concat(F.lit("["), line, F.lit(f",{further_elements}]"))
 
     leaves_array_open = ~line.contains("]") | (F.json_array_length(in_array("null,null")) == 3)
-    return F.from_json(F.when(leaves_array_open, in_array("null")), f"array<{schema}>", _STANDARD_JSON)
+    return F.from_json(F.when(leaves_array_open, in_array("null")), ArrayType(schema), _STANDARD_JSON)
 
 
 def whole_object(parsed: Column) -> Column:

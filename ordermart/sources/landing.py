@@ -6,6 +6,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from ordermart.feeds import AS_STRINGS, CORRUPT_RECORD
 from ordermart.functions.json_values import parse_line, strict_cast, whole_object
@@ -31,21 +32,22 @@ def parse_lines(lines: DataFrame, declared: Mapping[str, str], added: Sequence[N
     A declared value that does not fit its type becomes null and the other fields stay. ``CORRUPT_RECORD`` keeps the
     line in that case, and if it is not one JSON object. Added fields take any value.
     """
-    as_parsed = ", ".join(f"`{name}`: {'string' if kind == 'string' else 'variant'}" for name, kind in declared.items())
-    line, record, others = F.col("_line"), F.col("_record"), F.col("_others")
-    parsed = {"_record": parse_line(line, f"struct<{as_parsed}>"), "_others": parse_line(line, "map<string, variant>")}
-    values = {n: record[n] if kind == "string" else strict_cast(record[n], kind) for n, kind in declared.items()}
-    values |= {field.column: F.try_element_at(others, F.lit(field.name)) for field in added}
-
-    typed = [name for name, kind in declared.items() if kind != "string"]
+    parts = {name: StringType() if kind == "string" else VariantType() for name, kind in declared.items()}
+    parts |= {field.name: VariantType() for field in added}
+    columns = [*declared, *(field.column for field in added)]
+    # The cast renames by position, since Spark cannot pick one of two fields whose names differ only in case.
+    as_sent, as_columns = (StructType(list(map(StructField, names, parts.values()))) for names in (parts, columns))
+    line, record = F.col("_line"), F.col("_record")
+
+    typed = {name: strict_cast(record[name], kind) for name, kind in declared.items() if kind != "string"}
     misfits = (F.col(name).isNull() & record[name].isNotNull() & ~F.is_variant_null(record[name]) for name in typed)
     corrupt = F.when(reduce(or_, misfits, record.isNull()), line).alias(CORRUPT_RECORD)
     return (
         lines.select(F.col("line").alias("_line"))
         .where(line.rlike(r"[^ \t\r]"))
-        .withColumns(parsed)
-        .withColumns({name: whole_object(F.col(name)) for name in parsed})
-        .withColumns(values)
+        .select(line, parse_line(line, as_sent).alias("_parsed"))
+        .select(line, whole_object(F.col("_parsed")).cast(as_columns).alias("_record"))
+        .select(line, record, *(typed.get(name, record[name]).alias(name) for name in columns))
         .select(*declared, *_as_stored(added), corrupt)
     )
 

@@ -97,13 +97,13 @@ def discover_fields(lines: DataFrame, declared: Collection[str], known: Sequence
 
 
 def _entries(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ``key`` and ``value`` of each field of each whole object. Of a repeated name, the first counts."""
+    """The ``key`` and ``value`` of each field of each whole object. Of a repeated name, the last counts."""
     record = whole_object(F.col("parsed"))
-    first_of_its_name = F.filter(
-        F.map_entries(record), lambda entry, index: F.array_position("names", entry.key) == index + 1
+    last_of_its_name = F.filter(
+        F.reverse(F.map_entries(record)), lambda entry, index: F.array_position("names", entry.key) == index + 1
     )
-    parsed = lines.select(*by, parse_line(F.col("line"), "map<string, variant>").alias("parsed"))
-    return parsed.withColumn("names", F.map_keys(record)).select(*by, F.inline(first_of_its_name))
+    parsed = lines.select(*by, parse_line(F.col("line"), T.MapType(T.StringType(), T.VariantType())).alias("parsed"))
+    return parsed.withColumn("names", F.reverse(F.map_keys(record))).select(*by, F.inline(last_of_its_name))
 
 
 def _column_name(name: str, declared: Collection[str]) -> str:

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from ordermart.feeds import AS_STRINGS, CORRUPT_RECORD
 from ordermart.sources import landing
-from ordermart.sources.schemas import discover_fields, infer_schema
+from ordermart.sources.schemas import discover_fields, infer_schema, with_inferred_types
 from tests.support import assert_rows, at, frame
 
 FIELDS = {"id": "string", "count": "bigint", "price": "decimal(10,2)"}
@@ -90,6 +90,12 @@ def test_a_name_that_is_repeated_at_any_depth_hides_no_field(spark):
     assert_rows(inferred, [("a", "bigint", 1), ("b", "struct", 1), ("z", "bigint", 1)])
 
 
+def test_the_value_that_is_stored_of_a_repeated_name_is_the_one_that_gives_its_type(spark):
+    texts = lines(spark, ['{"z": "text", "z": 2, "_corrupt_record": 1}'])
+    rows = landing.parse_lines(texts, FIELDS, discover_fields(texts, FIELDS))
+    assert_rows(with_inferred_types(rows, rows.schema).select("z", CORRUPT_RECORD), [(2, None)])
+
+
 def test_every_name_gets_a_column_of_its_own(spark):
     names = ["ID", "fee", "Fee", "two words", "two-words", "_hidden", "größe", "", *(f"new{n}" for n in range(300))]
     found = discover_fields(lines(spark, [f'{{"id": 1, "{name}": null}}' for name in names]), ["id"])
