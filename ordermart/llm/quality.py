@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.llm import robust
-from ordermart.llm.columns import CARRIED, WORD, let, pack, text_of, unpack
+from ordermart.llm.columns import CARRIED, WORD, pack, text_of, unpack
 from ordermart.operators.joins import lookup
 from ordermart.session import materialize
 
@@ -87,26 +87,26 @@ def _with_statistics(rows: DataFrame) -> DataFrame:
         **{name: F.regexp_count("text", F.lit(pattern)) for name, pattern in _CHARACTER_COUNTS.items()},
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _repeated_words(F.col("words")),
+        "n_repeat_words": _repeated_words(F.col("windows")),
     }
     statistics = {name: count.cast("long") for name, count in counts.items()}
-    return rows.withColumns(parts).withColumns(statistics).drop("text", *parts)
+    split = rows.withColumns(parts).withColumn("windows", _sorted_windows(F.col("words")))
+    return split.withColumns(statistics).drop("text", "windows", *parts)
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice. Sorting brings equal windows together."""
+def _sorted_windows(words: Column) -> Column:
+    """Each ``phrase`` of three words with its ``start``, equal ones together. Without a lambda, it is all compiled."""
+    count = F.greatest(F.size(words) - 2, F.lit(1))
+    phrases = F.arrays_zip(*(F.slice(words, first, count) for first in (1, 2, 3)))
+    return F.sort_array(F.arrays_zip(phrases.alias("phrase"), F.sequence(F.lit(1), count).alias("start")))
 
-    def window(word: Column, start: Column) -> Column:
-        phrase = F.concat_ws(" ", word, words[start + 1], words[start + 2])
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
 
-    def count(windows: Column) -> Column:
-        def places(index: Column) -> Column:
-            return F.array(*(windows[index - back].start + step for back in (0, 1) for step in range(3)))
+def _repeated_words(windows: Column) -> Column:
+    """How many words lie in a window that equals its neighbour."""
 
-        later = F.sequence(F.lit(1), F.size(windows) - 1)
-        repeats = F.filter(later, lambda index: windows[index].phrase == windows[index - 1].phrase)
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, places))))
+    def places(index: Column) -> Column:
+        return F.array(*(windows[index - back].start + step for back in (0, 1) for step in range(3)))
 
-    windows = F.transform(F.slice(words, 1, F.size(words) - 2), window)
-    return F.when(F.size(words) > 3, let(F.sort_array(windows), count)).otherwise(0)
+    later = F.sequence(F.lit(1), F.size(windows) - 1)
+    repeats = F.filter(later, lambda index: windows[index].phrase == windows[index - 1].phrase)
+    return F.when(F.size(windows) > 1, F.size(F.array_distinct(F.flatten(F.transform(repeats, places))))).otherwise(0)
