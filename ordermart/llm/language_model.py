@@ -7,6 +7,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from ordermart.session import materialize
 
 # The end token is counted as the empty word.
 _END = b""
+_LEVELS_PER_DOUBLING = 16
 # The weights travel in this many pieces, which are averaged in different tasks.
 _PIECES = 256
 _PIECE = "piece long, tokens long, weights binary"
@@ -51,16 +53,16 @@ def train_language_model(
 ) -> LanguageModel:
     """Count all tokens of every ``text``, and fit the model in one pass over them.
 
-    The ``vocabulary_size`` most frequent words are predicted from their context. The others are predicted as one
-    class, within which their counts decide. The weights have 2 to the ``hash_bits`` rows, 8 bits at least. These two
-    parameters bound all that is broadcast; the counts stay a table.
+    The most frequent words, ``vocabulary_size`` at most, are predicted from their context. The others are predicted as
+    one class, within which their counts decide. The weights have 2 to the ``hash_bits`` rows, 8 bits at least. These
+    two parameters bound all that is broadcast; the counts stay a table.
 
     The texts are dealt into ``updates`` parts. For each, tasks descend the gradient from the same weights over about
     ``tokens_per_task`` tokens, and their results are averaged. The weights therefore depend on how the input is
     partitioned, though not on chance.
 
     Null and empty texts add an end token, long ones all their tokens, and repeated rows count each time. Words of
-    equal count go by their bytes. An empty table gives a model that knows no word. Other columns are ignored.
+    equal count fare alike. An empty table gives a model that knows no word. Other columns are ignored.
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select(text_of().cast("binary").alias("text"))
@@ -69,7 +71,7 @@ def train_language_model(
     ends = F.sum(F.when(F.col("word") == _END, F.col("count")))
     tokens, distinct, n_ends = (value or 0 for value in counts.agg(F.sum("count"), F.count("*"), ends).first())
 
-    frequent = counts.where(F.col("word") != _END).orderBy(F.desc("count"), "word").limit(vocabulary_size).toArrow()
+    frequent = _most_frequent(counts.where(F.col("word") != _END), vocabulary_size)
     masses = np.append(n_ends, frequent["count"].to_numpy()) + 1
     masses = np.append(masses, max(tokens + distinct + 1 - masses.sum(), 1))
     words = frequent["word"].combine_chunks().cast(pa.large_binary())
@@ -120,6 +122,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": [_END], "count": [len(batch)]})
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """All words from the lowest count on that leaves at most ``limit``. A histogram finds it, so nothing is sorted."""
+    level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
+    histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(words for _, words in histogram)
+    too_low = next((row[0] for row, total in zip(histogram, totals, strict=True) if total > limit), -1)
+    return counts.where(level > too_low).toArrow().sort_by("word")
+
+
 def _encode(batch: pa.RecordBatch, known: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The symbols of a batch's tokens, where each text starts among them, and the words that are not ``known``."""
     words, bounds = split_words(batch["text"].to_pylist())
