@@ -17,10 +17,12 @@ from ordermart.operators.graphs import connected_components
 from ordermart.operators.joins import lookup
 from ordermart.session import materialize
 
-# Up to this many digests, about 40 MB in memory, are broadcast to pick their texts without shuffling the corpus.
-_MAX_BROADCAST_DIGESTS = 500_000
+# Up to this many rows of keys, about 40 MB in memory, are broadcast, which spares the texts a shuffle.
+_MAX_BROADCAST_KEYS = 500_000
 # A text weighs this much more than its bytes, which also bounds the number of texts in a block.
 _TEXT_OVERHEAD = 1024
+# One node in so many joins a second block, so that copies are united across the blocks of a neighbourhood.
+_NODES_PER_BRIDGE = 16
 
 
 @dataclass(frozen=True)
@@ -47,9 +49,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     A component is all documents reachable over links, and is named by its smallest id. Exactly one row of it is kept.
 
     Equal texts are one node. All buckets with the same smallest node form that node's neighbourhood, so every pair
-    that shares a bucket meets in one, though no pair is ever listed. Neighbourhoods are compared in blocks of bounded
-    size. One of several blocks then has a second pass, in which its largest component, however large, is compared
-    only with the nodes left outside.
+    that shares a bucket meets in one, though no pair is ever listed. Texts are compared in blocks of bounded size. A
+    first pass takes each node to just one neighbourhood, which unites nearly all copies. A second settles those that
+    still hold several components: the largest, however large, is compared only with the nodes outside it.
 
     A text shorter than a shingle is one shingle. Null and wordless texts have none and are each a component of their
     own; long ones are compared whole. Of rows with the same id and text only one is kept, unless they have no words.
@@ -62,13 +64,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     nodes = materialize(signed.where("n_shingles > 0").groupBy("digest", "weight").agg(F.min("row").alias("node")))
 
     members = materialize(lookup(_neighbourhoods(signed, nodes), nodes.drop("digest"), ["node"], "inner"))
-    texts = _texts_of(materialize(nodes.drop("weight").join(members, "node", "left_semi")), rows)
-    sizes = materialize(members.groupBy("pivot").agg(F.ceil(F.sum("weight") / similarity.block_bytes).alias("blocks")))
-    components = connected_components(_links(_first_tiles(members, sizes), texts, similarity))
-    if not (split := sizes.where("blocks > 1").select("pivot")).isEmpty():
-        placed = materialize(_with_component(lookup(members, split, ["pivot"], "inner"), components))
-        further = _links(_second_tiles(placed, similarity), texts, similarity)
-        components = connected_components(components.union(further))
+    wanted = _broadcast_if_few(nodes.drop("weight").join(members, "node", "left_semi"))
+    texts = materialize(lookup(rows, wanted, ["digest"], "inner").select("node", "text").dropDuplicates(["node"]))
+    components = connected_components(_links(_first_tiles(members, similarity), texts, similarity))
+    further = _links(_second_tiles(materialize(_with_component(members, components)), similarity), texts, similarity)
+    components = connected_components(components.union(further))
 
     known = lookup(signed.drop("buckets"), _with_component(nodes.drop("weight"), components), ["digest"])
     labelled = materialize(known.withColumn("component", F.coalesce("component", "row")))
@@ -114,37 +114,45 @@ def _neighbourhoods(signed: DataFrame, nodes: DataFrame) -> DataFrame:
     return lookup(entries, buckets.where("size > 1"), ["bucket"], "inner").select("pivot", "node").distinct()
 
 
-def _texts_of(wanted: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ``text`` of each ``node`` that is to be compared."""
-    wanted = F.broadcast(wanted) if wanted.count() <= _MAX_BROADCAST_DIGESTS else wanted
-    return materialize(lookup(rows, wanted, ["digest"], "inner").select("node", "text").dropDuplicates(["node"]))
+def _broadcast_if_few(keys: DataFrame) -> DataFrame:
+    keys = materialize(keys)
+    return F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_KEYS else keys
 
 
 def _block(count: str) -> Column:
     return F.pmod(F.xxhash64("pivot", "node"), count)
 
 
-def _first_tiles(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Each block of a neighbourhood is a ``tile``. The pivot is in all of them, so that its copies are united."""
-    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-    tiles = F.when(F.col("node") == F.col("pivot"), every_block).otherwise(F.array(_block("blocks")))
-    dealt = lookup(members, sizes, ["pivot"], "inner")
-    return dealt.select("pivot", F.explode(tiles).alias("tile"), "node", F.col("node").alias("component"))
+def _first_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node goes to its smallest pivot, whose blocks are each a ``tile``. Bridges tie them into a binary tree."""
+    followers = members.where("node > pivot").groupBy("node", "weight").agg(F.min("pivot").alias("pivot"))
+    pivots = members.where("node = pivot").join(followers.select("pivot").distinct(), "pivot")
+    gathered = materialize(followers.unionByName(pivots))
+    sizes = gathered.groupBy("pivot").agg(F.ceil(F.sum("weight") / similarity.block_bytes).alias("blocks"))
+    own = _block("blocks")
+    is_bridge = (own > 0) & (F.xxhash64("node") % _NODES_PER_BRIDGE == 0)
+    tile = F.explode(F.when(is_bridge, F.array(own, F.floor(own / 2))).otherwise(F.array(own)))
+    dealt = lookup(gathered, sizes, ["pivot"], "inner")
+    return dealt.select("pivot", tile.alias("tile"), "node", F.col("node").alias("component"))
 
 
 def _second_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each block of the nodes outside a neighbourhood's largest component forms a ``tile`` with each other block."""
+    """Each block of the nodes around a largest component forms a ``tile`` with each other block, inside or outside.
+
+    Neighbourhoods with the same largest component mostly hold the same nodes, so they are pooled under it as pivot.
+    """
     weights = members.groupBy("pivot", "component").agg(F.sum("weight").alias("weight"))
-    core = F.max(F.struct("weight", "component"))
-    layout = weights.groupBy("pivot").agg(
-        core.component.alias("core"),
-        F.ceil(core.weight / similarity.block_bytes).alias("inner"),
-        F.ceil((F.sum("weight") - core.weight) / similarity.block_bytes).alias("outer"),
-    )
-    in_core, outer, blocks = F.col("component") == F.col("core"), F.col("outer"), F.col("outer") + F.col("inner")
+    largest = F.max(F.struct("weight", "component")).component.alias("core")
+    unsettled = weights.groupBy("pivot").agg(largest, F.count("*").alias("components")).where("components > 1")
+    pooled = lookup(members, unsettled, ["pivot"], "inner").selectExpr("core AS pivot", "node", "component", "weight")
+    pooled = materialize(pooled.distinct())
+
+    in_core, outer, blocks = F.col("component") == F.col("pivot"), F.col("outer"), F.col("outer") + F.col("inner")
+    counts = (F.ceil(F.sum(F.when(side, F.col("weight"))) / similarity.block_bytes) for side in (in_core, ~in_core))
+    layout = pooled.groupBy("pivot").agg(*counts).toDF("pivot", "inner", "outer")
     own = F.when(in_core, outer + _block("inner")).otherwise(_block("outer"))
     partner = F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(blocks) - 1))
-    dealt = lookup(members, layout.where(outer > 0), ["pivot"], "inner").withColumn("partner", partner)
+    dealt = lookup(pooled, layout, ["pivot"], "inner").withColumn("partner", partner)
     tile = F.least(own, "partner") * blocks + F.greatest(own, "partner")
     return dealt.where(own != F.col("partner")).select("pivot", tile.alias("tile"), "node", "component")
 
@@ -158,7 +166,7 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         _, smallest, group = np.unique(merged[first], return_index=True, return_inverse=True)
         return pa.table({"node": components, "component": components[smallest[group]]})
 
-    filled = lookup(tiles, texts, ["node"], "inner")
+    filled = lookup(texts, _broadcast_if_few(tiles), ["node"], "inner")
     return filled.groupBy("pivot", "tile").applyInArrow(connect, "node long, component long")
 
 
