@@ -88,7 +88,8 @@ def text_blocks(page: str) -> list[tuple[int, int, str]]:
             if name in _ENDED_BY_NEXT and elements[-1][0] == name:
                 close(name)
             enter(name, attributes)
-        elif attributes and _place(name, attributes, ARTICLE, 0)[0] == FURNITURE:
+        # In highlighted code, a class such as "comment" marks part of the text.
+        elif attributes and not open_names["pre"] and _place(name, attributes, ARTICLE, 0)[0] == FURNITURE:
             enter(name, attributes)
     end_block()
     return blocks

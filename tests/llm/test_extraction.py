@@ -66,6 +66,10 @@ def test_markup_settles_a_page_that_has_no_neighbours(spark):
     assert texts_of(spark, [page]) == ["Fish & chips Unbreakable, 1 < 2 <i> \U0001f600 left right"]
 
 
+def test_a_comment_in_highlighted_code_is_no_reader_comment(spark):
+    assert texts_of(spark, ['<pre>x = 1\n  <span class="code-comment"># why</span></pre>']) == ["x = 1 # why"]
+
+
 def test_a_block_of_links_is_a_menu_unless_it_stands_in_the_article(spark):
     links = "<p><a href=/a>Front page</a> | <a href=/b>Archive</a></p><p>See <a href=/c>this</a> for more."
     assert texts_of(spark, [links]) == ["See this for more."]

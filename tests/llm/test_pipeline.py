@@ -1,8 +1,10 @@
 """The stages of the corpus pipeline, alone and in sequence."""
 
+import random
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from tests.llm.support import ODD_ROWS, documents, prose
@@ -49,3 +51,15 @@ def test_a_stage_passes_odd_rows_and_further_columns_on_unchanged(spark, folder,
     counts = {"quality": [7], "near_duplicates": [10], "decontamination": [12], "mixing": [19, 20], "sharding": [12]}
     assert len(rows) in counts[name]
     assert_rows(stage(spark, documents(spark, []), folder), [])
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.deduplicate, corpus_pipeline.mix_sources, corpus_pipeline.shard])
+def test_a_stage_decides_alike_when_its_tasks_are_lost_and_get_their_rows_in_another_order(spark, folder, stage):
+    def unreliable(batches):
+        for batch in batches:
+            yield batch.take(random.sample(range(len(batch)), len(batch)))
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a made-up loss of the executor")
+
+    docs = documents(spark, [(n, f"{prose(n % 40)} {n % 3}", "en", "abc"[n % 3]) for n in range(100)]).coalesce(2)
+    assert_rows(stage(spark, docs.mapInArrow(unreliable, docs.schema), folder), rows_of(stage(spark, docs, folder)))
