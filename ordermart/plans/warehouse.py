@@ -81,7 +81,7 @@ class Warehouse:
         run = self.last_run()
         if run is None:
             raise FileNotFoundError(f"No refresh of {self.root} has been completed yet")
-        return {name: table.as_of(run.versions[name]) for name, table in self.tables.items()}
+        return self._tables_of(run)
 
     def read(self, name: str) -> DataFrame:
         """A table of the last completed run. Fields that a feed has added have the types inferred for them."""
@@ -110,8 +110,12 @@ class Warehouse:
             on_merged: Receives the rule counts of each batch, for monitoring. It may raise to stop the run.
         """
         self.merge_landed(full, on_merged)
-        self._complete()
-        self.publish()
+        last = self.last_run()
+        run = self._derive(last)
+        # The record comes last, so that no folder which the catalog still names is ever listed as obsolete.
+        self._publish(self._tables_of(run))
+        if run is not last:
+            (self._runs / f"{run.number:09d}.json").publish_text(json.dumps(asdict(run)))
 
     def merge_landed(self, full: bool = False, on_merged: OnMerged | None = None) -> None:
         """The first half of ``refresh``: ingest and merge what is new, without showing it to readers yet."""
@@ -163,17 +167,7 @@ class Warehouse:
 
         This changes no table, so a reader whose catalog does not know the warehouse yet may call it at any time.
         """
-        if self.namespace is None:
-            return
-        tables = self.completed_tables()
-        self.namespace.create(f"{self.root}/namespace")
-        for name, table in tables.items():
-            self.namespace.publish_table(table, layer=name.split("_")[0], comment=layout.COMMENTS[name])
-        for feed, name in BRONZE.items():
-            schema = tables[name].schema()
-            added = [field.typed_sql for field in new_fields_of(schema)]
-            query = feed.valid_sql(self.namespace.qualified(name), [*added, INGESTED_AT])
-            self.namespace.publish_view(feed.view_name, query, f"The rows of {name} that pass its rules.")
+        self._publish(self.completed_tables())
 
     def obsolete_paths(self) -> list[str]:
         """Folders that neither readers nor an unfinished run need any more. The library never removes them itself."""
@@ -192,18 +186,21 @@ class Warehouse:
         (replays / str(number)).make_folder()
         return number
 
-    def _complete(self) -> None:
-        """Derive the remaining tables and record the run, unless nothing has changed since the last one.
+    def _tables_of(self, run: Run) -> dict[str, StoredTable]:
+        return {name: table.as_of(run.versions[name]) for name, table in self.tables.items()}
+
+    def _derive(self, last: Run | None) -> Run:
+        """Bring the derived tables in line with the merged ones. If nothing has changed, the ``last`` run stands.
 
-        The work starts from the last completed run, so what an unfinished one derived is never built upon.
+        The work starts from that run, so what an unfinished one derived is never built upon.
         """
-        last, replay, tables = self.last_run(), self._replay_number(), self.tables
+        replay, tables = self._replay_number(), self.tables
         number, derive = last.number + 1 if last else 1, derivation.rebuild
         if last and last.replay == replay:
             if all(tables[name].current().number == last.versions[name] for name in tables.keys() - DERIVED):
-                return
-            earlier = self.completed_tables()
-            new_bytes = sum(self._arrived_bytes(earlier, feed) for feed in FEEDS)
+                return last
+            earlier = self._tables_of(last)
+            new_bytes = sum(estimated_bytes(derivation.arrivals(tables, earlier, feed)) for feed in FEEDS)
             if not is_backlog(self.spark, new_bytes, sum(table.root.size() for table in self.bronze.values())):
                 tables = tables | {name: tables[name].as_of(last.versions[name]) for name in DERIVED}
                 derive = partial(derivation.update, earlier=earlier)
@@ -217,7 +214,16 @@ class Warehouse:
         for name in DERIVED:
             if last is None or run.versions[name] != last.versions[name]:
                 self.quality_log.record(str(number), tables[name].rule_outcomes())
-        (self._runs / f"{number:09d}.json").publish_text(json.dumps(asdict(run)))
+        return run
 
-    def _arrived_bytes(self, earlier: derivation.Tables, feed: Feed) -> int:
-        return estimated_bytes(derivation.arrivals(self.tables, earlier, feed))
+    def _publish(self, tables: Mapping[str, StoredTable]) -> None:
+        if self.namespace is None:
+            return
+        self.namespace.create(f"{self.root}/namespace")
+        publish = self.namespace.publish_table
+        tasks = [partial(publish, table, name.split("_")[0], layout.COMMENTS[name]) for name, table in tables.items()]
+        concurrently(self.spark, tasks)
+        for feed, name in BRONZE.items():
+            added = [field.typed_sql for field in new_fields_of(tables[name].schema())]
+            query = feed.valid_sql(self.namespace.qualified(name), [*added, INGESTED_AT])
+            self.namespace.publish_view(feed.view_name, query, f"The rows of {name} that pass its rules.")

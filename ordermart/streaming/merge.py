@@ -63,7 +63,7 @@ class Follower(Protocol):
         """All rows of the table, from all rows of the state."""
 
     def update(self, change: StateChange, origin: Origin) -> None:
-        """Upsert and remove the stored rows that ``change`` affects."""
+        """Restate the stored rows that ``change`` affects."""
 
 
 class StateTarget:
