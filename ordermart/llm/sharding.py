@@ -9,6 +9,9 @@ from ordermart.llm.columns import CARRIED, pack, unpack
 from ordermart.llm.shuffling import draw, shuffled_offsets, slice_bits, stratum
 from ordermart.operators.joins import lookup
 
+# Repeats of a row draw alike, so the shuffle leaves them side by side. Dealing it into this many piles parts them.
+_PILES = 7
+
 
 def assign_shards(docs: DataFrame, shards: int = 8, seed: int = 0, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Give every row of ``doc_id``, ``text`` and ``source`` a ``shard`` and a ``slot`` in it, both from 0.
@@ -17,8 +20,8 @@ def assign_shards(docs: DataFrame, shards: int = 8, seed: int = 0, carry: Sequen
     spreads every source evenly over the corpus, which is then cut into shards whose lengths differ by at most one.
 
     Null is a source like any other. Null ids and null, empty or long texts are placed like all others. Repeated rows
-    each get a slot, and equal fractional ranks go by source. With fewer rows than shards, some shards stay empty.
-    Columns beyond ``carry`` are ignored.
+    each get a slot, up to seven of them about a seventh of the corpus apart, and equal fractional ranks go by source.
+    With fewer rows than shards, some shards stay empty. Columns beyond ``carry`` are ignored.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
@@ -26,9 +29,11 @@ def assign_shards(docs: DataFrame, shards: int = 8, seed: int = 0, carry: Sequen
     rows = sources.agg(F.sum("total")).first()[0] or 1
     stretches = 2 ** slice_bits(docs.sparkSession)
 
-    stretch = F.expr(f"(2 * offset + 1) * {stretches} div (2 * total)")
-    spread = lookup(ranked, sources, ["stratum"], "inner").withColumn("stretch", stretch)
-    interleaved = Window.partitionBy("stretch").orderBy((F.col("offset") + 0.5) / F.col("total"), "stratum")
+    pile = f"(offset % {_PILES})"
+    rank = F.expr(f"{pile} * (total div {_PILES}) + least({pile}, total % {_PILES}) + offset div {_PILES}")
+    stretch = F.expr(f"(2 * rank + 1) * {stretches} div (2 * total)")
+    spread = lookup(ranked, sources, ["stratum"], "inner").withColumn("rank", rank).withColumn("stretch", stretch)
+    interleaved = Window.partitionBy("stretch").orderBy((F.col("rank") + 0.5) / F.col("total"), "stratum")
     position = F.col("before") + F.row_number().over(interleaved) - 1
     placed = spread.join(_stretch_starts(sources, stretches), "stretch").withColumn("position", position)
     cut = placed.withColumn("shard", F.expr(f"position * {shards} div {rows}"))

@@ -2,8 +2,9 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
@@ -31,16 +32,26 @@ def even_slots(rows, shards):
 @pytest.mark.parametrize("partitions", [1, 8])
 def test_shards_are_cuts_of_the_order_by_fractional_rank(docs, configure, partitions):
     configure("spark.sql.shuffle.partitions", partitions)
-    sizes, ranks, order = Counter(SOURCES), Counter(), []
-    for _, doc_id, source in sorted(rows_of(docs.select(draw(3), "doc_id", "source"))):
-        order.append((Fraction(2 * ranks[source] + 1, sizes[source]), source is None, source, doc_id))
-        ranks[source] += 1
+    drawn, order = sorted(rows_of(docs.select(draw(3), "doc_id", "source"))), []
+    for source in set(SOURCES):
+        shuffled = [doc_id for _, doc_id, own_source in drawn if own_source == source]
+        for rank, doc_id in enumerate(doc_id for pile in range(7) for doc_id in shuffled[pile::7]):
+            order.append((Fraction(2 * rank + 1, len(shuffled)), source is None, source, doc_id))
     expected = [(row[-1], *place) for row, place in zip(sorted(order), even_slots(len(SOURCES), 7), strict=True)]
     sharded = assign_shards(docs, shards=7, seed=3)
     assert_rows(sharded, expected)
     assert not re.search("SinglePartition|Python|Arrow", plan_of(sharded))
 
 
+def test_the_repeats_of_a_document_lie_in_different_shards_and_far_apart_in_them(docs):
+    places = defaultdict(list)
+    for doc_id, shard, slot in rows_of(assign_shards(docs.union(docs).union(docs).where("source = 'hot'"))):
+        places[doc_id].append((shard, slot))
+    pairs = [pair for repeats in places.values() for pair in combinations(repeats, 2)]
+    assert len(pairs) == 3 * SOURCES.count("hot")
+    assert all(one[0] != other[0] and abs(one[1] - other[1]) > 20 for one, other in pairs)
+
+
 def test_written_shards_have_the_mixture_and_lie_in_slot_order(docs, tmp_path):
     write_shards(assign_shards(docs, shards=4, carry=["source"]), str(tmp_path / "shards"))
     for shard in range(4):
