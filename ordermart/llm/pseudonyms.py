@@ -1,12 +1,13 @@
 """Replacing personal numbers, dates and mail addresses by keyed pseudonyms of the same format."""
 
+import calendar
 import hashlib
 import math
 import re
 import string
-from collections.abc import Callable, Iterator, Sequence
-from datetime import date
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,9 +21,20 @@ from ordermart.llm.columns import CARRIED, pack, unpack
 Field = tuple[int, int, Sequence[str]]
 
 _FEISTEL_ROUNDS = 10
-_OCTETS = {width: [text for text in map(str, range(256)) if len(text) == width] for width in (1, 2, 3)}
-_YEARS = [str(year) for year in range(1900, 2100)]
-_MONTHS, _DAYS = ([f"{number:02}" for number in range(1, last + 1)] for last in (12, 31))
+_MONTH_NAMES = "January February March April May June July August September October November December".split()
+_MONTH_NUMBERS = {text: n for n, name in enumerate(_MONTH_NAMES, 1) for text in (str(n), f"{n:02}", name, name[:3])}
+_MONTH_NAME = "(?:" + "|".join(filter(str.isalpha, _MONTH_NUMBERS)) + ")"
+
+
+def _by_width(spellings: Iterable[str]) -> dict[int, list[str]]:
+    return {width: list(alike) for width, alike in groupby(sorted(dict.fromkeys(spellings), key=len), len)}
+
+
+_OCTETS = _by_width(map(str, range(256)))
+_YEARS = _by_width(map(str, range(1900, 2100)))
+_MONTHS = _by_width(_MONTH_NUMBERS)
+_DAYS = _by_width(text for day in range(1, 32) for text in (str(day), f"{day:02}"))
+_DAYS_BEYOND_MONTHS = _by_width(map(str, range(13, 32)))
 
 
 def _characters(value: str, *alphabets: str) -> list[Field]:
@@ -68,14 +80,24 @@ def _ip_address(value: str) -> list[Field]:
 
 
 def _date(value: str) -> list[Field]:
-    """Year, month and day, in this order however they are written, so that all spellings of a date stay linked."""
-    year, month, day = (0, 5, 8) if "-" in value else (6, 3, 0) if "." in value else (6, 0, 3)
-    fields = [(year, year + 4, _YEARS), (month, month + 2, _MONTHS), (day, day + 2, _DAYS)]
-    try:
-        written = date(*(int(value[start:end]) for start, end, _ in fields))
-    except ValueError:
+    """Year, month and day, in this order however they are written, so that the usual spellings of a date stay linked.
+
+    Each keeps its width. With slashes the month comes first, unless that number can only be a day, as it then stays.
+    """
+    first, second, third = re.finditer(r"\w+", value)
+    if value[:4].isdigit():
+        parts = {first: _YEARS, second: _MONTHS, third: _DAYS}
+    elif "." in value or second[0].isalpha():
+        parts = {third: _YEARS, second: _MONTHS, first: _DAYS}
+    elif first[0] in _MONTH_NUMBERS:
+        parts = {third: _YEARS, first: _MONTHS, second: _DAYS}
+    else:
+        parts = {third: _YEARS, second: _MONTHS, first: _DAYS_BEYOND_MONTHS}
+    fields = [(*part.span(), choices.get(len(part[0]), [])) for part, choices in parts.items()]
+    if not all(value[start:end] in choices for start, end, choices in fields):
         return []
-    return fields if str(written.year) in _YEARS else []
+    year, month, day = (part[0] for part in parts)
+    return fields if int(day) <= calendar.monthrange(int(year), _MONTH_NUMBERS[month])[1] else []
 
 
 # Each kind's shape, and the function that gives the fields of a valid value and none for any other. A pseudonym has
@@ -87,7 +109,11 @@ FORMATS = {
     "ssn": (r"\d{3}-\d\d-\d{4}", _social_security_number),
     "phone": (r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,14}", _phone),
     "ip": (r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ip_address),
-    "date": (r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", _date),
+    "date": (
+        r"\d{4}(?:-\d\d-|/\d\d/)\d\d|"
+        rf"(?:(?<!\d\.)\d\d?\.\d\d?\.|\d\d?/\d\d?/|\d\d? {_MONTH_NAME} |{_MONTH_NAME} \d\d?, )\d{{4}}",
+        _date,
+    ),
 }
 _SHAPES = "|".join(f"(?P<{kind}>{shape})" for kind, (shape, _) in FORMATS.items())
 _CANDIDATE = re.compile(rf"(?:(?<![A-Za-z0-9])|(?=[+(]))(?:{_SHAPES})(?!\d)", re.ASCII)
@@ -101,6 +127,9 @@ def pseudonymize(docs: DataFrame, key: bytes, reverse: bool = False, carry: Sequ
     and equal values get the same in every document without a table of them. With the key, ``reverse`` restores the
     text. A mail address keeps its domain. Values that fail their check, such as 30 February, stay as they are.
 
+    A value is also found where a reading that fails its check overlaps it, as when a year precedes a card number. If
+    its pseudonym would make that reading valid, it gets the next one there, so that the text can still be restored.
+
     A null text stays null and an empty one empty, without spans; long ones are read whole. Each row is changed on its
     own, without a shuffle, so null ids and repeated rows stay, and an empty table stays empty. Columns beyond ``carry``
     are ignored.
@@ -114,26 +143,47 @@ def pseudonymize(docs: DataFrame, key: bytes, reverse: bool = False, carry: Sequ
 
 
 def _rewrite(batches: Iterator[pa.RecordBatch], key: bytes, step: int) -> Iterator[pa.RecordBatch]:
-    def substitute(spans: list[dict], match: re.Match) -> str:
-        kind = match.lastgroup
-        pseudonym = _next_valid(match[0], FORMATS[kind][1], key + kind.encode(), step)
-        if pseudonym != match[0]:
-            spans.append({"kind": kind, "start": match.start(), "end": match.end()})
-        return pseudonym
-
     for batch in bounded(batches):
         texts, spans = batch["text"].to_pylist(), [[] for _ in range(len(batch))]
         for row in pc.indices_nonzero(pc.match_substring_regex(batch["text"], "[0-9@]")).to_pylist():
-            texts[row] = _CANDIDATE.sub(partial(substitute, spans[row]), texts[row])
+            if values := list(_valid_values(texts[row])):
+                texts[row] = _replace(texts[row], values[::step], key, step)
+                spans[row] = [(value.lastgroup, *value.span()) for value, _ in values]
         yield pa.record_batch([batch[CARRIED], texts, spans], schema=batch.schema)
 
 
-def _next_valid(value: str, fields_of: Callable[[str], list[Field]], key: bytes, step: int) -> str:
-    """Read the fields as one number in mixed radix, and walk the cycle from there until a value is valid again."""
-    fields = fields_of(value)
-    if not fields:
-        return value
-    number, size = 0, 1
+def _valid_values(text: str) -> Iterator[tuple[re.Match, list[re.Match]]]:
+    """Each valid value, with the misreadings that reach into it. After one, a shorter or a later reading is tried."""
+    match, misreadings = _CANDIDATE.search(text), []
+    while match:
+        start, end = match.span()
+        misreadings = [other for other in misreadings if other.end() > start]
+        if _fields(match.lastgroup, match[0]):
+            yield match, misreadings
+            match = _CANDIDATE.search(text, end)
+        else:
+            misreadings.append(match)
+            match = _CANDIDATE.match(text, start, text.rfind(" ", start, end)) or _CANDIDATE.search(text, start + 1)
+
+
+def _replace(text: str, values: Sequence[tuple[re.Match, list[re.Match]]], key: bytes, step: int) -> str:
+    """Give each value the first pseudonym that leaves its misreadings invalid."""
+    characters = list(text)
+    for value, misreadings in values:
+        for pseudonym in _cycle(value.lastgroup, value[0], key + value.lastgroup.encode(), step):
+            characters[value.start() : value.end()] = pseudonym
+            if not any(_fields(other.lastgroup, "".join(characters[slice(*other.span())])) for other in misreadings):
+                break
+    return "".join(characters)
+
+
+def _fields(kind: str, value: str) -> list[Field]:
+    return FORMATS[kind][1](value)
+
+
+def _cycle(kind: str, value: str, key: bytes, step: int) -> Iterator[str]:
+    """The valid values that follow a valid one in its cycle. Its fields are read as one number in mixed radix."""
+    fields, number, size = _fields(kind, value), 0, 1
     for start, end, choices in fields:
         number, size = number * len(choices) + choices.index(value[start:end]), size * len(choices)
     place, characters = feistel(number, size, key), list(value)
@@ -143,8 +193,8 @@ def _next_valid(value: str, fields_of: Callable[[str], list[Field]], key: bytes,
         for start, end, choices in reversed(fields):
             number, choice = divmod(number, len(choices))
             characters[start:end] = choices[choice]
-        if fields_of(candidate := "".join(characters)):
-            return candidate
+        if _fields(kind, candidate := "".join(characters)):
+            yield candidate
 
 
 def feistel(number: int, size: int, key: bytes, inverse: bool = False) -> int:

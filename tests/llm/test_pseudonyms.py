@@ -3,7 +3,7 @@
 import ipaddress
 import random
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -69,14 +69,34 @@ def test_a_value_gets_one_pseudonym_and_its_span_in_any_text(spark):
     assert_rows(spans, [(f"\U0001f600 ({value}), ok", kind, 3, 3 + len(value)) for value, kind in alone])
 
 
+def test_dates_in_other_spellings_become_dates_in_the_same(spark):
+    spellings = {"25/12/2020": "%d/%m/%Y", "3/5/1980": "%m/%d/%Y", "1980/03/05": "%Y/%m/%d", "5.3.1980": "%d.%m.%Y"}
+    spellings |= {"5 March 1980": "%d %B %Y", "February 29, 1980": "%B %d, %Y", "31 May 1980": "%d %b %Y"}
+    pseudonyms = changed(spark, spellings)
+    for (value, spelling), pseudonym in zip(spellings.items(), pseudonyms, strict=True):
+        assert pseudonym != value and shape(pseudonym) == shape(value) and datetime.strptime(pseudonym, spelling)
+    assert changed(spark, pseudonyms, reverse=True) == list(spellings)
+
+
+def test_a_misreading_hides_no_value_and_the_key_still_restores_it(spark):
+    card, iban = "4111 1111 1111 1111", "BE68 5390 0754 7034"
+    texts = [f"{year} {card}" for year in range(1900, 2000) if not passes_luhn(digits(f"{year}{card}")[:16])]
+    texts += [f"{iban} PAID", f"AB12 {card} {card}", *(f"{iban} {amount} EUR" for amount in range(100, 400))]
+    hidden = changed(spark, texts)
+    assert not any(card in text or iban in text for text in hidden)
+    assert changed(spark, hidden, reverse=True) == texts
+    usual = changed(spark, [card, iban])
+    assert sum(any(pseudonym in text for pseudonym in usual) for text in hidden) > 0.9 * len(texts)
+
+
 def test_what_fails_its_check_stays(spark):
     invalid = ["4111111111111112", "DE88370400440532013000", "666-05-1120", "2023-02-29", "1066-10-14", "256.0.2.17"]
-    invalid += ["1.2.3.4.5", "version 3.14", "102-555-0143", "@example.com", "12345"]
+    invalid += ["1.2.3.4.5", "version 3.14", "102-555-0143", "@example.com", "12345", "31 June 2020", "13/13/2020"]
     assert changed(spark, invalid) == invalid
 
 
 def test_the_key_restores_any_jumble_of_values(spark):
-    rng, pieces = random.Random(0), [*VALUES, " ", " ", " ", "\n", ".", "-", "7", "12", "word", "é"]
+    rng, pieces = random.Random(0), [*VALUES, " ", " ", " ", "\n", ".", "-", "7", "12", "word", "é", "2023 ", "May "]
     texts = ["".join(rng.choices(pieces, k=12)) for _ in range(300)] + [f"{LONG_TEXT} 192.0.2.17"]
     hidden = changed(spark, texts)
     assert hidden[-1] != texts[-1]
