@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,31 @@ from pyspark.sql import functions as F
 from ordermart.llm.batches import BATCH_BYTES, bounded, covered, split_words
 from ordermart.llm.columns import CARRIED, pack, text_of, unpack
 from ordermart.llm.suffixes import FMIndex
+from ordermart.operators.joins import lookup
+from ordermart.operators.sets import union_all
 from ordermart.session import materialize
 
 # All of ASCII but letters and digits parts words.
 _PUNCTUATION = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _SEPARATORS, _WORD = f"[{_PUNCTUATION}]".encode(), re.compile(f"[^{_PUNCTUATION}]+")
 _END_OF_TEXT, _FIRST_WORD = 1, 2
+_SEED_WORDS = 5
+_NO_HITS = np.empty((0, 2), np.int64), frozenset()
+
+
+class _Windows(NamedTuple):
+    """The phrases to search for, each as its end among the ``words`` of all items and its length.
+
+    Neighbouring windows share a seed, a short phrase that lies in all of them. A shard without it has none of them.
+    """
+
+    words: pa.DictionaryArray
+    ends: np.ndarray
+    lengths: np.ndarray
+    item_ids: pa.Array
+    seed_of: np.ndarray
+    seed_ends: np.ndarray
+    seed_lengths: np.ndarray
 
 
 def find_contamination(
@@ -37,7 +57,8 @@ def find_contamination(
 
     Case of A-Z and ASCII punctuation are ignored, and a shorter item is searched for as a whole. Each task indexes
     its documents where they lie, ``shard_bytes`` at a time, so the corpus is not shuffled. The benchmark is sent to
-    the tasks in blocks of about ``block_bytes``, and each further block costs one more pass.
+    the tasks in blocks of about ``block_bytes``. Each further block costs one more pass, which stores only its hits.
+    Those are joined to the last pass, for which Spark shuffles the corpus if they are too many to broadcast.
 
     Returns per row ``n_words``, the ``n_hit`` of them that lie in an occurrence, the sorted ``item_ids`` found, the
     merged ``spans`` (half-open, in words and in code points), ``clean_text`` without those, and whether the row is
@@ -55,10 +76,14 @@ def find_contamination(
         F.array().cast("array<struct<start_word: long, end_word: long, start: long, end: long>>").alias("spans"),
         F.lit(None).cast("string").alias("clean_text"),
     )
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        windows = docs.sparkSession.sparkContext.broadcast(_windows(items, window_words))
-        earlier = materialize(rows) if number else rows
-        rows = earlier.mapInArrow(partial(_search, windows=windows, shard_bytes=shard_bytes), earlier.schema)
+
+    def search(texts: DataFrame, items: DataFrame) -> DataFrame:
+        windows = docs.sparkSession.sparkContext.broadcast(_windows(items.toArrow(), window_words))
+        return texts.mapInArrow(partial(_search, windows=windows, shard_bytes=shard_bytes), texts.schema)
+
+    *others, last = _blocks(benchmark, block_bytes)
+    earlier = [materialize(_hits(search(rows, items))) for items in others]
+    rows = search(_with_hits(rows, union_all(earlier)) if earlier else rows, last)
 
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end_word - span.start_word)
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_hit_percent * F.col("n_words"))
@@ -67,31 +92,53 @@ def find_contamination(
     return unpack(found.withColumn("contaminated", contaminated))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), text_of().cast("binary").alias("text"))
     blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_bytes + 1
-    for block in range(blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
+    own_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    return [items.where(own_block == block).distinct() for block in range(blocks)]
+
+
+def _hits(searched: DataFrame) -> DataFrame:
+    """What was found in each distinct text that is hit, under the text's ``digest``."""
+    hit = searched.where(F.size("spans") > 0).select(F.sha2("text", 256).alias("digest"), "item_ids", "spans")
+    return hit.distinct()
 
 
-def _windows(items: pa.Table, window_words: int) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray, pa.Array]:
-    """The words of all items, and for each window its end among them, its length and its item's id."""
+def _with_hits(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """Fill in what other blocks have found, of which ``hits`` has one row per text and block."""
+    lists = ("item_ids", "spans")
+    joined = materialize(hits.groupBy("digest").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in lists)))
+    known = lookup(rows.drop(*lists).withColumn("digest", F.sha2("text", 256)), joined, ["digest"])
+    return known.withColumns({name: F.coalesce(name, F.array()) for name in lists}).select(rows.columns)
+
+
+def _windows(items: pa.Table, window_words: int) -> _Windows:
     words, bounds = split_words(items["text"].to_pylist(), _SEPARATORS)
     sizes = np.diff(bounds)
     item = np.repeat(np.arange(len(items), dtype=np.int32), sizes)
-    ends, lengths = np.arange(1, len(words) + 1, dtype=np.int32), np.minimum(sizes, window_words)[item]
+    ends, lengths = np.arange(1, len(words) + 1, dtype=np.int32), np.minimum(sizes, window_words).astype(np.int32)[item]
     whole = ends - lengths >= bounds[item]
+    ends, lengths = ends[whole], lengths[whole]
     item_ids = pa.DictionaryArray.from_arrays(item[whole], items["item_id"].combine_chunks())
-    return words.dictionary_encode(), ends[whole], lengths[whole], item_ids
+
+    # Seeds end at the multiples of a stride, the longest that leaves one within every window.
+    seed_lengths = np.minimum(lengths, _SEED_WORDS)
+    seeds = np.stack([ends - ends % (lengths - seed_lengths + 1), seed_lengths])
+    is_new = np.diff(seeds[0], prepend=0) != 0
+    seed_of = np.cumsum(is_new, dtype=np.int32) - 1
+    return _Windows(words.dictionary_encode(), ends, lengths, item_ids, seed_of, *seeds[:, is_new])
 
 
 def _search(batches: Iterator[pa.RecordBatch], windows: Broadcast, shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Add what one block of the benchmark hits to what the earlier blocks hit."""
+    """Add what one block of the benchmark hits to what the other blocks hit."""
     for shard in bounded(batches, shard_bytes):
         texts = shard["text"].fill_null(b"").to_pylist()
         words, bounds = split_words(texts, _SEPARATORS)
         item_ids, spans, clean = (shard[name].to_pylist() for name in ("item_ids", "spans", "clean_text"))
-        for doc, hits, ids in _occurrences(words.dictionary_encode(), bounds, *windows.value):
+        found = {doc: _NO_HITS for doc, known in enumerate(spans) if known}
+        found.update(_occurrences(words.dictionary_encode(), bounds, windows.value))
+        for doc, (hits, ids) in found.items():
             text = texts[doc].decode()
             item_ids[doc] = sorted(ids.union(item_ids[doc]) - {None})
             spans[doc] = _merge(text, np.vstack([hits, *([old["start_word"], old["end_word"]] for old in spans[doc])]))
@@ -102,17 +149,16 @@ def _search(batches: Iterator[pa.RecordBatch], windows: Broadcast, shard_bytes:
 
 
 def _occurrences(
-    words: pa.DictionaryArray,
-    bounds: np.ndarray,
-    item_words: pa.DictionaryArray,
-    ends: np.ndarray,
-    lengths: np.ndarray,
-    item_ids: pa.Array,
-) -> Iterator[tuple[int, np.ndarray, set[str | None]]]:
+    words: pa.DictionaryArray, bounds: np.ndarray, windows: _Windows
+) -> Iterator[tuple[int, tuple[np.ndarray, set[str | None]]]]:
     """Each document of a shard that holds a window, with the ranges of words that do and the items they are from."""
     index = FMIndex(np.insert(words.indices.to_numpy() + _FIRST_WORD, bounds[1:], _END_OF_TEXT))
-    symbols = pc.add(pc.index_in(item_words.dictionary, words.dictionary), _FIRST_WORD).fill_null(0).to_numpy()
-    first, past = index.search(symbols[item_words.indices.to_numpy()], ends, lengths)
+    symbol_of = pc.add(pc.index_in(windows.words.dictionary, words.dictionary), _FIRST_WORD).fill_null(0).to_numpy()
+    symbols = symbol_of[windows.words.indices.to_numpy()]
+    first, past = index.search(symbols, windows.seed_ends, windows.seed_lengths)
+    seeded = np.flatnonzero((first < past)[windows.seed_of])
+    lengths, item_ids = windows.lengths[seeded], windows.item_ids.take(seeded)
+    first, past = index.search(symbols, windows.ends[seeded], lengths)
     found = np.flatnonzero(first < past)
     if not len(found):
         return
@@ -131,7 +177,7 @@ def _occurrences(
     for doc, (low, high) in enumerate(pairwise(np.searchsorted(starts, doc_starts))):
         if low < high:
             ids = set().union(*(ids_of[phrase] for phrase in np.unique(phrases[low:high])))
-            yield doc, hits[low:high] - doc_starts[doc], ids
+            yield doc, (hits[low:high] - doc_starts[doc], ids)
 
 
 def _merge(text: str, hits: np.ndarray) -> list[dict[str, int]]:

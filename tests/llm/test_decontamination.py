@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from ordermart.llm import queries
 from ordermart.llm.decontamination import find_contamination
 from ordermart.llm.suffixes import FMIndex, sort_suffixes
-from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, lower, with_clashing_columns, words_of
+from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, lower, prose, with_clashing_columns, words_of
 from tests.support import assert_rows, frame, plan_of, sql_rows
 
 SYMBOLS = st.lists(st.sampled_from([1, 2, 3, 70]), max_size=150)
@@ -76,6 +76,24 @@ def test_hits_are_those_of_a_plain_search(spark, sizes):
     assert_rows(summary(found), by_brute_force(docs, items, 4))
 
 
+@pytest.mark.parametrize("window_words", [6, 13])
+def test_a_lone_window_is_found_wherever_it_lies_in_an_item_of_any_length(spark, window_words):
+    items = [(length, prose(length, length)) for length in range(1, 32)]
+    words = [text.split() for _, text in items]
+    quotes = (each[start : start + window_words] for each in words for start in range(len(each)))
+    docs = [(number, " ".join(["before", *quote, "after"])) for number, quote in enumerate(quotes)]
+    found = find_contamination(documents(spark, docs), benchmark(spark, items), window_words)
+    assert_rows(summary(found), by_brute_force(docs, items, window_words))
+
+
+def test_copies_and_odd_rows_get_the_hits_of_every_block(spark):
+    items = [(n, " ".join(prose("repeated").split()[10 * n : 10 * n + 15])) for n in range(6)]
+    docs, searched = documents(spark, ODD_ROWS, clashing=True), benchmark(spark, items)
+    found = find_contamination(docs, searched, block_bytes=200)
+    assert_rows(summary(found), by_brute_force(ODD_ROWS, items, 13))
+    assert found.exceptAll(find_contamination(docs, searched)).isEmpty()
+
+
 def test_overlapping_and_touching_hits_are_cut_as_one_span(spark):
     items = benchmark(spark, [(1, "one two three four"), (2, "five six")])
     docs = documents(spark, [(1, "\U0001f600 One, two three FOUR; five six stays one two three."), (2, "three four")])
