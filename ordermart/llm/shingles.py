@@ -51,8 +51,10 @@ def merge_similar(texts: Sequence[bytes], labels: np.ndarray, shingle_words: int
     sizes, holders = np.bincount(owners), np.bincount(ids)
     bounds = offsets_of(sizes)
 
-    # A text with too many shingles that no other has is similar to none.
-    waiting = 100 * np.bincount(owners, holders[ids] > 1) >= min_percent * sizes
+    # A text shares at most the shingles that others have too. They must suffice even with the smallest partner.
+    shareable = np.bincount(owners, holders[ids] > 1)
+    waiting = 100 * shareable >= min_percent * sizes
+    waiting &= 100 * shareable >= min_percent * (sizes + sizes.min(where=waiting, initial=sizes.max()) - shareable)
     while waiting.any():
         outsiders = np.flatnonzero(waiting & (labels != np.bincount(labels[waiting]).argmax()))
         if not len(outsiders):

@@ -5,10 +5,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ordermart.llm import queries
 from ordermart.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
-from ordermart.llm.shingles import min_max_signatures
+from ordermart.llm.shingles import merge_similar, min_max_signatures
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, lower, prose, words_of
 from tests.support import assert_rows, sql_rows
 
@@ -43,6 +45,14 @@ def test_both_ends_of_a_permutation_estimate_the_similarity_without_bias():
     assert np.corrcoef(agreements.reshape(-1, 2).T)[0, 1] < -0.1
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.tuples(st.sets(st.integers(0, 9), max_size=4), st.sets(st.integers(10, 13))), min_size=1))
+def test_the_bounds_that_spare_comparisons_lose_no_link(edits):
+    texts = [" ".join(map(str, {*range(10)} - removed | added)) for removed, added in edits]
+    labels = merge_similar([text.encode() for text in texts], np.arange(len(texts)), 1, 80).tolist()
+    assert list(map(labels.index, labels)) == [row[2] for row in by_all_pairs(enumerate(texts), 1)]
+
+
 @pytest.mark.parametrize(
     "similarity", [Similarity(), Similarity(2), Similarity(2, block_bytes=20_000)], ids=["five", "two", "small blocks"]
 )
