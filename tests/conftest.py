@@ -14,8 +14,8 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.getbasetemp() / "catalog"),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         # Tiny jobs are over before the JVM's optimizing compiler could pay off.
