@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermart.llm.batches import bounded
+from ordermart.llm.batches import bounded, offsets_of
 from ordermart.llm.columns import CARRIED, pack, text_of, unpack
-from ordermart.llm.shingles import merge_similar, min_max_signatures
+from ordermart.llm.shingles import merge_similar, min_max_signatures, shingle_sets
 from ordermart.operators.graphs import connected_components
 from ordermart.operators.joins import lookup
 from ordermart.session import materialize
@@ -23,6 +23,8 @@ _MAX_BROADCAST_KEYS = 500_000
 _TEXT_OVERHEAD = 1024
 # One node in so many joins a second block, so that copies are united across the blocks of a neighbourhood.
 _NODES_PER_BRIDGE = 16
+# With more blocks than this around a largest component, counting their shingles is cheaper than pairing the blocks.
+_CROWDED_BLOCKS = 3
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Equal texts are one node. All buckets with the same smallest node form that node's neighbourhood, so every pair
     that shares a bucket meets in one, though no pair is ever listed. Texts are compared in blocks of bounded size. A
     first pass takes each node to just one neighbourhood, which unites nearly all copies. A second settles those that
-    still hold several components: the largest, however large, is compared only with the nodes outside it.
+    still hold several components: the largest, however large, is compared only with the nodes outside it. Where those
+    are many, as around a common passage, a count of shingles first rules out the texts that share too few for any link.
 
     A text shorter than a shingle is one shingle. Null and wordless texts have none and are each a component of their
     own; long ones are compared whole. Of rows with the same id and text only one is kept, unless they have no words.
@@ -67,8 +70,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     wanted = _broadcast_if_few(nodes.drop("weight").join(members, "node", "left_semi"))
     texts = materialize(lookup(rows, wanted, ["digest"], "inner").select("node", "text").dropDuplicates(["node"]))
     components = connected_components(_links(_first_tiles(members, similarity), texts, similarity))
-    further = _links(_second_tiles(materialize(_with_component(members, components)), similarity), texts, similarity)
-    components = connected_components(components.union(further))
+    components = _settle(members, components, texts, similarity)
 
     known = lookup(signed.drop("buckets"), _with_component(nodes.drop("weight"), components), ["digest"])
     labelled = materialize(known.withColumn("component", F.coalesce("component", "row")))
@@ -136,20 +138,72 @@ def _first_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     return dealt.select("pivot", tile.alias("tile"), "node", F.col("node").alias("component"))
 
 
-def _second_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each block of the nodes around a largest component forms a ``tile`` with each other block, inside or outside.
+def _settle(members: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add all links that ``components`` lacks. Crowded neighbourhoods come last, when most of theirs are known."""
+
+    def unite(known: DataFrame, pooled: DataFrame) -> DataFrame:
+        return connected_components(known.union(_links(_second_tiles(pooled, similarity), texts, similarity)))
+
+    pooled = _unsettled(members, components)
+    around = pooled.where("component != pivot").groupBy("pivot").agg(F.sum("weight").alias("weight"))
+    crowded = materialize(around.where(F.col("weight") > _CROWDED_BLOCKS * similarity.block_bytes))
+    components = unite(components, pooled.join(crowded, "pivot", "left_anti"))
+    if crowded.isEmpty():
+        return components
+    crowds = _unsettled(pooled.drop("component").join(crowded, "pivot", "left_semi"), components)
+    return unite(components, _linkable(crowds, texts, similarity))
+
+
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the neighbourhoods that hold several components, each with its ``component``.
 
     Neighbourhoods with the same largest component mostly hold the same nodes, so they are pooled under it as pivot.
     """
+    members = materialize(_with_component(members, components))
     weights = members.groupBy("pivot", "component").agg(F.sum("weight").alias("weight"))
     largest = F.max(F.struct("weight", "component")).component.alias("core")
     unsettled = weights.groupBy("pivot").agg(largest, F.count("*").alias("components")).where("components > 1")
     pooled = lookup(members, unsettled, ["pivot"], "inner").selectExpr("core AS pivot", "node", "component", "weight")
-    pooled = materialize(pooled.distinct())
+    return materialize(pooled.distinct())
 
+
+def _linkable(pooled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out the nodes that can be linked to no other component of their neighbourhood. No link is lost.
+
+    A text shares at most the shingles that other components have too. They must suffice even with the smallest partner.
+    """
+    size, shareable = F.col("size"), F.col("shareable")
+    counted = _shareable_shingles(pooled.select("node", "component").distinct(), texts, similarity.shingle_words)
+    hopeful = materialize(pooled.join(counted.where(100 * shareable >= similarity.min_percent * size), "node"))
+    hopeful = lookup(hopeful, hopeful.groupBy("pivot").agg(F.min(size).alias("smallest")), ["pivot"], "inner")
+    hopeful = hopeful.where(100 * shareable >= similarity.min_percent * (size + F.col("smallest") - shareable))
+    return materialize(hopeful.select(pooled.columns))
+
+
+def _shareable_shingles(nodes: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Each ``node`` that has shingles of another component, with the ``size`` of its set and how many ``shareable``."""
+
+    def hash_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches):
+            sets = list(shingle_sets(batch["text"].to_pylist(), shingle_words))
+            sizes = list(map(len, sets))
+            lists = pa.ListArray.from_arrays(offsets_of(sizes), np.concatenate(sets).view(np.int64))
+            yield pa.record_batch({"node": batch["node"], "component": batch["component"], "size": sizes, "set": lists})
+
+    filled = lookup(texts, _broadcast_if_few(nodes), ["node"], "inner")
+    sets = filled.mapInArrow(hash_shingles, "node long, component long, size long, set array<long>")
+    held = sets.select("node", "component", "size", F.explode("set").alias("shingle"))
+    holders = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("several"))
+    shared = lookup(held, _broadcast_if_few(holders.where("several").select("shingle")), ["shingle"], "inner")
+    return shared.groupBy("node", "size").agg(F.count("*").alias("shareable"))
+
+
+def _second_tiles(pooled: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each block of the nodes around a largest component forms a ``tile`` with each other block, inside or outside."""
     in_core, outer, blocks = F.col("component") == F.col("pivot"), F.col("outer"), F.col("outer") + F.col("inner")
     counts = (F.ceil(F.sum(F.when(side, F.col("weight"))) / similarity.block_bytes) for side in (in_core, ~in_core))
-    layout = pooled.groupBy("pivot").agg(*counts).toDF("pivot", "inner", "outer")
+    # A component that was ruled out leaves an empty block, so that a single block around it still gets a tile.
+    layout = pooled.groupBy("pivot").agg(*counts).toDF("pivot", "inner", "outer").fillna({"inner": 1})
     own = F.when(in_core, outer + _block("inner")).otherwise(_block("outer"))
     partner = F.explode(F.sequence(F.lit(0), F.when(in_core, outer).otherwise(blocks) - 1))
     dealt = lookup(pooled, layout, ["pivot"], "inner").withColumn("partner", partner)

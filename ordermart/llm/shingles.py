@@ -1,6 +1,6 @@
 """Word shingles of the texts in one batch: their min-max signatures, and their exact comparison."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +11,15 @@ from ordermart.llm.batches import offsets_of, split_words
 _SHINGLES_AT_ONCE = 2048
 
 
+def shingle_sets(texts: Sequence[bytes], shingle_words: int) -> Iterator[np.ndarray]:
+    """Each text's distinct shingles as 64-bit hashes, which are the same in every batch."""
+    words, bounds = split_words(texts)
+    coded = words.dictionary_encode()
+    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
+    hashes, bounds = _shingles(word_hashes[coded.indices.to_numpy()], bounds, shingle_words, _mix)
+    return (_distinct(hashes[start:end]) for start, end in pairwise(bounds))
+
+
 def min_max_signatures(
     texts: Sequence[bytes], shingle_words: int, permutations: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -19,17 +28,12 @@ def min_max_signatures(
     Two sets agree in either end with a chance equal to their Jaccard similarity. So one evaluation of a permutation
     gives two estimates, which are slightly negatively correlated besides (Ji et al., 2013).
     """
-    words, bounds = split_words(texts)
-    coded = words.dictionary_encode()
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
-    hashes, bounds = _shingles(word_hashes[coded.indices.to_numpy()], bounds, shingle_words, _mix)
-
     # Multiplying by an odd number permutes the 32-bit integers.
     factors = np.random.default_rng(seed).integers(2**32, size=(permutations, 1), dtype=np.uint32) | 1
     sizes = np.zeros(len(texts), np.int64)
     signatures = np.tile(np.array([2**32 - 1, 0], np.uint32), (len(texts), permutations, 1))
-    for number, (start, end) in enumerate(pairwise(bounds)):
-        distinct = _distinct(hashes[start:end]).astype(np.uint32)
+    for number, hashes in enumerate(shingle_sets(texts, shingle_words)):
+        distinct = hashes.astype(np.uint32)
         sizes[number], (least, greatest) = len(distinct), signatures[number].T
         for first in range(0, len(distinct), _SHINGLES_AT_ONCE):
             permuted = factors * distinct[first : first + _SHINGLES_AT_ONCE]

@@ -8,11 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ordermart.llm import queries
+from ordermart.llm import near_duplicates, queries
 from ordermart.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from ordermart.llm.shingles import merge_similar, min_max_signatures
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, lower, prose, words_of
-from tests.support import assert_rows, sql_rows
+from tests.support import assert_rows, frame, sql_rows
 
 
 def by_all_pairs(docs, width):
@@ -68,6 +68,31 @@ def test_groups_are_those_of_all_pairs(spark, similarity):
     assert_rows(groups, by_all_pairs(docs, similarity.shingle_words))
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    sent, links = [], near_duplicates._links
+
+    def counting_links(tiles, *arguments):
+        sent.append(tiles.count())
+        return links(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting_links)
+    # With a short ending, the passage alone is enough for a link.
+    endings = [*(prose(n, 40) for n in range(300)), *(f"{prose(n, 40)} again" for n in range(20)), "one", "or two"]
+    docs = [(n, f"{prose('passage')} {ending}") for n, ending in enumerate(endings)]
+    groups = near_duplicate_groups(documents(spark, docs), Similarity(block_bytes=4000)).drop("digest")
+    assert_rows(groups, by_all_pairs(docs, 5))
+    assert sum(sent) < 3 * len(docs)
+
+
+def test_a_link_right_at_the_threshold_is_found_in_a_crowd_whose_largest_component_is_ruled_out(spark):
+    words = [f"w{n}" for n in range(10)]
+    texts = [prose("largest"), " ".join(words[1:]), " ".join(words[:-1]), " ".join([*words[:7], "x", "y"])]
+    members = frame(spark, "pivot long, node long, weight long", [(0, 0, 999), (0, 1, 1), (0, 2, 1), (0, 3, 500)])
+    nodes = frame(spark, "node long, text binary", [(node, text.encode()) for node, text in enumerate(texts)])
+    unlinked = frame(spark, "node long, component long", [])
+    assert_rows(near_duplicates._settle(members, unlinked, nodes, Similarity(1, block_bytes=100)), [(2, 1)])
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     further = [(9, LONG_TEXT[100:]), (10, LONG_TEXT[: len(LONG_TEXT) // 2]), (None, prose("same id"))]
     docs = documents(spark, ODD_ROWS + further, clashing=True)
