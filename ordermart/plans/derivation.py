@@ -74,7 +74,7 @@ def update(tables: Tables, earlier: Tables) -> None:
         changed(PRODUCT_CHANGES, *products, "product_id", "product_name", "category").select("product_id"),
     )
     searches = [
-        lambda: find_keys(items, _update_orders(tables, changed_items)),
+        partial(_update_orders, tables, changed_items),
         partial(find_keys, items, rekeyed),
         partial(find_keys, items, repriced),
     ]
@@ -95,22 +95,26 @@ def _rebuild_dimension(tables: Tables, name: str) -> None:
 
 
 def _update_orders(tables: Tables, changed_items: DataFrame) -> DataFrame:
-    """Roll up the orders that an item entered, left or changed in. Returns the ids of those whose statuses differ."""
+    """Roll up the orders that an item entered, left or changed in. Returns all items of those whose statuses differ."""
     keys = changed_items.select(*silver.ORDER_KEY)
     searches = [partial(find_keys, tables[name], keys) for name in (ORDERS, ORDER_ITEMS)]
     before, items = concurrently(keys.sparkSession, searches)
     after = silver.order_rollup(items)
-    restate(tables[ORDERS], before, after, silver.ORDER_KEY)
     statuses = difference(*(orders.select("order_id", "order_status") for orders in (before, after)))
-    return materialize(statuses.select("order_id").dropna())
+    steps = [
+        lambda: find_keys(tables[ORDER_ITEMS], materialize(statuses.select("order_id").dropna())),
+        partial(restate, tables[ORDERS], before, after, silver.ORDER_KEY),
+    ]
+    return concurrently(keys.sparkSession, steps)[0]
 
 
 def _update_facts(tables: Tables, items: DataFrame, months: set[int]) -> None:
     """Compute the facts of ``items`` again, whose old facts lie in ``months``."""
-    keys, links = ORDER_EVENTS.changes.keys, {ORDERS: "order_id", CUSTOMERS: "customer_id", PRODUCTS: "product_id"}
+    facts, keys = tables[FACTS], ORDER_EVENTS.changes.keys
+    links = {ORDERS: "order_id", CUSTOMERS: "customer_id", PRODUCTS: "product_id"}
     related = (with_keys_of(tables[name].read(), items, [key]) for name, key in links.items())
-    before = materialize(with_keys_of(tables[FACTS].read(months), items, keys))
-    restate(tables[FACTS], before, gold.order_item_facts(items, *related), keys)
+    before, orders, customers, products = materialize_all(with_keys_of(facts.read(months), items, keys), *related)
+    restate(facts, before, gold.order_item_facts(items, orders, customers, products), keys)
 
 
 def _update_monthly_sales(tables: Tables, months: set[int], renamed: DataFrame) -> None:

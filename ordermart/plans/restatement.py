@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermart.operators.joins import with_keys_of, without_keys_of
 from ordermart.operators.sets import COPIES_GAINED, difference, union_all
-from ordermart.session import materialize
+from ordermart.session import fits_broadcast, materialize
 from ordermart.sources.tables import Origin, PartitionedTable
 
 
@@ -27,11 +27,17 @@ def restate(
     """Put ``after`` in the place of ``before``, which is all stored rows with certain ``keys``.
 
     A row may move to another partition, and ``after`` may add columns. If nothing differs, only ``origin`` is noted.
+    The other rows of a rewritten partition are shuffled only if the keys are too many to broadcast.
     """
     after = materialize(after)
     changed = table.values_of(difference(before, after))
-    if changed or origin:
-        table.replace(union_all([after, without_keys_of(table.read(changed), before, keys)]), origin, values=changed)
+    if not (changed or origin):
+        return
+    others = without_keys_of(table.read(changed), before, keys)
+    if fits_broadcast(before.select(*keys)):
+        table.replace(after, origin, values=changed, staying=others)
+    else:
+        table.replace(union_all([after, others]), origin, values=changed)
 
 
 def compare_versions(earlier: PartitionedTable, later: PartitionedTable) -> DataFrame:

@@ -137,6 +137,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast ``rows`` in a join of its own accord."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones fill the cores a large one leaves."""
     with ThreadPoolExecutor() as pool:

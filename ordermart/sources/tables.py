@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from ordermart.operators import quality
 from ordermart.operators.quality import Rule, RuleOutcome
-from ordermart.operators.sets import no_rows
+from ordermart.operators.sets import no_rows, union_all
 from ordermart.sources.files import Location
 
 _VERSION_FILE = "_version.json"
@@ -240,13 +240,18 @@ class PartitionedTable(StoredTable):
         on_staged: OnStaged | None = None,
         *,
         values: Collection[int] | None = None,
+        staying: DataFrame | None = None,
     ) -> None:
         """Replace the whole table, or only the partitions with the given values. An emptied partition goes.
 
-        Rebalancing gives each partition few files, and still splits a large one over many tasks.
+        Rebalancing gives each partition few files, and still splits a large one over many tasks. Rows that are
+        ``staying`` in the replaced partitions come straight from their files, and are written without a shuffle.
         """
         labelled, kept = rows.withColumn(_PART, self.partitioning.value), []
         if values is not None:
             kept = [folder for value, folder in self.partitions().items() if value not in values]
             labelled = labelled.where(F.col(_PART).isin(list(values)))
-        self._write(labelled.hint("rebalance", _PART), origin, on_staged, kept, [_PART])
+        gathered = labelled.hint("rebalance", _PART)
+        if staying is not None:
+            gathered = union_all([gathered, staying.withColumn(_PART, self.partitioning.value)])
+        self._write(gathered, origin, on_staged, kept, [_PART])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordermart.operators.quality import Rule, RuleViolation, Severity
 from ordermart.plans.restatement import compare_versions, find_keys, restate
 from ordermart.sources.tables import AppendTable, PartitionedTable, Partitioning, Table
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 RULES = (Rule("positive", "n > 0", Severity.FAIL), Rule("small", "n < 10", Severity.WARN))
 BY_VALUE = Partitioning("_value", "n")
@@ -112,3 +112,25 @@ def test_restating_rewrites_only_the_partitions_that_differ(spark, tmp_path):
     version = table.current()
     restate(table, find_keys(table, rows.select("id")), rows, ["id"])
     assert table.current() == version
+
+
+@pytest.mark.parametrize(("broadcast_limit", "shuffled"), [("10MB", False), (-1, True)])
+def test_restating_few_keys_shuffles_no_other_row(spark, tmp_path, configure, monkeypatch, broadcast_limit, shuffled):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    configure("spark.sql.files.minPartitionNum", 1)
+    table, plans = PartitionedTable(spark, str(tmp_path), BY_VALUE), []
+    table.replace(numbers(spark, (0, 1)))
+    write = table._write
+
+    def noting_write(rows, *arguments):
+        plans.append(plan_of(rows))
+        write(rows, *arguments)
+
+    monkeypatch.setattr(table, "_write", noting_write)
+    for key in range(1, 4):
+        rows = numbers(spark, (0, 1), (key, 1))
+        restate(table, find_keys(table, rows.select("id")), rows, ["id"])
+
+    assert_rows(table.read(), [(key, 1) for key in range(4)])
+    assert [plan.index("Exchange") < plan.index("Union") for plan in plans] == [shuffled] * 3
+    assert len(list((tmp_path / table.partitions()[1]).glob("*.parquet"))) <= 2
