@@ -78,7 +78,8 @@ def find_contamination(
     )
 
     def search(texts: DataFrame, items: DataFrame) -> DataFrame:
-        windows = docs.sparkSession.sparkContext.broadcast(_windows(items.toArrow(), window_words))
+        # A broadcast names its classes instead of bringing them along, so it holds a plain tuple.
+        windows = docs.sparkSession.sparkContext.broadcast(tuple(_windows(items.toArrow(), window_words)))
         return texts.mapInArrow(partial(_search, windows=windows, shard_bytes=shard_bytes), texts.schema)
 
     *others, last = _blocks(benchmark, block_bytes)
@@ -137,7 +138,7 @@ def _search(batches: Iterator[pa.RecordBatch], windows: Broadcast, shard_bytes:
         words, bounds = split_words(texts, _SEPARATORS)
         item_ids, spans, clean = (shard[name].to_pylist() for name in ("item_ids", "spans", "clean_text"))
         found = {doc: _NO_HITS for doc, known in enumerate(spans) if known}
-        found.update(_occurrences(words.dictionary_encode(), bounds, windows.value))
+        found.update(_occurrences(words.dictionary_encode(), bounds, _Windows(*windows.value)))
         for doc, (hits, ids) in found.items():
             text = texts[doc].decode()
             item_ids[doc] = sorted(ids.union(item_ids[doc]) - {None})
