@@ -3,17 +3,18 @@
 import json
 import zlib
 from collections.abc import Iterator
-from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from ordermart.llm.batches import bounded, covered, offsets_of, split_words
+from ordermart.llm import runs
+from ordermart.llm.batches import bounded, offsets_of, split_words
 from ordermart.llm.columns import CARRIED, pack, text_of, unpack
 from ordermart.llm.markup import UNMARKED, text_blocks
-from ordermart.llm.suffixes import sort_suffixes
 from ordermart.operators.joins import lookup
 from ordermart.session import materialize
 
@@ -21,6 +22,8 @@ _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?/*(?:[^/?#@]*@)?([^/?#:]*)"
 # Repetition counts once it is seen on so many pages and makes up such a share. Inside what the markup calls the
 # article it takes more, since articles also quote and copy each other.
 _EVIDENCE_OUTSIDE, _EVIDENCE_INSIDE = (2, 0.5), (8, 0.9)
+# A block's reach is the greatest number of pages such that runs which are on so many cover most of its tokens.
+_MEASURED = "host string, page binary, blocks array<struct<marked boolean, slot long, size long, reach long>>"
 
 
 def extract_main_text(pages: DataFrame, min_run: int = 8, group_bytes: int = 2 * 2**20) -> DataFrame:
@@ -32,8 +35,8 @@ def extract_main_text(pages: DataFrame, min_run: int = 8, group_bytes: int = 2 *
     what repetition cannot: blocks that it shows to be menus, comments and the like go too, as does all text outside
     of a marked article. The unique runs that remain are joined by single spaces.
 
-    A host with more than ``group_bytes`` of markup is dealt at random into groups of that size, each of which shows
-    its template just as well. Every page is read whole and is in one group.
+    A host with more than ``group_bytes`` of markup is suffix-sorted in groups of that size. Their counts of runs and
+    slots are added up before anything is judged, so every page is held against its whole host, however that is split.
 
     Null or empty markup gives an empty text, and broken markup is read leniently. Pages without a host form one host.
     Equal pages count once, so repeated rows keep their text, and all rows are returned, also those with a null id.
@@ -41,85 +44,137 @@ def extract_main_text(pages: DataFrame, min_run: int = 8, group_bytes: int = 2 *
     """
     host = F.lower(F.regexp_extract(text_of("url"), _HOST, 1)).alias("host")
     rows = pages.select(pack(["page_id", "url"]), host, text_of("html").cast("binary").alias("text"))
-    group_counts = rows.groupBy("host").agg(F.ceil(F.sum(F.length("text") + 100) / group_bytes).alias("groups"))
-    dealt = lookup(rows, materialize(group_counts.where("groups > 1")), ["host"])
-    group = F.pmod(F.xxhash64(CARRIED, "text"), F.coalesce("groups", F.lit(1)))
-    grouped = dealt.select(CARRIED, "host", group.alias("group"), "text")
+    boilerplate = _boilerplate(materialize(_measure_pages(rows.drop(CARRIED), min_run, group_bytes)))
+    # Parsing a second time spares storing a copy of all text.
+    judged = lookup(_parsed(rows), materialize(boilerplate), ["page"]).select(CARRIED, "text", "boilerplate")
+    result = rows.select(CARRIED, F.lit("").alias("text"), F.lit(0).cast("long").alias("repeated_words")).schema
+    return unpack(judged.mapInArrow(_extract, result))
 
-    def extract(group: pa.Table) -> pa.Table:
-        return _extract(group, min_run)
 
-    result = rows.select(CARRIED, F.lit("").alias("text"), F.lit(0).cast("long").alias("repeated_words")).schema
-    parsed = grouped.mapInArrow(_parse, grouped.schema)
-    return unpack(parsed.groupBy("host", "group").applyInArrow(extract, result))
+def _parsed(rows: DataFrame, copies: bool = True) -> DataFrame:
+    """Replace the markup by its blocks, compressed, which halves what is shuffled. ``page`` digests host and blocks.
 
+    Without ``copies``, a task passes on only the first of equal pages, so that a flood of them fills no group.
+    """
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each page's markup by its blocks, compressed, which halves what is shuffled."""
-    for batch in bounded(batches):
-        pages = (text_blocks(page.decode(errors="replace")) for page in batch["text"].to_pylist())
-        packed = [zlib.compress(json.dumps(blocks, ensure_ascii=False).encode(), 1) for blocks in pages]
-        yield pa.record_batch([*batch.columns[:-1], packed], schema=batch.schema)
-
-
-def _extract(group: pa.Table, min_run: int) -> pa.Table:
-    distinct = group["text"].combine_chunks().dictionary_encode()
-    pages = [json.loads(zlib.decompress(packed)) for packed in distinct.dictionary.to_pylist()]
-    boilerplate = _boilerplate(pages, min_run).tolist() if any(pages) else []
-
-    texts, repeated_words = [], []
-    for blocks, (first, past) in zip(pages, pairwise(offsets_of(list(map(len, pages)))), strict=True):
-        repeated = boilerplate[first:past]
-        best_zone = max([UNMARKED, *(zone for zone, _, _ in blocks)])
-        unique = compress(blocks, (not flag for flag in repeated))
-        texts.append(" ".join(text for zone, _, text in unique if zone == best_zone))
-        repeated_words.append(sum(text.count(" ") + 1 for _, _, text in compress(blocks, repeated)))
-    results = {"text": pa.array(texts), "repeated_words": pa.array(repeated_words)}
-    return pa.table({CARRIED: group[CARRIED]} | {name: each.take(distinct.indices) for name, each in results.items()})
-
-
-def _boilerplate(pages: list[list[tuple[int, int, str]]], min_run: int) -> np.ndarray:
-    """For all blocks of distinct pages in turn, whether repetition shows them to be part of the template."""
-    zones, slots, texts = zip(*(block for blocks in pages for block in blocks), strict=True)
-    page_of = np.repeat(np.arange(len(pages)), list(map(len, pages)))
-    # A block's slot is a token too, so that a menu of single words adds up to a long run.
-    tokens, bounds = split_words([f"{slot} {text}".encode() for slot, text in zip(slots, texts, strict=True)])
-    sizes = np.diff(bounds)
-    sharing = _pages_sharing(tokens.dictionary_encode().indices.to_numpy(), np.repeat(page_of, sizes), min_run)
-
-    def covered_by_runs_on(min_pages: float) -> np.ndarray:
-        starts = np.flatnonzero(sharing >= min_pages)
-        return 2 * np.add.reduceat(covered(len(tokens), starts, starts + min_run), bounds[:-1], dtype=int) > sizes
-
-    slot_of = np.unique(slots, return_inverse=True)[1]
-    repeated = covered_by_runs_on(2)
-    slot_share = (np.bincount(slot_of, sizes * repeated) / np.bincount(slot_of, sizes))[slot_of]
-    slot_pages = _distinct_pages(slot_of, page_of)
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
+        for batch in bounded(batches):
+            kept, packed, digests = [], [], []
+            for row, (host, page) in enumerate(zip(batch["host"].to_pylist(), batch["text"].to_pylist(), strict=True)):
+                blocks = json.dumps(text_blocks(page.decode(errors="replace")), ensure_ascii=False).encode()
+                digest = xxhash.xxh3_128_digest(f"{host}/".encode() + blocks)
+                if digest in seen:
+                    continue
+                if not copies:
+                    seen.add(digest)
+                kept.append(row)
+                packed.append(zlib.compress(blocks, 1))
+                digests.append(digest)
+            if kept:
+                others = batch.drop_columns("text").take(kept)
+                yield others.append_column("text", pa.array(packed)).append_column("page", pa.array(digests))
+
+    return rows.mapInArrow(parse, rows.drop("text").withColumns({"text": F.lit(b""), "page": F.lit(b"")}).schema)
+
+
+def _measure_pages(rows: DataFrame, min_run: int, group_bytes: int) -> DataFrame:
+    """The blocks of each distinct page, with their reach over the whole host."""
+    group_counts = rows.groupBy("host").agg(F.ceil(F.sum(F.length("text") + 100) / group_bytes).alias("groups"))
+    dealt = lookup(rows, materialize(group_counts.where("groups > 1")), ["host"]).fillna(1, ["groups"])
+    # Equal pages meet in one group, so no page is in the counts of two.
+    grouped = _parsed(dealt, copies=False).withColumn("group", F.pmod(F.xxhash64("page"), F.col("groups")))
+    schema = from_arrow_schema(runs.TALLY)
+
+    def tally_shared(key: tuple[pa.Scalar, ...], group: pa.Table, shared: pa.Table | None) -> pa.Table:
+        if group["groups"][0].as_py() == 1:
+            return runs.TALLY.empty_table()
+        return runs.tally(key, _Group(group, min_run).runs, shared)
+
+    def tally_all(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        return tally_shared(key, group, None)
+
+    def measure(group: pa.Table, totals: pa.Table) -> pa.Table:
+        return _Group(group, min_run).measure(totals)
+
+    def added_up(tallies: DataFrame) -> GroupedData:
+        return tallies.groupBy("host", "part").applyInArrow(runs.add_up, schema).groupBy(*runs.GROUP)
+
+    groups = grouped.groupBy(*runs.GROUP)
+    shared = added_up(groups.applyInArrow(tally_all, schema))
+    totals = added_up(groups.cogroup(shared).applyInArrow(tally_shared, schema))
+    return groups.cogroup(totals).applyInArrow(measure, _MEASURED)
+
+
+class _Group:
+    """The distinct pages of one group, and their ``runs``."""
+
+    def __init__(self, group: pa.Table, min_run: int):
+        distinct = dict(zip(group["page"].to_pylist(), group["text"].to_pylist(), strict=True))
+        pages = [json.loads(zlib.decompress(packed)) for packed in distinct.values()]
+        self._host, self._digests, self._lengths = group["host"][0], list(distinct), list(map(len, pages))
+        self._blocks = [block for blocks in pages for block in blocks]
+        # A block's slot is a token too, so that a menu of single words adds up to a long run.
+        tokens, self._bounds = split_words([f"{slot} {text}".encode() for _, slot, text in self._blocks])
+        page_of = np.repeat(np.repeat(np.arange(len(pages)), self._lengths), np.diff(self._bounds))
+        self._min_run, self.runs = min_run, runs.find_runs(tokens, page_of, min_run)
+
+    def measure(self, totals: pa.Table) -> pa.Table:
+        """The rows of ``_MEASURED``, given the host's ``totals`` for the runs that other groups have too."""
+        sizes, sharing = np.diff(self._bounds), np.zeros(self._bounds[-1], np.int64)
+        sharing[self.runs.starts] = runs.pages_on_host(self.runs, totals)
+        # Each token takes the most widespread run that covers it. The reach is their lower median in a block.
+        for _ in range(self._min_run - 1):
+            sharing[1:] = np.maximum(sharing[1:], sharing[:-1])
+        ranked = sharing[np.lexsort((sharing, np.repeat(np.arange(len(sizes)), sizes)))]
+        fields = {
+            "marked": pa.array([zone > UNMARKED for zone, _, _ in self._blocks], pa.bool_()),
+            "slot": pa.array([slot for _, slot, _ in self._blocks], pa.int64()),
+            "size": sizes,
+            "reach": ranked[self._bounds[:-1] + (sizes - 1) // 2],
+        }
+        blocks = pa.ListArray.from_arrays(offsets_of(self._lengths), pa.record_batch(fields).to_struct_array())
+        return pa.table({"host": pa.repeat(self._host, len(blocks)), "page": self._digests, "blocks": blocks})
+
+
+def _boilerplate(pages: DataFrame) -> DataFrame:
+    """Per ``page`` that has any, the numbers of the blocks that repetition shows to be part of its host's template."""
+    blocks = pages.select("host", "page", F.posexplode("blocks")).select("host", "page", "pos", "col.*")
+    marked, repeated = F.col("marked"), F.col("reach") >= 2
+
+    def size_of(chosen: Column) -> Column:
+        return F.sum(F.when(chosen, F.col("size")).otherwise(0))
+
+    def proven(min_pages: int, share: float) -> Column:
+        suspect = repeated | (F.col("slot") != F.col("article_slot"))
+        rotating = suspect & (F.col("slot_share") > share) & (F.col("slot_pages") >= min_pages)
+        return rotating | (F.col("reach") >= F.greatest(F.lit(min_pages), share * F.col("host_pages")))
+
+    slots = blocks.groupBy("host", "slot").agg(
+        (size_of(repeated) / F.sum("size")).alias("slot_share"),
+        F.count_distinct("page").alias("slot_pages"),
+        size_of(~repeated).alias("unique"),
+    )
+    slots = materialize(slots)
     # The slot with the most unique text holds the articles. In any other, even what is seen once may be an advert.
-    suspect = repeated | (slot_of != np.bincount(slot_of, sizes * ~repeated).argmax())
-
-    def proven(min_pages: int, share: float) -> np.ndarray:
-        rotating = suspect & (slot_share > share) & (slot_pages >= min_pages)
-        return rotating | covered_by_runs_on(max(min_pages, share * len(pages)))
+    hosts = slots.groupBy("host").agg(F.min_by("slot", F.struct(-F.col("unique"), "slot")).alias("article_slot"))
+    hosts = materialize(hosts.join(pages.groupBy("host").agg(F.count("*").alias("host_pages")), "host"))
+    judged = lookup(lookup(blocks, slots, ["host", "slot"]), hosts, ["host"])
+    template = F.when(marked, proven(*_EVIDENCE_INSIDE)).otherwise(proven(*_EVIDENCE_OUTSIDE))
 
-    marked = np.array(zones) > UNMARKED
-    inside = marked & proven(*_EVIDENCE_INSIDE)
     # Where most of all article text repeats, the pages are versions of one article, which is no template.
-    inside &= 2 * sizes[inside].sum() < sizes[marked].sum()
-    return inside | ~marked & proven(*_EVIDENCE_OUTSIDE)
-
+    versions = judged.groupBy("host").agg((2 * size_of(marked & template) >= size_of(marked)).alias("versions"))
+    removed = lookup(judged.where(template), materialize(versions), ["host"]).where(~(marked & F.col("versions")))
+    return removed.groupBy("page").agg(F.collect_list("pos").alias("boilerplate"))
 
-def _pages_sharing(symbols: np.ndarray, page_of: np.ndarray, min_run: int) -> np.ndarray:
-    """On how many pages the run that starts at each token occurs. It is 0 for a run that is unique or cut short."""
-    order, ranks = sort_suffixes(symbols, depth=min_run)
-    same_as_previous = np.diff(ranks[order], prepend=0, append=0) == 0
-    starts = order[same_as_previous[:-1] | same_as_previous[1:]]
-    starts = starts[starts + min_run <= np.cumsum(np.bincount(page_of))[page_of[starts]]]
-    sharing = np.zeros(len(symbols), int)
-    sharing[starts] = _distinct_pages(ranks[starts], page_of[starts])
-    return sharing
 
-
-def _distinct_pages(keys: np.ndarray, page_of: np.ndarray) -> np.ndarray:
-    """For each key, the number of different pages that it comes with."""
-    return np.bincount(np.unique(keys << 32 | page_of) >> 32)[keys]
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches):
+        texts, repeated_words = [], []
+        for packed, numbers in zip(batch["text"].to_pylist(), batch["boilerplate"].to_pylist(), strict=True):
+            blocks, repeated = json.loads(zlib.decompress(packed)), set(numbers or ())
+            best_zone = max([UNMARKED, *(zone for zone, _, _ in blocks)])
+            unique = (block for number, block in enumerate(blocks) if number not in repeated)
+            texts.append(" ".join(text for zone, _, text in unique if zone == best_zone))
+            repeated_words.append(sum(blocks[number][2].count(" ") + 1 for number in repeated))
+        yield pa.record_batch({CARRIED: batch[CARRIED], "text": texts, "repeated_words": repeated_words})

@@ -40,6 +40,18 @@ def test_repetition_alone_removes_a_template_and_its_rotating_adverts(spark, opt
     assert texts_of(spark, pages, **options) == [flat(*article) for article in articles]
 
 
+def test_a_rare_notice_goes_however_its_host_is_split(spark):
+    notice = f"<div class=k1>{prose('notice', 15)}</div>"
+    pages = [f"{notice * (n % 20 == 0)}<div class=k2>{prose(n)}</div>" for n in range(60)]
+    assert texts_of(spark, pages, group_bytes=2000) == texts_of(spark, pages) == [flat(prose(n)) for n in range(60)]
+
+
+def test_a_split_host_adds_up_its_evidence_inside_articles_and_counts_copies_once(spark):
+    pages = [f"<article><p>{prose(n)}<p>{prose('notice', 15)}</article>" for n in range(24)]
+    expected = [flat(prose(n)) for n in range(24)] + [flat(prose("copy"))] * 30 + [""]
+    assert texts_of(spark, [*pages, *[f"<p>{prose('copy')}"] * 30, ""], group_bytes=500) == expected
+
+
 def test_a_notice_inside_every_article_goes_but_versions_of_one_article_stay(spark):
     with_notice = [f"<article><p>{prose(n)}<p>{prose('notice', 15)}</article>" for n in range(12)]
     assert texts_of(spark, with_notice) == [flat(prose(n)) for n in range(12)]
