@@ -26,9 +26,11 @@ from ordermart.session import materialize
 # The end token is counted as the empty word.
 _END = b""
 _LEVELS_PER_DOUBLING = 16
-# The weights travel in this many pieces, which are averaged in different tasks.
-_PIECES = 256
-_PIECE = "piece long, tokens long, weights binary"
+# Unless its size is given, the table has a row for at most so many training tokens, and at least so many bits.
+_TOKENS_PER_ROW, _LEAST_HASH_BITS = 32, 18
+# Changes to the table travel in pieces of this many rows, which are combined in different tasks.
+_PIECE_ROWS = 1024
+_PIECE = "piece long, changes binary"
 _SUMS = "n_tokens long, n_known long, log_counts double, log_model double, rare array<binary>"
 
 
@@ -47,19 +49,19 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame,
     vocabulary_size: int = 2**18,
-    hash_bits: int = 18,
+    hash_bits: int | None = None,
     updates: int = 4,
     tokens_per_task: int = 5_000_000,
 ) -> LanguageModel:
     """Count all tokens of every ``text``, and fit the model in one pass over them.
 
     The most frequent words, ``vocabulary_size`` at most, are predicted from their context. The others are predicted as
-    one class, within which their counts decide. The weights have 2 to the ``hash_bits`` rows, 8 bits at least. These
-    two parameters bound all that is broadcast; the counts stay a table.
+    one class, within which their counts decide. The weights have 2 to the ``hash_bits`` rows, which by default grow in
+    proportion to the tokens. Vocabulary and weights are broadcast, so each task holds them; the counts stay a table.
 
     The texts are dealt into ``updates`` parts. For each, tasks descend the gradient from the same weights over about
-    ``tokens_per_task`` tokens, and their results are averaged. The weights therefore depend on how the input is
-    partitioned, though not on chance.
+    ``tokens_per_task`` tokens. Their evidence is added up row by row, so a context that only one task sees keeps its
+    whole update. The weights depend on how the input is partitioned, though not on chance.
 
     Null and empty texts add an end token, long ones all their tokens, and repeated rows count each time. Words of
     equal count fare alike. An empty table gives a model that knows no word. Other columns are ignored.
@@ -77,6 +79,8 @@ def train_language_model(
     words = frequent["word"].combine_chunks().cast(pa.large_binary())
     vocabulary = context.broadcast((words, masses, tuple(maxent.frequency_classes(masses))))
 
+    if hash_bits is None:
+        hash_bits = max(_LEAST_HASH_BITS, (tokens // _TOKENS_PER_ROW).bit_length())
     # The last column counts the visits of a row.
     table = np.zeros((2**hash_bits, maxent.FANOUT + 1), np.float32)
     tasks = tokens // (updates * tokens_per_task) + 1
@@ -84,9 +88,7 @@ def train_language_model(
         shared = context.broadcast(table)
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(updates)) == update).coalesce(tasks)
         fitted = part.mapInArrow(partial(_fit, vocabulary=vocabulary, start=shared), _PIECE)
-        pieces = fitted.groupBy("piece").applyInArrow(_average, _PIECE).toArrow().sort_by("piece")
-        if len(pieces):
-            table = np.frombuffer(b"".join(pieces["weights"].to_pylist()), np.float32).reshape(table.shape)
+        _update(table, fitted.groupBy("piece").applyInArrow(_add_up, _PIECE).toArrow())
         shared.unpersist()
     return LanguageModel(counts, tokens, distinct, vocabulary, context.broadcast(table[:, :-1].copy()))
 
@@ -146,20 +148,30 @@ def _fit(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, start: Broadc
         symbols, _, _ = _encode(batch, words)
         maxent.descend(maxent.Classes(*classes), weights, visits, symbols)
         tokens += len(symbols)
-    if tokens:
-        pieces = [piece.tobytes() for piece in np.split(np.column_stack([weights, visits]), _PIECES)]
-        yield pa.record_batch({"piece": range(_PIECES), "tokens": [tokens] * _PIECES, "weights": pieces})
-
-
-def _average(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The mean of one piece, weighted by tokens. The versions stream past, however many tasks made them."""
-    total, tokens = 0.0, 0
-    for batch in batches:
-        for version in batch.to_pylist():
-            total += np.frombuffer(version["weights"], np.float32).astype(float) * version["tokens"]
-            tokens += version["tokens"]
-    mean = (total / tokens).astype(np.float32)
-    yield pa.record_batch({"piece": [key[0].as_py()], "tokens": [tokens], "weights": [mean.tobytes()]})
+    if not tokens:
+        return
+    # A row's change counts by its precision, which turns it into evidence that tasks can add up.
+    for piece, first in enumerate(range(0, len(visits), _PIECE_ROWS)):
+        rows = slice(first, first + _PIECE_ROWS)
+        changes = np.column_stack([weights[rows], visits[rows]]) - start.value[rows]
+        changes[:, :-1] *= maxent.precision(visits[rows, None])
+        yield pa.record_batch({"piece": [piece], "changes": [changes.tobytes()]})
+
+
+def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of the changes to one piece. They stream past, however many tasks made them."""
+    versions = (version for batch in batches for version in batch["changes"].to_pylist())
+    total = sum(np.frombuffer(version, np.float32).astype(float) for version in versions)
+    yield pa.record_batch({"piece": [key[0].as_py()], "changes": [total.astype(np.float32).tobytes()]})
+
+
+def _update(table: np.ndarray, pieces: pa.Table) -> None:
+    """Add all tasks' visits to ``table``, and their evidence divided by the precision that each row then has."""
+    for piece, packed in zip(pieces["piece"].to_pylist(), pieces["changes"], strict=True):
+        rows = table[piece * _PIECE_ROWS : (piece + 1) * _PIECE_ROWS]
+        changes = np.frombuffer(packed.as_py(), np.float32).reshape(rows.shape)
+        rows[:, -1] += changes[:, -1]
+        rows[:, :-1] += changes[:, :-1] / maxent.precision(rows[:, -1:])
 
 
 def _score(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, weights: Broadcast) -> Iterator[pa.RecordBatch]:

@@ -68,10 +68,15 @@ def descend(classes: Classes, weights: np.ndarray, visits: np.ndarray, symbols:
         errors[places % FANOUT, np.arange(len(places))] += 1
         for feature_rows in rows:
             _add_at(visits, feature_rows, np.ones(len(places), np.float32))
-            updates = errors / (_PRIOR_PRECISION + _CURVATURE * visits[feature_rows])
+            updates = errors / precision(visits[feature_rows])
             _add_at(weights, feature_rows * FANOUT + np.arange(FANOUT)[:, None], updates)
 
 
+def precision(visits: np.ndarray) -> np.ndarray:
+    """How firmly so many visits have settled the weights of a row."""
+    return _PRIOR_PRECISION + _CURVATURE * visits
+
+
 def _add_at(table: np.ndarray, cells: np.ndarray, values: np.ndarray) -> None:
     """The views replace the type objects of unpickled arrays, with which NumPy scatters ten times slower."""
     np.add.at(table.reshape(-1).view(np.float32), cells.ravel(), values.ravel().view(np.float32))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.llm import maxent, queries
+from ordermart.llm import language_model, maxent, queries
 from ordermart.llm.language_model import score_texts, train_language_model
 from tests.llm.support import ODD_ROWS, documents, lower, words_of
 from tests.support import rows_of, sql_rows
@@ -62,6 +62,26 @@ def test_several_tasks_learn_a_dependence_that_skips_a_word(spark):
     assert right > 20 and right > wrong + 10
 
 
+def test_a_context_that_one_task_sees_is_learnt_as_well_among_many_tasks(spark):
+    rng = random.Random(0)
+    rare = " ".join(f"rare{n}" for n in range(50))
+    texts = [rare, *(" ".join(f"common{rng.randrange(100)}" for _ in range(20)) for _ in range(80))]
+    training = documents(spark, enumerate(texts)).repartition(8)
+
+    def gain(tokens_per_task):
+        model = train_language_model(training, updates=1, tokens_per_task=tokens_per_task)
+        return score_texts(documents(spark, [(0, rare)]), model).select(F.col("score") - F.col("base_score")).first()[0]
+
+    alone = gain(10_000)
+    assert alone > 1 and gain(200) == pytest.approx(alone, rel=0.1)
+
+
+def test_the_table_grows_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_LEAST_HASH_BITS", 8)
+    small, large = (train_language_model(documents(spark, [(0, "a b " * n)]), updates=1) for n in (10_000, 80_000))
+    assert len(large.weights.value) == 8 * len(small.weights.value)
+
+
 @pytest.mark.parametrize("training", [ODD_ROWS[3:8], []], ids=["odd rows", "no rows"])
 def test_every_row_is_scored_by_exact_counts_also_beyond_the_vocabulary(spark, training):
     model = train_language_model(documents(spark, training, clashing=True), vocabulary_size=50, hash_bits=10, updates=2)
