@@ -31,6 +31,9 @@ _ENCODINGS = (
     (r"^[0-9A-Za-z+/]+$", "+/" + _BASE62),
     (r"^[0-9A-Za-z_-]+$", "-_" + _BASE62),
 )
+# No encoding has signs of both base64 alphabets. A run that does is cut at the one kind, at the other and at both.
+_MIXED = r"^(?=.*[+/])(?=.*[_-])"
+_PIECES = ("[A-Za-z0-9_-]", "[A-Za-z0-9+/]", "[A-Za-z0-9]")
 # Kinds of symbol whose shares set language apart even in a token that is too short to count single symbols.
 _SYMBOL_CLASSES = ("[^A-Za-z]", "[A-Z]", "[aeiou]", "[b-df-hj-np-tv-z]")
 # Most words, names and paths reach a combined score of this much times the root of their length, or more.
@@ -42,7 +45,7 @@ _COMBINED_VARIANCE = 6.5
 
 
 def find_secrets(
-    docs: DataFrame, min_length: int = 20, false_discovery_rate: float = 0.01, carry: Sequence[str] = ("doc_id",)
+    docs: DataFrame, min_length: int = 16, false_discovery_rate: float = 0.01, carry: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """Return ``spans`` for every ``text``: each secret's ``kind``, ``start`` and exclusive ``end`` in code points.
 
@@ -50,6 +53,8 @@ def find_secrets(
     is tested in the narrowest encoding that fits it: for an even use of the alphabet's symbols and classes, for its
     runs in either half of the alphabet and for correlation between neighbours. How unlikely ordinary text of its length
     is to do so well gives a p-value, and the Benjamini-Hochberg rule picks the document's ``random`` tokens by those.
+    A run that fits no encoding, such as the path of a URL, is tested in pieces that do. Random pieces that overlap
+    give one span, which may take in a short neighbour of the key.
 
     Spans are ordered by start, and then as in ``KINDS``. Null and empty texts have none; long ones are read whole.
     Each row is scanned on its own, without a shuffle, so null ids and repeated rows stay, and an empty table stays
@@ -57,8 +62,8 @@ def find_secrets(
     """
     text = F.col("text")
     shaped = F.concat(*(_matches(text, kind, *shape) for kind, shape in SHAPES.items()))
-    tokens = _matches(text, RANDOM, rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{min_length},}}", 0, min_length)
-    found = F.concat(shaped, _discoveries(_with_p_values(tokens), false_discovery_rate))
+    discovered = _discoveries(_with_p_values(_candidates(text, min_length)), false_discovery_rate)
+    found = F.concat(shaped, let(discovered, _merged))
     texts = docs.select(pack(carry), text_of().alias("text"))
     return unpack(texts.select(CARRIED, let(F.sort_array(found), _spans).alias("spans")))
 
@@ -80,6 +85,22 @@ def _matches(text: Column, kind: str, pattern: str, group: int, min_length: int)
     return F.filter(located, lambda match: F.length(match.token) >= min_length)
 
 
+def _candidates(text: Column, min_length: int) -> Column:
+    """The tokens to test: each run that fits an encoding, and the distinct pieces of each that does not."""
+
+    def runs_of(symbols: str, within: Column) -> Column:
+        return _matches(within, RANDOM, rf"(?<!{symbols}){symbols}{{{min_length},}}", 0, min_length)
+
+    def tokens_of(run: Column) -> Column:
+        def placed(piece: Column) -> Column:
+            return piece.withField("start", run.start + piece.start).withField("end", run.start + piece.end)
+
+        pieces = F.array_distinct(F.concat(*(runs_of(symbols, run.token) for symbols in _PIECES)))
+        return F.when(run.token.rlike(_MIXED), F.transform(pieces, placed)).otherwise(F.array(run))
+
+    return F.flatten(F.transform(runs_of("[A-Za-z0-9+/_-]", text), tokens_of))
+
+
 def _running_totals(values: Column) -> Column:
     """Appending to an array copies it, so the totals are built in blocks of the root of their number."""
     width = F.ceil(F.sqrt(F.size(values))).cast("int")
@@ -96,7 +117,7 @@ def _running_totals(values: Column) -> Column:
 
 
 def _with_p_values(matches: Column) -> Column:
-    """Each match that is in a known encoding, behind the chance ``p`` that ordinary text looks as random."""
+    """Each match that has a letter, behind the chance ``p`` that ordinary text looks as random."""
 
     def with_alphabet(match: Column) -> Column:
         alphabet = F.coalesce(*(F.when(match.token.rlike(look), symbols) for look, symbols in _ENCODINGS))
@@ -114,7 +135,7 @@ def _with_p_values(matches: Column) -> Column:
         return F.struct(p_value.alias("p"), coded["match"].alias("match"))
 
     coded = F.transform(F.filter(matches, lambda match: match.token.rlike("[A-Za-z]")), with_alphabet)
-    return F.transform(F.filter(coded, lambda each: each.alphabet.isNotNull()), with_p_value)
+    return F.transform(coded, with_p_value)
 
 
 def randomness_scores(token: Column, alphabet: Column) -> Column:
@@ -156,6 +177,21 @@ def _discoveries(tested: Column, rate: float) -> Column:
     return let(F.sort_array(tested), step_up)
 
 
+def _merged(matches: Column) -> Column:
+    """Random matches with those that overlap made one. Sorted apart, starts and ends show the gaps between them."""
+
+    def joined(start: Column, end: Column) -> Column:
+        kind = F.lit(KINDS.index(RANDOM))
+        return F.struct(start.alias("start"), kind.alias("kind"), end.alias("end"), F.lit("").alias("token"))
+
+    def merge(edges: Column) -> Column:
+        starts = F.filter(edges.starts, lambda start, i: start >= F.coalesce(F.get(edges.ends, i - 1), start))
+        ends = F.filter(edges.ends, lambda end, i: end <= F.coalesce(F.get(edges.starts, i + 1), end))
+        return F.zip_with(starts, ends, joined)
+
+    return let(F.struct(F.sort_array(matches.start).alias("starts"), F.sort_array(matches.end).alias("ends")), merge)
+
+
 def _spans(matches: Column) -> Column:
     """Sorted matches as spans, without the random tokens that lie within the match before them."""
 

@@ -65,9 +65,25 @@ def test_random_tokens_are_discovered_in_any_encoding(spark, alphabet):
     assert found.count([("random", 6, 38)]) >= 194
 
 
+@pytest.mark.parametrize("alphabet", [BASE62, "+/" + BASE62, "-_" + BASE62])
+def test_a_key_in_a_path_that_fits_no_encoding_gets_one_span(spark, alphabet):
+    # The keys are made up for the test.
+    before = "https://host.example/api-v2/"
+    found = spans_in(spark, [f"{before}{key}?page=2" for key in drawn(alphabet, 40, 100)])
+    whole = [[start <= len(before) and end == len(before) + 40 for _, start, end in spans] for spans in found]
+    assert whole.count([True]) >= 97
+
+
+@pytest.mark.parametrize("length", [16, 19])
+def test_most_short_keys_are_discovered(spark, length):
+    # The keys are made up for the test.
+    assert spans_in(spark, drawn(BASE62, length, 100)).count([("random", 0, length)]) >= 75
+
+
 def test_words_names_and_patterns_are_not_random(spark):
     ordinary = ["Donaudampfschifffahrtsgesellschaft", "getUserAccountBalanceById", "usr/local/share/applications"]
     ordinary += ["MAXIMUM_NUMBER_OF_CONNECTIONS", "state-of-the-art-language-model", "internationalization2024"]
+    ordinary += ["responsibilities", "getAccountBalance", "docs/getting-started-with-spark/configuration_options"]
     ordinary += [BASE62, "a1" * 15, "x" * 40, "31415926535897932384626433"]
     assert spans_in(spark, ordinary) == [[]] * len(ordinary)
 
