@@ -26,6 +26,8 @@ _FEATURES = {
     "asin(sqrt(n_repeat_words / (n_words + 50)))": 0.12,
 }
 _GRID = 16
+# Groups are named by JSON arrays of what their members share.
+_CORPUS = "[]"
 
 
 def judge_quality(
@@ -44,7 +46,7 @@ def judge_quality(
     on the most concentrated ``support`` of them. A document is kept unless a normal population would reach its
     Mahalanobis ``distance`` with a chance below ``significance``. Where a source has fewer than ``min_group``
     documents in a language, that language's estimate over all sources stands in. Where the language has too few as
-    well, the distance is null and the document is kept.
+    well, the estimate of the whole corpus does, whatever its size. Only texts that fail outright have no distance.
 
     Null is a language or source like any other. Null and empty texts have no words and fail; long ones are read
     whole. Ids play no part. Equal texts enter an estimate once, so that no flood of copies can define what is usual,
@@ -62,11 +64,15 @@ def judge_quality(
 
     distinct = materialize(measured.where(~F.col("base_failed")).select("own", "pooled", "digest", "point").distinct())
     points = distinct.select(F.explode(F.array("own", "pooled")).alias("group"), "point")
-    fitted = robust.fit_groups(points, dimensions, support).where(F.col("members") >= min_group)
-    estimates = fitted.select("group", F.struct("center", "precision"))
+    everything = distinct.select("digest", "point").distinct().select(F.lit(_CORPUS).alias("group"), "point")
+    fitted = robust.fit_groups(points.union(materialize(everything)), dimensions, support)
+    usable = fitted.where((F.col("members") >= min_group) | (F.col("group") == _CORPUS))
+    estimates = usable.select("group", F.struct("center", "precision").alias("estimate"))
     for level in ("own", "pooled"):
         measured = lookup(measured, estimates.toDF(level, f"{level}_estimate"), [level])
-    estimate = F.coalesce("own_estimate", "pooled_estimate")
+    last_resort = estimates.where(F.col("group") == _CORPUS).select(F.col("estimate").alias("corpus_estimate"))
+    measured = measured.join(F.broadcast(last_resort), how="left")
+    estimate = F.coalesce("own_estimate", "pooled_estimate", "corpus_estimate")
     judged = measured.withColumns({"center": estimate.center, "precision": estimate.precision})
 
     squared = robust.squared_distance(dimensions)

@@ -51,14 +51,24 @@ def test_a_document_is_judged_by_its_own_source_or_else_by_its_language(spark):
         return prose(seed).replace(" ", " | ")
 
     usual = [(prose(n), "en", "books") for n in range(150)] + [(table(n), "en", "tables") for n in range(40)]
-    usual += [(prose("a"), "en", "small"), (table("b"), "rare language", "books")]
+    usual += [(prose("a"), "en", "small"), (prose("b"), "rare language", "books")]
     # These texts are corrupted on purpose.
     odd = [(table("c"), "en", "books"), (prose("d").upper(), "en", "books"), (table("e"), "en", "small")]
     odd += [(prose("f"), "en", "tables"), *[(table("flood"), "en", "books")] * 300]
+    odd += [(table("b"), "rare language", "books")]
     judged = judge_quality(documents(spark, [(number, *doc) for number, doc in enumerate(odd + usual)]))
     assert_rows(judged.where("NOT kept").select("doc_id", "base_failed"), [(n, False) for n in range(len(odd))])
 
 
+@pytest.mark.parametrize("others", [100, 20], ids=["a large language", "only small languages"])
+def test_a_document_in_a_rare_language_is_judged_by_the_whole_corpus(spark, others):
+    # The first text is corrupted on purpose.
+    rows = [(0, prose(0).upper().replace(" ", " #| "), "enn", "a"), (1, prose(1), None, "a")]
+    judged = judge_quality(documents(spark, rows + [(n + 2, prose(n + 2)) for n in range(others)]))
+    assert_rows(judged.where("NOT kept").select("doc_id", "base_failed"), [(0, False)])
+    assert judged.where("distance IS NULL").isEmpty()
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd rows", "no rows"])
 def test_every_row_gets_a_verdict(spark, rows):
     judged = judge_quality(documents(spark, rows, clashing=True), min_group=1).select(*BASE, "kept")
