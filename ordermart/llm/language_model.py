@@ -20,30 +20,37 @@ from pyspark.sql.types import StructType
 from ordermart.llm import maxent
 from ordermart.llm.batches import bounded, offsets_of, split_words
 from ordermart.llm.columns import CARRIED, pack, text_of, unpack
+from ordermart.llm.pieces import Dealer, expand, meet, run_starts, squeeze
 from ordermart.operators.joins import lookup
-from ordermart.session import materialize
+from ordermart.operators.sets import no_rows
+from ordermart.session import materialize, releasing_shuffles
 
 # The end token is counted as the empty word.
 _END = b""
 _LEVELS_PER_DOUBLING = 16
 # Unless its size is given, the table has a row for at most so many training tokens, and at least so many bits.
 _TOKENS_PER_ROW, _LEAST_HASH_BITS = 32, 18
-# Changes to the table travel in pieces of this many rows, which are combined in different tasks.
-_PIECE_ROWS = 1024
-_PIECE = "piece long, changes binary"
-_SUMS = "n_tokens long, n_known long, log_counts double, log_model double, rare array<binary>"
+# The table is held in pieces of at most so many bits. The last column of a row counts its visits.
+_PIECE_BITS, _COLUMNS = 18, maxent.FANOUT + 1
+_PIECE = "piece long, rows binary"
+_SCORED_PER_TASK = 10_000_000
+# Losses are added up in whole units of this size, so that their order does not matter.
+_LOSS_UNIT = 2.0**-28
+_SUMS = "n_tokens long, n_known long, log_counts double, rare array<binary>, tokens binary"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``word`` and ``count`` of all training tokens, their total and number, and the bounded parts of the model."""
+    """The ``word`` and ``count`` of all training tokens, their total and number, and what was fitted to them."""
 
     counts: DataFrame
     tokens: int
     distinct: int
     # The most frequent words, each symbol's count plus one, and the classes. The last symbol is all other words.
     vocabulary: Broadcast
-    weights: Broadcast
+    # The ``rows`` of each ``piece`` that any token has reached, of a table with 2 to the ``hash_bits`` rows.
+    weights: DataFrame
+    hash_bits: int
 
 
 def train_language_model(
@@ -57,11 +64,14 @@ def train_language_model(
 
     The most frequent words, ``vocabulary_size`` at most, are predicted from their context. The others are predicted as
     one class, within which their counts decide. The weights have 2 to the ``hash_bits`` rows, which by default grow in
-    proportion to the tokens. Vocabulary and weights are broadcast, so each task holds them; the counts stay a table.
+    proportion to the tokens. They are stored in pieces of a fixed size, and the two words before a token choose its
+    piece. So a feature that is seen in several pieces, as skip features are, has weights of its own in each. Only the
+    vocabulary is broadcast: a task holds one piece at a time, and the driver none.
 
-    The texts are dealt into ``updates`` parts. For each, tasks descend the gradient from the same weights over about
-    ``tokens_per_task`` tokens. Their evidence is added up row by row, so a context that only one task sees keeps its
-    whole update. The weights depend on how the input is partitioned, though not on chance.
+    The texts are dealt into ``updates`` parts, and one task descends a piece's gradient through all of them. A piece
+    with more than ``tokens_per_task`` tokens a part has several tasks, which start each part from the same weights.
+    Their evidence is added up row by row, so a context that only one task sees keeps its whole update. The weights
+    depend on how the input is partitioned, though not on chance.
 
     Null and empty texts add an end token, long ones all their tokens, and repeated rows count each time. Words of
     equal count fare alike. An empty table gives a model that knows no word. Other columns are ignored.
@@ -69,7 +79,8 @@ def train_language_model(
     context = docs.sparkSession.sparkContext
     texts = docs.select(text_of().cast("binary").alias("text"))
     per_batch = texts.mapInArrow(_count_words, "word binary, count long")
-    counts = materialize(per_batch.groupBy("word").agg(F.sum("count").alias("count")))
+    with releasing_shuffles(docs.sparkSession):
+        counts = materialize(per_batch.groupBy("word").agg(F.sum("count").alias("count")))
     ends = F.sum(F.when(F.col("word") == _END, F.col("count")))
     tokens, distinct, n_ends = (value or 0 for value in counts.agg(F.sum("count"), F.count("*"), ends).first())
 
@@ -81,31 +92,31 @@ def train_language_model(
 
     if hash_bits is None:
         hash_bits = max(_LEAST_HASH_BITS, (tokens // _TOKENS_PER_ROW).bit_length())
-    # The last column counts the visits of a row.
-    table = np.zeros((2**hash_bits, maxent.FANOUT + 1), np.float32)
-    tasks = tokens // (updates * tokens_per_task) + 1
-    for update in range(updates):
-        shared = context.broadcast(table)
-        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(updates)) == update).coalesce(tasks)
-        fitted = part.mapInArrow(partial(_fit, vocabulary=vocabulary, start=shared), _PIECE)
-        _update(table, fitted.groupBy("piece").applyInArrow(_add_up, _PIECE).toArrow())
-        shared.unpersist()
-    return LanguageModel(counts, tokens, distinct, vocabulary, context.broadcast(table[:, :-1].copy()))
+    parts = texts.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(updates)))
+    encode = partial(_streams, vocabulary=vocabulary, dealer=_dealer(vocabulary, hash_bits))
+    streams = parts.mapInArrow(encode, "part long, tokens binary").withColumn("stream", F.monotonically_increasing_id())
+    with releasing_shuffles(docs.sparkSession):
+        weights = _train(materialize(streams), vocabulary, hash_bits, updates, tokens_per_task)
+    return LanguageModel(counts, tokens, distinct, vocabulary, weights, hash_bits)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Return for every ``text`` its ``n_tokens``, the ``n_known`` seen in training, ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the text, and ``base_score`` that of add-one unigram counts. Both
-    treat all unseen words as one. Texts are scored where they lie; only their rare words are shuffled to their counts.
+    treat all unseen words as one. Tokens are shuffled to their pieces of the table, and rare words to their counts.
 
     Null and empty texts are an end token alone, and long ones are scored whole. Rows with null or repeated ids are
     each scored on their own. An empty table gives an empty result. Columns beyond ``carry`` are ignored.
     """
     texts = docs.select(pack(carry), text_of().cast("binary").alias("text"))
     schema = StructType([texts.schema[CARRIED], *StructType.fromDDL(_SUMS)])
-    scored = texts.mapInArrow(partial(_score, vocabulary=model.vocabulary, weights=model.weights), schema)
+    dealer = _dealer(model.vocabulary, model.hash_bits)
+    scored = texts.mapInArrow(partial(_score_by_counts, vocabulary=model.vocabulary, dealer=dealer), schema)
     scored = materialize(scored.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
+    streams = scored.dropna(subset="tokens").select(F.lit(0).alias("part"), F.col("row").alias("stream"), "tokens")
+    with releasing_shuffles(docs.sparkSession):
+        in_context = materialize(_score_in_context(streams, model))
 
     counted = lookup(scored.select("row", F.explode("rare").alias("word")), model.counts, ["word"], "inner")
     rare = counted.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
@@ -113,7 +124,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, carry: Sequence[str] = ("
     base_score = F.col("log_counts") + F.col("logs") - F.col("n_tokens") * math.log10(model.tokens + model.distinct + 1)
     score = F.col("log_model") + F.col("logs") - F.col("n_rare") * math.log10(rare_mass)
     n_known = (F.col("n_known") + F.col("known")).alias("n_known")
-    both = scored.join(rare, "row", "left").fillna(0, ["known", "logs"])
+    both = scored.join(in_context, "row").join(rare, "row", "left").fillna(0, ["known", "logs"])
     return unpack(both.select(CARRIED, "n_tokens", n_known, base_score.alias("base_score"), score.alias("score")))
 
 
@@ -141,53 +152,114 @@ def _encode(batch: pa.RecordBatch, known: pa.Array) -> tuple[np.ndarray, np.ndar
     return symbols, bounds[:-1] + np.arange(len(batch)), words.filter(indexes.is_null())
 
 
-def _fit(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, start: Broadcast) -> Iterator[pa.RecordBatch]:
-    words, _, classes = vocabulary.value
-    weights, visits, tokens = start.value[:, :-1].copy(), start.value[:, -1].copy(), 0
-    for batch in bounded(batches):
-        symbols, _, _ = _encode(batch, words)
-        maxent.descend(maxent.Classes(*classes), weights, visits, symbols)
-        tokens += len(symbols)
-    if not tokens:
-        return
-    # A row's change counts by its precision, which turns it into evidence that tasks can add up.
-    for piece, first in enumerate(range(0, len(visits), _PIECE_ROWS)):
-        rows = slice(first, first + _PIECE_ROWS)
-        changes = np.column_stack([weights[rows], visits[rows]]) - start.value[rows]
-        changes[:, :-1] *= maxent.precision(visits[rows, None])
-        yield pa.record_batch({"piece": [piece], "changes": [changes.tobytes()]})
+def _dealer(vocabulary: Broadcast, hash_bits: int) -> Dealer:
+    return Dealer(vocabulary, 2 ** max(hash_bits - _PIECE_BITS, 0))
 
 
-def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sum of the changes to one piece. They stream past, however many tasks made them."""
-    versions = (version for batch in batches for version in batch["changes"].to_pylist())
-    total = sum(np.frombuffer(version, np.float32).astype(float) for version in versions)
-    yield pa.record_batch({"piece": [key[0].as_py()], "changes": [total.astype(np.float32).tobytes()]})
+def _streams(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, dealer: Dealer) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in batch["part"].unique():
+            for texts in bounded([batch.filter(pc.equal(batch["part"], part))]):
+                symbols, _, _ = _encode(texts, vocabulary.value[0])
+                yield pa.record_batch({"part": [part.as_py()], "tokens": [dealer.stream(symbols)]})
+
+
+def _train(streams: DataFrame, vocabulary: Broadcast, hash_bits: int, updates: int, tokens_per_task: int) -> DataFrame:
+    """The stored pieces of the table. Only those that several tasks share are brought together after each part."""
+    dealer, size = _dealer(vocabulary, hash_bits), 2 ** min(hash_bits, _PIECE_BITS)
+
+    def fit(blocks: pa.Table, start: pa.Table) -> pa.Table:
+        if not len(blocks):
+            return start.select(["piece", "rows"]).schema.empty_table()
+        weights, visits = _open_piece(start, size)
+        for _, _, windows in dealer.read(blocks):
+            maxent.descend(maxent.Classes(*vocabulary.value[2]), weights, visits, windows)
+        return pa.table({"piece": blocks["piece"][:1], "rows": [np.column_stack([weights, visits]).tobytes()]})
 
+    crowded = dealer.crowded(streams, updates * tokens_per_task)
+    is_crowded, shared = F.col("piece").isin(list(crowded)), no_rows(streams.sparkSession, StructType.fromDDL(_PIECE))
+    ordinary = materialize(meet(dealer.deal(streams).where(~is_crowded), shared, {}).applyInArrow(fit, _PIECE))
+    for update in range(updates if crowded else 0):
+        blocks = dealer.deal(streams.where(F.col("part") == update)).where(is_crowded)
+        fitted = meet(blocks, shared, crowded).applyInArrow(fit, _PIECE)
+        versions = fitted.withColumn("is_start", F.lit(False)).union(shared.withColumn("is_start", F.lit(True)))
+        shared = materialize(versions.groupBy("piece").applyInArrow(_add_up, _PIECE))
+    return ordinary.union(shared)
 
-def _update(table: np.ndarray, pieces: pa.Table) -> None:
-    """Add all tasks' visits to ``table``, and their evidence divided by the precision that each row then has."""
-    for piece, packed in zip(pieces["piece"].to_pylist(), pieces["changes"], strict=True):
-        rows = table[piece * _PIECE_ROWS : (piece + 1) * _PIECE_ROWS]
-        changes = np.frombuffer(packed.as_py(), np.float32).reshape(rows.shape)
-        rows[:, -1] += changes[:, -1]
-        rows[:, :-1] += changes[:, :-1] / maxent.precision(rows[:, -1:])
 
+def _open_piece(piece: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and the visits of a piece, which are zero if it has not been stored."""
+    cells = np.frombuffer(piece["rows"][0].as_py(), np.float32) if len(piece) else np.zeros(size * _COLUMNS, np.float32)
+    rows = cells.reshape(size, _COLUMNS)
+    return rows[:, :-1].copy(), rows[:, -1].copy()
 
-def _score(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, weights: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Per text, the sums over the tokens that the vocabulary settles, and the ``rare`` words that it does not."""
-    words, masses, classes = vocabulary.value
+
+def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A piece with all that its tasks have learnt since their start. Their versions stream past, however many.
+
+    A row's change counts by its precision, which turns it into evidence that can be added up.
+    """
+    start, tasks, visits, precisions, weighted = np.zeros((1, _COLUMNS)), 0, 0, 0, 0
+    for batch in batches:
+        for packed, is_start in zip(batch["rows"], batch["is_start"].to_pylist(), strict=True):
+            rows = np.frombuffer(packed.as_py(), np.float32).reshape(-1, _COLUMNS).astype(float)
+            if is_start:
+                start = rows
+            else:
+                precision = maxent.precision(rows[:, -1:])
+                tasks, visits = tasks + 1, visits + rows[:, -1:]
+                precisions, weighted = precisions + precision, weighted + precision * rows[:, :-1]
+    visits = visits - (tasks - 1) * start[:, -1:]
+    weights = start[:, :-1] + (weighted - precisions * start[:, :-1]) / maxent.precision(visits)
+    yield pa.record_batch({"piece": [key[0].as_py()], "rows": [np.hstack([weights, visits], dtype="f4").tobytes()]})
+
+
+def _score_in_context(streams: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``log_model`` of each text's ``row``: every piece sums its tokens' losses by text, and sends them back."""
+    vocabulary, size = model.vocabulary, 2 ** min(model.hash_bits, _PIECE_BITS)
+    dealer = _dealer(vocabulary, model.hash_bits)
+
+    def score(blocks: pa.Table, piece: pa.Table) -> pa.Table:
+        classes, (weights, _) = maxent.Classes(*vocabulary.value[2]), _open_piece(piece, size)
+        numbers, replies = [], []
+        for firsts, texts, windows in dealer.read(blocks):
+            losses = np.rint(maxent.log_probabilities(classes, weights, windows) / -_LOSS_UNIT).astype(np.int64)
+            starts = run_starts(texts)
+            sums = np.stack([texts[starts], np.add.reduceat(losses, starts)])
+            for first, (rows, loss) in zip(firsts, np.hsplit(sums, np.searchsorted(sums[0], firsts[1:])), strict=True):
+                numbers.append(first)
+                replies.append(squeeze(np.stack([np.diff(rows, prepend=first), loss])))
+        return pa.table({"stream": pa.array(numbers, pa.int64()), "losses": pa.array(replies, pa.binary())})
+
+    def total(replies: pa.Table) -> pa.Table:
+        gaps, losses = zip(*map(expand, replies["losses"].to_pylist()), strict=True)
+        sums = np.bincount(np.concatenate(list(map(np.cumsum, gaps))), np.concatenate(losses))
+        rows = replies["stream"][0].as_py() + np.arange(len(sums))
+        return pa.table({"row": rows, "log_model": sums * -_LOSS_UNIT / math.log(10)})
+
+    met = meet(dealer.deal(streams), model.weights, dealer.crowded(streams, _SCORED_PER_TASK))
+    replies = met.applyInArrow(score, "stream long, losses binary")
+    return replies.groupBy("stream").applyInArrow(total, "row long, log_model double")
+
+
+def _score_by_counts(
+    batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, dealer: Dealer
+) -> Iterator[pa.RecordBatch]:
+    """Per text, the sums over the tokens that the vocabulary settles, and the ``rare`` words that it does not.
+
+    The first text of each batch carries the ``tokens`` of them all.
+    """
+    words, masses, _ = vocabulary.value
     log_counts = np.append(np.log10(masses[:-1]), 0)
     for batch in bounded(batches):
         symbols, starts, rare = _encode(batch, words)
         per_text = partial(np.add.reduceat, indices=starts)
-        log_model = maxent.log_probabilities(maxent.Classes(*classes), weights.value, symbols) / math.log(10)
         rare_bounds = offsets_of(per_text(symbols > len(words), dtype=np.int64))
         sums = {
             "n_tokens": np.diff(starts, append=len(symbols)),
             "n_known": per_text(log_counts[symbols] > 0, dtype=np.int64),
             "log_counts": per_text(log_counts[symbols]),
-            "log_model": per_text(log_model),
             "rare": pa.ListArray.from_arrays(rare_bounds, rare.cast(pa.binary())),
+            "tokens": [dealer.stream(symbols), *[None] * (len(batch) - 1)],
         }
         yield pa.record_batch({CARRIED: batch[CARRIED], **sums})

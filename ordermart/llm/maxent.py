@@ -50,26 +50,45 @@ def frequency_classes(masses: np.ndarray) -> Classes:
     return Classes(places[:symbols], places[symbols:-1], log_shares)
 
 
+def windows_of(symbols: np.ndarray) -> np.ndarray:
+    """A column per token: its symbol and those before it. All that lies before the start of a text reads as ``END``."""
+    windows, started = [symbols], True
+    for distance in range(1, max(map(max, _FEATURES)) + 1):
+        windows.append(np.roll(symbols, distance) * started)
+        started = windows[-1] != END
+    return np.stack(windows)
+
+
 def log_probabilities(classes: Classes, weights: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """The natural logarithm of each token's probability. ``symbols`` holds whole texts, each closed by ``END``."""
+    """The natural logarithm of each token's probability.
+
+    ``symbols`` holds whole texts, each closed by ``END``, or the windows of any of their tokens.
+    """
     results = []
     for tokens, places, rows in _steps(classes, symbols, len(weights)):
         logits = _logits(classes, weights, places, rows)
-        chosen = logits[places % FANOUT, np.arange(len(places))] - np.log(np.exp(logits).sum(axis=0))
+        chosen = logits.take(_right_cells(places))
+        chosen -= np.log(np.exp(logits, out=logits).sum(axis=0))
         results.append(np.bincount(tokens, chosen))
     return np.concatenate(results)
 
 
 def descend(classes: Classes, weights: np.ndarray, visits: np.ndarray, symbols: np.ndarray) -> None:
     """Take gradient steps on the log loss of ``symbols``. This changes ``weights`` and the ``visits`` of their rows."""
+    # Two weights are scattered at once as a complex number. The views also replace the type objects of unpickled
+    # arrays, with which NumPy scatters ten times slower.
+    weight_pairs, visits = weights.view(np.complex64).T, visits.view(np.float32)
     for _, places, rows in _steps(classes, symbols, len(weights)):
-        errors = np.exp(_logits(classes, weights, places, rows))
-        errors /= -errors.sum(axis=0)
-        errors[places % FANOUT, np.arange(len(places))] += 1
+        errors = _logits(classes, weights, places, rows)
+        errors /= -np.exp(errors, out=errors).sum(axis=0)
+        errors.reshape(-1)[_right_cells(places)] += 1
+        paired = np.stack([errors[::2], errors[1::2]], axis=2).reshape(FANOUT // 2, -1)
         for feature_rows in rows:
-            _add_at(visits, feature_rows, np.ones(len(places), np.float32))
-            updates = errors / precision(visits[feature_rows])
-            _add_at(weights, feature_rows * FANOUT + np.arange(FANOUT)[:, None], updates)
+            np.add.at(visits, feature_rows, np.float32(1))
+            firmness = precision(visits.take(feature_rows))
+            firmness = np.stack([firmness, firmness], axis=1).ravel()
+            for weight_pair, error_pair in zip(weight_pairs, paired, strict=True):
+                np.add.at(weight_pair, feature_rows, (error_pair / firmness).view(np.complex64))
 
 
 def precision(visits: np.ndarray) -> np.ndarray:
@@ -77,32 +96,32 @@ def precision(visits: np.ndarray) -> np.ndarray:
     return _PRIOR_PRECISION + _CURVATURE * visits
 
 
-def _add_at(table: np.ndarray, cells: np.ndarray, values: np.ndarray) -> None:
-    """The views replace the type objects of unpickled arrays, with which NumPy scatters ten times slower."""
-    np.add.at(table.reshape(-1).view(np.float32), cells.ravel(), values.ravel().view(np.float32))
+def _right_cells(places: np.ndarray) -> np.ndarray:
+    """Where the outcome that came true lies among the flattened logits, for each softmax."""
+    return (places & FANOUT - 1) * len(places) + np.arange(len(places))
 
 
 def _steps(classes: Classes, symbols: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The softmaxes of a few thousand tokens at a time: the token and right place of each, and its rows by feature."""
-    contexts = _contexts(symbols)
-    for start in range(0, len(symbols), _STEP_TOKENS):
-        places = [classes.of_symbol[symbols[start : start + _STEP_TOKENS]]]
+    windows = windows_of(symbols) if symbols.ndim == 1 else symbols
+    for start in range(0, windows.shape[1], _STEP_TOKENS):
+        step = windows[:, start : start + _STEP_TOKENS]
+        places = [classes.of_symbol.take(step[0])]
         tokens = [np.arange(len(places[0]))]
         while (nested := places[-1] >= FANOUT).any():
             tokens.append(tokens[-1].compress(nested))
-            places.append(classes.of_class[places[-1].compress(nested) // FANOUT])
+            places.append(classes.of_class.take(places[-1].compress(nested) // FANOUT))
         tokens, places = np.concatenate(tokens), np.concatenate(places)
-        hashes = contexts.take(start + tokens, axis=1) + (places // FANOUT).view(np.uint64) * _GOLDEN
-        yield tokens, places, (hashes >> 65 - size.bit_length()).view(np.int64)
+        hashes = _contexts(step).take(tokens, axis=1)
+        hashes += (places // FANOUT).view(np.uint64) * _GOLDEN
+        hashes >>= 65 - size.bit_length()
+        yield tokens, places, hashes.view(np.int64)
 
 
-def _contexts(symbols: np.ndarray) -> np.ndarray:
-    """A hash per feature and token. All that lies before the start of a text reads as ``END``."""
-    earlier, started = {}, np.ones(len(symbols), bool)
-    for distance in range(1, max(map(max, _FEATURES)) + 1):
-        earlier[distance] = (np.roll(symbols, distance) * started).astype(np.uint64)
-        started = earlier[distance] != END
-    hashes = np.empty((len(_FEATURES), len(symbols)), np.uint64)
+def _contexts(windows: np.ndarray) -> np.ndarray:
+    """A hash per feature and token."""
+    earlier = windows.astype(np.uint64)
+    hashes = np.empty((len(_FEATURES), windows.shape[1]), np.uint64)
     for number, (feature, distances) in enumerate(zip(hashes, _FEATURES, strict=True)):
         feature[:] = number + 1 << 32
         for distance in distances:
@@ -119,4 +138,5 @@ def _logits(classes: Classes, weights: np.ndarray, places: np.ndarray, rows: np.
     for feature_rows in rows:
         logits += weights.take(feature_rows, axis=0)
     logits = np.ascontiguousarray(logits.T)
-    return logits - logits.max(axis=0)
+    logits -= logits.max(axis=0)
+    return logits

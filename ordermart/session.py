@@ -4,8 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -126,6 +127,20 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return concurrently(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this, Spark frees the shuffle files of each action when it ends, not at some later garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    unset = spark.conf.get(setting, None) is None
+    if unset:
+        spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(setting)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but the partitions and the order of the rows in them stay as they are."""
     shared_folder(rows.sparkSession)

@@ -28,6 +28,10 @@ def assert_unigram_scores(scored, training, texts):
     assert np.array(actual) == pytest.approx(np.array(sorted(unigram_scores(training, texts))))
 
 
+def piece_sizes(model):
+    return [size // (4 * (maxent.FANOUT + 1)) for (size,) in rows_of(model.weights.select(F.length("rows")))]
+
+
 @pytest.mark.parametrize("size", [2, 8, 9, 100])
 def test_probabilities_start_at_the_unigram_shares_and_always_add_up_to_one(size):
     rng = np.random.default_rng(size)
@@ -79,7 +83,23 @@ def test_a_context_that_one_task_sees_is_learnt_as_well_among_many_tasks(spark):
 def test_the_table_grows_with_the_corpus(spark, monkeypatch):
     monkeypatch.setattr(language_model, "_LEAST_HASH_BITS", 8)
     small, large = (train_language_model(documents(spark, [(0, "a b " * n)]), updates=1) for n in (10_000, 80_000))
-    assert len(large.weights.value) == 8 * len(small.weights.value)
+    assert sum(piece_sizes(large)) == 8 * sum(piece_sizes(small)) > 0
+
+
+@pytest.mark.parametrize("tokens_per_task", [5_000_000, 2_000], ids=["a task per piece", "crowded pieces"])
+def test_a_large_table_is_learnt_and_applied_in_pieces_of_one_size(spark, monkeypatch, tokens_per_task):
+    monkeypatch.setattr(language_model, "_PIECE_BITS", 12)
+    monkeypatch.setattr(language_model, "_SCORED_PER_TASK", tokens_per_task // 100)
+    rng, words = random.Random(0), [f"{side}{n}" for n in range(20) for side in ("open", "close")]
+    texts = [" ".join(f"open{n} close{n}" for n in rng.choices(range(20), k=30)) for _ in range(400)]
+    training = documents(spark, enumerate(texts)).repartition(4)
+    model = train_language_model(training, hash_bits=14, updates=2, tokens_per_task=tokens_per_task)
+    assert piece_sizes(model) == [2**12] * 4
+
+    probes = [texts[0], " ".join(rng.choices(words, k=60)), "", texts[0]]
+    scored = score_texts(documents(spark, enumerate(probes * 3)).repartition(3), model).orderBy("doc_id")
+    gains = [gain for (gain,) in rows_of(scored.select(F.col("score") - F.col("base_score")))]
+    assert gains == gains[:4] * 3 and gains[0] == gains[3] > 20 and gains[1] < 0
 
 
 @pytest.mark.parametrize("training", [ODD_ROWS[3:8], []], ids=["odd rows", "no rows"])
