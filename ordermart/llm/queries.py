@@ -22,7 +22,10 @@ _PUBLIC_KEY = "a public key for trials"
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: the secrets of each known shape, a digest of their spans, and all spans as ``kind:start:end``."""
+    """Per document: the secrets of each known shape, a digest of their spans, and all spans as ``kind:start:end``.
+
+    The span of a known shape is its whole match, so that of an assignment starts at its keyword.
+    """
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
@@ -30,7 +33,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    found = find_secrets(read_table(spark, folder, "documents"))
+    found = find_secrets(read_table(spark, folder, "documents"), whole_matches=True)
     digest = F.sha2(listed(F.filter("spans", lambda span: span.kind != RANDOM)), 256).alias("base_sha256")
     return found.select("doc_id", *map(count, SHAPES), digest, listed(F.col("spans")).alias("spans"))
 

@@ -45,7 +45,11 @@ _COMBINED_VARIANCE = 6.5
 
 
 def find_secrets(
-    docs: DataFrame, min_length: int = 16, false_discovery_rate: float = 0.01, carry: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    min_length: int = 16,
+    false_discovery_rate: float = 0.01,
+    carry: Sequence[str] = ("doc_id",),
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Return ``spans`` for every ``text``: each secret's ``kind``, ``start`` and exclusive ``end`` in code points.
 
@@ -56,33 +60,42 @@ def find_secrets(
     A run that fits no encoding, such as the path of a URL, is tested in pieces that do. Random pieces that overlap
     give one span, which may take in a short neighbour of the key.
 
+    The span of an assignment is its value, which is what a redaction replaces. With ``whole_matches`` it starts at the
+    keyword instead.
+
     Spans are ordered by start, and then as in ``KINDS``. Null and empty texts have none; long ones are read whole.
     Each row is scanned on its own, without a shuffle, so null ids and repeated rows stay, and an empty table stays
     empty. Columns beyond ``carry`` are ignored.
     """
     text = F.col("text")
-    shaped = F.concat(*(_matches(text, kind, *shape) for kind, shape in SHAPES.items()))
+    shaped = F.concat(*(_matches(text, kind, *shape, whole=whole_matches) for kind, shape in SHAPES.items()))
     discovered = _discoveries(_with_p_values(_candidates(text, min_length)), false_discovery_rate)
     found = F.concat(shaped, let(discovered, _merged))
     texts = docs.select(pack(carry), text_of().alias("text"))
     return unpack(texts.select(CARRIED, let(F.sort_array(found), _spans).alias("spans")))
 
 
-def _matches(text: Column, kind: str, pattern: str, group: int, min_length: int) -> Column:
-    """The leftmost non-overlapping matches. Their places follow from their lengths and those of the gaps."""
+def _matches(text: Column, kind: str, pattern: str, group: int, min_length: int, whole: bool = False) -> Column:
+    """The leftmost non-overlapping matches whose ``group`` is long enough: that group, or else the ``whole`` match.
+
+    Their places follow from their lengths and those of the gaps.
+    """
 
     def describe(token: Column, end: Column) -> Column:
         start, order = end - F.length(token), F.lit(KINDS.index(kind))
         return F.struct(start.alias("start"), order.alias("kind"), end.alias("end"), token.alias("token"))
 
-    def locate(tokens: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern), 1, F.size(tokens))
-        matches = F.regexp_extract_all(text, F.lit(pattern), 0)
+    def locate(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = let(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), _running_totals)
-        return F.zip_with(tokens, F.when(F.size(tokens) > 0, ends).otherwise(F.array()), describe)
+        return F.zip_with(matches, F.when(F.size(matches) > 0, ends).otherwise(F.array()), describe)
+
+    def secret(match: Column) -> Column:
+        return F.regexp_extract(match.token, pattern, group) if group else match.token
 
-    located = let(F.regexp_extract_all(text, F.lit(pattern), group), locate)
-    return F.filter(located, lambda match: F.length(match.token) >= min_length)
+    located = let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
+    passing = F.filter(located, lambda match: F.length(secret(match)) >= min_length)
+    return passing if whole or not group else F.transform(passing, lambda match: describe(secret(match), match.end))
 
 
 def _candidates(text: Column, min_length: int) -> Column:

@@ -22,9 +22,9 @@ PATTERNS = {
 }
 
 
-def known_shapes(text):
+def known_shapes(text, whole=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, (pattern, group, length) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -115,10 +115,19 @@ def test_every_row_stays_without_a_shuffle_or_python(spark, rows):
 
 def test_the_query_counts_and_digests_the_known_shapes(spark, data_root):
     def digest(doc_id, text):
-        spans = known_shapes(text)
+        spans = known_shapes(text, whole=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = ([span[0] for span in spans].count(kind) for kind in PATTERNS)
         return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
 
     docs = sql_rows(data_root / "sf0.01", "SELECT doc_id, text FROM documents")
     assert_rows(queries.secret_scan(spark, str(data_root / "sf0.01")), [digest(*doc) for doc in docs])
+
+
+def test_the_query_spans_an_assignment_from_its_keyword_but_measures_only_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    texts = ["\U0001f600 Token = 'AKIA0123456789AB' password: short", "secret=" + "0f" * 16, None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = [(0, 1, 1, 0, "assign:2:27,access:11:27"), (1, 1, 0, 1, "assign:0:39,hex:7:39"), (2, 0, 0, 0, "")]
+    expected = [(*counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for *counts, spans in found]
+    assert_rows(queries.secret_scan(spark, str(tmp_path)), expected)
