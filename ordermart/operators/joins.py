@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.session import materialize
+from ordermart.session import estimated_bytes, fits_broadcast, materialize
 
 _KEY_HASH, _SALT, _SALTS = "_key_hash", "_salt", "_salts"
 
@@ -13,6 +13,10 @@ _KEY_HASH, _SALT, _SALTS = "_key_hash", "_salt", "_salts"
 _MATCHES_PER_SALT = 1000
 _MAX_SALTED_TASKS = 10_000
 
+# A bitmap of Spark's has 2 ** 15 bits. One is made for so many bytes of keys, up to 32 MB of them in all.
+_BUCKET, _BITMAP = "_bucket", "_bitmap"
+_BITMAP_BITS, _KEY_BYTES_PER_BITMAP, _MAX_BITMAPS = 15, 4096, 8192
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join ``rows``, in which any key may be hot, to a table with few rows per key.
@@ -59,7 +63,9 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
 
 
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``. They are not shuffled if Spark finds its keys few enough to broadcast."""
+    """The rows whose key occurs in ``other``. Few of the others are shuffled, and none if the keys are broadcast."""
+    if not fits_broadcast(other.select(*keys)):
+        rows, _ = sift(rows, other, keys)
     return join_null_safe(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
@@ -68,6 +74,26 @@ def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> D
     return join_null_safe(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def sift(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows`` without a shuffle into those whose key may occur in ``other``, and those whose key does not.
+
+    Only a bit per hash of a key is broadcast, so a few rows of the first part have no match. Keys of different types
+    have different hashes, and rule nothing out.
+    """
+    named = other.select(*keys)
+    if rows.select(*keys).dtypes != named.dtypes:
+        return rows, rows.limit(0)
+    key_hash, buckets = F.xxhash64(*keys), min(estimated_bytes(named) // _KEY_BYTES_PER_BITMAP + 1, _MAX_BITMAPS)
+    bucket, bit = F.pmod(F.shiftright(key_hash, _BITMAP_BITS), F.lit(buckets)), key_hash.bitwiseAND(2**_BITMAP_BITS - 1)
+    bits = named.select(bucket.alias(_BUCKET), bit.alias("bit"))
+    bitmaps = bits.groupBy(_BUCKET).agg(F.bitmap_construct_agg("bit").alias(_BITMAP))
+
+    byte = F.conv(F.hex(F.substring(_BITMAP, F.shiftright(bit, 3).cast("int") + 1, 1)), 16, 10).cast("int")
+    is_set = F.bit_get(byte, bit.bitwiseAND(7).cast("int")).eqNullSafe(1)
+    probed = rows.join(F.broadcast(bitmaps), bucket == F.col(_BUCKET), "left")
+    return probed.where(is_set).drop(_BUCKET, _BITMAP), probed.where(~is_set).drop(_BUCKET, _BITMAP)
+
+
 def _require_same_types(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> None:
     """Equal values of different types have different hashes, so a join on hashes would lose their rows."""
     for key in keys:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import with_keys_of, without_keys_of
+from ordermart.operators.joins import sift, with_keys_of, without_keys_of
 from ordermart.operators.sets import COPIES_GAINED, difference, union_all
 from ordermart.session import fits_broadcast, materialize
 from ordermart.sources.tables import Origin, PartitionedTable
@@ -27,17 +27,19 @@ def restate(
     """Put ``after`` in the place of ``before``, which is all stored rows with certain ``keys``.
 
     A row may move to another partition, and ``after`` may add columns. If nothing differs, only ``origin`` is noted.
-    The other rows of a rewritten partition are shuffled only if the keys are too many to broadcast.
+    Of the other rows of a rewritten partition, none is shuffled if the keys can be broadcast, and few if not.
     """
     after = materialize(after)
     changed = table.values_of(difference(before, after))
     if not (changed or origin):
         return
-    others = without_keys_of(table.read(changed), before, keys)
+    stored = table.read(changed)
     if fits_broadcast(before.select(*keys)):
-        table.replace(after, origin, values=changed, staying=others)
+        staying = without_keys_of(stored, before, keys)
     else:
-        table.replace(union_all([after, others]), origin, values=changed)
+        suspects, staying = sift(stored, before, keys)
+        after = union_all([after, without_keys_of(suspects, before, keys)])
+    table.replace(after, origin, values=changed, staying=staying)
 
 
 def compare_versions(earlier: PartitionedTable, later: PartitionedTable) -> DataFrame:

@@ -15,6 +15,8 @@ from ordermart.sources.landing import to_line
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 # An archive lies in landing order, so few tasks write a wave. Small row groups let many tasks read it.
 _SPLITTABLE_FILES = {"parquet.block.row.count.limit": "20000"}
+# JSON shrinks about eightfold. No two tasks can share a gzip file, so the files are kept small.
+_LANDED_FILES = {"compression": "gzip", "maxRecordsPerFile": "200000"}
 
 
 def as_lines(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
@@ -28,12 +30,13 @@ def as_lines(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
 def land_in_waves(lines: DataFrame, landing: str, cutoffs: Sequence[datetime] = ()) -> Iterator[int]:
     """Land each known feed's lines in its folder, and yield the number of each wave, from 1, once it has landed.
 
-    A new wave begins at each cutoff. All files are written in one pass, and a wave lands by being renamed.
+    A new wave begins at each cutoff. All files are written in one pass, compressed, and a wave lands by being renamed.
     """
     spark = lines.sparkSession
     staged = Location(spark, work_folder(spark, "waves"))
     of_known_feeds = lines.where(F.col("feed").isin(*(feed.name for feed in FEEDS)))
-    of_known_feeds.select("line", wave_of(cutoffs), "feed").write.partitionBy("wave", "feed").text(staged.path)
+    writer = of_known_feeds.select("line", wave_of(cutoffs), "feed").write.options(**_LANDED_FILES)
+    writer.partitionBy("wave", "feed").text(staged.path)
     for number in range(1, len(cutoffs) + 2):
         wave = staged / f"wave={number}"
         for folder in wave.children():

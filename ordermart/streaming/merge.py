@@ -26,11 +26,11 @@ from ordermart.operators.changes import (
     versions_of_marked,
     winners,
 )
-from ordermart.operators.joins import join_null_safe
+from ordermart.operators.joins import join_null_safe, sift
 from ordermart.operators.quality import RuleOutcome, Severity
 from ordermart.operators.sets import union_all
 from ordermart.plans.restatement import find, find_keys, restate
-from ordermart.session import concurrently
+from ordermart.session import concurrently, fits_broadcast
 from ordermart.sources.tables import Origin, PartitionedTable, Partitioning, Table
 from ordermart.streaming.runs import Batch, maintain
 
@@ -161,6 +161,8 @@ class HistoryTarget:
     def _reached_by(self, marked: DataFrame, last_instant: Column, stored: DataFrame) -> DataFrame:
         """What lasts until a key's earliest new change or longer. What ended before it stays untouched."""
         keys = self.spec.keys
+        if not fits_broadcast(marked.select(*keys)):
+            stored, _ = sift(stored, marked, keys)
         earliest = marked.groupBy(*keys).agg(F.min(start_micros(self.spec.sequence_by)).alias("_earliest"))
         return join_null_safe(stored, earliest, keys).where(last_instant >= F.col("_earliest")).drop("_earliest")
 

@@ -1,5 +1,6 @@
 """Helpers for building small DataFrames and for comparing results."""
 
+import uuid
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
@@ -74,6 +75,20 @@ def plan_of(result, mode="simple"):
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
 
 
+def shuffled_rows(spark, action):
+    """How many rows the jobs of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def _split_off_doubles(rows):
     """The rows with a placeholder for each double, and the doubles in the order of those rows."""
 
