@@ -59,7 +59,8 @@ def order_item_facts(
     are not stored, the raw ``events`` are a cheaper place to look for those with very many rows.
     """
     # Fields that the feed added later stay behind, since they may be named like a looked-up column.
-    declared = items.select(*ORDER_EVENTS.fields)
+    # Facts need only the day of an order, which takes less room in the shuffles than its instant.
+    declared = items.select(*ORDER_EVENTS.fields).withColumn("order_date", F.to_date("order_date"))
     with_status = lookup_all(declared, orders.select("order_id", "order_status"), "order_id", events)
     return _as_facts(with_status, customers, products, "order_status")
 

@@ -2,7 +2,7 @@
 
 There is no watermark, because no change is too late. The stored table is the state: a batch fetches the
 rows of the keys that it names, merges them with its own, and writes the partitions that change. A batch that
-is large beside the table merges with all of it in a single shuffle instead.
+is large beside the table rewrites all of it instead, and shuffles only the rows that it may name.
 """
 
 from collections.abc import Callable, Sequence
@@ -98,16 +98,20 @@ class StateTarget:
         marked = mark_deletes(changes, self.spec)
         behind = [follower for follower in self.followers if not follower.table.comes_from(batch.origin)]
         if batch.rewrites(self.table):
-            self._rewrite(batch.with_stored(marked, self.table), behind, batch.origin)
+            self._rewrite(marked, behind, batch)
         else:
             self._restate(marked, behind, batch.origin)
 
-    def _rewrite(self, candidates: DataFrame, followers: Sequence[Follower], origin: Origin) -> None:
+    def _rewrite(self, marked: DataFrame, followers: Sequence[Follower], batch: Batch) -> None:
         def rebuild_followers(state: DataFrame) -> None:
             for follower in followers:
-                follower.table.replace(follower.derive(hide_deletes(state)), origin)
+                follower.table.replace(follower.derive(hide_deletes(state)), batch.origin)
 
-        self.table.replace(winners(candidates, self.spec, self.spec.keys), origin, rebuild_followers)
+        candidates, staying, keys = marked, None, self.spec.keys
+        if not batch.is_first:
+            named, staying = sift(self.table.read(), marked, keys)
+            candidates = union_all([marked, named])
+        self.table.replace(winners(candidates, self.spec, keys), batch.origin, rebuild_followers, staying=staying)
 
     def _restate(self, marked: DataFrame, followers: Sequence[Follower], origin: Origin) -> None:
         before = find_keys(self.table, marked.select(*self.spec.keys))
@@ -144,7 +148,8 @@ class HistoryTarget:
         if batch.is_first:
             self.table.replace(versions_of_marked(marked, self.spec), batch.origin)
         elif batch.rewrites(self.table):
-            self.table.replace(self._versions(marked, self.table.read(), lambda deletes: deletes), batch.origin)
+            named, staying = sift(self.table.read(), marked, self.spec.keys)
+            self.table.replace(self._versions(marked, named, lambda deletes: deletes), batch.origin, staying=staying)
         else:
             before = find(self.table, partial(self._reached_by, marked, end_micros(END_AT) - 1))
             reached_deletes = partial(self._reached_by, marked, start_micros(self.spec.sequence_by))

@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart.feeds import LANDED_AT
+from ordermart.operators.changes import ChangeSpec, current_state, version_history
 from ordermart.plans.restatement import find_keys, restate
 from ordermart.sources import landing, replay
 from ordermart.sources.files import Location
 from ordermart.sources.tables import PartitionedTable, Partitioning
+from ordermart.streaming.merge import HistoryTarget, StateTarget
+from ordermart.streaming.runs import REWRITE_SHARE_SETTING, Batch
 from tests.support import assert_rows, at, rows_of, shuffled_rows
 
 ROWS = 20_000
@@ -39,3 +42,13 @@ def test_keys_that_cannot_be_broadcast_are_restated_without_shuffling_the_table(
     shuffled = shuffled_rows(spark, lambda: restate(table, find_keys(table, after.select("key")), after, ["key"]))
     assert 0 < shuffled < ROWS / 10
     assert_rows(table.read(), rows_of(after) + rows_of(keyed(spark, ROWS, "2024-01-01"))[100:])
+
+
+@pytest.mark.parametrize(("target_type", "merge_all"), [(StateTarget, current_state), (HistoryTarget, version_history)])
+def test_a_rewrite_shuffles_only_the_keys_of_its_batch(spark, tmp_path, configure, target_type, merge_all):
+    configure(REWRITE_SHARE_SETTING, 0)
+    target = target_type(spark, str(tmp_path / "merged"), ChangeSpec(("key",), "time"))
+    first, second = keyed(spark, ROWS, "2024-01-01"), keyed(spark, 100, "2024-02-01")
+    target.merge(first, Batch("changes", 0))
+    assert 0 < shuffled_rows(spark, lambda: target.merge(second, Batch("changes", 1))) < ROWS / 10
+    assert_rows(target.read(), rows_of(merge_all(first.union(second), target.spec)))
