@@ -12,7 +12,7 @@ from ordermart.functions.times import month_start
 from ordermart.operators.changes import END_AT, START_AT, current_state, version_history
 from ordermart.plans import gold, layout, silver
 from ordermart.plans.warehouse import Warehouse
-from ordermart.session import estimated_bytes, fit_shuffles, materialize, prepare
+from ordermart.session import FEED_BYTES_PER_PARTITION, estimated_bytes, fit_shuffles, materialize, prepare
 from ordermart.sources import archive
 
 
@@ -136,7 +136,7 @@ class StoredMart(Mart):
         self.facts = tables[layout.FACTS].read()
         self.summed_facts = self._summed(self.facts)
         self.monthly_sales = tables[layout.MONTHLY_SALES].read()
-        fit_shuffles(stored.spark, estimated_bytes(self.items) + estimated_bytes(self.facts))
+        fit_shuffles(stored.spark, estimated_bytes(self.items) + estimated_bytes(self.facts), FEED_BYTES_PER_PARTITION)
 
     def raw(self, feed: Feed) -> DataFrame:
         return self._tables[layout.BRONZE[feed]].read().select(*feed.fields, F.col(INGESTED_AT).alias(LANDED_AT))

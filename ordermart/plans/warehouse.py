@@ -12,7 +12,7 @@ from ordermart.operators.quality import RuleOutcome, RuleViolation
 from ordermart.operators.sets import no_rows, union_all
 from ordermart.plans import derivation, layout
 from ordermart.plans.layout import BRONZE, CUSTOMER_HISTORY, DERIVED, ORDER_ITEMS, ORDER_MONTH, PRODUCT_HISTORY
-from ordermart.session import concurrently, estimated_bytes, fit_shuffles, prepare
+from ordermart.session import FEED_BYTES_PER_PARTITION, concurrently, estimated_bytes, fit_shuffles, prepare
 from ordermart.sources.catalog import Namespace
 from ordermart.sources.files import Location
 from ordermart.sources.quality_log import QualityLog
@@ -129,7 +129,7 @@ class Warehouse:
 
         def advance(feed: Feed) -> None:
             self.ingest(feed)
-            fit_shuffles(self.spark, self.bronze[feed].root.size())
+            fit_shuffles(self.spark, self.bronze[feed].root.size(), FEED_BYTES_PER_PARTITION)
             new_rows = self.bronze[feed].read_stream(**file_source_options(self.max_bytes_per_batch))
             merge_feed(feed, new_rows, self.merged[feed], f"{progress}/{feed.name}", record)
 

@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # A task's sorts and hash tables take up to thirty times the compressed bytes that it reads from a shuffle.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16MB",
     # Parsing dominates a scan of a feed, so a small batch is worth spreading over all cores.
     "spark.sql.files.openCostInBytes": "1MB",
     # Unlike the INT96 default, this type has Parquet statistics, so time filters skip row groups.
@@ -48,8 +50,10 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Parquet grows about fivefold when it is read.
+# Long texts grow about fivefold when they are read from Parquet. The short rows of a feed grow twentyfold by the time
+# that they are aggregated and sorted.
 _INPUT_BYTES_PER_PARTITION = 128 * 2**20
+FEED_BYTES_PER_PARTITION = 16 * 2**20
 _MAX_PARTITIONS = 100_000
 
 
@@ -75,13 +79,13 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
+def fit_shuffles(spark: SparkSession, input_bytes: int, bytes_per_partition: int = _INPUT_BYTES_PER_PARTITION) -> None:
     """Raise the number of shuffle partitions until a task's share of the input fits in memory.
 
     Adaptive execution joins them again wherever a shuffle turns out to be small.
     """
     setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    needed = min(input_bytes // bytes_per_partition, _MAX_PARTITIONS)
     if needed > int(spark.conf.get(setting, None) or spark.conf.get("spark.sql.shuffle.partitions")):
         spark.conf.set(setting, needed)
 

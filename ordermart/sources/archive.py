@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.feeds import LANDED_AT, Feed
-from ordermart.session import estimated_bytes, fit_shuffles, prepare
+from ordermart.session import FEED_BYTES_PER_PARTITION, estimated_bytes, fit_shuffles, prepare
 
 
 def read_feed(spark: SparkSession, archive: str, feed: Feed) -> DataFrame:
@@ -20,5 +20,5 @@ def read_lines(spark: SparkSession, archive: str) -> DataFrame:
 
 def _read(spark: SparkSession, path: str, columns: str) -> DataFrame:
     rows = prepare(spark).read.schema(f"{columns}, {LANDED_AT} timestamp").parquet(path)
-    fit_shuffles(spark, estimated_bytes(rows))
+    fit_shuffles(spark, estimated_bytes(rows), FEED_BYTES_PER_PARTITION)
     return rows

@@ -1,17 +1,20 @@
 """How much a job writes and shuffles, and how much of it one task has to hold."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from ordermart.feeds import LANDED_AT
 from ordermart.operators.changes import ChangeSpec, current_state, version_history
 from ordermart.plans.restatement import find_keys, restate
+from ordermart.queries import items
 from ordermart.sources import landing, replay
 from ordermart.sources.files import Location
 from ordermart.sources.tables import PartitionedTable, Partitioning
 from ordermart.streaming.merge import HistoryTarget, StateTarget
 from ordermart.streaming.runs import REWRITE_SHARE_SETTING, Batch
-from tests.support import assert_rows, at, rows_of, shuffled_rows
+from tests.support import assert_rows, at, plan_of, rows_of, shuffled_rows
 
 ROWS = 20_000
 
@@ -52,3 +55,12 @@ def test_a_rewrite_shuffles_only_the_keys_of_its_batch(spark, tmp_path, configur
     target.merge(first, Batch("changes", 0))
     assert 0 < shuffled_rows(spark, lambda: target.merge(second, Batch("changes", 1))) < ROWS / 10
     assert_rows(target.read(), rows_of(merge_all(first.union(second), target.spec)))
+
+
+def fewest_partitions(result):
+    return min(map(int, re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan_of(result))))
+
+
+def test_the_statuses_of_a_gigabyte_of_events_are_summed_in_many_tasks(spark, archive, monkeypatch):
+    monkeypatch.setattr("ordermart.sources.archive.estimated_bytes", lambda _: 2**30)
+    assert fewest_partitions(items.order_status_history(spark.newSession(), archive)) == 64
