@@ -42,9 +42,11 @@ def recommend(items: DataFrame, now: datetime, limit: int = 5) -> DataFrame:
 
     pair = ["customer_id", "product_id"]
     related = affinities(owned, bought_together(items)).join(owned, pair, "left_anti")
+    # A task may list many pairs for each row that it reads, so they are spread evenly before they are grouped.
     candidates = (
         _first_missing(owned, ranking, limit)
         .unionByName(related, allowMissingColumns=True)
+        .repartition(*pair)
         .groupBy(*pair)
         .agg(F.coalesce(F.max("affinity"), F.lit(0.0)).alias("affinity"))
     )

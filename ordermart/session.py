@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # A task's sorts and hash tables take up to thirty times the compressed bytes that it reads from a shuffle.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16MB",
+    # So it is with a task that sorts or aggregates the rows of its files before a shuffle.
+    "spark.sql.files.maxPartitionBytes": "32MB",
     # Parsing dominates a scan of a feed, so a small batch is worth spreading over all cores.
     "spark.sql.files.openCostInBytes": "1MB",
     # Unlike the INT96 default, this type has Parquet statistics, so time filters skip row groups.

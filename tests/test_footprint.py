@@ -9,6 +9,7 @@ from ordermart.feeds import LANDED_AT
 from ordermart.operators.changes import ChangeSpec, current_state, version_history
 from ordermart.plans.restatement import find_keys, restate
 from ordermart.queries import items
+from ordermart.session import prepare
 from ordermart.sources import landing, replay
 from ordermart.sources.files import Location
 from ordermart.sources.tables import PartitionedTable, Partitioning
@@ -64,3 +65,11 @@ def fewest_partitions(result):
 def test_the_statuses_of_a_gigabyte_of_events_are_summed_in_many_tasks(spark, archive, monkeypatch):
     monkeypatch.setattr("ordermart.sources.archive.estimated_bytes", lambda _: 2**30)
     assert fewest_partitions(items.order_status_history(spark.newSession(), archive)) == 64
+
+
+def test_the_share_of_a_scan_does_not_grow_with_the_input(spark, tmp_path):
+    size = spark.sparkContext.defaultParallelism * 2**27
+    with (tmp_path / "hollow.json").open("wb") as hollow:
+        hollow.truncate(size)
+    lines = landing.read_lines(prepare(spark.newSession()), str(tmp_path))
+    assert size / lines.rdd.getNumPartitions() <= 2**25
