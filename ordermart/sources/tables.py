@@ -25,6 +25,8 @@ from ordermart.sources.files import Location
 
 _VERSION_FILE = "_version.json"
 _PART = "_part"
+# Every version of a table stays on disk, so it is compressed harder than Spark would, unless the session names a codec.
+_CODEC_SETTING, _CODEC = "spark.sql.parquet.compression.codec", "zstd"
 
 Origin = Mapping[str, str | int]
 # Is given the rows of a write once they are staged and checked. If it raises, nothing is published.
@@ -138,7 +140,8 @@ class StoredTable(ABC):
         staging, schema = self.root / f"_staging-{uuid.uuid4().hex}", rows.drop(*partition_by).schema
         observation = Observation()
         staged = rows.observe(observation, *quality.counters(self.rules)) if self.rules else rows
-        staged.write.parquet(staging.path, partitionBy=list(partition_by))
+        codec = self.spark.conf.get(_CODEC_SETTING, _CODEC)
+        staged.write.parquet(staging.path, partitionBy=list(partition_by), compression=codec)
 
         counts = observation.get if self.rules else {}
         quality.enforce(quality.outcomes_of(self.name, self.rules, counts))

@@ -12,7 +12,7 @@ from ordermart.queries import items
 from ordermart.session import prepare
 from ordermart.sources import landing, replay
 from ordermart.sources.files import Location
-from ordermart.sources.tables import PartitionedTable, Partitioning
+from ordermart.sources.tables import AppendTable, PartitionedTable, Partitioning
 from ordermart.streaming.merge import HistoryTarget, StateTarget
 from ordermart.streaming.runs import REWRITE_SHARE_SETTING, Batch
 from tests.support import assert_rows, at, plan_of, rows_of, shuffled_rows
@@ -73,3 +73,12 @@ def test_the_share_of_a_scan_does_not_grow_with_the_input(spark, tmp_path):
         hollow.truncate(size)
     lines = landing.read_lines(prepare(spark.newSession()), str(tmp_path))
     assert size / lines.rdd.getNumPartitions() <= 2**25
+
+
+def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(spark, tmp_path, configure):
+    table = AppendTable(spark, str(tmp_path))
+    table.append(spark.range(1).coalesce(1))
+    configure("spark.sql.parquet.compression.codec", "snappy")
+    table.append(spark.range(1, 2).coalesce(1))
+    assert [path.split(".")[-2] for path in sorted(table.read().inputFiles())] == ["zstd", "snappy"]
+    assert_rows(table.read(), [(0,), (1,)])
