@@ -139,7 +139,9 @@ class StoredMart(Mart):
         fit_shuffles(stored.spark, estimated_bytes(self.items) + estimated_bytes(self.facts), FEED_BYTES_PER_PARTITION)
 
     def raw(self, feed: Feed) -> DataFrame:
-        return self._tables[layout.BRONZE[feed]].read().select(*feed.fields, F.col(INGESTED_AT).alias(LANDED_AT))
+        rows = self._tables[layout.BRONZE[feed]].read()
+        fit_shuffles(rows.sparkSession, estimated_bytes(rows), FEED_BYTES_PER_PARTITION)
+        return rows.select(*feed.fields, F.col(INGESTED_AT).alias(LANDED_AT))
 
     def sold_in(self, month: date) -> DataFrame:
         """Opens only that month's folder."""

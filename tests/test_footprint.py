@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermart.feeds import LANDED_AT
 from ordermart.operators.changes import ChangeSpec, current_state, version_history
 from ordermart.plans.restatement import find_keys, restate
-from ordermart.queries import items
+from ordermart.queries import audits, items
 from ordermart.session import prepare
 from ordermart.sources import landing, replay
 from ordermart.sources.files import Location
@@ -82,3 +82,8 @@ def test_tables_are_stored_with_zstd_unless_the_session_names_a_codec(spark, tmp
     table.append(spark.range(1, 2).coalesce(1))
     assert [path.split(".")[-2] for path in sorted(table.read().inputFiles())] == ["zstd", "snappy"]
     assert_rows(table.read(), [(0,), (1,)])
+
+
+def test_the_arrivals_of_a_gigabyte_of_events_are_sorted_in_many_tasks(spark, archive, monkeypatch):
+    monkeypatch.setattr("ordermart.sources.archive.estimated_bytes", lambda _: 2**30)
+    assert fewest_partitions(audits.feed_lateness(spark.newSession(), archive)) == 64
