@@ -83,12 +83,13 @@ def descend(classes: Classes, weights: np.ndarray, visits: np.ndarray, symbols:
         errors /= -np.exp(errors, out=errors).sum(axis=0)
         errors.reshape(-1)[_right_cells(places)] += 1
         paired = np.stack([errors[::2], errors[1::2]], axis=2).reshape(FANOUT // 2, -1)
+        ones, updates = np.ones(len(places), np.float32), errors.reshape(paired.shape)
         for feature_rows in rows:
-            np.add.at(visits, feature_rows, np.float32(1))
+            np.add.at(visits, feature_rows, ones)
             firmness = precision(visits.take(feature_rows))
-            firmness = np.stack([firmness, firmness], axis=1).ravel()
-            for weight_pair, error_pair in zip(weight_pairs, paired, strict=True):
-                np.add.at(weight_pair, feature_rows, (error_pair / firmness).view(np.complex64))
+            np.divide(paired, np.stack([firmness, firmness], axis=1).ravel(), out=updates)
+            for weight_pair, update in zip(weight_pairs, updates.view(np.complex64), strict=True):
+                np.add.at(weight_pair, feature_rows, update)
 
 
 def precision(visits: np.ndarray) -> np.ndarray:
