@@ -3,6 +3,7 @@
 import json
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ordermart.llm import runs
 from ordermart.llm.batches import bounded, offsets_of, split_words
 from ordermart.llm.columns import CARRIED, pack, text_of, unpack
-from ordermart.llm.markup import UNMARKED, text_blocks
+from ordermart.llm.markup import UNMARKED, remembered_places, text_blocks
 from ordermart.operators.joins import lookup
 from ordermart.session import materialize
 
@@ -58,11 +59,11 @@ def _parsed(rows: DataFrame, copies: bool = True) -> DataFrame:
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
+        seen, place, encode = set(), remembered_places(), json.JSONEncoder(ensure_ascii=False).encode
         for batch in bounded(batches):
             kept, packed, digests = [], [], []
             for row, (host, page) in enumerate(zip(batch["host"].to_pylist(), batch["text"].to_pylist(), strict=True)):
-                blocks = json.dumps(text_blocks(page.decode(errors="replace")), ensure_ascii=False).encode()
+                blocks = encode(text_blocks(page.decode(errors="replace"), place)).encode()
                 digest = xxhash.xxh3_128_digest(f"{host}/".encode() + blocks)
                 if digest in seen:
                     continue
@@ -86,13 +87,13 @@ def _measure_pages(rows: DataFrame, min_run: int, group_bytes: int) -> DataFrame
     grouped = _parsed(dealt, copies=False).withColumn("group", F.pmod(F.xxhash64("page"), F.col("groups")))
     schema = from_arrow_schema(runs.TALLY)
 
-    def tally_shared(key: tuple[pa.Scalar, ...], group: pa.Table, shared: pa.Table | None) -> pa.Table:
+    def tally_all(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         if group["groups"][0].as_py() == 1:
             return runs.TALLY.empty_table()
-        return runs.tally(key, _Group(group, min_run).runs, shared)
+        return runs.tally_prefixes(key, _Group(group, min_run).tokens, min_run)
 
-    def tally_all(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        return tally_shared(key, group, None)
+    def tally_shared(key: tuple[pa.Scalar, ...], group: pa.Table, shared: pa.Table) -> pa.Table:
+        return runs.tally(key, _Group(group, min_run).runs, shared) if len(shared) else runs.TALLY.empty_table()
 
     def measure(group: pa.Table, totals: pa.Table) -> pa.Table:
         return _Group(group, min_run).measure(totals)
@@ -107,7 +108,7 @@ def _measure_pages(rows: DataFrame, min_run: int, group_bytes: int) -> DataFrame
 
 
 class _Group:
-    """The distinct pages of one group, and their ``runs``."""
+    """The distinct pages of one group, their ``tokens`` and their ``runs``."""
 
     def __init__(self, group: pa.Table, min_run: int):
         distinct = dict(zip(group["page"].to_pylist(), group["text"].to_pylist(), strict=True))
@@ -115,9 +116,13 @@ class _Group:
         self._host, self._digests, self._lengths = group["host"][0], list(distinct), list(map(len, pages))
         self._blocks = [block for blocks in pages for block in blocks]
         # A block's slot is a token too, so that a menu of single words adds up to a long run.
-        tokens, self._bounds = split_words([f"{slot} {text}".encode() for _, slot, text in self._blocks])
-        page_of = np.repeat(np.repeat(np.arange(len(pages)), self._lengths), np.diff(self._bounds))
-        self._min_run, self.runs = min_run, runs.find_runs(tokens, page_of, min_run)
+        self.tokens, self._bounds = split_words([f"{slot} {text}".encode() for _, slot, text in self._blocks])
+        self._min_run = min_run
+
+    @cached_property
+    def runs(self) -> runs.Runs:
+        page_of = np.repeat(np.repeat(np.arange(len(self._lengths)), self._lengths), np.diff(self._bounds))
+        return runs.find_runs(self.tokens, page_of, self._min_run)
 
     def measure(self, totals: pa.Table) -> pa.Table:
         """The rows of ``_MEASURED``, given the host's ``totals`` for the runs that other groups have too."""
@@ -126,12 +131,13 @@ class _Group:
         # Each token takes the most widespread run that covers it. The reach is their lower median in a block.
         for _ in range(self._min_run - 1):
             sharing[1:] = np.maximum(sharing[1:], sharing[:-1])
-        ranked = sharing[np.lexsort((sharing, np.repeat(np.arange(len(sizes)), sizes)))]
+        span = sharing.max(initial=0) + 1
+        ranked = np.sort(np.repeat(np.arange(len(sizes)) * span, sizes) + sharing)
         fields = {
             "marked": pa.array([zone > UNMARKED for zone, _, _ in self._blocks], pa.bool_()),
             "slot": pa.array([slot for _, slot, _ in self._blocks], pa.int64()),
             "size": sizes,
-            "reach": ranked[self._bounds[:-1] + (sizes - 1) // 2],
+            "reach": ranked[self._bounds[:-1] + (sizes - 1) // 2] % span,
         }
         blocks = pa.ListArray.from_arrays(offsets_of(self._lengths), pa.record_batch(fields).to_struct_array())
         return pa.table({"host": pa.repeat(self._host, len(blocks)), "page": self._digests, "blocks": blocks})

@@ -7,7 +7,9 @@ one pattern that never backtracks.
 import html
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Callable
+from functools import lru_cache
 
 # Zones of a page, by how likely they are to hold its article.
 FURNITURE, UNMARKED, MAIN, ARTICLE = range(4)
@@ -40,15 +42,31 @@ _FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination popup "
     "promo related replies share sidebar social sponsor sponsored subscribe".split()
 )
+# How many elements are remembered from page to page, and the most characters that their attributes may have.
+_REMEMBERED, _REMEMBERED_LENGTH = 8192, 256
 
+Place = Callable[[str, str, int, int], tuple[int, int]]
 
-def text_blocks(page: str) -> list[tuple[int, int, str]]:
+
+def remembered_places() -> Place:
+    """A ``place`` for ``text_blocks`` over many pages, which reads the recurring elements of a template only once."""
+    remembered = lru_cache(_REMEMBERED)(_place)
+
+    def place(name: str, attributes: str, zone: int, slot: int) -> tuple[int, int]:
+        return (remembered if len(attributes) <= _REMEMBERED_LENGTH else _place)(name, attributes, zone, slot)
+
+    return place
+
+
+def text_blocks(page: str, place: Place | None = None) -> list[tuple[int, int, str]]:
     """Each block's zone, slot and text, in page order. A slot is a hash of the elements and classes around it."""
-    blocks, pieces, linked = [], [], []
-    elements, open_names, in_link = [("", UNMARKED, 0)], Counter(), False
+    blocks, pieces, linked, place = [], [], [], place or _place
+    elements, open_names, in_link = [("", UNMARKED, 0)], defaultdict(int), False
 
     def end_block() -> None:
-        if pieces and (text := b" ".join("".join(pieces).encode().split()).decode()):
+        if not pieces:
+            return
+        if text := b" ".join("".join(pieces).encode().split()).decode():
             _, zone, slot = elements[-1]
             is_menu = zone != ARTICLE and sum(len(piece.strip()) for piece in linked) > _MENU_LINK_SHARE * len(text)
             blocks.append((FURNITURE if is_menu else zone, slot, text))
@@ -65,7 +83,7 @@ def text_blocks(page: str) -> list[tuple[int, int, str]]:
     def enter(name: str, attributes: str) -> None:
         if name not in _VOID and not attributes.endswith("/"):
             end_block()
-            elements.append((name, *_place(name, attributes, *elements[-1][1:])))
+            elements.append((name, *place(name, attributes, *elements[-1][1:])))
             open_names[name] += 1
 
     parts = [*_MARKUP.split(page), None, None, None, None]
@@ -89,7 +107,7 @@ def text_blocks(page: str) -> list[tuple[int, int, str]]:
                 close(name)
             enter(name, attributes)
         # In highlighted code, a class such as "comment" marks part of the text.
-        elif attributes and not open_names["pre"] and _place(name, attributes, ARTICLE, 0)[0] == FURNITURE:
+        elif attributes and not open_names["pre"] and place(name, attributes, ARTICLE, 0)[0] == FURNITURE:
             enter(name, attributes)
     end_block()
     return blocks

@@ -38,38 +38,55 @@ class Runs(NamedTuple):
 def find_runs(tokens: pa.Array, page_of: np.ndarray, length: int) -> Runs:
     """All runs of ``length`` tokens that lie within a page, also those that occur once."""
     coded = tokens.dictionary_encode()
-    symbols = coded.indices.to_numpy()
-    order, ranks = sort_suffixes(symbols, depth=length)
+    order, ranks = sort_suffixes(coded.indices.to_numpy(), depth=length)
     starts = order[order + length <= np.cumsum(np.bincount(page_of))[page_of[order]]]
     is_first = np.diff(ranks[starts], prepend=0) != 0
     run_of, firsts = np.cumsum(is_first) - 1, starts[is_first]
     pairs = np.sort(run_of << 32 | page_of[starts])
     pages = np.bincount(pairs[np.diff(pairs, prepend=-1) != 0] >> 32)
+    return Runs(_hash_runs(coded, length)[firsts], pages, starts, run_of)
 
-    token_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)[symbols]
-    hashes = np.zeros(len(symbols), np.uint64)
+
+def _hash_runs(coded: pa.DictionaryArray, length: int) -> np.ndarray:
+    """The hash of the ``length`` tokens from each start on."""
+    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+    token_hashes, size = word_hashes.take(coded.indices.to_numpy()), max(len(coded) - length + 1, 0)
+    hashes, shifted = np.zeros((2, size), np.uint64)
     for step in range(length):
-        hashes += np.roll(token_hashes, -step)
-        hashes ^= hashes >> 29
+        hashes += token_hashes[step : step + size]
+        hashes ^= np.right_shift(hashes, 29, out=shifted)
         hashes *= _GOLDEN
-    return Runs(hashes[firsts], pages, starts, run_of)
+    return hashes
 
 
-def tally(key: tuple[pa.Scalar, ...], runs: Runs, shared: pa.Table | None) -> pa.Table:
-    """The prefixes of all of a group's hashes or, once the ``shared`` prefixes are known, the hashes that have one."""
-    host, groups, group = (each.as_py() for each in key)
-    shift = 64 - _PREFIX_BITS - groups.bit_length()
-    hashes, pages = runs.hashes >> shift, runs.pages
-    if shared is not None:
-        wanted = _pages_in(shared, hashes) > 0
-        hashes, pages, shift = runs.hashes[wanted], pages[wanted], 0
+def tally_prefixes(key: tuple[pa.Scalar, ...], tokens: pa.Array, length: int) -> pa.Table:
+    """The prefixes of all of a group's hashes, once each. Only their presence matters, so nothing is counted yet."""
+    shift = _prefix_shift(key)
+    prefixes = np.sort(_hash_runs(tokens.dictionary_encode(), length) >> shift)
+    distinct = np.append(prefixes[:1], prefixes[1:][prefixes[1:] != prefixes[:-1]])
+    return _in_parts(key, distinct, np.ones(len(distinct), np.uint64), shift)
+
+
+def tally(key: tuple[pa.Scalar, ...], runs: Runs, shared: pa.Table) -> pa.Table:
+    """Those of a group's hashes that have one of the ``shared`` prefixes."""
+    wanted = np.flatnonzero(_pages_in(shared, runs.hashes >> _prefix_shift(key)))
+    wanted = wanted[np.argsort(runs.hashes[wanted])]
+    return _in_parts(key, runs.hashes[wanted], runs.pages[wanted], 0)
 
-    order, parts = np.argsort(hashes), -(-groups // _GROUPS_PER_PART)
+
+def _prefix_shift(key: tuple[pa.Scalar, ...]) -> int:
+    return 64 - _PREFIX_BITS - key[GROUP.index("groups")].as_py().bit_length()
+
+
+def _in_parts(key: tuple[pa.Scalar, ...], hashes: np.ndarray, pages: np.ndarray, shift: int) -> pa.Table:
+    """The rows of ``TALLY`` for sorted hashes, which have lost their last ``shift`` bits."""
+    host, groups, group = (each.as_py() for each in key)
+    parts = -(-groups // _GROUPS_PER_PART)
     edges = np.arange(1, parts, dtype=np.uint64) * ((2**64 - 1) // parts) >> shift
     rows = [
-        {"host": host, "groups": groups, "group": group, "part": part, **_pack(hashes[chosen], pages[chosen])}
-        for part, chosen in enumerate(np.split(order, np.searchsorted(hashes[order], edges)))
-        if len(chosen)
+        {"host": host, "groups": groups, "group": group, "part": part, **_pack(hashes[first:past], pages[first:past])}
+        for part, (first, past) in enumerate(pairwise([0, *np.searchsorted(hashes, edges), len(hashes)]))
+        if first < past
     ]
     return pa.Table.from_pylist(rows, TALLY)
 
@@ -93,17 +110,23 @@ def pages_on_host(runs: Runs, totals: pa.Table) -> np.ndarray:
 
 def _pages_in(tallies: pa.Table, wanted: np.ndarray) -> np.ndarray:
     """The number of pages that one group's tallies give for each wanted hash, or 0."""
+    found = np.zeros(len(wanted), np.int64)
     if not len(tallies):
-        return np.zeros(len(wanted), np.int64)
+        return found
     hashes, pages = _unpack(tallies.sort_by("part"))
-    places = np.searchsorted(hashes[:-1], wanted)
-    return pages[places] * (hashes[places] == wanted)
+    # Most wanted hashes are absent, which their last bits show far sooner than a search.
+    endings = np.zeros(2 ** (len(hashes).bit_length() + 4), bool)
+    endings[(hashes & len(endings) - 1).view(np.int64)] = True
+    likely = np.flatnonzero(endings.take((wanted & len(endings) - 1).view(np.int64)))
+    places = np.searchsorted(hashes[:-1], wanted[likely])
+    found[likely] = pages[places] * (hashes[places] == wanted[likely])
+    return found
 
 
 def _pack(hashes: np.ndarray, pages: np.ndarray) -> dict[str, int | bytes]:
     """Sorted hashes go as their gaps. Bytes of equal weight are laid together, so that leading zeros compress."""
     numbers = np.concatenate([np.diff(hashes, prepend=np.uint64(0)), pages.astype(np.uint64)]).astype("<u8")
-    planes = numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    planes = numbers.view(np.uint8).reshape(-1, 8).T.copy().tobytes()
     return {"size": len(hashes), "tally": pa.compress(planes, "zstd", asbytes=True)}
 
 
@@ -111,7 +134,7 @@ def _unpack(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     hashes, pages = [], []
     for size, packed in zip(tallies["size"].to_pylist(), tallies["tally"].to_pylist(), strict=True):
         planes = np.frombuffer(pa.decompress(packed, 16 * size, "zstd"), np.uint8)
-        numbers = np.frombuffer(planes.reshape(8, -1).T.tobytes(), "<u8")
+        numbers = np.stack(planes.reshape(8, -1), axis=1).view("<u8").ravel()
         hashes.append(np.cumsum(numbers[:size]))
         pages.append(numbers[size:].astype(np.int64))
     return np.concatenate(hashes), np.concatenate(pages)

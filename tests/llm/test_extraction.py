@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from ordermart.llm import queries
+from ordermart.llm import markup, queries, runs
 from ordermart.llm.extraction import extract_main_text
 from ordermart.llm.markup import text_blocks
 from tests.llm.support import LONG_TEXT, prose, with_clashing_columns
@@ -88,6 +88,22 @@ def test_a_block_of_links_is_a_menu_unless_it_stands_in_the_article(spark):
     assert texts_of(spark, [f"<article>{links}"]) == ["Front page | Archive See this for more."]
 
 
+def test_groups_that_share_no_run_are_suffix_sorted_only_once(spark, monkeypatch):
+    tokens, sort = spark.sparkContext.accumulator(0), runs.sort_suffixes
+    monkeypatch.setattr(runs, "sort_suffixes", lambda symbols, depth: tokens.add(len(symbols)) or sort(symbols, depth))
+    articles = [flat(prose(n, 50)) for n in range(20)]
+    assert texts_of(spark, [f"<p>{article}" for article in articles], group_bytes=2000) == articles
+    assert tokens.value == 20 * 51
+
+
+def test_the_elements_of_a_template_are_read_once_for_all_pages(monkeypatch):
+    pages = [f"<div class=menu><p>Home</div><article><p>Story {n}</article>" for n in range(5)]
+    expected, calls, read = list(map(text_blocks, pages)), [], markup._place
+    monkeypatch.setattr(markup, "_place", lambda *element: calls.append(element) or read(*element))
+    place = markup.remembered_places()
+    assert [text_blocks(page, place) for page in pages] == expected and len(calls) == 4
+
+
 @pytest.mark.parametrize("piece", BROKEN, ids=lambda piece: piece[:9])
 def test_broken_markup_is_read_in_linear_time(piece):
     assert text_blocks("<p>start</p>" + piece * (300_000 // len(piece)))[0][2] == "start"
