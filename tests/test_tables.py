@@ -114,7 +114,7 @@ def test_restating_rewrites_only_the_partitions_that_differ(spark, tmp_path):
     assert table.current() == version
 
 
-@pytest.mark.parametrize(("broadcast_limit", "shuffled"), [("10MB", False), (-1, True)])
+@pytest.mark.parametrize(("broadcast_limit", "shuffled"), [("10MB", False), (-1, False)])
 def test_restating_few_keys_shuffles_no_other_row(spark, tmp_path, configure, monkeypatch, broadcast_limit, shuffled):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     configure("spark.sql.files.minPartitionNum", 1)
