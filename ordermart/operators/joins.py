@@ -14,7 +14,7 @@ _MATCHES_PER_SALT = 1000
 _MAX_SALTED_TASKS = 10_000
 
 # A bitmap of Spark's has 2 ** 15 bits. One is made for so many bytes of keys, up to 32 MB of them in all.
-_BUCKET, _BITMAP = "_bucket", "_bitmap"
+_BUCKET, _BITMAP, _MAY_MATCH = "_bucket", "_bitmap", "_may_match"
 _BITMAP_BITS, _KEY_BYTES_PER_BITMAP, _MAX_BITMAPS = 15, 4096, 8192
 
 
@@ -83,6 +83,30 @@ def sift(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFr
     named = other.select(*keys)
     if rows.select(*keys).dtypes != named.dtypes:
         return rows, rows.limit(0)
+    probed = _probe(rows, named, _MAY_MATCH)
+    return probed.where(_MAY_MATCH).drop(_MAY_MATCH), probed.where(~F.col(_MAY_MATCH)).drop(_MAY_MATCH)
+
+
+def shortlist(rows: DataFrame, key_sets: Sequence[DataFrame]) -> DataFrame:
+    """The rows that may agree with a row of any of the ``key_sets`` in all of its columns, in one unshuffled pass.
+
+    A set that is too large to broadcast lets a few other rows through, as in ``sift``.
+    """
+    if any(rows.select(keys.columns).dtypes != keys.dtypes for keys in key_sets):
+        return rows
+    flags = [f"{_MAY_MATCH}_{number}" for number in range(len(key_sets))]
+    for keys, flag in zip(key_sets, flags):
+        if fits_broadcast(keys):
+            flagged = F.broadcast(keys.distinct().withColumn(flag, F.lit(True)))
+            rows = join_null_safe(rows, flagged, keys.columns, "left")
+        else:
+            rows = _probe(rows, keys, flag)
+    return rows.where(" OR ".join(flags)).drop(*flags)
+
+
+def _probe(rows: DataFrame, named: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: whether a row's key has its bit set in a bitmap of the hashes of the ``named`` keys."""
+    keys = named.columns
     key_hash, buckets = F.xxhash64(*keys), min(estimated_bytes(named) // _KEY_BYTES_PER_BITMAP + 1, _MAX_BITMAPS)
     bucket, bit = F.pmod(F.shiftright(key_hash, _BITMAP_BITS), F.lit(buckets)), key_hash.bitwiseAND(2**_BITMAP_BITS - 1)
     bits = named.select(bucket.alias(_BUCKET), bit.alias("bit"))
@@ -91,7 +115,7 @@ def sift(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFr
     byte = F.conv(F.hex(F.substring(_BITMAP, F.shiftright(bit, 3).cast("int") + 1, 1)), 16, 10).cast("int")
     is_set = F.bit_get(byte, bit.bitwiseAND(7).cast("int")).eqNullSafe(1)
     probed = rows.join(F.broadcast(bitmaps), bucket == F.col(_BUCKET), "left")
-    return probed.where(is_set).drop(_BUCKET, _BITMAP), probed.where(~is_set).drop(_BUCKET, _BITMAP)
+    return probed.withColumn(flag, is_set).drop(_BUCKET, _BITMAP)
 
 
 def _require_same_types(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> None:

@@ -4,10 +4,11 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermart.feeds import CUSTOMER_CHANGES, ORDER_EVENTS, PRODUCT_CHANGES, Feed
-from ordermart.operators.joins import with_keys_of
-from ordermart.operators.sets import difference, union_all
+from ordermart.operators.joins import shortlist, with_keys_of
+from ordermart.operators.sets import COPIES_GAINED, difference, union_all
 from ordermart.plans import gold, silver
 from ordermart.plans.layout import (
     BRONZE,
@@ -21,7 +22,7 @@ from ordermart.plans.layout import (
     PRODUCT_HISTORY,
     PRODUCTS,
 )
-from ordermart.plans.restatement import find_keys, restate
+from ordermart.plans.restatement import find, find_keys, restate
 from ordermart.session import concurrently, materialize, materialize_all
 from ordermart.sources.tables import StoredTable
 from ordermart.streaming.merge import STILL_OPEN
@@ -73,14 +74,9 @@ def update(tables: Tables, earlier: Tables) -> None:
         changed(PRODUCT_CHANGES, *products, "product_id", "list_price").select("product_id"),
         changed(PRODUCT_CHANGES, *products, "product_id", "product_name", "category").select("product_id"),
     )
-    searches = [
-        partial(_update_orders, tables, changed_items),
-        partial(find_keys, items, rekeyed),
-        partial(find_keys, items, repriced),
-    ]
-    named = with_keys_of(items.read(months), changed_items, ORDER_EVENTS.changes.keys)
-    reached = materialize(union_all([named, *concurrently(items.spark, searches)]).distinct())
-    _update_facts(tables, reached, months | items.values_of(reached))
+    if not all(rows.isEmpty() for rows in (changed_items, rekeyed, repriced)):
+        reached = _follow_changes(tables, changed_items, rekeyed, repriced)
+        _update_facts(tables, reached, months | items.values_of(reached))
     _update_monthly_sales(tables, tables[FACTS].rewritten_since(earlier[FACTS]), renamed)
 
 
@@ -94,25 +90,36 @@ def _rebuild_dimension(tables: Tables, name: str) -> None:
     tables[name].replace(build(tables[history].read([STILL_OPEN])))
 
 
-def _update_orders(tables: Tables, changed_items: DataFrame) -> DataFrame:
-    """Roll up the orders that an item entered, left or changed in. Returns all items of those whose statuses differ."""
-    keys = changed_items.select(*silver.ORDER_KEY)
-    searches = [partial(find_keys, tables[name], keys) for name in (ORDERS, ORDER_ITEMS)]
-    before, items = concurrently(keys.sparkSession, searches)
-    after = silver.order_rollup(items)
-    statuses = difference(*(orders.select("order_id", "order_status") for orders in (before, after)))
-    steps = [
-        lambda: find_keys(tables[ORDER_ITEMS], materialize(statuses.select("order_id").dropna())),
-        partial(restate, tables[ORDERS], before, after, silver.ORDER_KEY),
+def _follow_changes(tables: Tables, changed_items: DataFrame, rekeyed: DataFrame, repriced: DataFrame) -> DataFrame:
+    """Update the orders that an item entered, left or changed in, and return the items whose facts may differ.
+
+    One search of the item table serves the orders, the customers and the products.
+    """
+    links = [changed_items.select("order_id"), rekeyed, repriced]
+    searches = [
+        partial(find, tables[ORDER_ITEMS], lambda items: shortlist(items.select(*ORDER_EVENTS.fields), links)),
+        partial(find_keys, tables[ORDERS], changed_items.select(*silver.ORDER_KEY)),
     ]
-    return concurrently(keys.sparkSession, steps)[0]
+    linked, old_orders = concurrently(changed_items.sparkSession, searches)
+    new_status = _update_orders(tables, old_orders, with_keys_of(linked, changed_items, silver.ORDER_KEY))
+    named = changed_items.where(F.col(COPIES_GAINED) > 0).drop(COPIES_GAINED)
+    others = (with_keys_of(linked, keys, keys.columns) for keys in (new_status, rekeyed, repriced))
+    return materialize(union_all([named, *others]).distinct())
+
+
+def _update_orders(tables: Tables, before: DataFrame, items: DataFrame) -> DataFrame:
+    """Replace the orders ``before`` by the rollup of ``items``. Returns the ids of those whose statuses differ."""
+    after = restate(tables[ORDERS], before, silver.order_rollup(items), silver.ORDER_KEY)
+    statuses = difference(*(orders.select("order_id", "order_status") for orders in (before, after)))
+    return materialize(statuses.select("order_id").dropna())
 
 
 def _update_facts(tables: Tables, items: DataFrame, months: set[int]) -> None:
     """Compute the facts of ``items`` again, whose old facts lie in ``months``."""
     facts, keys = tables[FACTS], ORDER_EVENTS.changes.keys
     links = {ORDERS: "order_id", CUSTOMERS: "customer_id", PRODUCTS: "product_id"}
-    related = (with_keys_of(tables[name].read(), items, [key]) for name, key in links.items())
+    # The lookups match the keys exactly, so these need no join of their own.
+    related = (shortlist(tables[name].read(), [items.select(key)]) for name, key in links.items())
     before, orders, customers, products = materialize_all(with_keys_of(facts.read(months), items, keys), *related)
     restate(facts, before, gold.order_item_facts(items, orders, customers, products), keys)
 

@@ -23,23 +23,25 @@ def find_keys(table: PartitionedTable, keys: DataFrame) -> DataFrame:
 
 def restate(
     table: PartitionedTable, before: DataFrame, after: DataFrame, keys: Sequence[str], origin: Origin | None = None
-) -> None:
+) -> DataFrame:
     """Put ``after`` in the place of ``before``, which is all stored rows with certain ``keys``.
 
     A row may move to another partition, and ``after`` may add columns. If nothing differs, only ``origin`` is noted.
     Of the other rows of a rewritten partition, none is shuffled if the keys can be broadcast, and few if not.
+    Returns a stored copy of ``after``, which spares a caller computing it again.
     """
-    after = materialize(after)
+    written = after = materialize(after)
     changed = table.values_of(difference(before, after))
     if not (changed or origin):
-        return
+        return after
     stored = table.read(changed)
     if fits_broadcast(before.select(*keys)):
         staying = without_keys_of(stored, before, keys)
     else:
         suspects, staying = sift(stored, before, keys)
-        after = union_all([after, without_keys_of(suspects, before, keys)])
-    table.replace(after, origin, values=changed, staying=staying)
+        written = union_all([after, without_keys_of(suspects, before, keys)])
+    table.replace(written, origin, values=changed, staying=staying)
+    return after
 
 
 def compare_versions(earlier: PartitionedTable, later: PartitionedTable) -> DataFrame:

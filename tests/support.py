@@ -89,6 +89,18 @@ def shuffled_rows(spark, action):
     return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
 
 
+def scanned_rows(spark, action):
+    """How many rows are read from files during ``action``, also by streams, which have job groups of their own."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
+    jobs = range(first, context.dagScheduler().numTotalJobs())
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def _split_off_doubles(rows):
     """The rows with a placeholder for each double, and the doubles in the order of those rows."""
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import join_null_safe, lookup, lookup_all, with_keys_of, without_keys_of
+from ordermart.operators.joins import join_null_safe, lookup, lookup_all, shortlist, with_keys_of, without_keys_of
 from tests.support import assert_rows, frame, plan_of
 
 
@@ -38,6 +38,17 @@ def test_null_is_a_key_like_any_other(spark):
     assert_rows(without_keys_of(rows, other, ["a", "b"]), [("", 1, 3)])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", -1], ids=["keys", "bitmaps"])
+def test_a_shortlist_keeps_each_row_that_any_set_names_as_often_as_it_occurs(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    named = [("x", 1), ("x", 1), ("x", 2), ("y", 1), (None, 3)]
+    rows = frame(spark, "a string, b int", [*named, ("y", None), ("", 2)])
+    by_a, by_b = frame(spark, "a string", [("x",), ("x",), (None,)]), frame(spark, "b int", [(1,)])
+    assert_rows(shortlist(rows, [by_a, by_b, by_a.limit(0)]), named)
+    assert_rows(shortlist(rows, [by_a.limit(0)]), [])
+    assert_rows(shortlist(rows, [frame(spark, "b long", [(3,)])]).where("b = 3"), [(None, 3)])
+
+
 def test_a_key_with_many_rows_on_both_sides_is_spread_over_tasks_and_loses_no_row(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     key = F.when(F.col("id") >= 10, "hot").when(F.col("id") > 0, F.col("id").cast("string")).alias("key")

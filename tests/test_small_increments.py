@@ -7,7 +7,7 @@ from ordermart.operators.quality import Rule, RuleViolation, Severity
 from ordermart.plans.layout import FACTS, MONTHLY_SALES, ORDER_ITEMS, ORDERS
 from ordermart.plans.warehouse import Warehouse
 from ordermart.streaming.runs import REWRITE_SHARE_SETTING
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, scanned_rows
 from tests.test_warehouse import customer, land, order, product
 
 EARLIER = [
@@ -62,6 +62,37 @@ def test_a_batch_rewrites_only_the_months_that_it_reaches_and_gives_the_tables_o
         assert_rows(published(table), rows)
 
 
+def test_one_search_of_the_items_serves_changed_orders_customers_and_prices(spark, warehouse):
+    untouched = [order(f"O8-Q{n}", "C8", 1, "08-10", "Placed", "08-10") for n in range(5000)]
+    land(warehouse, "untouched", untouched)
+    warehouse.refresh(full=True)
+    land(warehouse, "batch", BATCHES["return of a sibling"][0] + BATCHES["price, name and delete"][0])
+    warehouse.merge_landed()
+    assert len(untouched) <= scanned_rows(spark, warehouse.refresh) < 2 * len(untouched)
+
+    land(warehouse, "reaches no item", [customer("C1", "APAC", "UPDATE", "07-01")])
+    assert scanned_rows(spark, warehouse.refresh) < len(untouched)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", -1], ids=["keys", "bitmaps"])
+def test_null_ids_repeats_and_shared_orders_give_the_tables_of_a_full_build(warehouse, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    odd = [
+        order("O5-P2", "C1", 1, "01-10", "Delivered", "01-12", order_id=None),
+        order("O6-P2", None, 1, "02-10", "Delivered", "02-12", order_id=None),
+        order("O2-P3", "C9", 1, "06-10", "Delivered", "06-12", order_date=None),
+    ]
+    land(warehouse, "odd", odd)
+    warehouse.refresh(full=True)
+    batch = [order("O7-P2", None, 1, "03-10", "Returned", None, order_id=None), *BATCHES["return of a sibling"][0]]
+    land(warehouse, "batch", 2 * [*batch, *BATCHES["price, name and delete"][0]])
+    warehouse.refresh()
+    stepwise = {table: rows_of(warehouse.read(table)) for table in (ORDERS, FACTS, MONTHLY_SALES)}
+    warehouse.refresh(full=True)
+    for table, rows in stepwise.items():
+        assert_rows(warehouse.read(table), rows)
+
+
 def test_what_a_refused_run_derived_is_not_built_upon(warehouse):
     warehouse.tables[MONTHLY_SALES].rules = [Rule("modest", "total_revenue < 100", Severity.FAIL)]
     land(warehouse, "mistake", [product("P1", 1000, "UPDATE", "07-01")])
