@@ -11,7 +11,9 @@ from pyspark.sql.types import StringType, StructField, StructType, VariantType
 from ordermart.feeds import AS_STRINGS, CORRUPT_RECORD
 from ordermart.functions.json_values import parse_line, strict_cast, whole_object
 from ordermart.functions.times import FEED_TIME_FORMAT
-from ordermart.sources.schemas import NewField
+from ordermart.sources.schemas import NewField, has_other_fields
+
+UNPARSED = "_unparsed"
 
 _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
@@ -26,11 +28,15 @@ def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return spark.readStream.options(**_TEXT_OPTIONS, **options).text(folder).toDF("line")
 
 
-def parse_lines(lines: DataFrame, declared: Mapping[str, str], added: Sequence[NewField] = ()) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, declared: Mapping[str, str], added: Sequence[NewField] = (), *, defer_others: bool = False
+) -> DataFrame:
     """One row per line that is not blank, with a column for each ``declared`` name and type, and each ``added`` field.
 
     A declared value that does not fit its type becomes null and the other fields stay. ``CORRUPT_RECORD`` keeps the
     line in that case, and if it is not one JSON object. Added fields take any value.
+
+    With ``defer_others``, a line with undeclared fields is only kept there, and flagged in the column ``UNPARSED``.
     """
     parts = {name: StringType() if kind == "string" else VariantType() for name, kind in declared.items()}
     parts |= {field.name: VariantType() for field in added}
@@ -42,13 +48,16 @@ def parse_lines(lines: DataFrame, declared: Mapping[str, str], added: Sequence[N
     typed = {name: strict_cast(record[name], kind) for name, kind in declared.items() if kind != "string"}
     misfits = (F.col(name).isNull() & record[name].isNotNull() & ~F.is_variant_null(record[name]) for name in typed)
     corrupt = F.when(reduce(or_, misfits, record.isNull()), line).alias(CORRUPT_RECORD)
+    flag = {UNPARSED: has_other_fields(declared)} if defer_others else {}
+    to_parse = F.when(~F.col(UNPARSED), line) if defer_others else line
     return (
-        lines.select(F.col("line").alias("_line"))
+        lines.withColumns(flag)
+        .select(F.col("line").alias("_line"), *flag)
         .where(line.rlike(r"[^ \t\r]"))
-        .select(line, parse_line(line, as_sent).alias("_parsed"))
-        .select(line, whole_object(F.col("_parsed")).cast(as_columns).alias("_record"))
-        .select(line, record, *(typed.get(name, record[name]).alias(name) for name in columns))
-        .select(*declared, *_as_stored(added), corrupt)
+        .select(line, *flag, parse_line(to_parse, as_sent).alias("_parsed"))
+        .select(line, *flag, whole_object(F.col("_parsed")).cast(as_columns).alias("_record"))
+        .select(line, *flag, record, *(typed.get(name, record[name]).alias(name) for name in columns))
+        .select(*declared, *_as_stored(added), corrupt, *flag)
     )
 
 

@@ -85,9 +85,15 @@ def infer_schema(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def has_other_fields(declared: Collection[str]) -> Column:
+    """Whether ``line`` is a JSON object with a field that is not ``declared``. It is never null."""
+    others = F.array_except(F.json_object_keys("line"), F.lit(list(declared)))
+    return (F.size(others) > 0).eqNullSafe(True)
+
+
 def discover_fields(lines: DataFrame, declared: Collection[str], known: Sequence[NewField] = ()) -> list[NewField]:
     """The ``known`` fields, with types that also fit ``lines``, and after them all other fields not ``declared``."""
-    with_others = lines.where(F.size(F.array_except(F.json_object_keys("line"), F.lit(list(declared)))) > 0)
+    with_others = lines.where(has_other_fields(declared))
     found = _entries(with_others).where(~F.col("key").isin(*declared)).groupBy("key")
     types = {field.name: field.data_type for field in known}
     for name, described in sorted(found.agg(F.schema_of_variant_agg("value")).collect()):

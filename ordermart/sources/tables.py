@@ -147,7 +147,11 @@ class StoredTable(ABC):
         quality.enforce(quality.outcomes_of(self.name, self.rules, counts))
         if on_staged:
             on_staged(self._scan(schema, [staging.name]))
+        self._publish(staging, schema, origin, counts, kept)
 
+    def _publish(
+        self, staging: Location, schema: StructType, origin: Origin | None, counts: dict, kept: Sequence[str] = ()
+    ) -> None:
         number = max((int(folder[1:]) for folder in self._version_folders()), default=0) + 1
         version = Version(number, schema.jsonValue(), list(kept), origin, counts)
         (staging / _VERSION_FILE).write_text(json.dumps(asdict(version)))
@@ -185,12 +189,40 @@ class AppendTable(StoredTable):
 
     def append(self, rows: DataFrame, origin: Origin | None = None) -> None:
         """Add ``rows``, which have at least the columns of the earlier writes. Their origin adds to those before."""
-        earlier = self.latest()
-        self._write(rows, {**(earlier.origin if earlier else {}), **(origin or {})})
+        self._write(rows, self._with_earlier(origin))
+
+    def append_with_rework(
+        self, rows: DataFrame, flag: str, rework: Callable[[DataFrame], DataFrame], origin: Origin
+    ) -> None:
+        """``append`` in one pass over ``rows``, of which those with a true ``flag`` are only set aside.
+
+        ``rework`` is given a stored copy of those, which it may read several times, and returns the rows to add in
+        their place, perhaps with further columns. Both parts appear together. The copy is then obsolete.
+        """
+        staging, aside = (self.root / f"_staging-{uuid.uuid4().hex}" for _ in range(2))
+        ready, flagged = staging / f"{flag}=false", staging / f"{flag}=true"
+        codec = self.spark.conf.get(_CODEC_SETTING, _CODEC)
+        rows.write.parquet(staging.path, partitionBy=flag, compression=codec)
+        if any_flagged := flagged.exists():
+            flagged.move_to(aside)
+        reworked = rework(self._scan(rows.drop(flag).schema, [aside.name] if any_flagged else []))
+        # An empty write leaves a file too, so that streams from the table see every batch.
+        if any_flagged or not ready.exists():
+            reworked.write.parquet(flagged.path, compression=codec)
+
+        counts = {}
+        if self.rules:
+            counts = self._scan(reworked.schema, [staging.name]).agg(*quality.counters(self.rules)).first().asDict()
+            quality.enforce(quality.outcomes_of(self.name, self.rules, counts))
+        self._publish(staging, reworked.schema, self._with_earlier(origin), counts)
 
     def obsolete_paths(self) -> list[str]:
         return self._abandoned()
 
+    def _with_earlier(self, origin: Origin | None) -> Origin:
+        earlier = self.latest()
+        return {**(earlier.origin if earlier else {}), **(origin or {})}
+
 
 @dataclass(frozen=True)
 class Partitioning:

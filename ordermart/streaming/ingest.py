@@ -1,12 +1,14 @@
 """Bronze: append every newly landed line to a table, exactly once."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.feeds import INGESTED_AT, Feed
+from ordermart.feeds import CORRUPT_RECORD, INGESTED_AT, Feed
 from ordermart.operators.sets import no_rows
 from ordermart.sources.files import Location
-from ordermart.sources.landing import parse_lines, stream_lines
+from ordermart.sources.landing import UNPARSED, parse_lines, stream_lines
 from ordermart.sources.schemas import discover_fields, new_fields_of
 from ordermart.sources.tables import AppendTable
 from ordermart.streaming.runs import Batch, file_source_options, run_available
@@ -25,14 +27,29 @@ def ingest(
 
     Nothing is validated here, so bronze can always be replayed under other rules. With ``evolve``, fields
     that a batch is the first to send become new columns, which the older rows read as null.
+
+    Until a feed has added a field, its files are read once, and only lines with undeclared fields are set aside to
+    be examined. From then on most lines will have one, so reading the files again is cheaper than copying those.
     """
 
     def append(lines: DataFrame, batch: Batch) -> None:
         if bronze.comes_from(batch.origin):
             return
         added = new_fields_of(bronze.schema()) if bronze.latest() else []
-        rows = parse_lines(lines, feed.fields, discover_fields(lines, feed.fields, added) if evolve else added)
-        bronze.append(rows.withColumn(INGESTED_AT, F.current_timestamp()), batch.origin)
+        now = F.lit(datetime.now(UTC))
+
+        def parse(lines: DataFrame) -> DataFrame:
+            fields = discover_fields(lines, feed.fields, added) if evolve else added
+            return parse_lines(lines, feed.fields, fields).withColumn(INGESTED_AT, now)
+
+        def parse_deferred(rows: DataFrame) -> DataFrame:
+            return parse(rows.select(F.col(CORRUPT_RECORD).alias("line")))
+
+        if evolve and not added:
+            rows = parse_lines(lines, feed.fields, defer_others=True).withColumn(INGESTED_AT, now)
+            bronze.append_with_rework(rows, UNPARSED, parse_deferred, batch.origin)
+        else:
+            bronze.append(parse(lines), batch.origin)
 
     Location(bronze.spark, folder).make_folder()
     stream = stream_lines(bronze.spark, folder, **file_source_options(max_bytes_per_batch))

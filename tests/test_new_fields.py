@@ -4,11 +4,12 @@ import json
 
 import pytest
 
-from ordermart.feeds import PRODUCT_CHANGES
+from ordermart.feeds import CORRUPT_RECORD, INGESTED_AT, PRODUCT_CHANGES
+from ordermart.operators.quality import Rule, RuleViolation, Severity
 from ordermart.plans.warehouse import Warehouse
 from ordermart.queries import ingestion
 from tests.awkward_shop import write_archive
-from tests.support import assert_rows, at, rows_of
+from tests.support import assert_rows, at, rows_of, scanned_rows
 
 EARLY, LATE = at("2025-01-01"), at("2025-04-01")
 ONE_OR_TWO_WAVES = pytest.mark.parametrize("cutoff", [at("2024-01-01"), at("2025-03-01")], ids=["one wave", "two"])
@@ -77,3 +78,39 @@ def test_readers_get_integers_objects_and_arrays_in_python_and_in_sql(spark, tmp
     stored = map(warehouse.read, ["bronze_product_changes", "silver_dim_product_scd2"])
     for rows in (*stored, spark.table("typed.product_changes_valid")):
         assert rows_of(rows.orderBy("product_id").select("serial", "box", "tags")) == expected
+
+
+def ingest_lines(warehouse, folder, name, lines):
+    """Land and ingest a file of product changes. Returns how many rows that has read."""
+    warehouse.setup()
+    (folder / PRODUCT_CHANGES.name / f"{name}.json").write_text("\n".join(lines))
+    return scanned_rows(warehouse.spark, lambda: warehouse.ingest(PRODUCT_CHANGES))
+
+
+def test_only_lines_with_undeclared_fields_are_read_again(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "mart"), str(tmp_path))
+    bronze = warehouse.bronze[PRODUCT_CHANGES]
+    # The broken lines are made up for the test.
+    broken = ['{"product_id": "cut', "null", '{"colour": "blue"} and more']
+    plain = 100 * ['{"product_id": "p"}'] + ['{"product_id": null}', " ", *broken[:2]]
+    further = 2 * ['{"product_id": "q", "colour": "red"}'] + broken[2:]
+
+    assert ingest_lines(warehouse, tmp_path, "blank", [" "]) == 1
+    assert len(bronze.read().inputFiles()) == 1
+    assert ingest_lines(warehouse, tmp_path, "plain", plain) == len(plain)
+    assert not bronze.obsolete_paths()
+    assert ingest_lines(warehouse, tmp_path, "mixed", plain + further) == len(plain) + 3 * len(further)
+
+    of_plain = 100 * [("p", None, None)] + [(None, None, line) for line in (None, *broken[:2])]
+    expected = 2 * of_plain + 2 * [("q", "red", None)] + [(None, None, broken[2])]
+    assert_rows(bronze.read().select("product_id", "colour", CORRUPT_RECORD), expected)
+    assert bronze.read(after=2).select(INGESTED_AT).distinct().count() == 1
+
+
+def test_a_line_that_was_set_aside_is_held_to_the_rules_of_its_table(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "mart"), str(tmp_path))
+    bronze = warehouse.bronze[PRODUCT_CHANGES]
+    bronze.rules = [Rule("has_id", "product_id IS NOT NULL", Severity.FAIL)]
+    with pytest.raises(RuleViolation, match="1 of 3 rows"):
+        ingest_lines(warehouse, tmp_path, "mixed", ['{"product_id": "p"}', '{"product_id": "q", "n": 1}', '{"n": 2}'])
+    assert bronze.latest() is None
