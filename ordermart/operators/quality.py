refresh_restart: stop scanning batches just to count rule violations

Symptom: Every bronze batch was scanned and its times parsed once more for the rule counts, and a restart did so again for a batch that was already merged and logged.
Evidence: On sf0.01 these counting passes took 14 stages and read 40,875 rows, for 33,488 rows of input.
Fix: The counts are observed in the pass that merges, with a recount if a task ran twice or Spark dropped the observation. Fail rules are still checked first. A replayed batch is skipped when the log has its counts and no monitor listens.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2480 -> 2424 s, shuffle 4.96 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 4.78 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 11277 -> 10829 s, shuffle 36.42 -> 36.43 GB, spill 0.00 -> 0.00 GB, read 43.58 -> 29.66 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 2636 -> 2576 s, shuffle 5.20 -> 5.20 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 4.85 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -1,18 +1,21 @@
 """Data quality rules: named SQL conditions that warn, drop the row or fail the update."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
 _CHECKED, _KEPT = "_checked_rows", "_kept_rows"
+_TASK = "_task"
+# The ids that Spark gives to the rows of a partition begin at a multiple of this.
+_IDS_PER_PARTITION = 2**33
 
 
 class Severity(StrEnum):
@@ -100,9 +103,31 @@ def enforce(outcomes: list[RuleOutcome]) -> list[RuleOutcome]:
     return outcomes
 
 
-def check(dataset: str, rows: DataFrame, rules: Sequence[Rule]) -> list[RuleOutcome]:
-    """Count the violations in ``rows`` now, and ``enforce`` the rules."""
-    return enforce(outcomes_of(dataset, rules, rows.agg(*counters(rules)).first().asDict()))
+def check(
+    dataset: str, rows: DataFrame, rules: Sequence[Rule], during: Callable[[DataFrame], None] | None = None
+) -> list[RuleOutcome]:
+    """Count the violations in ``rows`` now, and ``enforce`` the rules.
+
+    Counting ``during`` a job that needs the rows anyway saves a scan. That job is given the rows and runs before the
+    rules are enforced. It has to act on them, and its first such action has to read them all.
+    """
+    counts = _counts_during(during, rows, rules) if during else None
+    return enforce(outcomes_of(dataset, rules, counts or rows.agg(*counters(rules)).first().asDict()))
+
+
+def _counts_during(job: Callable[[DataFrame], None], rows: DataFrame, rules: Sequence[Rule]) -> dict[str, int] | None:
+    """The ``counters`` as observed in ``job``, if they are exact.
+
+    A task that feeds a shuffle is counted again when it is run again, as after the loss of an executor. So each
+    task notes its number at its first row, and a repeated number voids the counts.
+    """
+    task = F.when(F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0, F.spark_partition_id())
+    observation, tasks = Observation(), F.collect_list(_TASK).alias(_TASK)
+    job(rows.withColumn(_TASK, task).observe(observation, *counters(rules), tasks).drop(_TASK))
+    # Spark drops an observation whose rows all turn out to be filtered away, and ``get`` fails on the empty result.
+    counts = observation.get if observation._jo.getRow().length() else {}
+    counted = counts.pop(_TASK, [])
+    return counts if counted and len(counted) == len(set(counted)) else None
 
 
 def violation_counts(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:

@@ -127,11 +127,15 @@ class Warehouse:
             if on_merged:
                 on_merged(feed, batch, outcomes)
 
+        def is_reported(feed: Feed, batch: Batch) -> bool:
+            # Whether a monitor has heard of the batch is not known, so it is told again.
+            return on_merged is None and self.quality_log.has(f"{batch.stream_id}-{batch.number}", feed.name)
+
         def advance(feed: Feed) -> None:
             self.ingest(feed)
             fit_shuffles(self.spark, self.bronze[feed].root.size(), FEED_BYTES_PER_PARTITION)
             new_rows = self.bronze[feed].read_stream(**file_source_options(self.max_bytes_per_batch))
-            merge_feed(feed, new_rows, self.merged[feed], f"{progress}/{feed.name}", record)
+            merge_feed(feed, new_rows, self.merged[feed], f"{progress}/{feed.name}", record, is_reported)
 
         concurrently(self.spark, [partial(advance, feed) for feed in FEEDS])
 

@@ -22,15 +22,21 @@ class QualityLog:
 
     def record(self, run: str, outcomes: Sequence[RuleOutcome]) -> None:
         """Store the outcomes of one dataset in one run. If that run is repeated, it counts once."""
-        if outcomes and not (entry := self.folder / f"{outcomes[0].dataset}-{run}.json").exists():
+        if outcomes and not (entry := self._entry(run, outcomes[0].dataset)).exists():
             now = datetime.now(UTC)
             entry.publish_text("".join(_line(run, outcome, now) for outcome in outcomes))
 
+    def has(self, run: str, dataset: str) -> bool:
+        return self._entry(run, dataset).exists()
+
     def read(self) -> DataFrame:
         """One row per check and rule."""
         self.folder.make_folder()
         return self.folder.spark.read.schema(_SCHEMA).json(self.folder.path)
 
+    def _entry(self, run: str, dataset: str) -> Location:
+        return self.folder / f"{dataset}-{run}.json"
+
 
 def _line(run: str, outcome: RuleOutcome, checked_at: datetime) -> str:
     fields = {

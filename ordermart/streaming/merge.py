@@ -30,7 +30,7 @@ from ordermart.operators.joins import join_null_safe, sift
 from ordermart.operators.quality import RuleOutcome, Severity
 from ordermart.operators.sets import union_all
 from ordermart.plans.restatement import find, find_keys, restate
-from ordermart.session import concurrently, fits_broadcast
+from ordermart.session import fits_broadcast
 from ordermart.sources.tables import Origin, PartitionedTable, Partitioning, Table
 from ordermart.streaming.runs import Batch, maintain
 
@@ -91,30 +91,34 @@ class StateTarget:
     def read(self) -> DataFrame:
         return hide_deletes(self.table.read())
 
-    def merge(self, changes: DataFrame, batch: Batch) -> None:
-        """Apply a batch of changes, unless it is the one that was applied last."""
+    def merge(self, changes: DataFrame, batch: Batch, observed: DataFrame | None = None) -> None:
+        """Apply a batch of changes, unless it is the one that was applied last.
+
+        ``observed`` is the same changes under an observation, for the pass that reads all of them.
+        """
         if self.table.comes_from(batch.origin):
             return
-        marked = mark_deletes(changes, self.spec)
+        marked = mark_deletes(changes if observed is None else observed, self.spec)
+        named_keys = changes.select(*self.spec.keys)
         behind = [follower for follower in self.followers if not follower.table.comes_from(batch.origin)]
         if batch.rewrites(self.table):
-            self._rewrite(marked, behind, batch)
+            self._rewrite(marked, named_keys, behind, batch)
         else:
-            self._restate(marked, behind, batch.origin)
+            self._restate(marked, named_keys, behind, batch.origin)
 
-    def _rewrite(self, marked: DataFrame, followers: Sequence[Follower], batch: Batch) -> None:
+    def _rewrite(self, marked: DataFrame, named_keys: DataFrame, followers: Sequence[Follower], batch: Batch) -> None:
         def rebuild_followers(state: DataFrame) -> None:
             for follower in followers:
                 follower.table.replace(follower.derive(hide_deletes(state)), batch.origin)
 
         candidates, staying, keys = marked, None, self.spec.keys
         if not batch.is_first:
-            named, staying = sift(self.table.read(), marked, keys)
+            named, staying = sift(self.table.read(), named_keys, keys)
             candidates = union_all([marked, named])
         self.table.replace(winners(candidates, self.spec, keys), batch.origin, rebuild_followers, staying=staying)
 
-    def _restate(self, marked: DataFrame, followers: Sequence[Follower], origin: Origin) -> None:
-        before = find_keys(self.table, marked.select(*self.spec.keys))
+    def _restate(self, marked: DataFrame, named_keys: DataFrame, followers: Sequence[Follower], origin: Origin) -> None:
+        before = find_keys(self.table, named_keys)
         after = winners(union_all([marked, before]), self.spec, self.spec.keys)
         for follower in followers:
             follower.update(StateChange(self.table, hide_deletes(before), hide_deletes(after)), origin)
@@ -136,24 +140,28 @@ class HistoryTarget:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def merge(self, changes: DataFrame, batch: Batch) -> None:
-        """Apply a batch of changes, unless it is the one that was applied last."""
+    def merge(self, changes: DataFrame, batch: Batch, observed: DataFrame | None = None) -> None:
+        """Apply a batch of changes, unless it is the one that was applied last.
+
+        ``observed`` is the same changes under an observation, for the pass that reads all of them.
+        """
         if self.table.comes_from(batch.origin):
             return
         marked, version_key = mark_deletes(changes, self.spec), [*self.spec.keys, self.spec.sequence_by]
+        new = mark_deletes(changes if observed is None else observed, self.spec)
         if self.spec.delete_when:
             deletes = marked.where(IS_DELETE).select(version_key)
             if batch.is_first or not deletes.isEmpty():
                 self.deletes.replace(batch.with_stored(deletes, self.deletes).distinct())
         if batch.is_first:
-            self.table.replace(versions_of_marked(marked, self.spec), batch.origin)
+            self.table.replace(versions_of_marked(new, self.spec), batch.origin)
         elif batch.rewrites(self.table):
             named, staying = sift(self.table.read(), marked, self.spec.keys)
-            self.table.replace(self._versions(marked, named, lambda deletes: deletes), batch.origin, staying=staying)
+            self.table.replace(self._versions(new, named, lambda deletes: deletes), batch.origin, staying=staying)
         else:
             before = find(self.table, partial(self._reached_by, marked, end_micros(END_AT) - 1))
             reached_deletes = partial(self._reached_by, marked, start_micros(self.spec.sequence_by))
-            restate(self.table, before, self._versions(marked, before, reached_deletes), version_key, batch.origin)
+            restate(self.table, before, self._versions(new, before, reached_deletes), version_key, batch.origin)
 
     def _versions(self, marked: DataFrame, stored: DataFrame, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The history of new changes, ``stored`` versions and those remembered deletes that ``pick`` returns."""
@@ -178,22 +186,32 @@ OnMerged = Callable[[Feed, Batch, Sequence[RuleOutcome]], None]
 
 
 def merge_feed(
-    feed: Feed, raw: DataFrame, target: MergeTarget, checkpoint: str, on_merged: OnMerged | None = None
+    feed: Feed,
+    raw: DataFrame,
+    target: MergeTarget,
+    checkpoint: str,
+    on_merged: OnMerged | None = None,
+    is_reported: Callable[[Feed, Batch], bool] | None = None,
 ) -> None:
     """Validate what is new in a stream of raw rows, and merge the valid rows into ``target``.
 
-    A batch that is offered again after a stop is not merged twice, but ``on_merged`` hears of it again.
+    A batch that is offered again after a stop is not merged twice, but ``on_merged`` hears of it again, unless
+    it ``is_reported`` already. Violations are counted in the pass that merges, except that a fail rule has to be
+    checked before anything is written.
     """
 
     def merge(rows: DataFrame, batch: Batch) -> None:
+        is_merged = target.table.comes_from(batch.origin)
+        if is_merged and is_reported and is_reported(feed, batch):
+            return
         typed = feed.typed(rows)
         check = partial(quality.check, feed.name, typed, feed.rules)
         apply = partial(target.merge, quality.accepted(typed, feed.rules), batch)
-        if any(rule.severity is Severity.FAIL for rule in feed.rules):
+        if is_merged or any(rule.severity is Severity.FAIL for rule in feed.rules):
             outcomes = check()
             apply()
         else:
-            outcomes, _ = concurrently(rows.sparkSession, [check, apply])
+            outcomes = check(during=lambda observed: apply(quality.accepted(observed, feed.rules)))
         if on_merged:
             on_merged(feed, batch, outcomes)
 

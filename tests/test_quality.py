@@ -38,3 +38,12 @@ def test_a_broken_fail_rule_raises_and_is_named(rows):
 def test_no_rows_break_no_rule(rows):
     (outcome,) = quality.check("numbers", rows.limit(0), [Rule("never", "false", Severity.FAIL)])
     assert (outcome.checked_rows, outcome.failed_rows) == (0, 0)
+
+
+def test_rows_are_counted_anew_if_a_task_was_observed_twice(spark, monkeypatch):
+    # The observation is made up: task 1 was run again after its executor was lost.
+    doubled = {"_checked_rows": 15, "_kept_rows": 15, "low": 10, "_task": [0, 1, 1]}
+    monkeypatch.setattr("pyspark.sql.Observation.get", doubled)
+    rules = [Rule("low", "id < 5", Severity.WARN)]
+    (outcome,) = quality.check("numbers", spark.range(10, numPartitions=2), rules, lambda rows: rows.collect())
+    assert (outcome.checked_rows, outcome.failed_rows) == (10, 5)

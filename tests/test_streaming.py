@@ -8,9 +8,10 @@ from pathlib import Path
 
 import pytest
 
-from ordermart.feeds import INGESTED_AT, LANDED_AT, ORDER_EVENTS, PRODUCT_CHANGES, Feed
+from ordermart.feeds import CUSTOMER_CHANGES, INGESTED_AT, LANDED_AT, ORDER_EVENTS, PRODUCT_CHANGES, Feed
 from ordermart.operators.changes import END_AT, START_AT, ChangeSpec
 from ordermart.operators.quality import Rule, RuleViolation, Severity
+from ordermart.operators.timeline import HOT_KEY_ROWS_SETTING
 from ordermart.plans.layout import ORDER_MONTH
 from ordermart.sources.replay import stream_in_waves
 from ordermart.sources.schemas import with_inferred_types
@@ -21,7 +22,7 @@ from ordermart.streaming.merge import STILL_OPEN, HistoryTarget, StateTarget, me
 from ordermart.streaming.rollups import MonthlyUnits, OrderStatus
 from ordermart.streaming.runs import REWRITE_SHARE_SETTING, Batch, run_available
 from tests import test_changes
-from tests.support import assert_rows, at, frame, rows_of
+from tests.support import assert_rows, at, frame, rows_of, scanned_rows
 
 RAW_EVENT_COLUMNS = ", ".join(f"{n} {kind}" for n, kind in {**ORDER_EVENTS.fields, LANDED_AT: "timestamp"}.items())
 SMALL, LARGE = 0, 10**12
@@ -83,6 +84,42 @@ def test_a_small_batch_writes_only_the_months_of_its_keys(spark, tmp_path, send)
     assert_rows(items.read().groupBy("item_status").count(), [("Placed", 30_000), ("Packed", 1)])
 
 
+def test_violations_are_counted_in_the_pass_that_merges(spark, tmp_path, configure, send):
+    items, heard = StateTarget(spark, str(tmp_path / "items"), ORDER_EVENTS.changes, ORDER_MONTH), []
+
+    def listen(_feed, _batch, outcomes):
+        heard.append((outcomes[0].checked_rows, outcomes[0].kept_rows, [each.failed_rows for each in outcomes]))
+
+    merge = partial(merge_feed, ORDER_EVENTS, target=items, checkpoint=str(tmp_path / "progress"), on_merged=listen)
+    invalid = [event(None, "Placed", 1), event("b", None, 1, quantity=None)]
+    mixed = [*invalid, event("a", "Placed", 1), event("a", "Placed", 1), event("no such day", "Placed", 32)]
+    assert scanned_rows(spark, partial(merge, send(*mixed))) == len(mixed)
+    for share in ("0", "inf"):
+        configure(REWRITE_SHARE_SETTING, share)
+        for events in (mixed, invalid, []):
+            merge(send(*events))
+    counts = [(5, 3, [1, 0, 1, 1, 1]), (2, 0, [1, 0, 1, 1, 0]), (0, 0, [0] * 5)]
+    assert heard == counts[:1] + 2 * counts
+    assert_rows(items.read().select("order_item_id"), [("a",), ("no such day",)])
+
+
+def test_a_history_counts_every_row_once_though_it_looks_for_deletes_and_hot_keys(spark, tmp_path, configure):
+    configure(HOT_KEY_ROWS_SETTING, 10)
+    history, heard = HistoryTarget(spark, str(tmp_path / "history"), CUSTOMER_CHANGES.changes), []
+    bronze = AppendTable(spark, str(tmp_path / "bronze"))
+    changes = [("gone", "DELETE", None), (None, "UPDATE", None), *98 * [("hot", "UPDATE", "2024-01-01")]]
+
+    def listen(_feed, _batch, outcomes):
+        heard.append((outcomes[0].checked_rows, [each.failed_rows for each in outcomes]))
+
+    for share in ("0", "0", "inf"):
+        configure(REWRITE_SHARE_SETTING, share)
+        bronze.append(frame(spark, "customer_id string, operation string, change_time string", changes))
+        merge_feed(CUSTOMER_CHANGES, bronze.read_stream(), history, str(tmp_path / "progress"), listen)
+    assert heard == 3 * [(100, [1, 0, 2])]
+    assert_rows(history.read().select("customer_id"), [("hot",)])
+
+
 def test_a_new_version_leaves_those_that_ended_in_earlier_years_alone(spark, tmp_path):
     changes = [("a", 1, at(f"{year}-01-01"), "red", year, "U") for year in range(2020, 2024)]
     history = HistoryTarget(spark, str(tmp_path / "table"), test_changes.SPEC)

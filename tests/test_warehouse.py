@@ -26,7 +26,7 @@ from ordermart.plans.warehouse import Warehouse
 from ordermart.queries import audits, customers, sales
 from ordermart.sources.archive import read_feed
 from ordermart.streaming.runs import REWRITE_SHARE_SETTING
-from tests.support import assert_rows, at, plan_of, rows_of, signed_xxh64
+from tests.support import assert_rows, at, plan_of, rows_of, scanned_rows, signed_xxh64
 from tests.test_streaming import forget_last_commit
 
 TODAY = date(2024, 2, 15)
@@ -282,6 +282,25 @@ def test_readers_see_the_old_tables_until_a_stopped_or_refused_run_is_completed(
     assert_rows(refusals.select("rule_name", "failed_rows"), [("big_sellers_only", 1)])
 
 
+def test_a_restart_reads_a_merged_batch_again_only_if_its_counts_are_still_wanted(spark, tmp_path):
+    warehouse, heard = Warehouse(spark, str(tmp_path / "mart"), str(tmp_path / "landing")), []
+    land(warehouse, "first", FIRST_LANDING)
+    warehouse.merge_landed()
+
+    def restart(on_merged=None):
+        forget_last_commit(tmp_path / "mart/progress/merge/0/order_events")
+        return scanned_rows(spark, lambda: warehouse.merge_landed(on_merged=on_merged))
+
+    assert restart() == 0
+    restart(lambda _feed, _batch, outcomes: heard.append(outcomes[0].checked_rows))
+    assert heard == [6]
+
+    next((tmp_path / "mart/quality").glob("order_events-*")).unlink()
+    assert restart() == 6
+    checks = warehouse.quality_log.read().where("rule_name = 'valid_quantity'")
+    assert_rows(checks.select("checked_rows", "failed_rows"), [(6, 1)])
+
+
 def test_a_backfill_that_is_repeated_or_interrupts_ingestion_doubles_no_row(spark, tmp_path, archive):
     warehouse = Warehouse(spark, str(tmp_path / "mart"), str(tmp_path / "landing"))
     land(warehouse, "first", FIRST_LANDING)
